@@ -13,6 +13,7 @@ from eigenlens.operators.features import FULL_WIDTH
 from eigenlens.operators.inference import Network
 from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import total_moments
+from eigenlens.plans.learning import fit_archive
 from eigenlens.plans.reduction import Run, run_pca, run_svd
 from eigenlens.plans.sweep import sweep_sizes
 from eigenlens.queries.inputs import (
@@ -25,6 +26,7 @@ from eigenlens.queries.inputs import (
     network,
 )
 from eigenlens.sources.images import scan_images
+from eigenlens.sources.tables import table_path
 from eigenlens.storage import cached, materialize, scratch_folder
 
 IMAGE_SCORES = "path string, f1 double, f2 double"
@@ -76,38 +78,39 @@ def size_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("reason")
 
 
-def _fit_archive(spark: SparkSession, data_dir: str, components: int = 2, center: bool = True) -> Fit:
+def _fit(spark: SparkSession, data_dir: str, components: int = 2, center: bool = True) -> Fit:
     return fit_axes(archive(spark, data_dir), ARCHIVE_WIDTH, components, center)
 
 
+def _saved_weights(spark: SparkSession, data_dir: str, center: bool) -> DataFrame:
+    vectors = table_path(data_dir, "feature_vectors")
+    return diagnostics.axis_weights(spark, fit_archive(spark, vectors, ARCHIVE_WIDTH, scratch_folder(spark), 2, center))
+
+
 @empty_if_too_few("component int, dim int, weight double, eigenvalue double")
 def pca_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the archive's two leading principal axes."""
-    fit = _fit_archive(spark, data_dir)
-    fit.axes.save(spark, scratch_folder(spark), "pca")
-    return diagnostics.axis_weights(spark, fit).drop("singular_value")
+    return _saved_weights(spark, data_dir, center=True).drop("singular_value")
 
 
 @empty_if_too_few("component int, dim int, weight double, singular_value double")
 def svd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the archive's two leading uncentered axes."""
-    fit = _fit_archive(spark, data_dir, center=False)
-    fit.axes.save(spark, scratch_folder(spark), "svd")
-    return diagnostics.axis_weights(spark, fit).drop("eigenvalue")
+    return _saved_weights(spark, data_dir, center=False).drop("eigenvalue")
 
 
 @empty_if_too_few("image_id bigint, path string, label string, f1 double, f2 double")
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived image's scores on the first two principal axes."""
     vectors = archive(spark, data_dir, "image_id", "path", "label")
-    return _spread_scores(_fit_archive(spark, data_dir).axes.project(vectors))
+    return _spread_scores(_fit(spark, data_dir).axes.project(vectors))
 
 
 @empty_if_too_few("image_id bigint, path string, f1 double, f2 double")
 def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived image's scores on the two leading uncentered axes."""
     vectors = archive(spark, data_dir, "image_id", "path")
-    return _spread_scores(_fit_archive(spark, data_dir, center=False).axes.project(vectors))
+    return _spread_scores(_fit(spark, data_dir, center=False).axes.project(vectors))
 
 
 def matrix_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +148,13 @@ def approx_pca_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_if_too_few("component int, eigenvalue double, variance_share double, cumulative_share double")
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the archive's variance in each of twenty components, to choose how many to keep."""
-    return diagnostics.explained_variance(spark, _fit_archive(spark, data_dir, MANY_COMPONENTS))
+    return diagnostics.explained_variance(spark, _fit(spark, data_dir, MANY_COMPONENTS))
 
 
 @empty_if_too_few("image_id bigint, centre_distance double, residual_2 double, residual_20 double")
 def pca_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each archived image two and twenty components lose, to find those shown badly."""
-    fit = _fit_archive(spark, data_dir, MANY_COMPONENTS)
+    fit = _fit(spark, data_dir, MANY_COMPONENTS)
     return diagnostics.reconstruction_errors(archive(spark, data_dir, "image_id"), fit, (2, MANY_COMPONENTS))
 
 

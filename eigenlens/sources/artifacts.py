@@ -6,7 +6,7 @@ give them a ``reason``, so that one pass yields both the data and the quarantine
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens.functions.cells import cell_named, split_cells, split_lines, to_number, to_whole_number
@@ -76,33 +76,28 @@ def read_report_lines(spark: SparkSession, root: str, streaming: bool = False) -
     )
 
 
-def _is_projection_name(path: Column, maps: bool) -> Column:
-    name = file_name(path)
-    return (name.startswith("pca_") & name.endswith(".csv")) | ((name == "result.csv") & F.lit(maps))
+def _lines_in_folder(spark: SparkSession, root: str, names: str) -> DataFrame:
+    """Lines and header of the CSV files whose name matches the pattern ``names``; a header's line is null.
 
-
-def _projection_lines_in_folder(spark: SparkSession, root: str, maps: bool) -> DataFrame:
-    """Read line by line, so that a file of any size is split among tasks.
-
-    The part files in a folder named like a projection count as that projection.
+    Files are read line by line, so that one of any size is split among tasks. The part files in a
+    folder of such a name count as that file.
     """
     text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    part = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = text.select(
-        part.alias("part"),
-        F.regexp_replace(part, r"(?<=\.csv)/part-[^/]*\z", "").alias("file_path"),
+        F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
-    ).where(_is_projection_name(F.col("file_path"), maps))
+    ).where(F.col("url").rlike(rf"/({names})(/part-[^/]*)?\z"))
+    part = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
     headers = (
         lines.where(F.col("block_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("part")
+        .groupBy("url")
         .agg(F.min_by("line", "position").alias("header"))
+        .withColumn("file_path", F.regexp_replace(part, r"(?<=\.csv)/part-[^/]*\z", ""))
     )
-    return lookup_join(lines, headers, ["part"], hash_salt("block_start")).withColumn(
-        "line", F.nullif(F.col("line"), F.col("header"))
-    )
+    joined = lookup_join(lines, headers, ["url"], hash_salt("block_start"))
+    return joined.select("file_path", "header", F.nullif("line", "header").alias("line"))
 
 
 def read_projection_lines(
@@ -118,11 +113,11 @@ def read_projection_lines(
     one cell ``[x,y]``, and "tsne" a label in place of the path. Gives file_path, layout, row_no,
     scores, path and label; bad lines and files of another layout also have a reason and their line.
     """
-    maps = "tsne" in layouts
+    names = r"pca_[^/]*\.csv|result\.csv" if "tsne" in layouts else r"pca_[^/]*\.csv"
     if is_table(root):
-        lines = _lines_under_header(read_store(spark, root).where(_is_projection_name(F.col("path"), maps)))
+        lines = _lines_under_header(read_store(spark, root).where(F.col("path").rlike(rf"/({names})\z")))
     else:
-        lines = _projection_lines_in_folder(spark, root, maps)
+        lines = _lines_in_folder(spark, root, names)
     header, layout, cells = F.col("header"), F.col("layout"), F.col("cells")
     headers = layout_headers(components)
     named_layout = F.coalesce(*(F.when(header == headers[name], name) for name in layouts))
@@ -150,5 +145,6 @@ def read_projection_lines(
         .withColumn("cells", split_cells(F.col("line")))
         .withColumns(values)
         .withColumn("reason", reason)
-        .select("file_path", "layout", *values, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line"))
+        .withColumn("line", F.when(F.isnotnull("reason"), F.nullif("line", F.lit(""))))
+        .select("file_path", "layout", *values, "reason", "line")
     )

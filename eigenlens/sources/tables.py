@@ -74,7 +74,8 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | StructType, bulky
     for name, value in {**spark.conf.getAll, **BULKY_SCAN_SETTINGS}.items():
         if inherited.get(name) != value:
             side.conf.set(name, value)
-    return empty_table(spark, schema).unionByName(side.read.schema(schema).parquet(path))
+    scan = side.read.schema(schema).parquet(path)
+    return empty_table(spark, scan.schema).unionByName(scan)
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
