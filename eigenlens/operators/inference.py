@@ -15,9 +15,9 @@ from eigenlens.operators.pixels import (
     PICTURE_COLUMNS,
     PICTURES_PER_BATCH,
     decode,
-    network_tensor,
-    rgb_planes,
+    rgb_pictures,
     stretcher,
+    subtract_means,
 )
 
 WIDE_FEATURES = 4096
@@ -66,13 +66,15 @@ def infer(
     def prepare() -> BatchFunction:
         weights, directions = shared.value
         predict, stretch = build(weights), stretcher(input_size)
+        tensors = np.empty((batch_size, *input_size, 3), np.float32)
 
         def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
             present = batch["pixels"].is_valid().to_numpy(zero_copy_only=False)
-            tensors = [network_tensor(stretch(each)) for each in rgb_planes(batch.filter(present))]
+            for rgb, tensor in zip(rgb_pictures(batch if present.all() else batch.filter(present)), tensors):
+                subtract_means(stretch(rgb[:, :, ::-1]), tensor)
             features = np.empty((0, n_features), np.float32)
-            if tensors:
-                features = np.asarray(predict(np.stack(tensors)), np.float32).reshape(len(tensors), -1)
+            if count := present.sum():
+                features = np.array(predict(tensors[:count]), np.float32, order="C").reshape(count, -1)
             if features.shape[1] != n_features:
                 raise ValueError(f"the network gave {features.shape[1]} features instead of {n_features}")
             column = to_column(features) if directions is None else to_arrays(features @ directions)

@@ -55,12 +55,12 @@ def usable_frames(frames: DataFrame) -> DataFrame:
     return frames.where((height > 0) & (width > 0) & channels.isin(1, 3, 4) & has_all_bytes)
 
 
-def rgb_planes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Each picture of a batch as a (3, height, width) view of its red, green and blue bytes."""
+def rgb_pictures(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Each picture of a batch as a (height, width, 3) view of its red, green and blue bytes."""
     colours = slice(2, None, -1) if "n_channels" in batch.column_names else slice(None)
     for height, width, pixels in zip(batch["height"].to_pylist(), batch["width"].to_pylist(), batch["pixels"]):
-        planes = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, -1).transpose(2, 0, 1)
-        yield np.broadcast_to(planes[colours], (3, height, width))
+        stored = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, -1)
+        yield np.broadcast_to(stored[:, :, colours], (height, width, 3))
 
 
 def _cubic_bands(source: int, target: int) -> list[tuple[slice, slice, np.ndarray]]:
@@ -79,35 +79,36 @@ def _cubic_bands(source: int, target: int) -> list[tuple[slice, slice, np.ndarra
     return bands
 
 
+def _to_levels(sums: np.ndarray) -> np.ndarray:
+    """Rounded half up and clipped to the range of a byte."""
+    sums += 0.5
+    return sums.astype(np.int16).clip(np.int16(0), np.int16(255))
+
+
 def stretcher(size: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that stretches colour planes to ``size`` (height, width), first across and then down."""
+    """A function that stretches a three-channel picture to ``size`` (height, width), first across, then down."""
     height, width = size
     bands = lru_cache(maxsize=256)(_cubic_bands)
 
-    def stretch(planes: np.ndarray) -> np.ndarray:
-        across = np.empty((3, planes.shape[1], width), np.uint8)
-        for outputs, inputs, weights in bands(planes.shape[2], width):
-            levels = planes[:, :, inputs].astype(np.float64, order="C") @ weights.T + 0.5
-            across[:, :, outputs] = levels.clip(0, 255, out=levels)
-        down = np.empty((3, height, width), np.uint8)
-        for outputs, inputs, weights in bands(planes.shape[1], height):
-            levels = weights @ across[:, inputs].astype(np.float64) + 0.5
-            down[:, outputs] = levels.clip(0, 255, out=levels)
-        return down
+    def stretch(picture: np.ndarray) -> np.ndarray:
+        lines = picture.transpose(2, 0, 1).reshape(-1, picture.shape[1])
+        planes = np.empty((len(lines), width), np.uint8)
+        for outputs, inputs, weights in bands(picture.shape[1], width):
+            planes[:, outputs] = _to_levels(lines[:, inputs].astype(np.float64) @ weights.T)
+        rows = np.stack(planes.reshape(3, -1, width), axis=-1).reshape(-1, width * 3)
+        stretched = np.empty((height, width * 3), np.uint8)
+        for outputs, inputs, weights in bands(len(rows), height):
+            stretched[outputs] = _to_levels(weights @ rows[inputs].astype(np.float64))
+        return stretched.reshape(height, width, 3)
 
     return stretch
 
 
-def _interleave(planes: np.ndarray) -> np.ndarray:
-    return np.stack(planes, axis=-1)
-
-
-def network_tensor(planes: np.ndarray) -> np.ndarray:
-    """RGB planes as a (height, width, 3) float32 tensor in BGR order, less the channel means."""
-    tensor = np.empty((*planes.shape[1:], 3), np.float32)
-    for channel, mean in enumerate(CHANNEL_MEANS.values()):
-        tensor[:, :, 2 - channel] = planes[channel] - mean
-    return tensor
+def subtract_means(bgr: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Fill the float32 tensor ``out`` with a BGR picture's levels less the channel means."""
+    means = np.tile([CHANNEL_MEANS[colour] for colour in ("blue", "green", "red")], bgr.shape[1])
+    np.subtract(bgr.reshape(len(bgr), -1), means, out=out.reshape(len(bgr), -1))
+    return out
 
 
 def resize(pictures: DataFrame, size: tuple[int, int] = NETWORK_INPUT) -> DataFrame:
@@ -115,7 +116,7 @@ def resize(pictures: DataFrame, size: tuple[int, int] = NETWORK_INPUT) -> DataFr
 
     def prepare() -> BatchFunction:
         stretch = stretcher(size)
-        return lambda batch: [pa.array([_interleave(stretch(each)).tobytes() for each in rgb_planes(batch)])]
+        return lambda batch: [pa.array([stretch(picture).tobytes() for picture in rgb_pictures(batch)])]
 
     resized = replace_columns(pictures, PICTURE_COLUMNS, "pixels binary", prepare, PICTURES_PER_BATCH)
     return resized.withColumns({"height": F.lit(size[0]), "width": F.lit(size[1])})
@@ -123,7 +124,7 @@ def resize(pictures: DataFrame, size: tuple[int, int] = NETWORK_INPUT) -> DataFr
 
 def _tensors(pictures: DataFrame, convert: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
-        tensors = [convert(planes).ravel() for planes in rgb_planes(batch)]
+        tensors = [convert(picture).ravel() for picture in rgb_pictures(batch)]
         offsets = np.cumsum([0, *map(len, tensors)], dtype=np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(tensors, dtype=np.float32))]
 
@@ -132,12 +133,12 @@ def _tensors(pictures: DataFrame, convert: Callable[[np.ndarray], np.ndarray]) -
 
 def to_tensors(pictures: DataFrame) -> DataFrame:
     """Replace ``pixels`` by ``tensor``: the levels 0 to 255 as floats by row, column, then R, G, B."""
-    return _tensors(pictures, _interleave)
+    return _tensors(pictures, lambda rgb: rgb)
 
 
 def normalize(pictures: DataFrame) -> DataFrame:
     """Replace ``pixels`` by ``tensor``: by row, column, then B, G, R, less the channel means."""
-    return _tensors(pictures, network_tensor)
+    return _tensors(pictures, lambda rgb: subtract_means(rgb[:, :, ::-1], np.empty(rgb.shape, np.float32)))
 
 
 def channel_levels(pictures: DataFrame, by: str) -> DataFrame:
@@ -148,8 +149,8 @@ def channel_levels(pictures: DataFrame, by: str) -> DataFrame:
 
     def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
         sums = []
-        for planes in rgb_planes(batch):
-            levels = planes.astype(np.int64, order="C").reshape(3, -1)
+        for picture in rgb_pictures(batch):
+            levels = picture.transpose(2, 0, 1).astype(np.int64, order="C").reshape(3, -1)
             count = np.full(3, levels.shape[1])
             sums.append([count, levels.sum(1), (levels**2).sum(1), levels.min(1), levels.max(1)])
         return [to_arrays(measure) for measure in np.swapaxes(sums, 0, 1)]

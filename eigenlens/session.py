@@ -1,5 +1,6 @@
 """A Spark session tuned for image work. The library also runs in any session made elsewhere."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and ``spark-submit --conf`` win over ``DEFAULT_SETTINGS``."""
-    builder = SparkSession.builder.appName("eigenlens").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark = SparkSession.builder.appName("eigenlens").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
         if not given.contains(name):
@@ -34,6 +34,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, with one shuffle partition per core."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    }
+    return build_session({**local, **(settings or {})})
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even before dynamic allocation has grown it."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

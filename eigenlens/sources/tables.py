@@ -69,11 +69,9 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | StructType, bulky
     """
     if not bulky:
         return spark.read.schema(schema).parquet(path)
-    side = spark.newSession()
-    inherited = side.conf.getAll
-    for name, value in {**spark.conf.getAll, **BULKY_SCAN_SETTINGS}.items():
-        if inherited.get(name) != value:
-            side.conf.set(name, value)
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in BULKY_SCAN_SETTINGS.items():
+        side.conf.set(name, value)
     scan = side.read.schema(schema).parquet(path)
     return empty_table(spark, scan.schema).unionByName(scan)
 

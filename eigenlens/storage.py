@@ -92,11 +92,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within a block. Partitions that get lost are computed again."""
+    """Keep ``rows`` on the executors' disks within a block. Partitions that get lost are computed again.
+
+    Wide rows would fragment the heap; on disk, the page cache serves them nearly as fast.
+    """
     if rows.is_cached:
         yield rows
         return
     try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+        yield rows.persist(StorageLevel.DISK_ONLY)
     finally:
         rows.unpersist()

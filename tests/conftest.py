@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from eigenlens.session import build_session
+from eigenlens.session import local_session
 
 pytest.register_assert_rewrite("tests.tables")
 
@@ -14,16 +14,10 @@ def spark(tmp_path_factory):
 
     Its time zone has daylight saving, which no result may depend on.
     """
-    settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.ui.showConsoleProgress": "false",
-    }
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("session"))
         patch.delenv("PYTHONPATH", raising=False)
-        session = build_session("local[*]", settings)
+        session = local_session(8, "6g", {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -27,7 +27,7 @@ def files(spark):
 @given(st.tuples(*[st.integers(1, 70)] * 4))
 def test_banded_stretch_equals_the_plain_definition(sizes):
     picture = noise(*sizes[:2])
-    stretched = stretcher(sizes[2:])(picture.transpose(2, 0, 1)).transpose(1, 2, 0)
+    stretched = stretcher(sizes[2:])(picture)
     np.testing.assert_array_equal(stretched, brute_force.stretch(picture, *sizes[2:]))
 
 
