@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.functions.stamps import REPORT_NAME
 from eigenlens.operators.decomposition import TooFewRows
 from eigenlens.operators.inference import Network
 from eigenlens.plans.reduction import Run, reduce_by_pca
@@ -20,6 +19,7 @@ from eigenlens.sources.tables import small_table
 
 LOG = logging.getLogger(__name__)
 
+CLAIMED_NAME = "_sweep/names/%s"
 SUMMARY_SCHEMA = (
     "tree string, nb_images int, n_images bigint, status string, var_f1 double, var_f2 double, "
     "elapsed double, reason string"
@@ -35,9 +35,10 @@ def _run_for(spark: SparkSession, notes: str, target: str, size: int, nb_workers
     """A tree's run. It keeps its stamp over restarts, so that a second try replaces the first."""
     if stamp := _recall(spark, f"{notes}/stamp"):
         return Run(target, size, nb_workers, stamp)
-    # data_16 and data_016 have the same size, and must not start in the same second.
-    while storage.exists(spark, (run := Run(target, size, nb_workers)).output(REPORT_NAME)):
+    # data_16 and data_016 have the same size, and must not get the same name even if the first fails.
+    while storage.exists(spark, (run := Run(target, size, nb_workers)).output(CLAIMED_NAME)):
         time.sleep(0.1)
+    storage.write_bytes(spark, run.output(CLAIMED_NAME))
     storage.write_bytes(spark, f"{notes}/stamp", run.stamp.encode())
     return run
 

@@ -14,7 +14,7 @@ from eigenlens.sources.tables import empty_table, read_table, table_path
 
 ARCHIVE_WIDTH = 128
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def image_store(data_dir: str) -> str:
@@ -48,9 +48,9 @@ def empty_if_too_few(schema: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+        def guarded(spark: SparkSession, *args, **kwargs) -> DataFrame:
             try:
-                return query(spark, data_dir)
+                return query(spark, *args, **kwargs)
             except TooFewRows:
                 return empty_table(spark, schema)
 

@@ -26,6 +26,7 @@ from eigenlens.queries.inputs import (
     network,
 )
 from eigenlens.sources.images import scan_images
+from eigenlens.sources.networks import onnx_network
 from eigenlens.sources.tables import table_path
 from eigenlens.storage import cached, materialize, scratch_folder
 
@@ -47,21 +48,29 @@ def _scratch_run(spark: SparkSession, data_dir: str) -> Run:
     return Run(scratch_folder(spark), scan_images(spark, image_store(data_dir)).count(), _worker_count(spark))
 
 
-def principal_scores(spark: SparkSession, data_dir: str, extractor: Network) -> DataFrame:
-    """Run the PCA job on a data folder's images with any network, and return path, f1 and f2."""
+def _principal_scores(spark: SparkSession, data_dir: str, extractor: Network) -> DataFrame:
     return _spread_scores(run_pca(spark, image_store(data_dir), extractor, _scratch_run(spark, data_dir)).projection)
 
 
 @empty_if_too_few(IMAGE_SCORES)
 def image_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image's place on the first two principal axes of the images' features."""
-    return principal_scores(spark, data_dir, network(spark, data_dir))
+    return _principal_scores(spark, data_dir, network(spark, data_dir))
 
 
 @empty_if_too_few(IMAGE_SCORES)
 def image_pca_job_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as ``image_pca_job``, from 100,352 features per image."""
-    return principal_scores(spark, data_dir, network(spark, data_dir, "wide"))
+    return _principal_scores(spark, data_dir, network(spark, data_dir, "wide"))
+
+
+@empty_if_too_few(IMAGE_SCORES)
+def pretrained_network_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The same as ``image_pca_job`` with a network of your own, such as a pretrained, headless ResNet-50.
+
+    The network is the ONNX file ``model_path``, by default ``network.onnx`` in the data folder.
+    """
+    return _principal_scores(spark, data_dir, onnx_network(spark, model_path or f"{data_dir}/network.onnx"))
 
 
 @empty_if_too_few("row_no bigint, f1 double, f2 double, path string")
