@@ -1,4 +1,4 @@
-"""Expressions on numbers and arrays of numbers. The checks use no lambda, so they stay in generated code."""
+"""Expressions on numbers and arrays of numbers."""
 
 import math
 
@@ -15,14 +15,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def _holds_nan(values: Column) -> Column:
-    """True if an entry is NaN; otherwise null if an entry is null, as for any search in SQL."""
-    return F.array_contains(values, F.lit(math.nan).cast("float"))
+def _times_zero(values: Column) -> Column:
+    """Zero times every entry: null if one is null, else NaN if one is not finite, else 0."""
+    return F.aggregate(values, F.lit(0.0), lambda product, value: product * value)
 
 
 def all_finite(values: Column) -> Column:
-    """True if an array has entries and all are finite; false or null otherwise."""
-    return ~_holds_nan(values) & is_finite(F.array_max(values)) & is_finite(F.array_min(values))
+    """True if all entries of an array are finite; false or null otherwise."""
+    return _times_zero(values) == 0
 
 
 def is_vector(values: Column, width: int) -> Column:
@@ -36,7 +36,7 @@ def vector_status(values: Column, width: int) -> Column:
         F.when(values.isNull(), "missing")
         .when(F.array_size(values) != width, "wrong_width")
         .when(all_finite(values), "ok")
-        .when(F.sort_array(values)[0].isNull(), "null_value")
+        .when(_times_zero(values).isNull(), "null_value")
         .otherwise("not_finite")
     )
 

@@ -7,14 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import map_vectors, to_arrays, to_matrix
+from eigenlens.operators.batches import to_arrays, to_matrix
+from eigenlens.operators.matrix import FeatureMatrix, Head
 
 MAX_AXES_BYTES = 512 << 20
 
 
 def _dot_products(matrix: np.ndarray, weights: np.ndarray) -> list[pa.Array]:
-    if matrix.shape[1] != weights.shape[1]:
-        raise ValueError(f"the axes have {weights.shape[1]} weights but a row has {matrix.shape[1]} features")
     return [to_arrays(matrix @ weights.T)]
 
 
@@ -46,9 +45,10 @@ class Axes:
             raise ValueError(f"the axes have {self.weights.shape[1]} weights but there are {width} features")
         return self
 
-    def project(self, vectors: DataFrame) -> DataFrame:
+    def project(self, vectors: DataFrame, head: Head | None = None) -> DataFrame:
         """Replace ``features`` by ``scores``, their dot products with the axes. No mean is subtracted."""
-        return map_vectors(vectors, _dot_products, "scores array<double>", self.weights)
+        matrix = FeatureMatrix(vectors, self.weights.shape[1], head)
+        return matrix.map(_dot_products, "scores array<double>", self.weights)
 
     def to_table(self, spark: SparkSession, basis: str) -> DataFrame:
         """One row per axis, in the layout that ``from_table`` reads."""

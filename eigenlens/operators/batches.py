@@ -1,48 +1,105 @@
 """Moving vectors between Spark columns and NumPy matrices, one Arrow batch at a time.
 
-A vector column is an array of numbers or, *packed*, the bytes of its float32 values. Spark copies an
-array to Python entry by entry and a packed vector at once, which matters when it is read repeatedly.
+Spark copies an array entry by entry and a binary value at once, which for wide vectors is some twenty
+times faster. A vector column therefore has one of three layouts, and ``to_matrix`` reads them all:
+
+* ``ARRAY``: an array of numbers, which SQL can look into.
+* ``PACKED``: the bytes of its float32 values, for storing wide vectors.
+* ``SPARSE``: a bit for each place and the bytes of the non-zero values, for caching. Most of what a
+  network with ReLU puts out is zero.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 16 << 20
 
 BatchFunction = Callable[[pa.RecordBatch], Sequence[pa.Array]]
 
 
+def _offsets(column: pa.Array) -> np.ndarray:
+    large = pa.types.is_large_binary(column.type) or pa.types.is_large_list(column.type)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if large else np.int32, column.offset + len(column) + 1)
+    return offsets[column.offset :]
+
+
+def _from_binary(column: pa.Array, value_type: type) -> np.ndarray:
+    start, end = _offsets(column)[[0, -1]]
+    return np.frombuffer(column.buffers()[2][start:end], value_type)
+
+
+def _to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _row_offsets(matrix: np.ndarray) -> np.ndarray:
+    return np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+
+
+def _from_sparse(vectors: pa.StructArray) -> np.ndarray:
+    masks, width = to_matrix(vectors.field("mask"), np.uint8), vectors.field("width")[0].as_py()
+    matrix = np.zeros((len(vectors), width), np.float32)
+    places = np.flatnonzero(np.unpackbits(masks, axis=1, count=width).view(bool))
+    matrix.ravel()[places] = _from_binary(vectors.field("values"), np.float32)
+    return matrix
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, packed_type: type = np.float32) -> np.ndarray:
-    """View a non-empty column of equally long vectors as the rows of a matrix."""
+    """A non-empty column of equally long vectors as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    large = pa.types.is_large_binary(vectors.type) or pa.types.is_large_list(vectors.type)
-    offsets = np.frombuffer(vectors.buffers()[1], np.int64 if large else np.int32, vectors.offset + len(vectors) + 1)
-    offsets = offsets[vectors.offset :]
-    if vectors.null_count or np.ptp(np.diff(offsets)):
+    is_sparse = pa.types.is_struct(vectors.type)
+    if vectors.null_count or np.ptp(vectors.field("width").to_numpy() if is_sparse else np.diff(_offsets(vectors))):
         raise ValueError("vectors must be non-null and of one width")
+    if is_sparse:
+        return _from_sparse(vectors)
     if pa.types.is_nested(vectors.type):
-        values = vectors.flatten().to_numpy(zero_copy_only=False)
-    else:
-        values = np.frombuffer(vectors.buffers()[2][offsets[0] : offsets[-1]], packed_type)
-    return values.reshape(len(vectors), -1)
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    return _from_binary(vectors, packed_type).reshape(len(vectors), -1)
 
 
 def to_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return pa.ListArray.from_arrays(_row_offsets(matrix), matrix.ravel())
 
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
     """The bytes of each row of a matrix as a binary column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    return _to_binary(matrix.ravel(), _row_offsets(matrix))
+
+
+def to_sparse(matrix: np.ndarray) -> pa.Array:
+    """The rows of a float32 matrix without their zeros."""
+    mask = matrix != 0
+    places = np.flatnonzero(mask)
+    widths = pa.array(np.full(len(matrix), matrix.shape[1], np.int32))
+    values = _to_binary(matrix.ravel()[places], np.searchsorted(places, _row_offsets(matrix)))
+    return pa.StructArray.from_arrays(
+        [widths, to_packed(np.packbits(mask, axis=1)), values], ["width", "mask", "values"]
+    )
+
+
+class Layout(NamedTuple):
+    """The Spark type of a float32 vector column, and the function that makes one from a matrix."""
+
+    data_type: str
+    encode: Callable[[np.ndarray], pa.Array]
+
+
+ARRAY = Layout("array<float>", to_arrays)
+PACKED = Layout("binary", to_packed)
+SPARSE = Layout("struct<width: int, mask: binary, values: binary>", to_sparse)
+
+
+def block_rows(width: int) -> int:
+    """How many vectors of ``width`` values make a block of about ``BLOCK_BYTES``, whatever their layout."""
+    return max(1, BLOCK_BYTES // (4 * width))
 
 
 def blocks(batches: Iterable[pa.RecordBatch], max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
@@ -93,9 +150,9 @@ def map_vectors(
     return replace_columns(rows, ["features"], produced, lambda: on_batch)
 
 
-def pack_features(rows: DataFrame) -> DataFrame:
-    """Pack a float32 ``features`` column. Doubles would lose precision and stay as they are."""
-    data_type = rows.schema["features"].dataType
-    if isinstance(data_type, BinaryType) or data_type.elementType.typeName() != "float":
+def with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give ``features`` another layout. An array of doubles would lose precision and stays as it is."""
+    if rows.schema["features"].dataType.simpleString() == "array<double>":
         return rows
-    return map_vectors(rows, lambda matrix: [to_packed(matrix)], "features binary")
+    encode = layout.encode
+    return map_vectors(rows, lambda matrix: [encode(np.asarray(matrix, np.float32))], f"features {layout.data_type}")

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from eigenlens.operators.axes import Axes
-from eigenlens.operators.matrix import FeatureMatrix
+from eigenlens.operators.matrix import FeatureMatrix, Head
 from eigenlens.operators.moments import MAX_WIDTH, Moments, total_moments
 
 MIN_ROWS = 3
@@ -25,6 +25,9 @@ SPARE_VECTORS = 6
 BLOCKS_BEFORE_RESTART = 12
 MAX_PASSES = 500
 
+# A block is centered in strips of about this many values, which fit the processor's cache.
+STRIP_VALUES = 1 << 16
+
 
 class TooFewRows(ValueError):
     """There are not enough rows to fit a model."""
@@ -146,8 +149,15 @@ def _first_look(block: np.ndarray, size: int) -> tuple:
 
 
 def _times_scatter(block: np.ndarray, vectors: np.ndarray, origin: np.ndarray) -> tuple:
-    deviations = block - origin
-    return (vectors @ deviations.T) @ deviations, np.vdot(deviations, deviations)
+    """``vectors`` times a block's scatter matrix about ``origin``, and that matrix's trace."""
+    step = max(1, STRIP_VALUES // len(block))
+    strips = [slice(start, start + step) for start in range(0, len(origin), step)]
+    scores, trace = np.zeros((len(vectors), len(block))), 0.0
+    for strip in strips:
+        deviations = block[:, strip].astype(np.float64) - origin[strip]
+        scores += vectors[:, strip] @ deviations.T
+        trace += np.vdot(deviations, deviations)
+    return np.hstack([scores @ (block[:, strip].astype(np.float64) - origin[strip]) for strip in strips]), trace
 
 
 def fit_matrix(
@@ -180,13 +190,18 @@ def fit_matrix(
 
 
 def fit_axes(
-    vectors: DataFrame, width: int, components: int = 2, center: bool = True, tolerance: float = TOLERANCE
+    vectors: DataFrame,
+    width: int,
+    components: int = 2,
+    center: bool = True,
+    tolerance: float = TOLERANCE,
+    head: Head | None = None,
 ) -> Fit:
     """The leading axes of a ``features`` column, by the method that suits its width.
 
-    Wide features are read several times: pass them packed and cached if they are costly to compute.
+    Wide features are read several times: cache them, or the inputs of their ``head``, if they are costly.
     """
     _require_components(components, width)
-    if width <= MAX_WIDTH:
+    if width <= MAX_WIDTH and not head:
         return fit_moments(total_moments(vectors), components, center)
-    return fit_matrix(FeatureMatrix(vectors, width), components, center, tolerance)
+    return fit_matrix(FeatureMatrix(vectors, width, head), components, center, tolerance)

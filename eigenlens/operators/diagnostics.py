@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eigenlens.operators.batches import blocks, map_vectors, replace_columns, to_arrays, to_matrix, to_packed
 from eigenlens.operators.decomposition import MIN_ROWS, NEGLIGIBLE, Fit, fit_moments, require_rows
 from eigenlens.operators.moments import Moments, group_moments, read_moments, total_of
-from eigenlens.operators.skew import hash_salt, lookup_join
+from eigenlens.operators.skew import lookup_join
 from eigenlens.storage import materialize
 
 # Lengths under this are rounding noise.
@@ -128,7 +128,7 @@ def project_within_groups(vectors: DataFrame, by: str, key: str, components: int
 
     grouped = vectors.where(F.isnotnull(by))
     axes = group_axes(group_moments(grouped, by), components).select(by, "axes")
-    joined = lookup_join(grouped, axes, [by], hash_salt(key))
+    joined = lookup_join(grouped, materialize(axes), [by], key)
     return replace_columns(joined, ["features", "axes"], "scores array<double>", lambda: project)
 
 

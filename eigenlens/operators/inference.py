@@ -1,7 +1,7 @@
 """Running a headless network over pictures."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eigenlens.operators.axes import Axes
-from eigenlens.operators.batches import BatchFunction, replace_columns, to_arrays, to_packed
+from eigenlens.operators.batches import ARRAY, BatchFunction, Layout, replace_columns, to_arrays
+from eigenlens.operators.matrix import Head
 from eigenlens.operators.pixels import (
     NETWORK_INPUT,
     PICTURE_COLUMNS,
@@ -30,25 +31,57 @@ class Network:
     """A feature extractor in any framework.
 
     ``weights`` is broadcast once and must consist of plain Python and NumPy values. Each task calls
-    ``build(weights)`` once, for a function from a batch of normalized (n, height, width, 3) BGR tensors
-    of ``input_size`` to n outputs of ``n_features`` values each.
+    ``build(weights)`` once, for a function from a batch of (n, height, width, 3) BGR tensors of
+    ``input_size`` to n outputs. These, passed through ``head`` if there is one, have ``n_features`` values.
+
+    The tensors hold floats less the channel means or, if the network ``subtracts_means`` itself, bytes.
     """
 
     weights: Any
     build: Callable[[Any], Predictor]
     n_features: int
     input_size: tuple[int, int] = NETWORK_INPUT
+    subtracts_means: bool = False
+    head: Head | None = None
 
     @property
     def is_wide(self) -> bool:
         """Whether its feature rows are too large to read thousands at a time."""
         return self.n_features > WIDE_FEATURES
 
+    @property
+    def trunk(self) -> "Network":
+        """The network without its head."""
+        return replace(self, n_features=self.head.n_inputs, head=None) if self.head else self
+
+
+def _extractor(network: Network, batch_size: int) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from up to ``batch_size`` pictures to the matrix of their features."""
+    predict, stretch = network.build(network.weights), stretcher(network.input_size)
+    widen = network.head.build() if network.head else np.asarray
+    tensors = np.empty((batch_size, *network.input_size, 3), np.uint8 if network.subtracts_means else np.float32)
+
+    def extract(pictures: pa.RecordBatch) -> np.ndarray:
+        if not (count := pictures.num_rows):
+            return np.empty((0, network.n_features), np.float32)
+        for rgb, tensor in zip(rgb_pictures(pictures), tensors):
+            bgr = stretch(rgb[:, :, ::-1])
+            if network.subtracts_means:
+                tensor[:] = bgr
+            else:
+                subtract_means(bgr, tensor)
+        features = np.array(widen(predict(tensors[:count])), np.float32, order="C").reshape(count, -1)
+        if features.shape[1] != network.n_features:
+            raise ValueError(f"the network gave {features.shape[1]} features instead of {network.n_features}")
+        return features
+
+    return extract
+
 
 def infer(
     pictures: DataFrame,
     network: Network,
-    packed: bool = False,
+    layout: Layout = ARRAY,
     axes: Axes | None = None,
     batch_size: int = PICTURES_PER_BATCH,
 ) -> DataFrame:
@@ -60,33 +93,24 @@ def infer(
     """
     directions = axes.require_width(network.n_features).weights.T if axes else None
     shared = pictures.sparkSession.sparkContext.broadcast((network.weights, directions))
-    build, n_features, input_size = network.build, network.n_features, network.input_size
-    to_column = to_packed if packed else to_arrays
+    unloaded, encode = replace(network, weights=None), layout.encode
 
     def prepare() -> BatchFunction:
         weights, directions = shared.value
-        predict, stretch = build(weights), stretcher(input_size)
-        tensors = np.empty((batch_size, *input_size, 3), np.float32)
+        extract = _extractor(replace(unloaded, weights=weights), batch_size)
 
         def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
             present = batch["pixels"].is_valid().to_numpy(zero_copy_only=False)
-            for rgb, tensor in zip(rgb_pictures(batch if present.all() else batch.filter(present)), tensors):
-                subtract_means(stretch(rgb[:, :, ::-1]), tensor)
-            features = np.empty((0, n_features), np.float32)
-            if count := present.sum():
-                features = np.array(predict(tensors[:count]), np.float32, order="C").reshape(count, -1)
-            if features.shape[1] != n_features:
-                raise ValueError(f"the network gave {features.shape[1]} features instead of {n_features}")
-            column = to_column(features) if directions is None else to_arrays(features @ directions)
+            features = extract(batch if present.all() else batch.filter(present))
+            column = encode(features) if directions is None else to_arrays(features @ directions)
             return [column if present.all() else column.take(pa.array(present.cumsum() - 1, mask=~present))]
 
         return on_batch
 
-    features = "features binary" if packed else "features array<float>"
-    produced = "scores array<double>" if axes else features
+    produced = "scores array<double>" if axes else f"features {layout.data_type}"
     return replace_columns(pictures, PICTURE_COLUMNS, produced, prepare, batch_size)
 
 
-def featurize(files: DataFrame, network: Network, packed: bool = False, axes: Axes | None = None) -> DataFrame:
+def featurize(files: DataFrame, network: Network, layout: Layout = ARRAY, axes: Axes | None = None) -> DataFrame:
     """``infer`` for encoded files. One that cannot be decoded stays, with a ``reason``."""
-    return infer(decode(files), network, packed, axes)
+    return infer(decode(files), network, layout, axes)

@@ -2,14 +2,24 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from math import prod
+from dataclasses import dataclass
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import blocks, pack_features, to_matrix
+from eigenlens.operators.batches import (
+    SPARSE,
+    BatchFunction,
+    block_rows,
+    blocks,
+    replace_columns,
+    to_matrix,
+    with_layout,
+)
+from eigenlens.session import task_count
 from eigenlens.storage import cached
 
 PIECE_VALUES = 1 << 16
@@ -17,6 +27,33 @@ FAN_IN = 128
 MAX_COLLECTED_BYTES = 128 << 20
 PIECE_SCHEMA = "piece int, lane int, sums binary"
 
+# With fewer values than this, a task spends more time on its operands and its result than on its rows.
+MIN_TASK_VALUES = 1 << 22
+
+
+@dataclass(frozen=True)
+class Head:
+    """A cheap last step that widens ``n_inputs`` values into a row's features.
+
+    Keeping the inputs and repeating the step in every pass costs less than keeping the features.
+    ``build()`` gives the function from a matrix of inputs to as many outputs.
+    """
+
+    n_inputs: int
+    build: Callable[[], Callable[[np.ndarray], np.ndarray]]
+
+
+def _block_reader(width: int, head: Head | None) -> Callable[[pa.RecordBatch], np.ndarray]:
+    widen = head.build() if head else np.asarray
+
+    def read(batch: pa.RecordBatch) -> np.ndarray:
+        block = widen(to_matrix(batch["features"])).reshape(batch.num_rows, -1)
+        if block.shape[1] != width:
+            raise ValueError(f"vectors must be of one width, not {width} and {block.shape[1]}")
+        return block
+
+    return read
+
 
 def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0.0
@@ -26,58 +63,76 @@ def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class FeatureMatrix:
-    """Rows of ``width`` features that stay on the executors. Only sums over them are collected."""
+    """Rows of ``width`` features that stay on the executors. Only sums over them are collected.
 
-    def __init__(self, rows: DataFrame, width: int, max_collected_bytes: int = MAX_COLLECTED_BYTES):
-        self.width = width
-        self._rows = rows.select("features")
-        self._tasks = self._rows.rdd.getNumPartitions()
+    With a ``head``, the ``features`` column holds that head's inputs.
+    """
+
+    def __init__(
+        self, rows: DataFrame, width: int, head: Head | None = None, max_collected_bytes: int = MAX_COLLECTED_BYTES
+    ):
+        self.rows, self.width, self._head = rows, width, head
+        self._tasks = task_count(rows.sparkSession)
         self._max_collected_bytes = max_collected_bytes
 
     @classmethod
     @contextmanager
     def hold(cls, rows: DataFrame, width: int) -> Iterator["FeatureMatrix"]:
-        """The matrix of ``rows``, packed and cached for the length of a block."""
-        with cached(pack_features(rows.select("features"))) as packed:
-            yield cls(packed, width)
+        """The matrix of ``rows``, cached without its zeros for the length of a block."""
+        with cached(with_layout(rows, SPARSE)) as sparse:
+            yield cls(sparse, width)
+
+    def map(self, compute: Callable[..., Sequence[pa.Array]], produced: str, *operands: np.ndarray) -> DataFrame:
+        """The rows, with ``features`` replaced by the columns that ``compute(block, *operands)`` gives."""
+        shared, width, head = self.rows.sparkSession.sparkContext.broadcast(operands), self.width, self._head
+
+        def prepare() -> BatchFunction:
+            read = _block_reader(width, head)
+            return lambda batch: compute(read(batch), *shared.value)
+
+        return replace_columns(self.rows, ["features"], produced, prepare, block_rows(width))
 
     def sum(
         self, term: Callable[..., Sequence], shapes: Sequence[tuple[int, ...]], *operands: np.ndarray
     ) -> list[np.ndarray]:
         """Add up ``term(block, *operands)``, a sequence of arrays of ``shapes``, over all blocks of rows.
 
-        Each task's total is cut into pieces. As long as all of them together are too large to collect,
-        equal pieces of ``FAN_IN`` tasks are added up on the executors.
+        One wave of tasks does the pass, so what they send grows with the cluster and not with the rows.
         """
-        shared = self._rows.sparkSession.sparkContext.broadcast(operands)
-        width = self.width
+        shared, width, head = self.rows.sparkSession.sparkContext.broadcast(operands), self.width, self._head
+        shapes = [(), *shapes]
         ends = np.cumsum([prod(shape) for shape in shapes])
 
         def unflatten(values: np.ndarray) -> list[np.ndarray]:
             return [part.reshape(shape) for part, shape in zip(np.split(values, ends[:-1]), shapes)]
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = np.zeros(ends[-1])
-            for batch in blocks(batches):
-                block = to_matrix(batch["features"])
-                if block.shape[1] != width:
-                    raise ValueError(f"vectors must be of one width, not {width} and {block.shape[1]}")
-                for total, part in zip(unflatten(values), term(block, *shared.value)):
+            read, values = _block_reader(width, head), np.zeros(ends[-1])
+            for batch in blocks(batches, block_rows(width)):
+                for total, part in zip(unflatten(values), (batch.num_rows, *term(read(batch), *shared.value))):
                     total += part
             for piece, start in enumerate(range(0, len(values), PIECE_VALUES)):
                 sums = values[start : start + PIECE_VALUES]
                 if sums.any():
                     yield pa.record_batch({"piece": pa.array([piece], pa.int32()), "sums": [sums.tobytes()]})
 
-        pieces = self._rows.mapInArrow(add_up, "piece int, sums binary").withColumn("lane", F.spark_partition_id())
-        lanes = self._tasks
-        while lanes > 1 and lanes * ends[-1] * 8 > self._max_collected_bytes:
-            lanes = -(-lanes // FAN_IN)
+        pieces = self.rows.select("features").coalesce(self._tasks).mapInArrow(add_up, "piece int, sums binary")
+        count, *totals = unflatten(self._gather(pieces, ends[-1]))
+        shared.destroy()
+        self._tasks = min(self._tasks, int(count) * width // MIN_TASK_VALUES + 1)
+        return totals
+
+    def _gather(self, pieces: DataFrame, size: int) -> np.ndarray:
+        """The total of the tasks' sums, each of ``size`` values and cut into pieces.
+
+        As long as they are too large to collect, equal pieces of ``FAN_IN`` tasks are added on the executors.
+        """
+        pieces, lanes = pieces.withColumn("lane", F.spark_partition_id()), self._tasks
+        while lanes > 1 and lanes * size * 8 > self._max_collected_bytes:
+            lanes = ceil(lanes / FAN_IN)
             pieces = pieces.withColumn("lane", (F.col("lane") / FAN_IN).cast("int"))
             pieces = pieces.groupBy("piece", "lane").applyInArrow(_add_pieces, PIECE_SCHEMA)
-        collected = pieces.toArrow()
-        shared.destroy()
-        values = np.zeros(ends[-1])
+        collected, values = pieces.toArrow(), np.zeros(size)
         for piece, sums in zip(collected["piece"].to_pylist(), collected["sums"]):
             values[piece * PIECE_VALUES : (piece + 1) * PIECE_VALUES] += np.frombuffer(sums.as_buffer())
-        return unflatten(values)
+        return values

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eigenlens.operators.skew import hash_salt, lookup_join
-from eigenlens.storage import materialize
+from eigenlens.operators.skew import lookup_join
+from eigenlens.storage import cached, materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
@@ -21,8 +21,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     The rows are sorted into ranges and checkpointed, so the numbers survive a lost executor; only
     the size of each range is collected. Rows that tie share a range: end ``order`` with a key.
     """
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order))
-    slotted = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    # A sort reads its input twice: first to choose the ranges.
+    with cached(rows):
+        ordered = rows.orderBy(*map(F.asc_nulls_last, order))
+        slotted = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(slotted.groupBy(part).count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
@@ -41,12 +43,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     brackets = rows.groupBy(*keys).agg(
         F.percentile_approx(column, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("bracket")
     )
-    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("n"))
     clamped = F.least(F.greatest(column, F.col("bracket")[0]), F.col("bracket")[1])
     steps = (
-        lookup_join(counts, brackets, keys, hash_salt(column))
+        lookup_join(rows.select(*keys, column), materialize(brackets), keys, column)
         .groupBy(*keys, clamped.alias("step"))
-        .agg(F.sum("n").alias("n"), F.min(column).alias("min"), F.max(column).alias("max"))
+        .agg(F.count("*").alias("n"), F.min(column).alias("min"), F.max(column).alias("max"))
     )
     group = Window.partitionBy(*keys)
     ranked = steps.withColumn("past_half", 2 * F.sum("n").over(group.orderBy("step")) - F.sum("n").over(group))

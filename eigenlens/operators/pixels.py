@@ -5,6 +5,7 @@ Decoded files are RGB. Camera frames also have ``n_channels`` and are grey, BGR
 Spark's ``image`` source. Every operator here takes both kinds and passes other columns through.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,6 +23,7 @@ PICTURES_PER_BATCH = 16
 
 # Mean levels of the ImageNet photos, which networks trained on them expect to be subtracted.
 CHANNEL_MEANS = {"red": 123.68, "green": 116.779, "blue": 103.939}
+BGR_MEANS = tuple(CHANNEL_MEANS[colour] for colour in ("blue", "green", "red"))
 
 # Resampling weights are multiples of 2^-22, so their sums are exact and equal on every machine.
 WEIGHT_SCALE = float(1 << 22)
@@ -29,6 +31,9 @@ WEIGHT_SCALE = float(1 << 22)
 # Output pixels are computed in bands, each from only the input pixels that it reaches.
 BAND = 28
 
+# Sums are taken over about this many values at a time, which fit the processor's cache.
+CACHED_VALUES = 1 << 16
+
 
 def decode(files: DataFrame, on_error: str = "keep") -> DataFrame:
     """Replace ``content`` by height, width and RGB pixels. Grey is repeated and alpha dropped.
@@ -63,51 +68,56 @@ def rgb_pictures(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.broadcast_to(stored[:, :, colours], (height, width, 3))
 
 
-def _cubic_bands(source: int, target: int) -> list[tuple[slice, slice, np.ndarray]]:
-    """(outputs, inputs, weights) of each band, by cubic convolution with a = -0.5 (Keys, 1981)."""
+def _cubic_bands(source: int, target: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each band's input pixels and their weights, by cubic convolution with a = -0.5 (Keys, 1981).
+
+    A band's last input stands for the constant 1. It weighs 0.5, so that cutting off a sum rounds it.
+    """
     scale = source / target
     reach = max(1.0, scale)
-    bands = []
-    for start in range(0, target, BAND):
-        centres = (np.arange(start, min(start + BAND, target)) + 0.5) * scale
-        low, high = max(0, int(centres[0] - 2 * reach)), min(source, int(centres[-1] + 2 * reach) + 1)
-        gap = np.abs(np.arange(low, high) + 0.5 - centres[:, None]) / reach
-        weights = np.select([gap < 1, gap < 2], [(1.5 * gap - 2.5) * gap**2 + 1, -0.5 * (gap - 1) * (gap - 2) ** 2])
-        weights /= weights.sum(axis=1, keepdims=True)
-        weights = np.trunc(weights * WEIGHT_SCALE + np.copysign(0.5, weights)) / WEIGHT_SCALE
-        bands.append((slice(start, start + BAND), slice(low, high), weights))
-    return bands
-
-
-def _to_levels(sums: np.ndarray) -> np.ndarray:
-    """Rounded half up and clipped to the range of a byte."""
-    sums += 0.5
-    return sums.astype(np.int16).clip(np.int16(0), np.int16(255))
+    outputs = np.arange(math.ceil(target / BAND) * BAND).clip(max=target - 1)
+    centres = (outputs.reshape(-1, BAND, 1) + 0.5) * scale
+    first = np.ceil(centres[:, :1] - 0.5 - 2 * reach).clip(0).astype(int)
+    inputs = first + np.arange(math.ceil((BAND - 1) * scale + 4 * reach) + 1)
+    gap = np.where(inputs < source, np.abs(inputs + 0.5 - centres) / reach, 2).clip(max=2)
+    weights = np.where(gap < 1, (1.5 * gap - 2.5) * gap**2 + 1, -0.5 * (gap - 1) * (gap - 2) ** 2)
+    weights /= weights.sum(axis=2, keepdims=True)
+    weights = np.trunc(weights * WEIGHT_SCALE + np.copysign(0.5, weights)) / WEIGHT_SCALE
+    weights[:, :, -1] = 0.5
+    return inputs[:, 0].clip(max=source - 1), weights
+
+
+def _resample(lines: np.ndarray, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Mix the rows of a matrix of levels band by band, rounding half up and clipping to 0..255."""
+    levels = np.empty((*weights.shape[:2], lines.shape[1]), np.int16)
+    step = max(1, CACHED_VALUES // (sum(weights.shape[1:]) * lines.shape[1]))
+    for start in range(0, len(levels), step):
+        reached = lines[inputs[start : start + step]].astype(np.float64)
+        reached[:, -1] = 1
+        levels[start : start + step] = weights[start : start + step] @ reached
+    return levels.clip(np.int16(0), np.int16(255), out=levels).reshape(-1, lines.shape[1])
 
 
 def stretcher(size: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that stretches a three-channel picture to ``size`` (height, width), first across, then down."""
+    """A function that stretches a three-channel picture to ``size`` (height, width), first across, then down.
+
+    The levels come back as 16-bit integers.
+    """
     height, width = size
     bands = lru_cache(maxsize=256)(_cubic_bands)
 
     def stretch(picture: np.ndarray) -> np.ndarray:
-        lines = picture.transpose(2, 0, 1).reshape(-1, picture.shape[1])
-        planes = np.empty((len(lines), width), np.uint8)
-        for outputs, inputs, weights in bands(picture.shape[1], width):
-            planes[:, outputs] = _to_levels(lines[:, inputs].astype(np.float64) @ weights.T)
-        rows = np.stack(planes.reshape(3, -1, width), axis=-1).reshape(-1, width * 3)
-        stretched = np.empty((height, width * 3), np.uint8)
-        for outputs, inputs, weights in bands(len(rows), height):
-            stretched[outputs] = _to_levels(weights @ rows[inputs].astype(np.float64))
-        return stretched.reshape(height, width, 3)
+        columns = picture.transpose(1, 2, 0).reshape(picture.shape[1], -1)
+        columns = _resample(columns, *bands(len(columns), width))[:width]
+        rows = np.ascontiguousarray(columns.reshape(width * 3, -1).T)
+        return _resample(rows, *bands(len(rows), height))[:height].reshape(height, width, 3)
 
     return stretch
 
 
 def subtract_means(bgr: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Fill the float32 tensor ``out`` with a BGR picture's levels less the channel means."""
-    means = np.tile([CHANNEL_MEANS[colour] for colour in ("blue", "green", "red")], bgr.shape[1])
-    np.subtract(bgr.reshape(len(bgr), -1), means, out=out.reshape(len(bgr), -1))
+    np.subtract(bgr.reshape(len(bgr), -1), np.tile(BGR_MEANS, bgr.shape[1]), out=out.reshape(len(bgr), -1))
     return out
 
 
@@ -116,7 +126,7 @@ def resize(pictures: DataFrame, size: tuple[int, int] = NETWORK_INPUT) -> DataFr
 
     def prepare() -> BatchFunction:
         stretch = stretcher(size)
-        return lambda batch: [pa.array([stretch(picture).tobytes() for picture in rgb_pictures(batch)])]
+        return lambda batch: [pa.array([stretch(picture).astype(np.uint8).tobytes() for picture in rgb_pictures(batch)])]
 
     resized = replace_columns(pictures, PICTURE_COLUMNS, "pixels binary", prepare, PICTURES_PER_BATCH)
     return resized.withColumns({"height": F.lit(size[0]), "width": F.lit(size[1])})

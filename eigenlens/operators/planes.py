@@ -1,22 +1,25 @@
 """Factorial planes: the tables behind scatter plots of saved projections.
 
-A *point* is a distinct (run_id, row_no) with a ``path`` and ``scores``. A point may be stored more than
-once; each operator narrows the rows to what it needs and only then removes the copies.
+A point has a ``path`` and ``scores``, and may be stored more than once. Each operator narrows the rows
+to what it needs and only then removes the copies.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eigenlens.functions.paths import file_name, label_of
 from eigenlens.functions.vectors import is_finite, score_at, score_columns
+from eigenlens.operators.batches import blocks
+from eigenlens.operators.points import POINT_KEY, by_word, count_points, distinct_points, marked_points, marks
 
 AxisPair = tuple[int, int]
 Limits = tuple[float, float]
 
-POINT_KEY = ("run_id", "row_no")
 FIRST_PLANE = (0, 1)
 BOUNDARY_MARGIN = 1.1
 
@@ -70,13 +73,13 @@ def _labelled(points: DataFrame) -> DataFrame:
 
 
 def plane_points(points: DataFrame, pairs: Sequence[AxisPair], *columns: str | Column) -> DataFrame:
-    """Each point once per plane that it lies on, with x, y and ``columns``, which may use path and label."""
-    return on_planes(_labelled(points), pairs).select(*POINT_KEY, "plane", "x", "y", *columns).distinct()
+    """Each row once per plane that it lies on, with x, y and ``columns``, which may use path and label."""
+    return on_planes(_labelled(points), pairs).select(*POINT_KEY, "plane", "x", "y", *columns)
 
 
 def first_plane(points: DataFrame, *columns: str | Column) -> DataFrame:
     """``plane_points`` for the first two axes alone."""
-    return on_planes(_labelled(points), [FIRST_PLANE]).select(*POINT_KEY, "x", "y", *columns).distinct()
+    return plane_points(points, [FIRST_PLANE], *columns).drop("plane")
 
 
 def label_points(points: DataFrame, components: int) -> DataFrame:
@@ -89,13 +92,13 @@ def label_points(points: DataFrame, components: int) -> DataFrame:
 
 def lay_out(points: DataFrame, pairs: Sequence[AxisPair]) -> DataFrame:
     """What a scatter plot draws: each point's place on each plane, its class and its name."""
-    return plane_points(points, pairs, "label", file_name(F.col("path")).alias("point_name"))
+    return plane_points(points, pairs, "label", file_name(F.col("path")).alias("point_name")).distinct()
 
 
 def class_extents(points: DataFrame, pairs: Sequence[AxisPair]) -> DataFrame:
     """Size, centre and bounding box of each class on each plane of each run."""
     return (
-        plane_points(points, pairs, "label")
+        distinct_points(plane_points(points, pairs, "label"))
         .groupBy("run_id", "plane", "label")
         .agg(
             F.count("*").alias("n_points"),
@@ -115,12 +118,17 @@ def axis_limits(points: DataFrame, pairs: Sequence[AxisPair], views: Mapping[Axi
     An axis that ``views`` gives no limits runs from -boundary to boundary, a little past the farthest point.
     """
     planes = (
-        plane_points(points, pairs)
+        by_word(plane_points(points, pairs), ["run_id", "plane"])
+        .agg(
+            F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("farthest"),
+            marks(F.lit(True)).alias("present"),
+            marks(is_visible(views)).alias("visible"),
+        )
         .groupBy("run_id", "plane")
         .agg(
-            (F.max(F.greatest(F.abs("x"), F.abs("y"))) * BOUNDARY_MARGIN).alias("boundary"),
-            F.count("*").alias("n_points"),
-            F.count_if(is_visible(views)).alias("n_visible"),
+            (F.max("farthest") * BOUNDARY_MARGIN).alias("boundary"),
+            marked_points("present").alias("n_points"),
+            marked_points("visible").alias("n_visible"),
         )
     )
 
@@ -135,58 +143,64 @@ def axis_limits(points: DataFrame, pairs: Sequence[AxisPair], views: Mapping[Axi
     return planes.select("run_id", "plane", "boundary", *x_ends, *y_ends, "n_points", "n_visible")
 
 
+def _numbered_labels(counts: DataFrame, by: str) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(by).orderBy(F.asc_nulls_last("label")))
+    return counts.select(by, "label", number.alias("legend_no"), "n_points").where(F.isnotnull("label"))
+
+
 def legend(rows: DataFrame, by: str) -> DataFrame:
     """The labels of each group, numbered from 1 in code point order, with their row counts."""
-    counts = rows.where(F.isnotnull("label")).groupBy(by, "label").agg(F.count("*").alias("n_points"))
-    number = F.row_number().over(Window.partitionBy(by).orderBy("label"))
-    return counts.select(by, "label", number.alias("legend_no"), "n_points")
+    return _numbered_labels(rows.groupBy(by, "label").agg(F.count("*").alias("n_points")), by)
 
 
 def run_legends(points: DataFrame) -> DataFrame:
     """The legend of each run, whatever its scores are."""
-    return legend(_labelled(points).select(*POINT_KEY, "label").distinct(), "run_id")
+    return _numbered_labels(count_points(_labelled(points), ["run_id", "label"], "n_points"), "run_id")
 
 
 def density_grid(points: DataFrame, cell_side: float) -> DataFrame:
     """Points per square cell of each run's first plane, and the cell's most frequent class."""
     across, up = F.col("x") / cell_side, F.col("y") / cell_side
     fits_64_bits = (F.least(across, up) >= -(2.0**63)) & (F.greatest(across, up) < 2.0**63)
-    counts = (
-        first_plane(points, "label")
-        .where(fits_64_bits)
-        .groupBy("run_id", F.floor(across).alias("cell_x"), F.floor(up).alias("cell_y"), "label")
-        .agg(F.count("*").alias("n"))
-    )
+    cells = {"cell_x": F.floor(across), "cell_y": F.floor(up)}
+    placed = first_plane(points, "label").where(fits_64_bits).withColumns(cells)
+    counts = count_points(placed, ["run_id", *cells, "label"], "n")
     top = F.min(F.when(F.isnotnull("label"), F.struct((-F.col("n")).alias("rarity"), "label")))
-    return counts.groupBy("run_id", "cell_x", "cell_y").agg(
+    return counts.groupBy("run_id", *cells).agg(
         F.sum("n").alias("n_points"),
         top["label"].alias("top_label"),
         F.coalesce(-top["rarity"], F.lit(0)).alias("n_top"),
     )
 
 
-def _finite_scores(points: DataFrame, scores: Column, *columns: str) -> DataFrame:
-    return (
-        points.select(*POINT_KEY, scores.alias("scores"), *columns)
-        .distinct()
-        .select(*POINT_KEY, *columns, F.posexplode("scores").alias("component", "score"))
-        .where(is_finite(F.col("score")))
-        .withColumn("component", F.col("component") + 1)
-    )
+def _contenders(points: DataFrame, components: int, count: int) -> DataFrame:
+    """Path and scores f1, f2 and so on of the points that are at an end of an axis of their run within their batch."""
+    scored = points.select(*POINT_KEY, "path", *score_columns(F.col("scores"), components))
 
+    def trim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            scores = batch.drop_columns("path").to_pandas().drop_duplicates(list(POINT_KEY)).sort_values("row_no")
+            runs = scores.drop(columns="row_no").groupby("run_id")
+            rank = np.fmin(runs.rank(method="first"), runs.rank(method="first", ascending=False))
+            yield batch.take(scores.index[(rank <= count).any(axis=1)].to_numpy())
 
-def extremes(points: DataFrame, components: int, count: int) -> DataFrame:
-    """The ``count`` points at each end of each run's first axes.
+    return scored.mapInArrow(trim, scored.schema)
 
-    Both ends share one ranking window, which Spark trims to ``count`` rows per task before it shuffles.
-    """
-    scores = _finite_scores(points, F.slice("scores", 1, components), "path")
+
+def extremes(points: DataFrame, components: int, count: int) -> DataFrame:
+    """The ``count`` points at each end of each run's first axes. Only each batch's own extremes are shuffled."""
+    scores = F.array(*(f"f{axis + 1}" for axis in range(components)))
     outward = F.when(F.col("side") == "high", -F.col("score")).otherwise(F.col("score"))
-    rank = F.row_number().over(Window.partitionBy("run_id", "component", "side").orderBy(outward, "row_no"))
+    rank = F.row_number().over(Window.partitionBy("run_id", "axis", "side").orderBy(outward, "row_no"))
     return (
-        scores.withColumn("side", F.explode(F.lit(["high", "low"])))
-        .select("run_id", "component", "side", rank.alias("rank_no"), "row_no", "path", "score")
+        _contenders(points, components, count)
+        .distinct()
+        .select(*POINT_KEY, "path", F.posexplode(scores).alias("axis", "score"))
+        .where(F.isnotnull("score"))
+        .withColumn("side", F.explode(F.lit(["high", "low"])))
+        .withColumns({"component": F.col("axis") + 1, "rank_no": rank})
         .where(F.col("rank_no") <= count)
+        .select("run_id", "component", "side", "rank_no", "row_no", "path", "score")
     )
 
 
@@ -194,8 +208,13 @@ def axis_quantiles(points: DataFrame, percents: Sequence[int] = (1, 50, 99), acc
     """Sketched quantiles of every axis of every run; a rank is off by at most 1/``accuracy`` of the points."""
     sketch = F.percentile_approx("score", [percent / 100 for percent in percents], accuracy)
     quantiles = (sketch[place].alias(f"p{percent:02}") for place, percent in enumerate(percents))
-    scores = _finite_scores(points, F.col("scores"))
-    return scores.groupBy("run_id", "component").agg(F.count("*").alias("n_points"), *quantiles)
+    return (
+        distinct_points(points.select(*POINT_KEY, "scores"))
+        .select("run_id", F.posexplode("scores").alias("axis", "score"))
+        .where(is_finite(F.col("score")))
+        .groupBy("run_id", (F.col("axis") + 1).alias("component"))
+        .agg(F.count("*").alias("n_points"), *quantiles)
+    )
 
 
 def distinct_estimates(points: DataFrame, lg_sketch_size: int = 14) -> DataFrame:
@@ -220,11 +239,12 @@ def distinct_estimates(points: DataFrame, lg_sketch_size: int = 14) -> DataFrame
 
 def sample_classes(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Up to ``size`` points of each class of each run, drawn evenly and the same in any row order."""
-    placed = first_plane(points, "label").withColumn("group", F.struct("run_id", "label"))
-    draw = Window.partitionBy("group").orderBy(F.xxhash64(*POINT_KEY, F.lit(seed)), "row_no")
-    chosen = placed.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= size)
-    sizes = placed.groupBy("group").agg(F.count("*").alias("n_group"))
-    return chosen.join(sizes, "group").select(*POINT_KEY, "label", "x", "y", "n_group")
+    group = {"labelled": F.isnotnull("label"), "label": F.coalesce("label", F.lit(""))}
+    placed, keys = first_plane(points, "label").withColumns(group), ["run_id", *group]
+    draw = Window.partitionBy(*keys).orderBy(F.xxhash64(*POINT_KEY, F.lit(seed)), "row_no")
+    chosen = distinct_points(placed).withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= size)
+    sized = chosen.join(count_points(placed, keys, "n_group"), keys)
+    return sized.select(*POINT_KEY, F.when(F.col("labelled"), F.col("label")).alias("label"), "x", "y", "n_group")
 
 
 def run_agreement(points: DataFrame, tolerance: float) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from eigenlens import storage
 from eigenlens.operators.decomposition import require_rows
-from eigenlens.operators.ordering import exact_median
-from eigenlens.operators.skew import hash_salt, lookup_join
-from eigenlens.operators.timings import SETTING
+from eigenlens.operators.skew import lookup_join
+from eigenlens.operators.timings import SETTING, median_times
 
 # Times are held within this range, in seconds, while the curve is fitted, so that none overflows a sum.
 PLAUSIBLE_SECONDS = (1e-6, 1e9)
@@ -43,7 +42,7 @@ class RuntimeModel:
     @classmethod
     def fit(cls, runs: DataFrame) -> "RuntimeModel":
         """Learn from timed runs. The curve follows the medians, so a few stalled runs do not bend it."""
-        medians = storage.materialize(exact_median(runs, SETTING, "elapsed").select(*SETTING, "n", "median"))
+        medians = median_times(runs)
         low, high = map(F.lit, PLAUSIBLE_SECONDS)
         relative = [term / F.least(F.greatest("median", low), high) for term in _cost_terms().values()]
         weight = F.sqrt("n")
@@ -59,7 +58,7 @@ class RuntimeModel:
     def predict(self, settings: DataFrame) -> DataFrame:
         """Add ``predicted_elapsed`` to rows that have a positive nb_images and nb_slaves."""
         curve = sum(self.costs[name] * term for name, term in _cost_terms().items())
-        known = lookup_join(settings, self.medians, SETTING, hash_salt(*settings.columns), "left")
+        known = lookup_join(settings, self.medians, SETTING, F.struct(*settings.columns), "left")
         return known.select(*settings.columns, F.coalesce("median", curve).alias("predicted_elapsed"))
 
     def save(self, path: str) -> None:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eigenlens.operators.planes import POINT_KEY, first_plane
-from eigenlens.operators.skew import position_salt, salted_join
+from eigenlens.operators.planes import first_plane
+from eigenlens.operators.points import POINT_KEY, count_points, distinct_points
+from eigenlens.operators.skew import lookup_join
+from eigenlens.storage import materialize
 
 CLASS_KEY = ("run_id", "label")
 CENTRES_PER_PAGE = 256
@@ -21,15 +23,14 @@ def _squared_distance(place: Column, other: Column) -> Column:
 
 
 def _labelled_points(points: DataFrame, *columns: str) -> DataFrame:
-    labelled = first_plane(points, "label", *columns)
-    return labelled.where(F.isnotnull("run_id") & F.isnotnull("label"))
+    return first_plane(points, "label", *columns).where(F.isnotnull("label"))
 
 
 def _class_centres(labelled: DataFrame) -> DataFrame:
     """Per run and label: n, the centre, and the mean squared distance to the centre."""
     centre = F.struct(*(_within(F.avg(axis), F.min(axis), F.max(axis)).alias(axis) for axis in "xy"))
     variances = (F.when(F.min(axis) == F.max(axis), 0.0).otherwise(F.var_pop(axis)) for axis in "xy")
-    return labelled.groupBy(*CLASS_KEY).agg(
+    return distinct_points(labelled).groupBy(*CLASS_KEY).agg(
         F.count("*").alias("n"), centre.alias("centre"), sum(variances).alias("variance")
     )
 
@@ -37,13 +38,15 @@ def _class_centres(labelled: DataFrame) -> DataFrame:
 def outliers(points: DataFrame, radii: float, min_radius: float = 1e-9) -> DataFrame:
     """Points farther from their class's centre than ``radii`` times its root mean square distance."""
     labelled = _labelled_points(points, "path")
-    centres = _class_centres(labelled).select(*CLASS_KEY, "centre", F.sqrt("variance").alias("class_radius"))
-    centres = centres.where(F.col("class_radius") >= min_radius)
+    classes = _class_centres(labelled.drop("path")).withColumn("class_radius", F.sqrt("variance"))
+    # None of n points can lie more than the root of n radii from their centre.
+    suspects = classes.where((F.col("class_radius") >= min_radius) & (F.col("n") > radii**2)).drop("n", "variance")
     distance = F.sqrt(_squared_distance(F.struct("x", "y"), F.col("centre")))
     return (
-        salted_join(labelled, centres, CLASS_KEY, position_salt(F.col("row_no")))
+        lookup_join(labelled, materialize(suspects), CLASS_KEY, "row_no")
         .select(*POINT_KEY, "path", "label", distance.alias("centre_distance"), "class_radius")
         .where(F.col("centre_distance") > radii * F.col("class_radius"))
+        .distinct()
     )
 
 
@@ -72,21 +75,21 @@ def _stray_counts(labelled: DataFrame, centres: DataFrame, page_size: int) -> Da
     A run's centres travel as arrays of at most ``page_size``, usually a single one, and each point
     searches them in place. No row is made for a pair of point and centre.
     """
-    salt, place = position_salt(F.col("row_no")), F.struct("x", "y")
+    place = F.struct("x", "y")
     page = F.ceil(F.row_number().over(Window.partitionBy("run_id").orderBy("label")) / page_size)
     pages = centres.withColumn("page", page).groupBy("run_id", "page").agg(F.collect_list("centre").alias("centres"))
-    measured = salted_join(labelled, centres, CLASS_KEY, salt).select(
+    measured = lookup_join(labelled, centres.select(*CLASS_KEY, "centre"), CLASS_KEY, "row_no").select(
         *POINT_KEY, "x", "y", _squared_distance(place, F.col("centre")).alias("to_own")
     )
     has_nearer = F.exists("centres", lambda centre: _squared_distance(place, centre) < F.col("to_own"))
-    strays = salted_join(measured, pages, ["run_id"], salt).where(has_nearer)
-    return strays.groupBy("run_id").agg(F.count_distinct("row_no").alias("n_strays"))
+    strays = lookup_join(measured, materialize(pages), ["run_id"], "row_no").where(has_nearer)
+    return count_points(strays, ["run_id"], "n_strays")
 
 
 def separation(points: DataFrame, page_size: int = CENTRES_PER_PAGE) -> DataFrame:
     """Per run of two classes or more: the share of spread between classes, and the points nearest their own."""
     labelled = _labelled_points(points)
-    centres = _class_centres(labelled)
+    centres = materialize(_class_centres(labelled))
     runs = _between_shares(centres).where(F.col("n_classes") > 1)
     counted = runs.join(_stray_counts(labelled, centres, page_size), "run_id", "left")
     return counted.withColumn("n_nearest_own", F.col("n_points") - F.zeroifnull("n_strays")).drop("n_strays")

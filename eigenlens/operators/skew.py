@@ -1,14 +1,15 @@
 """Keeping tasks even when one group holds a large share of the rows, or the input is one small file."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.storage import materialize
-
-SALTS = 4096
-ROWS_PER_SALT = 4096
+# Any key beyond the busiest 1,024 holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1024
+MAX_SALTS = 4096
+MIN_ROWS_PER_SALT = 64
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -21,42 +22,51 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
-def hash_salt(*columns: str | Column) -> Column:
-    """A salt that scatters rows by their values, so that a retried task gives the same one."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
-
-
-def position_salt(position: Column) -> Column:
-    """A salt shared by neighbouring positions: it splits long sequences and leaves short ones whole."""
-    return hash_salt(F.floor(position / ROWS_PER_SALT))
+def _hot_groups(rows: DataFrame, group: Column) -> dict[int, int]:
+    """How many parts to make of each of the busiest groups: about ``MAX_SALTS`` in all, shared out by size."""
+    busiest = rows.groupBy(group).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    part_rows = max(MIN_ROWS_PER_SALT, sum(count for _, count in busiest) // MAX_SALTS)
+    return {key: math.ceil(count / part_rows) for key, count in busiest if count > part_rows}
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], scatter: str | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a summary of their group, with each group split among tasks by ``salt``.
+    """Join rows to a summary of their group. The groups are counted now, and the busiest split among tasks.
 
-    A summary is copied only for the salts that its group uses. ``how`` is "inner" or "left".
+    Such a group is split by the value of ``scatter`` and by the task that reads the row, so identical
+    rows part too, and a retried task parts them the same way. Only the summaries of these groups are
+    copied. ``how`` is "inner" or "left".
     """
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    group = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_groups(rows, group)
+    if not hot:
+        return rows.join(summary, list(keys), how)
+    # As SQL text the table reaches Spark in one call instead of thousands.
+    known, parts = (", ".join(map(str, numbers)) for numbers in (hot.keys(), hot.values()))
+    salts = F.expr(f"if(_group IN ({known}), map_from_arrays(array({known}), array({parts}))[_group], 1)")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_group", group).withColumn("_salt", salt).drop("_group")
+
+    copies = salted(summary, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    parted = salted(rows, F.pmod(F.xxhash64(scatter, F.spark_partition_id()), salts))
+    return parted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
     rows: DataFrame,
     summary: DataFrame,
     keys: Sequence[str],
-    salt: Column,
+    scatter: str | Column,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Like ``salted_join``, for a summary that is usually small.
+    """Like ``salted_join``, for a summary that is usually small and has been written or materialized.
 
-    The summary is computed now and measured. If it fits, it is broadcast and the rows stay in place.
+    The summary is measured now. If it fits, it is broadcast and the rows stay in place.
     """
-    summary = materialize(summary)
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys), how)
-    return salted_join(rows, summary, keys, salt, how)
+    return salted_join(rows, summary, keys, scatter, how)

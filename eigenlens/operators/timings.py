@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from eigenlens.functions.stamps import STAMP_PATTERN, format_stamp, output_names, parse_stamp, run_name
 from eigenlens.functions.vectors import finite_or_null, is_finite
 from eigenlens.operators.ordering import exact_median
-from eigenlens.operators.skew import hash_salt, lookup_join
-from eigenlens.storage import materialize
+from eigenlens.operators.skew import lookup_join
+from eigenlens.storage import cached, materialize
 
 SETTING = ("nb_images", "nb_slaves")
 REPORT_COLUMNS = ("run_id", *SETTING, "elapsed", "run_ts")
@@ -104,14 +104,21 @@ def cost_lines(reports: DataFrame) -> DataFrame:
     )
 
 
+def median_times(runs: DataFrame) -> DataFrame:
+    """Per setting, computed now: its number ``n`` of timed runs and the exact ``median`` of their times."""
+    with cached(runs.select(*SETTING, "elapsed")) as times:
+        return materialize(exact_median(times, SETTING, "elapsed").select(*SETTING, "n", "median"))
+
+
 def slow_runs(reports: DataFrame, factor: float) -> DataFrame:
     """Runs that took more than ``factor`` times the exact median of their setting."""
-    runs = timed_runs(reports).select("run_id", *SETTING, "run_ts", "elapsed").distinct()
-    medians = exact_median(runs, SETTING, "elapsed").select(*SETTING, F.col("median").alias("median_elapsed"))
+    runs = timed_runs(reports).select("run_id", *SETTING, "run_ts", "elapsed")
+    elapsed, median = F.col("elapsed"), F.col("median")
     return (
-        lookup_join(runs, medians, SETTING, hash_salt("run_id"))
-        .where(F.col("elapsed") > factor * F.col("median_elapsed"))
-        .select(*runs.columns, "median_elapsed", (F.col("elapsed") / F.col("median_elapsed")).alias("slowdown"))
+        lookup_join(runs, median_times(runs.distinct()), SETTING, "run_id")
+        .where(elapsed > factor * median)
+        .select(*runs.columns, median.alias("median_elapsed"), (elapsed / median).alias("slowdown"))
+        .distinct()
     )
 
 
@@ -152,7 +159,7 @@ def run_catalog(store: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        outputs.withColumn("fields", F.split(name, "[_./]", 6))
+        outputs.withColumn("fields", F.split(F.translate(name, "./", "__"), "_", 6))
         .groupBy(
             nb_images.cast("int").alias("nb_images"),
             nb_workers.cast("int").alias("nb_slaves"),

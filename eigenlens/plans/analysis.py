@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eigenlens.functions.paths import LABEL_SEGMENT, file_name
 from eigenlens.operators.planes import FIRST_PLANE, AxisPair, View, is_visible, legend, on_planes
-from eigenlens.operators.skew import position_salt, salted_join
+from eigenlens.operators.skew import lookup_join
 from eigenlens.operators.timings import series_points
 from eigenlens.sinks.files import write_table
 from eigenlens.sinks.merged import MergedTable
@@ -69,7 +69,7 @@ def lay_out_planes(
     lines = read_projection_lines(spark, store_root, components, label_segment, layouts=["wide"])
     parsed = write_with_quarantine(lines.drop("layout"), f"{target}/lines")
     legends = write_table(legend(parsed, "file_path"), f"{target}/legends")
-    numbered = salted_join(parsed, legends, ["file_path", "label"], position_salt(F.col("row_no")), "left")
+    numbered = lookup_join(parsed, legends.drop("n_points"), ["file_path", "label"], "row_no", "left")
     points = on_planes(numbered, pairs).withColumn("visible", is_visible(views or {}))
     columns = ["file_path", "row_no", "plane", "x", "y", "path", "label", "legend_no", "visible"]
     return write_table(points.select(*columns), f"{target}/points")

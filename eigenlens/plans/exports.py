@@ -7,6 +7,7 @@ from eigenlens.functions.vectors import all_finite
 from eigenlens.operators.axes import Axes
 from eigenlens.operators.features import usable_vectors
 from eigenlens.operators.ordering import number_rows
+from eigenlens.operators.points import distinct_points
 from eigenlens.operators.timings import named_reports
 from eigenlens.sinks import files
 from eigenlens.sources.tables import read_parquet
@@ -25,8 +26,8 @@ def export_points_parquet(spark: SparkSession, points_path: str, target: str) ->
     """Replace ``target`` by the saved points that have at least two scores, all finite, each point once."""
     scores = F.col("scores")
     points = read_parquet(spark, points_path, "projected_points")
-    files.write_projection_parquet(points.where((F.array_size(scores) >= 2) & all_finite(scores)).distinct(), target)
-    return files.read_projection_parquet(spark, target)
+    sound = points.where((F.array_size(scores) >= 2) & all_finite(scores))
+    return files.write_projection_parquet(distinct_points(sound), target)
 
 
 def export_reports_csv(spark: SparkSession, reports_path: str, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from eigenlens.functions.paths import tree_of
 from eigenlens.functions.vectors import score_columns
 from eigenlens.operators import diagnostics
-from eigenlens.operators.batches import pack_features
 from eigenlens.operators.decomposition import Fit, fit_axes, fit_matrix
 from eigenlens.operators.features import FULL_WIDTH
 from eigenlens.operators.inference import Network
@@ -28,7 +27,7 @@ from eigenlens.queries.inputs import (
 from eigenlens.sources.images import scan_images
 from eigenlens.sources.networks import onnx_network
 from eigenlens.sources.tables import table_path
-from eigenlens.storage import cached, materialize, scratch_folder
+from eigenlens.storage import materialize, scratch_folder
 
 IMAGE_SCORES = "path string, f1 double, f2 double"
 MAP_SCORES = "map_id bigint, path string, f1 double, f2 double"
@@ -65,12 +64,12 @@ def image_pca_job_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_if_too_few(IMAGE_SCORES)
-def pretrained_network_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def pretrained_network_job(spark: SparkSession, data_dir: str, pretrained: Network | None = None) -> DataFrame:
     """The same as ``image_pca_job`` with a network of your own, such as a pretrained, headless ResNet-50.
 
-    The network is the ONNX file ``model_path``, by default ``network.onnx`` in the data folder.
+    Unless it is given, the network is the file ``network.onnx`` in the data folder.
     """
-    return _principal_scores(spark, data_dir, onnx_network(spark, model_path or f"{data_dir}/network.onnx"))
+    return _principal_scores(spark, data_dir, pretrained or onnx_network(spark, f"{data_dir}/network.onnx"))
 
 
 @empty_if_too_few("row_no bigint, f1 double, f2 double, path string")
@@ -128,8 +127,8 @@ def matrix_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reduce_maps(spark: SparkSession, data_dir: str, center: bool) -> DataFrame:
-    with cached(pack_features(flat_maps(spark, data_dir))) as maps:
-        return _spread_scores(materialize(fit_axes(maps, FULL_WIDTH, center=center).axes.project(maps)))
+    with FeatureMatrix.hold(flat_maps(spark, data_dir), FULL_WIDTH) as matrix:
+        return _spread_scores(materialize(fit_matrix(matrix, center=center).axes.project(matrix.rows)))
 
 
 @empty_if_too_few(MAP_SCORES)

@@ -32,15 +32,18 @@ def write_table(rows: DataFrame, target: str, bulky: bool = False, partition_by:
     return scan_parquet(rows.sparkSession, target, rows.schema, bulky).select(*rows.columns)
 
 
-def write_projection_parquet(projection: DataFrame, target: str) -> None:
-    """Replace ``target``, whatever it held, with the rows and their ``scores`` as an MLlib vector."""
+def _with_scores(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("scores", vector_to_array(F.col(VECTOR_COLUMN))).drop(VECTOR_COLUMN)
+
+
+def write_projection_parquet(projection: DataFrame, target: str) -> DataFrame:
+    """Replace ``target``, whatever it held, with the rows and their ``scores`` as an MLlib vector; read them back."""
     vectors = projection.withColumn(VECTOR_COLUMN, array_to_vector(F.col("scores"))).drop("scores")
-    vectors.write.mode("overwrite").parquet(target)
+    return _with_scores(write_table(vectors, target))
 
 
 def read_projection_parquet(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.withColumn("scores", vector_to_array(F.col(VECTOR_COLUMN))).drop(VECTOR_COLUMN)
+    return _with_scores(spark.read.parquet(path))
 
 
 def write_indexed_csv(rows: DataFrame, target: str) -> None:

@@ -6,16 +6,17 @@ give them a ``reason``, so that one pass yields both the data and the quarantine
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.functions.cells import cell_named, split_cells, split_lines, to_number, to_whole_number
+from eigenlens.functions.cells import SEPARATOR, cell_named, split_cells, split_lines, to_number, to_whole_number
 from eigenlens.functions.paths import LABEL_SEGMENT, below_bucket, file_name, folder_at
 from eigenlens.functions.stamps import STAMP_PATTERN, parse_stamp
-from eigenlens.functions.vectors import all_finite
-from eigenlens.operators.skew import hash_salt, lookup_join
+from eigenlens.functions.vectors import all_finite, finite_or_null
+from eigenlens.operators.skew import lookup_join
 from eigenlens.sources.folders import read_folder
 from eigenlens.sources.tables import is_table, read_parquet, stream_parquet
+from eigenlens.storage import materialize
 
 
 def layout_headers(components: int) -> dict[str, str]:
@@ -37,7 +38,7 @@ def read_store(spark: SparkSession, root: str, prefix: str = "", streaming: bool
 
 
 def _lines_under_header(files: DataFrame) -> DataFrame:
-    """A row for each line after a file's first; one with a null line if there is none."""
+    """A row for each non-empty line after a file's first; one with a null line if there is none."""
     lines = F.col("lines")
     return (
         files.select("path", "modification_time", split_lines(F.col("body")).alias("lines"))
@@ -46,7 +47,7 @@ def _lines_under_header(files: DataFrame) -> DataFrame:
             F.col("path").alias("file_path"),
             "modification_time",
             "header",
-            F.explode_outer(F.slice(lines, 2, F.array_size(lines))).alias("line"),
+            F.explode_outer(F.array_remove(F.slice(lines, 2, F.array_size(lines)), "")).alias("line"),
         )
     )
 
@@ -64,7 +65,7 @@ def read_report_lines(spark: SparkSession, root: str, streaming: bool = False) -
     values = {
         "nb_images": to_whole_number(cell_named(cells, header, "nb_images")),
         "nb_slaves": to_whole_number(cell_named(cells, header, "nb_slaves")),
-        "elapsed": to_number(cell_named(cells, header, "elapsed")),
+        "elapsed": finite_or_null(to_number(cell_named(cells, header, "elapsed"))),
     }
     reason = F.coalesce(*(F.when(F.isnull(column), f"bad_{column}") for column in values))
     return (
@@ -96,7 +97,7 @@ def _lines_in_folder(spark: SparkSession, root: str, names: str) -> DataFrame:
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("file_path", F.regexp_replace(part, r"(?<=\.csv)/part-[^/]*\z", ""))
     )
-    joined = lookup_join(lines, headers, ["url"], hash_salt("block_start"))
+    joined = lookup_join(lines, materialize(headers), ["url"], "block_start")
     return joined.select("file_path", "header", F.nullif("line", "header").alias("line"))
 
 
@@ -121,21 +122,27 @@ def read_projection_lines(
     header, layout, cells = F.col("header"), F.col("layout"), F.col("cells")
     headers = layout_headers(components)
     named_layout = F.coalesce(*(F.when(header == headers[name], name) for name in layouts))
-    score_cells = (
-        F.when(layout == "wide", F.slice(cells, 2, components))
-        .when(layout == "vector", F.split(F.regexp_extract(F.get(cells, 1), r"\A\[([^,]*,[^,]*)\]\z", 1), ","))
-        .when(layout == "tsne", F.slice(cells, 2, 2))
+
+    def numbers(texts: Column, first: int, count: int) -> Column:
+        return F.array(*(to_number(F.get(texts, first + place)) for place in range(count)))
+
+    scores = (
+        F.when(layout == "wide", numbers(cells, 1, components))
+        .when(layout == "vector", numbers(F.col("pair"), 0, 2))
+        .when(layout == "tsne", numbers(cells, 1, 2))
     )
+    pair = F.when(layout == "vector", F.split(F.regexp_extract(F.get(cells, 1), r"\A\[([^,]*,[^,]*)\]\z", 1), ","))
+    n_cells = F.coalesce(*(F.when(layout == name, headers[name].count(SEPARATOR) + 1) for name in layouts))
     last_cell = F.nullif(F.try_element_at(cells, F.lit(-1)), F.lit(""))
     values = {
         "row_no": to_whole_number(F.get(cells, 0), "bigint"),
-        "scores": F.transform(score_cells, to_number),
+        "scores": scores,
         "path": F.when(layout != "tsne", last_cell),
         "label": F.when(layout == "tsne", last_cell).otherwise(folder_at(last_cell, label_segment)),
     }
     reason = (
         F.when(layout.isNull(), "unknown_layout")
-        .when(F.array_size(cells) != F.array_size(F.split(header, ";")), "cell_count")
+        .when(F.array_size(cells) != n_cells, "cell_count")
         .when(F.isnull("row_no"), "bad_index")
         .when(~F.coalesce(all_finite(F.col("scores")), F.lit(False)), "bad_score")
     )
@@ -143,6 +150,7 @@ def read_projection_lines(
         lines.withColumn("layout", named_layout)
         .where((F.col("line") != "") | layout.isNull())
         .withColumn("cells", split_cells(F.col("line")))
+        .withColumn("pair", pair)
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.isnotnull("reason"), F.nullif("line", F.lit(""))))

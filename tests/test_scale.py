@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eigenlens import storage
 from eigenlens.operators.ordering import exact_median, number_rows
 from eigenlens.operators.separation import separation
-from eigenlens.operators.skew import hash_salt, lookup_join, spread
+from eigenlens.operators.skew import lookup_join, spread
 from eigenlens.operators.timings import grid_coverage
 from eigenlens.queries import planes, planes_sql, runs, runs_sql
 from eigenlens.sources.tables import read_table
@@ -32,7 +32,7 @@ def test_a_summary_too_large_to_broadcast_is_joined_evenly(spark, configure, how
     configure(AS_ON_LARGE_DATA)
     rows = _skewed(spark, 20_000)
     summary = rows.where("group != 3").groupBy("group").count()
-    small, large = (lookup_join(rows, summary, ["group"], hash_salt("id"), how, limit) for limit in (1000, 10))
+    small, large = (lookup_join(rows, summary, ["group"], "id", how, limit) for limit in (1000, 10))
     assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
     expected = rows.join(summary, "group", how).toArrow()
     assert_same_rows(small, expected)
