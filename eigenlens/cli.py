@@ -12,8 +12,9 @@ from eigenlens.operators.planes import FIRST_PLANE, View
 from eigenlens.plans import analysis, exports, extraction, learning, reduction
 from eigenlens.plans.refresh import refresh_features
 from eigenlens.plans.sweep import sweep_sizes
+from eigenlens.queries.catalog import all_queries
 from eigenlens.session import build_session
-from eigenlens.sinks.merged import DEFAULT_BUCKETS
+from eigenlens.sinks.files import write_table
 from eigenlens.sources.artifacts import read_report_lines
 from eigenlens.sources.networks import layered_network, onnx_network
 from eigenlens.sources.tables import read_parquet, stream_parquet
@@ -29,6 +30,8 @@ ARGUMENTS = {
     "uploads": {"help": "Parquet table of put and delete events"},
     "vectors": {"help": "Parquet table of archived features"},
     "table": {"help": "Parquet table to export"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "data": {"help": "data folder of Parquet tables"},
     "target": {"help": "folder to write to"},
     "nb_images": {"type": int, "help": "nominal image count, for the names and the report"},
     "nb_workers": {"type": int, "help": "worker count, for the names and the report"},
@@ -42,7 +45,7 @@ ARGUMENTS = {
     "--uncentered": {"action": "store_true", "help": "fit singular vectors instead of principal axes"},
     "--stamp": {"help": "yyyyMMdd_HHmmss of a stopped run whose outputs are to be replaced"},
     "--strict": {"action": "store_true", "help": "fail on an undecodable file instead of setting it aside"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "parts of a new table that are rewritten apart"},
+    "--buckets": {"type": int, "help": "parts of a new table that are rewritten apart"},
     "--plane": {"type": int, "nargs": 2, "action": "append", "help": "two axes counted from 0; may be repeated"},
     "--xlim": {"type": float, "nargs": 2, "help": "x limits of the view"},
     "--ylim": {"type": float, "nargs": 2, "help": "y limits of the view"},
@@ -196,11 +199,11 @@ def stream_features(spark: SparkSession, args: Namespace) -> None:
     upload_streams.featurize_uploads(events, _network(spark, args), args.target, args.interval).awaitTermination()
 
 
-@job("uploads", "target", "--interval")
+@job("uploads", "target", "--buckets", "--interval")
 def stream_catalog(spark: SparkSession, args: Namespace) -> None:
     """Keep a catalog of the uploaded files."""
     events = stream_parquet(spark, args.uploads, "image_uploads")
-    upload_streams.maintain_catalog(events, args.target, interval=args.interval).awaitTermination()
+    upload_streams.maintain_catalog(events, args.target, args.buckets, args.interval).awaitTermination()
 
 
 @job("uploads", "target", "--interval")
@@ -231,6 +234,12 @@ def stream_timings(spark: SparkSession, args: Namespace) -> None:
     report_streams.maintain_timings(lines, args.target, args.interval).awaitTermination()
 
 
+@job("name", "data", "target")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made analysis of a data folder and write its result as Parquet."""
+    write_table(all_queries()[args.name](spark, args.data), args.target)
+
+
 def parse(argv: Sequence[str] | None = None) -> Namespace:
     """The arguments of a command line; ``job`` is the function to call with them."""
     parser = ArgumentParser(prog="eigenlens", description=__doc__)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eigenlens.operators.skew import lookup_join
@@ -12,7 +12,9 @@ from eigenlens.storage import cached, materialize
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
 
-SKETCH_ACCURACY = 10_000
+# A median is first located among so many steps per factor of e, then among so many steps within a step.
+LOG_STEPS = 1 << 10
+FINE_STEPS = 1 << 20
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
@@ -32,30 +34,41 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     return slotted.withColumn(name, start + F.col(name) % (1 << ROW_BITS))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group of non-null keys: n, min, median and max of a column of finite numbers.
+def _middles(rows: DataFrame, keys: Sequence[str], value: Column, step: Column) -> DataFrame:
+    """Per group: n, min, max, and what counting the values by ``step``, which rises with them, tells of the middle.
 
-    Spark's ``median`` holds all values of a group in one buffer. Here a quantile sketch brackets the
-    middle first. Values outside the bracket are moved onto its ends, which leaves the middle ranks
-    as they are, so only the few distinct values inside it are sorted.
+    If ``lower <= upper``, these are the two middle values. Otherwise both lie from ``upper`` to ``lower``.
     """
-    margin = 3 / SKETCH_ACCURACY
-    brackets = rows.groupBy(*keys).agg(
-        F.percentile_approx(column, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY).alias("bracket")
-    )
-    clamped = F.least(F.greatest(column, F.col("bracket")[0]), F.col("bracket")[1])
-    steps = (
-        lookup_join(rows.select(*keys, column), materialize(brackets), keys, column)
-        .groupBy(*keys, clamped.alias("step"))
-        .agg(F.count("*").alias("n"), F.min(column).alias("min"), F.max(column).alias("max"))
+    steps = rows.groupBy(*keys, step.alias("step")).agg(
+        F.count("*").alias("n"), F.min(value).alias("min"), F.max(value).alias("max")
     )
     group = Window.partitionBy(*keys)
     ranked = steps.withColumn("past_half", 2 * F.sum("n").over(group.orderBy("step")) - F.sum("n").over(group))
-    lower = F.min(F.when(F.col("past_half") >= 0, F.col("step")))
-    upper = F.min(F.when(F.col("past_half") > 0, F.col("step")))
     return ranked.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.min("min").alias("min"),
-        F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median"),
         F.max("max").alias("max"),
+        F.min(F.when(F.col("past_half") >= 0, F.col("max"))).alias("lower"),
+        F.min(F.when(F.col("past_half") > 0, F.col("min"))).alias("upper"),
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group of non-null keys, computed now: n, min, median and max of a column of finite numbers.
+
+    Spark's ``median`` holds all values of a group in one buffer. Here each pass counts them in a bounded
+    number of steps, and the next one divides the step that holds the middle. Two passes usually do.
+    """
+    value, lower, upper = F.col(column), F.col("lower"), F.col("upper")
+    on_log_scale = F.floor(F.signum(value) * F.log1p(F.abs(value)) * LOG_STEPS)
+    within_step = (
+        F.when(value < upper, -1)
+        .when(value > lower, FINE_STEPS + 1)
+        .otherwise(F.floor((value - upper) / (lower - upper) * FINE_STEPS))
     )
+    groups = materialize(_middles(rows, keys, value, on_log_scale))
+    while not (unsettled := groups.where(lower > upper).select(*keys, lower, upper)).isEmpty():
+        narrowed = _middles(lookup_join(rows.select(*keys, value), unsettled, keys, value), keys, value, within_step)
+        groups = materialize(groups.where(lower <= upper).unionByName(narrowed))
+    median = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+    return groups.select(*keys, "n", "min", median.alias("median"), "max")

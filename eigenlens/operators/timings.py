@@ -76,7 +76,7 @@ def series_lists(points: DataFrame) -> DataFrame:
 def speedups(reports: DataFrame) -> DataFrame:
     """Range and exact median of each setting's times, with speed-up and efficiency over one worker."""
     names = {"n": "n_runs", "min": "min_elapsed", "median": "median_elapsed", "max": "max_elapsed"}
-    settings = materialize(exact_median(timed_runs(reports), SETTING, "elapsed").withColumnsRenamed(names))
+    settings = exact_median(timed_runs(reports), SETTING, "elapsed").withColumnsRenamed(names)
     alone = select_runs(settings, nb_workers=1).select("nb_images", F.col("median_elapsed").alias("alone"))
     speedup = F.col("alone") / F.col("median_elapsed")
     compared = settings.join(alone, "nb_images", "left")
@@ -107,7 +107,7 @@ def cost_lines(reports: DataFrame) -> DataFrame:
 def median_times(runs: DataFrame) -> DataFrame:
     """Per setting, computed now: its number ``n`` of timed runs and the exact ``median`` of their times."""
     with cached(runs.select(*SETTING, "elapsed")) as times:
-        return materialize(exact_median(times, SETTING, "elapsed").select(*SETTING, "n", "median"))
+        return exact_median(times, SETTING, "elapsed").select(*SETTING, "n", "median")
 
 
 def slow_runs(reports: DataFrame, factor: float) -> DataFrame:

@@ -7,7 +7,7 @@ from eigenlens.functions.paths import is_image_name
 from eigenlens.operators.inference import Network, featurize
 from eigenlens.operators.skew import spread
 from eigenlens.session import task_count
-from eigenlens.sinks.merged import DEFAULT_BUCKETS, MergedTable
+from eigenlens.sinks.merged import MergedTable
 from eigenlens.sources.images import read_image_files
 from eigenlens.sources.tables import read_parquet
 
@@ -40,7 +40,7 @@ class FeatureTable:
     Deleted and undecodable files keep a row without features, so an older event cannot undo them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, network: Network, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, network: Network, buckets: int | None = None):
         self._spark, self._network = spark, network
         self._table = MergedTable(spark, path, SCHEMA, F.col("path"), buckets, network.is_wide)
 
@@ -102,7 +102,7 @@ def refresh_features(
     uploads_path: str,
     network: Network,
     target: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build the feature table of a store if there is none, merge the uploads into it and return it."""
     table = FeatureTable(spark, target, network, buckets)

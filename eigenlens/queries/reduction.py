@@ -30,6 +30,7 @@ from eigenlens.sources.tables import table_path
 from eigenlens.storage import materialize, scratch_folder
 
 IMAGE_SCORES = "path string, f1 double, f2 double"
+NUMBERED_SCORES = "row_no bigint, f1 double, f2 double, path string"
 MAP_SCORES = "map_id bigint, path string, f1 double, f2 double"
 MANY_COMPONENTS = 20
 NEAR_BEST_TOLERANCE = 0.1
@@ -72,11 +73,21 @@ def pretrained_network_job(spark: SparkSession, data_dir: str, pretrained: Netwo
     return _principal_scores(spark, data_dir, pretrained or onnx_network(spark, f"{data_dir}/network.onnx"))
 
 
-@empty_if_too_few("row_no bigint, f1 double, f2 double, path string")
+def _uncentered_scores(spark: SparkSession, data_dir: str, extractor: Network) -> DataFrame:
+    outcome = run_svd(spark, image_store(data_dir), extractor, _scratch_run(spark, data_dir))
+    return _spread_scores(outcome.projection).select("row_no", "f1", "f2", "path")
+
+
+@empty_if_too_few(NUMBERED_SCORES)
 def image_svd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image's place on the two leading uncentered axes, as exported to CSV."""
-    outcome = run_svd(spark, image_store(data_dir), network(spark, data_dir), _scratch_run(spark, data_dir))
-    return _spread_scores(outcome.projection).select("row_no", "f1", "f2", "path")
+    return _uncentered_scores(spark, data_dir, network(spark, data_dir))
+
+
+@empty_if_too_few(NUMBERED_SCORES)
+def image_svd_job_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as ``image_svd_job``, from 100,352 features per image."""
+    return _uncentered_scores(spark, data_dir, network(spark, data_dir, "wide"))
 
 
 def size_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:

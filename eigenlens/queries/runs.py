@@ -36,6 +36,11 @@ def scalability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timings.series_lists(analysis.report_scalability(spark, output_store(data_dir), scratch_folder(spark)))
 
 
+def scalability_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dots of both scalability charts, from the timing table and the report files, a row for each."""
+    return timings.series_points(timings.timed_runs(union_run_reports(spark, data_dir)))
+
+
 def run_artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs exist, and which of them lack a report or left unfinished results."""
     return timings.run_catalog(read_store(spark, output_store(data_dir)))

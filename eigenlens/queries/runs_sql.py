@@ -32,6 +32,16 @@ UNION ALL
 SELECT 'by_images', nb_slaves, nb_images, n_runs, elapsed_values FROM settings
 """
 
+SCALABILITY_POINTS = f"""
+WITH timed AS (
+    SELECT nb_images, nb_slaves, elapsed, count(*) AS n_runs FROM ({ALL_RUN_REPORTS})
+    WHERE nb_images > 0 AND nb_slaves > 0 AND elapsed > 0 AND isfinite(elapsed) GROUP BY ALL
+)
+SELECT 'by_workers' AS series, nb_images AS group_value, nb_slaves AS x_value, elapsed, n_runs FROM timed
+UNION ALL
+SELECT 'by_images', nb_slaves, nb_images, elapsed, n_runs FROM timed
+"""
+
 RUN_ARTIFACT_CATALOG = r"""
 WITH named AS (
     SELECT modification_time, unnest(regexp_extract(

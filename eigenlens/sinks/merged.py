@@ -10,8 +10,6 @@ from eigenlens import storage
 from eigenlens.sinks.files import BULKY_PARQUET
 from eigenlens.sources.tables import empty_table, scan_parquet
 
-DEFAULT_BUCKETS = 8
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -27,7 +25,7 @@ class MergedTable:
     A merge rewrites only the buckets that its changes touch. It writes them to ``<path>/staged`` first and
     then copies them over, with a marker in ``<path>/log`` after each step; the next merge finishes a copy
     that was cut short. A bucket is a folder of any number of files, so it need not fit one task.
-    The bucket count is fixed by the first merge. There must be one writer at a time.
+    The first merge fixes the bucket count, by default at one per core. There must be one writer at a time.
     """
 
     def __init__(
@@ -36,11 +34,11 @@ class MergedTable:
         path: str,
         schema: str,
         bucket_by: Column,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         bulky: bool = False,
     ):
         self._spark, self._path, self._schema, self._bulky = spark, path, schema, bulky
-        self._bucket_by, self._buckets = bucket_by, buckets
+        self._bucket_by, self._buckets = bucket_by, buckets or spark.sparkContext.defaultParallelism
 
     def read(self) -> DataFrame:
         """The rows as of the last merge."""
@@ -75,7 +73,10 @@ class MergedTable:
 
     def _recover(self) -> int:
         """Finish a merge that was staged but not published, and return the number of the next."""
-        due = bisect_left(range(1 << 32), True, key=lambda version: not self._is_marked(version, "done"))
+        beyond = 1
+        while self._is_marked(beyond, "done"):
+            beyond *= 2
+        due = bisect_left(range(beyond), True, key=lambda version: not self._is_marked(version, "done"))
         if not self._is_marked(due, "staged"):
             return due
         self._publish()

@@ -29,8 +29,8 @@ SCHEMAS = {
     "run_artifacts": "path string, modification_time timestamp_ntz, body string",
 }
 
-# Tables whose rows unpack to hundreds of kilobytes.
-BULKY_TABLES = frozenset({"image_frames", "feature_maps"})
+# Tables whose rows can unpack to hundreds of kilobytes or more.
+BULKY_TABLES = frozenset({"image_files", "image_uploads", "image_frames", "feature_maps"})
 
 # By default a scan unpacks 4,096 rows at once, which for bulky rows is gigabytes, and does not split
 # files under 4 MB, however much they unpack to.

@@ -37,17 +37,22 @@ def read_upload_features(spark: SparkSession, target: str) -> DataFrame:
     return read_accepted(spark, f"{target}/features", FEATURES_SCHEMA, bulky=True)
 
 
-def _catalog(spark: SparkSession, target: str) -> MergedTable:
-    return MergedTable(spark, f"{target}/catalog", CATALOG_SCHEMA, F.col("path"))
+def _catalog(spark: SparkSession, target: str, buckets: int | None = None) -> MergedTable:
+    return MergedTable(spark, f"{target}/catalog", CATALOG_SCHEMA, F.col("path"), buckets)
 
 
-def maintain_catalog(uploads: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each path's latest event in ``<target>/catalog``. A delete stays, to hold off older puts."""
+def maintain_catalog(
+    uploads: DataFrame, target: str, buckets: int | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each path's latest event in ``<target>/catalog``. A delete stays, to hold off older puts.
+
+    With many more ``buckets`` than events in a batch, a batch rewrites only a small part of the catalog.
+    """
     columns = ("event_id", "event_time", "event_kind", "n_bytes")
     latest = aggregated(["path"], **{name: F.max_by(name, F.struct("event_time", "event_id")) for name in columns})
 
     def merge(events: DataFrame, batch_id: int) -> None:
-        _catalog(events.sparkSession, target).merge(events, latest, batch_id)
+        _catalog(events.sparkSession, target, buckets).merge(events, latest, batch_id)
 
     events = uploads.withColumn("n_bytes", F.octet_length("content").cast("bigint")).select("path", *columns)
     return start(events, merge, target, interval)

@@ -22,6 +22,7 @@ COMMANDS = {
     "tsne {feature_vectors} {out} --width 128": "part-*.csv",
     "export-points {projected_points} {out}": "part-*.parquet",
     "export-reports {run_reports} {out}": "part-*.csv",
+    "query class_legend {data} {out}": "part-*.parquet",
     "gather {run_artifacts} {out}": "rows/*/part-*",
     "scalability {run_artifacts} {out}": "series/series=by_images/part-*",
     "planes {run_artifacts} {out} --plane 1 0 --xlim -300 400": "legends/part-*",
@@ -38,6 +39,6 @@ COMMANDS = {
 def test_a_command_writes_its_output(spark, odd_dir, tmp_path, lines):
     paths = {name: table_path(odd_dir, name) for name in SCHEMAS}
     for line in lines.split(";"):
-        args = cli.parse([word.format(out=tmp_path, **paths) for word in line.split()])
+        args = cli.parse([word.format(out=tmp_path, data=odd_dir, **paths) for word in line.split()])
         args.job(spark, args)
     assert list(tmp_path.glob(COMMANDS[lines]))

@@ -1,5 +1,7 @@
 """The jobs that start from image files. Corrupted files and failures are made up for the tests."""
 
+import shutil
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +16,9 @@ from eigenlens.plans.extraction import project_store
 from eigenlens.plans.reduction import Run, run_pca, run_svd
 from eigenlens.plans.sweep import sweep_sizes
 from eigenlens.queries import images, reduction
+from eigenlens.sources.tables import table_path
 from tests import brute_force
-from tests.networks import identity_network
+from tests.networks import identity_network, onnx_scaling
 from tests.pictures import noise, png, write_tree
 from tests.tables import by_key, matrix_of, read_rows
 
@@ -28,6 +31,7 @@ def store(tmp_path):
     return write_tree(tmp_path / "store", {**files, "data_6/pear/broken.jpg": b"junk"})
 
 
+@cache
 def _true_features(spark, folder, network):
     layers = brute_force.layers_of(folder, network)
     decoded = by_key(images.decode_images(spark, folder), "path")
@@ -41,6 +45,7 @@ def _true_features(spark, folder, network):
         (reduction.image_pca_job, "compact", True),
         (reduction.image_svd_job, "compact", False),
         (reduction.image_pca_job_full_width, "wide", True),
+        (reduction.image_svd_job_full_width, "wide", False),
     ],
 )
 def test_scores_from_files(spark, any_dir, query, network, center):
@@ -88,6 +93,17 @@ def test_an_svd_run_writes_numbered_csv(spark, store, tmp_path):
     assert [cells[0][3], cells[5][3]] == [f'"file:{store}/data_6/a;b/0.jpg"', f"file:{store}/data_6/pear/2.jpg"]
 
 
+def test_a_data_folder_may_hold_its_own_network(spark, odd_dir, tmp_path):
+    shutil.copy(table_path(odd_dir, "image_files"), tmp_path)
+    (tmp_path / "network.onnx").write_bytes(onnx_scaling(("n", 224, 224, 3), np.ones(3)))
+    decoded = by_key(images.decode_images(spark, odd_dir), "path")
+    pictures = (np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], -1, 3) for row in decoded.values())
+    features = np.array([(brute_force.stretch(rgb)[:, :, ::-1] - brute_force.BGR_MEANS).ravel() for rgb in pictures])
+    expected = features @ brute_force.axes(features)[0].T
+    errors = matrix_of(reduction.pretrained_network_job(spark, str(tmp_path)), "path", decoded, "f1", "f2") - expected
+    assert (np.abs(errors) <= 1e-3 * np.abs(expected).max(axis=0)).all()
+
+
 def test_too_few_images_leave_no_report(spark, store, tmp_path):
     with pytest.raises(TooFewRows):
         run_pca(spark, f"{store}/data_2", identity_network(), Run(str(tmp_path), 2, 1))

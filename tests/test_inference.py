@@ -14,7 +14,7 @@ from eigenlens.sources.tables import read_table
 from tests import brute_force
 from tests.networks import identity_network, onnx_scaling
 from tests.pictures import noise, png
-from tests.tables import by_key, matrix_of, read_rows
+from tests.tables import by_key, matrix_of, read_rows, write_rows
 
 
 @pytest.fixture
@@ -80,6 +80,25 @@ def test_the_fused_steps_equal_the_single_ones(files, batch_size):
     }
 
 
+@pytest.mark.parametrize(
+    ("size", "stride", "padding", "residual"), [(3, 1, 1, True), (5, 3, 2, False), (2, 7, 0, False)]
+)
+def test_a_first_layer_pads_and_adds_the_input_less_its_means(spark, tmp_path, size, stride, padding, residual):
+    weights = np.random.default_rng(0).normal(size=size * size * 9).tolist()
+    write_rows(tmp_path, "model_layers", [(1, "one", 1, size, stride, padding, 3, 3, residual, weights, [1, 2, 3])])
+    network = layered_network(read_table(spark, str(tmp_path), "model_layers"), "one")
+    (row,) = featurize(spark.createDataFrame([(png(noise(9, 6)),)], "content binary"), network).toArrow().to_pylist()
+    expected = brute_force.network_features(noise(9, 6), brute_force.layers_of(tmp_path, "one"))
+    np.testing.assert_allclose(row["features"], expected, atol=1e-5)
+
+
+def test_only_a_cheap_widening_layer_becomes_a_head(spark, data_dir):
+    layers = read_table(spark, data_dir, "model_layers")
+    wide, compact = layered_network(layers, "wide"), layered_network(layers, "compact")
+    assert (wide.n_features, wide.trunk.n_features) == (100_352, 784)
+    assert compact.trunk is compact
+
+
 def test_a_task_builds_its_network_once(spark, files):
     builds = spark.sparkContext.accumulator(0)
 

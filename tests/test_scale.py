@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eigenlens import storage
+from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.ordering import exact_median, number_rows
 from eigenlens.operators.separation import separation
-from eigenlens.operators.skew import lookup_join, spread
+from eigenlens.operators.skew import lookup_join, salted_join, spread
 from eigenlens.operators.timings import grid_coverage
 from eigenlens.queries import planes, planes_sql, runs, runs_sql
 from eigenlens.sources.tables import read_table
@@ -41,6 +42,14 @@ def test_a_summary_too_large_to_broadcast_is_joined_evenly(spark, configure, how
     assert max(sizes) < 1.3 * expected.num_rows / 8
 
 
+def test_identical_rows_are_parted_by_the_task_that_reads_them(spark, configure):
+    configure(AS_ON_LARGE_DATA)
+    rows = spark.range(0, 64_000, 1, 64).select(F.signum(F.col("id") + 1).cast("bigint").alias("group"))
+    joined = salted_join(rows, spark.createDataFrame([(1, "one")], "group int, name string"), ["group"], "group")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 64_000 and max(sizes) <= 16_000
+
+
 def test_numbering_is_gapless_over_even_ranges(spark, configure):
     configure(AS_ON_LARGE_DATA)
     numbered = number_rows(_skewed(spark, 20_000), ["group", "id"])
@@ -59,6 +68,19 @@ def test_medians_of_groups_larger_than_the_sketch_are_exact(spark, value):
         assert (count, low, middle, high) == (len(values), values.min(), np.median(values / 2) * 2, values.max())
 
 
+def test_medians_of_close_far_and_signed_values_are_exact(spark):
+    groups = {
+        "neighbours": [1 + step * 2.0**-52 for step in range(7)] + [1 + 1e-11, 1 + 1e-5],
+        "around zero": [-5e-324, -0.0, 0.0, 5e-324, 1e-300],
+        "far apart": [-1e308, -3.0, 5.0, 1e308],
+        "negative": [-2.0001, -2.0002, -2.0003, -2.0004],
+        "alone": [7.0],
+    }
+    rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], ["group", "value"])
+    found = {row.group: row["median"] for row in exact_median(rows, ["group"], "value").collect()}
+    assert found == {name: np.median(values) for name, values in groups.items()}
+
+
 def test_paging_does_not_change_results(spark, odd_dir, configure):
     configure(AS_ON_LARGE_DATA)
     points, reports = read_table(spark, odd_dir, "projected_points"), read_table(spark, odd_dir, "run_reports")
@@ -92,6 +114,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert storage.qualified(spark, storage.scratch_folder(spark)).startswith(shared)
 
 
+def test_a_pass_outlives_the_loss_of_its_cached_rows(spark):
+    rows = spark.range(0, 100, 1, 4).select(F.array("id", F.lit(1)).cast("array<float>").alias("features"))
+    with FeatureMatrix.hold(rows, 2) as matrix:
+        for _ in range(2):
+            assert matrix.sum(lambda block: [block.sum(axis=0)], [(2,)])[0].tolist() == [4950, 100]
+            (cached_id,) = spark.sparkContext._jsc.getPersistentRDDs()
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached_id, True)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
