@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from eigenlens import storage
 from eigenlens.functions.paths import LABEL_SEGMENT
 from eigenlens.operators.axes import Axes
 from eigenlens.operators.inference import Network
@@ -33,6 +34,7 @@ ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data": {"help": "data folder of Parquet tables"},
     "target": {"help": "folder to write to"},
+    "result": {"help": "folder that the result replaces, with all that is in it"},
     "nb_images": {"type": int, "help": "nominal image count, for the names and the report"},
     "nb_workers": {"type": int, "help": "worker count, for the names and the report"},
     "--network": {"required": True, "help": "an .onnx file, or a Parquet table of layers"},
@@ -53,6 +55,7 @@ ARGUMENTS = {
     "--interval": {"help": 'keep running, such as every "1 minute", instead of stopping when caught up'},
 }
 
+INPUT_PATHS = ("images", "vectors", "table", "data", "network", "axes")
 NETWORK = ("--network", "--network-name")
 AXES = ("--axes", "--basis")
 JOBS: dict[Job, Sequence[str]] = {}
@@ -78,6 +81,15 @@ def _axes(spark: SparkSession, args: Namespace) -> Axes:
     return Axes.from_table(read_parquet(spark, args.axes, "saved_axes"), args.basis)
 
 
+def _result(spark: SparkSession, args: Namespace) -> str:
+    """The folder that a job is to replace, provided that none of the job's inputs lies in it."""
+    replaced = f"{storage.qualified(spark, args.result)}/"
+    for path in (getattr(args, name) for name in INPUT_PATHS if name in args):
+        if f"{storage.qualified(spark, path)}/".startswith(replaced):
+            raise ValueError(f"replacing {args.result} would remove the input {path}")
+    return args.result
+
+
 def _run(args: Namespace) -> reduction.Run:
     return reduction.Run(args.target, args.nb_images, args.nb_workers, args.stamp or reduction.stamp_now())
 
@@ -100,16 +112,16 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     sweep_sizes(spark, args.images, _network(spark, args), args.nb_workers, args.target)
 
 
-@job("images", "target", "--strict")
+@job("images", "result", "--strict")
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Decode images into a table of RGB pixels."""
-    extraction.decode_store(spark, args.images, args.target, args.strict)
+    extraction.decode_store(spark, args.images, _result(spark, args), args.strict)
 
 
-@job("images", "target", *NETWORK)
+@job("images", "result", *NETWORK)
 def featurize(spark: SparkSession, args: Namespace) -> None:
     """Write a table of the images' features."""
-    extraction.featurize_store(spark, args.images, _network(spark, args), args.target)
+    extraction.featurize_store(spark, args.images, _network(spark, args), _result(spark, args))
 
 
 @job("images", "uploads", "target", *NETWORK, "--buckets")
@@ -118,10 +130,10 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_features(spark, args.images, args.uploads, _network(spark, args), args.target, args.buckets)
 
 
-@job("images", "target", *NETWORK, *AXES)
+@job("images", "result", *NETWORK, *AXES)
 def project(spark: SparkSession, args: Namespace) -> None:
     """Place images on saved axes, with no new fit."""
-    extraction.project_store(spark, args.images, _network(spark, args), _axes(spark, args), args.target)
+    extraction.project_store(spark, args.images, _network(spark, args), _axes(spark, args), _result(spark, args))
 
 
 @job("images", "target", *NETWORK)
@@ -136,34 +148,34 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     learning.classify_store(spark, args.images, _network(spark, args), args.model, args.target)
 
 
-@job("vectors", "target", "--width")
+@job("vectors", "result", "--width")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Turn archived features into dense vectors, and set aside those that would break a fit."""
-    extraction.validate_vectors(spark, args.vectors, args.width, args.target)
+    extraction.validate_vectors(spark, args.vectors, args.width, _result(spark, args))
 
 
-@job("vectors", "target", "--width", "--components", "--uncentered")
+@job("vectors", "result", "--width", "--components", "--uncentered")
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit axes to archived features and save them as basis "pca" or "svd"."""
-    learning.fit_archive(spark, args.vectors, args.width, args.target, args.components, not args.uncentered)
+    learning.fit_archive(spark, args.vectors, args.width, _result(spark, args), args.components, not args.uncentered)
 
 
-@job("vectors", "target", "--width")
+@job("vectors", "result", "--width")
 def tsne(spark: SparkSession, args: Namespace) -> None:
     """Write a two-dimensional neighbourhood map of archived features as CSV."""
-    learning.draw_map(spark, args.vectors, args.width, args.target)
+    learning.draw_map(spark, args.vectors, args.width, _result(spark, args))
 
 
-@job("vectors", "target", *AXES)
+@job("vectors", "result", *AXES)
 def export_scores(spark: SparkSession, args: Namespace) -> None:
     """Write the scores of archived features on saved axes as CSV."""
-    exports.export_scores_csv(spark, args.vectors, _axes(spark, args), args.target)
+    exports.export_scores_csv(spark, args.vectors, _axes(spark, args), _result(spark, args))
 
 
-@job("table", "target")
+@job("table", "result")
 def export_points(spark: SparkSession, args: Namespace) -> None:
     """Write a table of projected points as Parquet with a vector column."""
-    exports.export_points_parquet(spark, args.table, args.target)
+    exports.export_points_parquet(spark, args.table, _result(spark, args))
 
 
 @job("table", "target")
@@ -234,10 +246,10 @@ def stream_timings(spark: SparkSession, args: Namespace) -> None:
     report_streams.maintain_timings(lines, args.target, args.interval).awaitTermination()
 
 
-@job("name", "data", "target")
+@job("name", "data", "result")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis of a data folder and write its result as Parquet."""
-    write_table(all_queries()[args.name](spark, args.data), args.target)
+    write_table(all_queries()[args.name](spark, args.data), _result(spark, args))
 
 
 def parse(argv: Sequence[str] | None = None) -> Namespace:

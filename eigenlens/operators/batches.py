@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 16 << 20
+# As doubles a block stays under 32 MiB, from which on the allocator maps fresh pages every time.
+BLOCK_BYTES = 12 << 20
 
 BatchFunction = Callable[[pa.RecordBatch], Sequence[pa.Array]]
 
@@ -64,6 +65,13 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, packed_type: type = np.float3
     return _from_binary(vectors, packed_type).reshape(len(vectors), -1)
 
 
+def of_width(matrix: np.ndarray, width: int | None) -> np.ndarray:
+    """``matrix``, provided that it has ``width`` columns, if that is given."""
+    if width not in (None, matrix.shape[1]):
+        raise ValueError(f"vectors must be of one width, not {width} and {matrix.shape[1]}")
+    return matrix
+
+
 def to_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
     return pa.ListArray.from_arrays(_row_offsets(matrix), matrix.ravel())
@@ -94,7 +102,7 @@ class Layout(NamedTuple):
 
 ARRAY = Layout("array<float>", to_arrays)
 PACKED = Layout("binary", to_packed)
-SPARSE = Layout("struct<width: int, mask: binary, values: binary>", to_sparse)
+SPARSE = Layout("struct<width:int,mask:binary,values:binary>", to_sparse)
 
 
 def block_rows(width: int) -> int:
@@ -135,24 +143,13 @@ def replace_columns(
     return rows.mapInArrow(transform, schema)
 
 
-def map_vectors(
-    rows: DataFrame, compute: Callable[..., Sequence[pa.Array]], produced: str, *operands: np.ndarray
-) -> DataFrame:
-    """Replace ``features`` by the columns that ``compute(matrix, *operands)`` gives for each block.
-
-    The operands are model parameters, whose size does not depend on the rows; they are broadcast.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(operands)
-
-    def on_batch(batch: pa.RecordBatch) -> Sequence[pa.Array]:
-        return compute(to_matrix(batch["features"]), *shared.value)
-
-    return replace_columns(rows, ["features"], produced, lambda: on_batch)
-
-
 def with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     """Give ``features`` another layout. An array of doubles would lose precision and stays as it is."""
-    if rows.schema["features"].dataType.simpleString() == "array<double>":
+    if rows.schema["features"].dataType.simpleString() in ("array<double>", layout.data_type):
         return rows
     encode = layout.encode
-    return map_vectors(rows, lambda matrix: [encode(np.asarray(matrix, np.float32))], f"features {layout.data_type}")
+
+    def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [encode(to_matrix(batch["features"]).astype(np.float32, copy=False))]
+
+    return replace_columns(rows, ["features"], f"features {layout.data_type}", lambda: on_batch)

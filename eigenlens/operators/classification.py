@@ -10,8 +10,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import map_vectors, replace_columns, to_arrays, to_matrix
+from eigenlens.operators.batches import replace_columns, to_arrays, to_matrix
 from eigenlens.operators.decomposition import NEGLIGIBLE, fit_moments, require_rows
+from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import total_moments
 from eigenlens.operators.ordering import number_rows
 
@@ -64,8 +65,8 @@ class Classifier:
             confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             return [pa.array(labels[scores.argmax(axis=1)], pa.string()), pa.array(confidence)]
 
-        produced = "predicted_label string, confidence double"
-        return map_vectors(vectors, name, produced, self.labels, self.weights, self.biases)
+        matrix = FeatureMatrix(vectors, self.weights.shape[1])
+        return matrix.map(name, "predicted_label string, confidence double", self.labels, self.weights, self.biases)
 
     def save(self, spark: SparkSession, path: str) -> None:
         table = pa.table({"label": self.labels, "weights": to_arrays(self.weights), "bias": self.biases})

@@ -152,12 +152,20 @@ def _times_scatter(block: np.ndarray, vectors: np.ndarray, origin: np.ndarray) -
     """``vectors`` times a block's scatter matrix about ``origin``, and that matrix's trace."""
     step = max(1, STRIP_VALUES // len(block))
     strips = [slice(start, start + step) for start in range(0, len(origin), step)]
+
+    def centered(strip: slice) -> np.ndarray:
+        values = block[:, strip].astype(np.float64)
+        return np.subtract(values, origin[strip], out=values)
+
     scores, trace = np.zeros((len(vectors), len(block))), 0.0
     for strip in strips:
-        deviations = block[:, strip].astype(np.float64) - origin[strip]
+        deviations = centered(strip)
         scores += vectors[:, strip] @ deviations.T
         trace += np.vdot(deviations, deviations)
-    return np.hstack([scores @ (block[:, strip].astype(np.float64) - origin[strip]) for strip in strips]), trace
+    product = np.empty(vectors.shape)
+    for strip in strips:
+        np.matmul(scores, centered(strip), out=product[:, strip])
+    return product, trace
 
 
 def fit_matrix(
@@ -203,5 +211,5 @@ def fit_axes(
     """
     _require_components(components, width)
     if width <= MAX_WIDTH and not head:
-        return fit_moments(total_moments(vectors), components, center)
+        return fit_moments(total_moments(vectors, width), components, center)
     return fit_matrix(FeatureMatrix(vectors, width, head), components, center, tolerance)

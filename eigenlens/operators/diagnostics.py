@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import blocks, map_vectors, replace_columns, to_arrays, to_matrix, to_packed
+from eigenlens.operators.batches import blocks, replace_columns, to_arrays, to_matrix, to_packed
 from eigenlens.operators.decomposition import MIN_ROWS, NEGLIGIBLE, Fit, fit_moments, require_rows
+from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import Moments, group_moments, read_moments, total_of
 from eigenlens.operators.skew import lookup_join
 from eigenlens.storage import materialize
@@ -95,7 +96,7 @@ def reconstruction_errors(vectors: DataFrame, fit: Fit, counts: Sequence[int]) -
         return [pa.array(_denoised(np.linalg.norm(each, axis=1), NEGLIGIBLE_LENGTH)) for each in remainders]
 
     produced = ", ".join(["centre_distance double", *(f"residual_{count} double" for count in counts)])
-    return map_vectors(vectors, lengths, produced, fit.origin, fit.axes.weights)
+    return FeatureMatrix(vectors, len(fit.origin)).map(lengths, produced, fit.origin, fit.axes.weights)
 
 
 def group_axes(summaries: DataFrame, components: int = 2) -> DataFrame:

@@ -1,15 +1,20 @@
 """Checking, flattening, summarizing and shrinking the ``features`` that reductions work on."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eigenlens.functions.vectors import all_finite, is_vector, vector_status
-from eigenlens.operators.batches import map_vectors, to_arrays
+from eigenlens.operators.batches import ARRAY, Layout, blocks, to_arrays, to_matrix
+from eigenlens.operators.matrix import FeatureMatrix
+
+MapShape = tuple[int, int, int]
 
 # Rows, columns and channels of a headless ResNet-50's output for a 224x224 image.
 FULL_MAP_SHAPE = (7, 7, 2048)
@@ -30,7 +35,22 @@ def to_dense_vectors(rows: DataFrame, width: int) -> DataFrame:
     return checked.withColumn("features", F.when(F.isnull("reason"), array_to_vector(features)))
 
 
-def flatten_maps(maps: DataFrame, shape: tuple[int, int, int] = FULL_MAP_SHAPE) -> DataFrame:
+def _finite_rows(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with finite features, in ``layout``. Those that pass through NumPy anyway are checked there."""
+    if layout == ARRAY:
+        return rows.where(all_finite(F.col("features")))
+    others, encode = rows.drop("features").schema, layout.encode
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            matrix = to_matrix(batch["features"]).astype(np.float32, copy=False)
+            finite = np.isfinite(matrix).all(axis=1)
+            yield batch.drop_columns("features").filter(finite).append_column("features", encode(matrix[finite]))
+
+    return rows.mapInArrow(check, StructType(others.fields + StructType.fromDDL(f"features {layout.data_type}").fields))
+
+
+def flatten_maps(maps: DataFrame, shape: MapShape = FULL_MAP_SHAPE, layout: Layout = ARRAY) -> DataFrame:
     """Replace ``activations`` by ``features``, in order of row, column and channel.
 
     Only maps of exactly ``shape`` with finite values are kept.
@@ -41,33 +61,33 @@ def flatten_maps(maps: DataFrame, shape: tuple[int, int, int] = FULL_MAP_SHAPE)
         return (F.array_size(row) == width) & F.forall(row, lambda cell: F.array_size(cell) == channels)
 
     shaped = maps.where((F.array_size("activations") == height) & F.forall("activations", is_whole))
-    # As a generator the flattening runs once; in a projection it would be repeated for each check.
+    # As a generator the flattening runs once; in a projection it would be repeated for the check.
     flat = F.explode(F.array(F.flatten(F.flatten("activations")))).alias("features")
-    return shaped.select("*", flat).drop("activations").where(all_finite(F.col("features")))
+    return _finite_rows(shaped.select("*", flat).drop("activations"), layout)
 
 
-def pool_channels(flat_maps: DataFrame, channels: int = FULL_MAP_SHAPE[2]) -> DataFrame:
+def pool_channels(flat_maps: DataFrame, shape: MapShape = FULL_MAP_SHAPE) -> DataFrame:
     """Replace flattened maps by ``mean_pooled`` and ``max_pooled``, one value per channel."""
 
     def pool(matrix: np.ndarray) -> list[pa.Array]:
-        cells = matrix.reshape(len(matrix), -1, channels)
+        cells = matrix.reshape(len(matrix), -1, shape[2])
         return [to_arrays(cells.mean(axis=1, dtype=np.float64)), to_arrays(cells.max(axis=1).astype(np.float32))]
 
-    return map_vectors(flat_maps, pool, "mean_pooled array<double>, max_pooled array<float>")
+    return FeatureMatrix(flat_maps, math.prod(shape)).map(pool, "mean_pooled array<double>, max_pooled array<float>")
 
 
-def profile_maps(flat_maps: DataFrame, channels: int = FULL_MAP_SHAPE[2]) -> DataFrame:
+def profile_maps(flat_maps: DataFrame, shape: MapShape = FULL_MAP_SHAPE) -> DataFrame:
     """Replace flattened maps by their size, Euclidean length, largest value and the sum of each cell."""
 
     def profile(matrix: np.ndarray) -> list[pa.Array]:
         values = matrix.astype(np.float64)
         sizes = np.full(len(values), values.shape[1], np.int32)
-        lengths = np.sqrt(np.einsum("rf,rf->r", values, values))
-        cell_sums = values.reshape(len(values), -1, channels).sum(axis=2)
-        return [pa.array(sizes), pa.array(lengths), pa.array(values.max(axis=1)), to_arrays(cell_sums)]
+        lengths = np.sqrt(np.vecdot(values, values))
+        cell_sums = values.reshape(len(values), -1, shape[2]).sum(axis=2)
+        return [pa.array(sizes), pa.array(lengths), pa.array(matrix.max(axis=1), pa.float64()), to_arrays(cell_sums)]
 
     produced = "n_features int, feature_norm double, feature_max double, cell_sums array<double>"
-    return map_vectors(flat_maps, profile, produced)
+    return FeatureMatrix(flat_maps, math.prod(shape)).map(profile, produced)
 
 
 def column_statistics(vectors: DataFrame) -> DataFrame:
@@ -110,4 +130,4 @@ def project_randomly(vectors: DataFrame, width: int, size: int = 256, copies: in
             output[:] = (sums[0::2] - sums[1::2]) / math.sqrt(copies)
         return [to_arrays(reduced)]
 
-    return map_vectors(vectors, reduce, "reduced array<double>", draws)
+    return FeatureMatrix(vectors, width).map(reduce, "reduced array<double>", draws)

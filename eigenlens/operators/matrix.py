@@ -15,6 +15,7 @@ from eigenlens.operators.batches import (
     BatchFunction,
     block_rows,
     blocks,
+    of_width,
     replace_columns,
     to_matrix,
     with_layout,
@@ -45,14 +46,7 @@ class Head:
 
 def _block_reader(width: int, head: Head | None) -> Callable[[pa.RecordBatch], np.ndarray]:
     widen = head.build() if head else np.asarray
-
-    def read(batch: pa.RecordBatch) -> np.ndarray:
-        block = widen(to_matrix(batch["features"])).reshape(batch.num_rows, -1)
-        if block.shape[1] != width:
-            raise ValueError(f"vectors must be of one width, not {width} and {block.shape[1]}")
-        return block
-
-    return read
+    return lambda batch: of_width(widen(to_matrix(batch["features"])).reshape(batch.num_rows, -1), width)
 
 
 def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,10 @@ LeVeque, 1979). What is shuffled therefore depends on the number of tasks and gr
 rows a group has.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from math import ceil
 from operator import add
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import blocks, to_matrix
+from eigenlens.operators.batches import blocks, of_width, to_matrix
 from eigenlens.session import task_count
 
 # The scatter matrix of this many features takes 32 MiB.
@@ -127,25 +128,24 @@ def partial_moments(vectors: DataFrame, by: str, memory_bytes: int = TASK_MEMORY
     return vectors.select(by, "features").mapInArrow(summarize, f"{by} {key_type}, moments binary")
 
 
-def _merger_count(rows: DataFrame) -> int:
-    return task_count(rows.sparkSession) // TASKS_PER_MERGER
-
-
-def merge_moments(partials: DataFrame, by: str) -> DataFrame:
-    """Merge rows (``by``, moments) into one per group; on a large cluster, through an extra level."""
-
+def _merge_groups(partials: DataFrame, *keys: str) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in blocks(batches):
             part = reduce(add, read_moments(batch["moments"]))
             total = part if total is None else total + part
-        yield pa.record_batch({by: batch[by][:1], "moments": [total.to_bytes()]})
+        yield batch.select(keys)[:1].append_column("moments", [total.to_bytes()])
+
+    keyed = partials.select(*keys, "moments")
+    return keyed.groupBy(*keys).applyInArrow(merge, keyed.schema)
+
 
-    mergers = _merger_count(partials)
+def merge_moments(partials: DataFrame, by: str) -> DataFrame:
+    """Merge rows (``by``, moments) into one per group; on a large cluster, through an extra level."""
+    mergers = task_count(partials.sparkSession) // TASKS_PER_MERGER
     if mergers > 1:
-        lanes = partials.withColumn("lane", F.spark_partition_id() % mergers)
-        partials = lanes.groupBy(by, "lane").applyInArrow(merge, partials.schema)
-    return partials.groupBy(by).applyInArrow(merge, partials.schema)
+        partials = _merge_groups(partials.withColumn("lane", F.spark_partition_id() % mergers), by, "lane")
+    return _merge_groups(partials, by)
 
 
 def group_moments(vectors: DataFrame, by: str) -> DataFrame:
@@ -153,12 +153,28 @@ def group_moments(vectors: DataFrame, by: str) -> DataFrame:
     return merge_moments(partial_moments(vectors, by), by)
 
 
+def _total(rows: DataFrame, summarize: Callable[[pa.Array], Moments]) -> Moments | None:
+    """Add up the summaries of all blocks of one column, in ever fewer tasks, until they can be collected."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (summarize(batch[0]) for batch in blocks(batches))
+        if first := next(parts, None):
+            yield pa.record_batch({"moments": [sum(parts, first).to_bytes()]})
+
+    lanes = task_count(rows.sparkSession)
+    totals = rows.coalesce(lanes).mapInArrow(add_up, "moments binary").withColumn("lane", F.spark_partition_id())
+    while lanes > TASKS_PER_MERGER:
+        lanes = ceil(lanes / TASKS_PER_MERGER)
+        totals = _merge_groups(totals.withColumn("lane", F.col("lane") % lanes), "lane")
+    collected = [Moments.from_bytes(row.moments) for row in totals.collect()]
+    return reduce(add, collected) if collected else None
+
+
 def total_of(summaries: DataFrame) -> Moments | None:
     """The one summary that a table of summaries adds up to; None if the table is empty."""
-    merged = merge_moments(summaries.select(F.lit(True).alias("whole"), "moments"), "whole").collect()
-    return Moments.from_bytes(merged[0].moments) if merged else None
+    return _total(summaries.select("moments"), lambda column: reduce(add, read_moments(column)))
 
 
-def total_moments(vectors: DataFrame) -> Moments | None:
-    """The summary of all rows; None if there are none."""
-    return total_of(partial_moments(vectors.withColumn("whole", F.lit(True)), "whole"))
+def total_moments(vectors: DataFrame, width: int | None = None) -> Moments | None:
+    """The summary of all rows, which are checked against ``width``; None if there are none."""
+    return _total(vectors.select("features"), lambda column: Moments.of(of_width(to_matrix(column), width)))

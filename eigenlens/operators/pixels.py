@@ -126,7 +126,7 @@ def resize(pictures: DataFrame, size: tuple[int, int] = NETWORK_INPUT) -> DataFr
 
     def prepare() -> BatchFunction:
         stretch = stretcher(size)
-        return lambda batch: [pa.array([stretch(picture).astype(np.uint8).tobytes() for picture in rgb_pictures(batch)])]
+        return lambda batch: [pa.array([stretch(rgb).astype(np.uint8).tobytes() for rgb in rgb_pictures(batch)])]
 
     resized = replace_columns(pictures, PICTURE_COLUMNS, "pixels binary", prepare, PICTURES_PER_BATCH)
     return resized.withColumns({"height": F.lit(size[0]), "width": F.lit(size[1])})

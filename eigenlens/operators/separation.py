@@ -78,11 +78,17 @@ def _stray_counts(labelled: DataFrame, centres: DataFrame, page_size: int) -> Da
     place = F.struct("x", "y")
     page = F.ceil(F.row_number().over(Window.partitionBy("run_id").orderBy("label")) / page_size)
     pages = centres.withColumn("page", page).groupBy("run_id", "page").agg(F.collect_list("centre").alias("centres"))
+    to_own = _squared_distance(place, F.col("centre"))
     measured = lookup_join(labelled, centres.select(*CLASS_KEY, "centre"), CLASS_KEY, "row_no").select(
-        *POINT_KEY, "x", "y", _squared_distance(place, F.col("centre")).alias("to_own")
+        *POINT_KEY, "x", "y", to_own.alias("to_own"), F.sqrt(to_own).alias("reach")
     )
-    has_nearer = F.exists("centres", lambda centre: _squared_distance(place, centre) < F.col("to_own"))
-    strays = lookup_join(measured, materialize(pages), ["run_id"], "row_no").where(has_nearer)
+
+    def is_nearer(centre: Column) -> Column:
+        """Most centres fail the first, cheaper test."""
+        within_reach = F.abs(centre["x"] - F.col("x")) <= F.col("reach")
+        return within_reach & (_squared_distance(place, centre) < F.col("to_own"))
+
+    strays = lookup_join(measured, materialize(pages), ["run_id"], "row_no").where(F.exists("centres", is_nearer))
     return count_points(strays, ["run_id"], "n_strays")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens.operators import features
+from eigenlens.operators.batches import ARRAY
 from eigenlens.operators.diagnostics import second_moments
 from eigenlens.operators.moments import total_moments
 from eigenlens.plans.extraction import validate_vectors
@@ -15,7 +16,7 @@ from eigenlens.storage import scratch_folder
 
 def flatten_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole network output as one feature vector, without pooling."""
-    return flat_maps(spark, data_dir)
+    return flat_maps(spark, data_dir, ARRAY)
 
 
 def pool_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from eigenlens.operators.axes import Axes
+from eigenlens.operators.batches import SPARSE, Layout
 from eigenlens.operators.decomposition import TooFewRows
 from eigenlens.operators.features import flatten_maps, usable_vectors
 from eigenlens.operators.inference import Network
@@ -39,8 +40,8 @@ def archive_axes(spark: SparkSession, data_dir: str, components: int) -> Axes:
     return Axes.from_table(saved, "archive", components).require_width(ARCHIVE_WIDTH)
 
 
-def flat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_maps(read_table(spark, data_dir, "feature_maps"))
+def flat_maps(spark: SparkSession, data_dir: str, layout: Layout = SPARSE) -> DataFrame:
+    return flatten_maps(read_table(spark, data_dir, "feature_maps"), layout=layout)
 
 
 def empty_if_too_few(schema: str) -> Callable[[Query], Query]:

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.sources.tables import DEFAULT_BATCH_BYTES
+from eigenlens.sources.tables import DEFAULT_BATCH_BYTES, scan_with
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a task gets at most 32 files, however small they are.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def _on_utc_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
@@ -18,8 +21,11 @@ def read_folder(spark: SparkSession, root: str, glob: str = "*", streaming: bool
 
     Spark passes over empty and hidden files, and opens a file only if ``content`` is selected.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES) if streaming else spark.read
-    files = reader.load(root, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=glob)
+    source = {"format": "binaryFile", "schema": BINARY_FILE_SCHEMA, "recursiveFileLookup": True, "pathGlobFilter": glob}
+    if streaming:
+        files = spark.readStream.load(root, maxBytesPerTrigger=DEFAULT_BATCH_BYTES, **source)
+    else:
+        files = scan_with(spark, SMALL_FILE_SETTINGS, lambda reader: reader.load(root, **source))
     return files.select(
         "path",
         F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2)).alias("relative_path"),

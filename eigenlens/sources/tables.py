@@ -1,7 +1,9 @@
 """The Parquet tables of a data folder and their schemas."""
 
+from collections.abc import Callable, Mapping
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,21 +63,30 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return small_table(spark, [], schema)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: str | StructType, bulky: bool = False) -> DataFrame:
-    """Read Parquet; ``bulky`` rows a few at a time, without changing the caller's settings.
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, str], load: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    """Declare a scan under its own ``settings``, without changing the caller's.
 
-    A scan follows the settings of the session that declared it, so a side session declares a bulky one
-    and a union hands it over.
+    A scan follows the settings of the session that declared it, so a side session does that, and a
+    union hands the scan over.
     """
-    if not bulky:
-        return spark.read.schema(schema).parquet(path)
     side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in BULKY_SCAN_SETTINGS.items():
+    for name, value in settings.items():
         side.conf.set(name, value)
-    scan = side.read.schema(schema).parquet(path)
+    scan = load(side.read)
     return empty_table(spark, scan.schema).unionByName(scan)
 
 
+def scan_parquet(spark: SparkSession, path: str, schema: str | StructType, bulky: bool = False) -> DataFrame:
+    """Read Parquet; ``bulky`` rows a few at a time."""
+
+    def load(reader: DataFrameReader) -> DataFrame:
+        return reader.schema(schema).parquet(path)
+
+    return scan_with(spark, BULKY_SCAN_SETTINGS, load) if bulky else load(spark.read)
+
+
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``path`` with the schema of the table ``name``."""
     return scan_parquet(spark, path, SCHEMAS[name], name in BULKY_TABLES)

@@ -2,6 +2,7 @@ import pytest
 
 from eigenlens import cli
 from eigenlens.sources.tables import SCHEMAS, table_path
+from tests.pictures import noise, png, write_tree
 
 NETWORK = "--network {model_layers} --network-name compact"
 
@@ -14,9 +15,8 @@ COMMANDS = {
     f"featurize {{image_files}} {{out}} {NETWORK}": "outcome=accepted/part-*",
     f"refresh {{image_files}} {{image_uploads}} {{out}} {NETWORK} --buckets 2": "rows/bucket=1/part-*",
     f"project {{image_files}} {{out}} {NETWORK} --axes {{saved_axes}} --basis compact": "outcome=accepted/part-*",
-    f"train {{image_files}} {{out}}/a {NETWORK}; classify {{image_files}} {{out}}/b {NETWORK} --model {{out}}/a/model": (
-        "b/predictions/part-*"
-    ),
+    f"train {{image_files}} {{out}}/a {NETWORK}; "
+    f"classify {{image_files}} {{out}}/b {NETWORK} --model {{out}}/a/model": "b/predictions/part-*",
     "validate {feature_vectors} {out} --width 128": "outcome=quarantined/part-*",
     "fit {feature_vectors} {out}/a --width 128; export-scores {feature_vectors} {out}/b --axes {out}/a": "b/part-*.csv",
     "tsne {feature_vectors} {out} --width 128": "part-*.csv",
@@ -42,3 +42,12 @@ def test_a_command_writes_its_output(spark, odd_dir, tmp_path, lines):
         args = cli.parse([word.format(out=tmp_path, data=odd_dir, **paths) for word in line.split()])
         args.job(spark, args)
     assert list(tmp_path.glob(COMMANDS[lines]))
+
+
+@pytest.mark.parametrize("result", ["", "/photos/", "/photos/../photos"])
+def test_a_result_may_not_replace_its_own_input(spark, tmp_path, result):
+    photos = write_tree(tmp_path / "photos", {"a.jpg": png(noise(2, 2))})
+    args = cli.parse(["decode", photos, f"{tmp_path}{result}"])
+    with pytest.raises(ValueError, match="would remove the input"):
+        args.job(spark, args)
+    assert (tmp_path / "photos" / "a.jpg").exists()

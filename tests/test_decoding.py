@@ -10,6 +10,7 @@ from eigenlens.operators.inventory import header_profile
 from eigenlens.operators.pixels import decode
 from eigenlens.plans.extraction import decode_store
 from eigenlens.queries import images
+from tests import plain_jpeg
 from tests.pictures import gradient, jpeg, noise, png, png_chunk, with_segment, write_tree
 from tests.tables import by_key, read_rows
 
@@ -56,6 +57,13 @@ def test_jpeg_comes_back_close_whatever_surrounds_it(spark):
     assert all(np.array_equal(picture, decoded["plain"]) for picture in decoded.values())
 
 
+def test_stored_jpegs_are_within_a_few_levels_of_the_definition(spark, data_dir):
+    contents = {row["path"]: row["content"] for row in read_rows(data_dir, "image_files")}
+    decoded = by_key(images.decode_images(spark, data_dir), "path")
+    jpegs = [path for path in decoded if contents[path].startswith(b"\xff\xd8")]
+    assert max(np.abs(plain_jpeg.decode(contents[path]) - _pixels(decoded[path])).max() for path in jpegs) <= 6
+
+
 def test_each_kind_of_damage_has_its_reason(spark):
     whole_jpeg, whole_png = jpeg(spark, noise(32, 32)), png(noise(8, 8))
     forged_size = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 60_000, 60_000, 8, 2, 0, 0, 0))

@@ -60,7 +60,8 @@ def test_distinct_estimates_of_small_classes_are_exact(spark, any_dir):
 
 def test_a_large_estimate_is_close_and_ignores_repeats(spark):
     points = _large_run(spark, 200_000)
-    once, twice = (by_key(distinct_estimates(each), "label")["pear"] for each in (points.coalesce(1), points.union(points)))
+    tables = points.coalesce(1), points.union(points)
+    once, twice = (by_key(distinct_estimates(each), "label")["pear"] for each in tables)
     assert once["approx_images"] == twice["approx_images"] and abs(once["approx_images"] - 200_000) < 6000
 
 
