@@ -1,4 +1,4 @@
-"""Naming an image's class from its features. Training takes two passes, whatever the number of rows."""
+"""Naming an image's class from its features."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens.operators.batches import replace_columns, to_arrays, to_matrix
-from eigenlens.operators.decomposition import NEGLIGIBLE, fit_moments, require_rows
+from eigenlens.operators.decomposition import NEAR_BEST_TOLERANCE, NEGLIGIBLE, fit_matrix, fit_moments, require_rows
 from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import total_moments
 from eigenlens.operators.ordering import number_rows
 
 MAX_MODEL_BYTES = 512 << 20
+WIDE_COMPONENTS = 48
 
 
 def group_means(vectors: DataFrame, by: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +41,7 @@ class Classifier:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Classifier":
-        """Regularized linear discriminant analysis (Friedman, 1989) of the labelled rows.
+        """Regularized linear discriminant analysis (Friedman, 1989) of the labelled rows, in two passes.
 
         Directions in which all classes vary, such as lighting, count for less. Their shared covariance
         is shrunk toward a sphere, the more so the fewer rows there are per feature.
@@ -57,6 +58,17 @@ class Classifier:
         weights = np.linalg.solve(covariance, offsets.T).T
         return cls(labels, weights, np.log(counts / overall.count) - (weights * (means + overall.mean)).sum(1) / 2)
 
+    @classmethod
+    def fit_wide(cls, training: DataFrame, width: int, components: int = WIDE_COMPONENTS) -> "Classifier":
+        """``fit`` on the leading principal components of features that are too many for a covariance."""
+        labelled = training.where(F.isnotnull("label")).select("label", "features")
+        with FeatureMatrix.hold(labelled, width) as matrix:
+            axes = fit_matrix(matrix, components, tolerance=NEAR_BEST_TOLERANCE, min_rows=1).axes
+            narrow = cls.fit(axes.project(matrix.rows).withColumnRenamed("scores", "features"))
+        if len(narrow.labels) * width * 8 > MAX_MODEL_BYTES:
+            raise ValueError(f"a model of {width} features cannot hold {len(narrow.labels)} labels")
+        return cls(narrow.labels, narrow.weights @ axes.weights, narrow.biases)
+
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``predicted_label`` and ``confidence``, that label's probability."""
 

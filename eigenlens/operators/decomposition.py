@@ -21,6 +21,7 @@ MIN_ROWS = 3
 NEGLIGIBLE = 1e-9
 
 TOLERANCE = 1e-8
+NEAR_BEST_TOLERANCE = 0.1
 SPARE_VECTORS = 6
 BLOCKS_BEFORE_RESTART = 12
 MAX_PASSES = 500
@@ -178,7 +179,7 @@ def fit_matrix(
     """The leading axes of a matrix of any width.
 
     ``tolerance`` bounds each axis's residual, relative to its eigenvalue. The variances err by about
-    its square, so 0.1 is enough for near-best axes and takes two or three passes.
+    its square, so ``NEAR_BEST_TOLERANCE`` loses about a hundredth of them and takes few passes.
     """
     width = matrix.width
     _require_components(components, width)

@@ -39,6 +39,8 @@ class Moments:
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Moments":
+        if vectors.shape[1] > MAX_WIDTH:
+            raise ValueError(f"a scatter matrix takes at most {MAX_WIDTH} features; pool or project them first")
         vectors = vectors.astype(np.float64)
         return cls(len(vectors), vectors if len(vectors) <= vectors.shape[1] else _condense(vectors))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eigenlens.functions.paths import tree_of
 from eigenlens.functions.vectors import score_columns
 from eigenlens.operators import diagnostics
-from eigenlens.operators.decomposition import Fit, fit_axes, fit_matrix
+from eigenlens.operators.decomposition import NEAR_BEST_TOLERANCE, Fit, fit_axes, fit_matrix
 from eigenlens.operators.features import FULL_WIDTH
 from eigenlens.operators.inference import Network
 from eigenlens.operators.matrix import FeatureMatrix
@@ -33,7 +33,6 @@ IMAGE_SCORES = "path string, f1 double, f2 double"
 NUMBERED_SCORES = "row_no bigint, f1 double, f2 double, path string"
 MAP_SCORES = "map_id bigint, path string, f1 double, f2 double"
 MANY_COMPONENTS = 20
-NEAR_BEST_TOLERANCE = 0.1
 
 
 def _spread_scores(projection: DataFrame, components: int = 2) -> DataFrame:

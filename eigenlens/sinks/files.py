@@ -1,5 +1,7 @@
 """Parquet and CSV outputs. Each writer has a reader that gives back exactly what was written."""
 
+import random
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,5 +80,7 @@ def append_new_csv(rows: DataFrame, folder: str, key: str) -> DataFrame:
     reader = rows.sparkSession.read.schema(rows.schema)
     if storage.exists(rows.sparkSession, folder):
         rows = rows.join(reader.csv(folder, **CSV_DIALECT), key, "left_anti").select(*rows.columns)
-    rows.write.mode("append").csv(folder, **CSV_DIALECT)
+    # Every job stages its files as attempt 0 by default, and would so commit those of a killed job too.
+    own_attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
+    rows.write.options(**own_attempt).mode("append").csv(folder, **CSV_DIALECT)
     return reader.csv(folder, **CSV_DIALECT)

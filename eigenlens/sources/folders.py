@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.sources.tables import DEFAULT_BATCH_BYTES, scan_with
+from eigenlens.sources.tables import file_stream, scan_with
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,7 +23,7 @@ def read_folder(spark: SparkSession, root: str, glob: str = "*", streaming: bool
     """
     source = {"format": "binaryFile", "schema": BINARY_FILE_SCHEMA, "recursiveFileLookup": True, "pathGlobFilter": glob}
     if streaming:
-        files = spark.readStream.load(root, maxBytesPerTrigger=DEFAULT_BATCH_BYTES, **source)
+        files = file_stream(spark).load(root, **source)
     else:
         files = scan_with(spark, SMALL_FILE_SETTINGS, lambda reader: reader.load(root, **source))
     return files.select(

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from eigenlens import storage
@@ -96,12 +97,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """Follow the Parquet files that land in ``path``, about ``batch_bytes`` of them per batch."""
+def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+    """A reader of about ``batch_bytes`` of files per batch. Spark's own would skip those that land a week late."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="365000d")
+
+
+def stream_parquet(spark: SparkSession, path: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Follow the Parquet files that land in ``path``, with the schema of the table ``name``."""
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file = storage.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{file}}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(path)

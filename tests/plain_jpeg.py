@@ -1,4 +1,4 @@
-"""Baseline JPEG decoding straight from its definition (ITU-T T.81), to judge the library's decoder by."""
+"""Baseline JPEG decoding straight from its definition (ITU-T T.81), to compare the library's decoder with."""
 
 import struct
 from itertools import product

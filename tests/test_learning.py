@@ -1,5 +1,6 @@
 """The learned models against plain baselines on held-out rows."""
 
+import os
 from collections import defaultdict
 from statistics import median
 
@@ -13,11 +14,12 @@ from eigenlens.operators.classification import Classifier
 from eigenlens.operators.clustering import kmeans
 from eigenlens.operators.embedding import tsne_map
 from eigenlens.operators.runtime import RuntimeModel
-from eigenlens.plans.learning import draw_map
-from eigenlens.queries import images, learning
+from eigenlens.plans.learning import draw_map, train_on_store
+from eigenlens.queries import images, inputs, learning
 from eigenlens.sources.tables import table_path
 from tests import brute_force
-from tests.tables import by_key, matrix_of, read_rows, rows_of
+from tests.pictures import noise, png, write_tree
+from tests.tables import by_key, matrix_of, read_rows, rows_of, write_rows
 
 
 def _archive(folder):
@@ -66,6 +68,16 @@ def test_the_newest_images_are_named_about_as_well_as_by_the_nearest_mean(spark,
     assert accuracy >= baseline - 0.02
 
 
+def test_classes_are_learned_from_full_width_features(spark, data_dir, tmp_path):
+    colours = {"red": (220, 30, 30), "green": (30, 220, 30), "blue": (30, 30, 220)}
+    root = tmp_path / "photos"
+    for age, name in enumerate([*colours] * 5):
+        write_tree(root, {f"{name}/{age}.jpg": png(noise(8, 8, seed=age) // 8 + np.uint8(colours[name]))})
+        os.utime(root / name / f"{age}.jpg", (0, age))
+    named = train_on_store(spark, str(root), inputs.network(spark, data_dir, "wide"), f"{tmp_path}/out").collect()
+    assert {row.label: row.predicted_label for row in named} == dict(zip(colours, colours))
+
+
 def test_accuracy_by_component_count(spark, any_dir):
     ids, labels, labelled, matrix = _archive(any_dir)
     training, held_out = labelled & (ids % 5 != 0), labelled & (ids % 5 == 0)
@@ -112,6 +124,15 @@ def test_the_map_is_written_with_every_usable_row(spark, odd_dir, tmp_path):
     assert sorted(int(line.split(";")[0]) for lines in parts for line in lines[1:]) == sorted(ids)
 
 
+def test_wide_features_are_mapped_too(spark, tmp_path):
+    groups = np.arange(30) % 3
+    matrix = np.random.default_rng(0).normal(size=(30, 3000)) + 200 * np.eye(3, 3000)[groups]
+    rows = [(number, None, None, None, features) for number, features in enumerate(matrix.tolist())]
+    drawn = draw_map(spark, write_rows(tmp_path, "feature_vectors", rows), 3000, f"{tmp_path}/map")
+    places = matrix_of(drawn, "image_id", range(30), "tsne1", "tsne2")
+    assert (groups[np.argsort(brute_force.squared_distances(places, places), axis=1)[:, 1]] == groups).all()
+
+
 def test_small_cells_keep_groups_apart_and_copies_together(spark):
     random = np.random.default_rng(0)
     groups = np.arange(300) % 3

@@ -87,12 +87,17 @@ def test_appending_reports_keeps_old_runs_and_repeats_none(spark, tmp_path):
     assert {row["elapsed"] for row in export([2, 3]).values()} == {0.1 + 0.2}
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
+    folder = write_tree(tmp_path, {"_temporary/0/task_202401010000_0001_m_000000/part-killed.csv": b"id\n1\n"})
+    assert sorted(row.id for row in files.append_new_csv(spark.range(3), folder, "id").collect()) == [0, 1, 2]
+
+
 def test_a_parquet_export_replaces_all_that_was_there(spark, odd_dir, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     target = write_tree(tmp_path, {"part-0.parquet": b"half", "_temporary/0/part-1.parquet": b"half", "old/notes": b""})
     source = table_path(odd_dir, "projected_points")
     counts = [exports.export_points_parquet(spark, source, target).count() for _ in range(2)]
-    assert counts[0] == counts[1] > 0
+    assert counts[0] == counts[1] == files.read_projection_parquet(spark, target).count() > 0
     assert not {"part-0.parquet", "_temporary", "old"} & {entry.name for entry in tmp_path.iterdir()}
 
 
