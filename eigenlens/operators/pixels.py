@@ -31,7 +31,8 @@ WEIGHT_SCALE = float(1 << 22)
 # Output pixels are computed in bands, each from only the input pixels that it reaches.
 BAND = 28
 
-# Sums are taken over about this many values at a time, which fit the processor's cache.
+# So many rows are stretched across, and about so many values summed, at a time: they fit the processor's cache.
+STRIP_ROWS = 100
 CACHED_VALUES = 1 << 16
 
 
@@ -106,10 +107,14 @@ def stretcher(size: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
     height, width = size
     bands = lru_cache(maxsize=256)(_cubic_bands)
 
+    def across(strip: np.ndarray) -> np.ndarray:
+        columns = strip.transpose(1, 2, 0).reshape(strip.shape[1], -1)
+        return _resample(columns, *bands(len(columns), width))[:width].reshape(width * 3, -1).T
+
     def stretch(picture: np.ndarray) -> np.ndarray:
-        columns = picture.transpose(1, 2, 0).reshape(picture.shape[1], -1)
-        columns = _resample(columns, *bands(len(columns), width))[:width]
-        rows = np.ascontiguousarray(columns.reshape(width * 3, -1).T)
+        rows = np.empty((len(picture), width * 3), np.int16)
+        for top in range(0, len(picture), STRIP_ROWS):
+            rows[top : top + STRIP_ROWS] = across(picture[top : top + STRIP_ROWS])
         return _resample(rows, *bands(len(rows), height))[:height].reshape(height, width, 3)
 
     return stretch
