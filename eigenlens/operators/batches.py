@@ -1,6 +1,6 @@
 """Moving vectors between Spark columns and NumPy matrices, one Arrow batch at a time.
 
-Spark copies an array entry by entry and a binary value at once, which for wide vectors is some twenty
+Spark copies an array entry by entry and a binary value at once, which for wide vectors is several
 times faster. A vector column therefore has one of three layouts, and ``to_matrix`` reads them all:
 
 * ``ARRAY``: an array of numbers, which SQL can look into.
