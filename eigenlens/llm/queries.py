@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.llm import bpe, quality
+from eigenlens.llm import bpe, decontamination, jaccard, quality
 from eigenlens.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -42,3 +42,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read(spark, data_dir, "documents")).select(
         "key.doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words stand in benchmark passages, and of which items."""
+    tables = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.measure_contamination(*tables).select(
+        "key.doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many other documents it is linked to."""
+    return jaccard.jaccard_join(read(spark, data_dir, "documents")).select("key.doc_id", "class_id", "n_links")
