@@ -16,8 +16,8 @@ from eigenlens.operators.skew import lookup_join
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+def whole_text(name: str = "text") -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias("text")
 
 
 def row_key() -> Column:

@@ -1,14 +1,30 @@
 """Ready-made reports on the text tables of a data folder, one for each operator, with its default parameters."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.llm import bpe, decontamination, jaccard, quality
+from eigenlens.llm import (
+    bpe,
+    credentials,
+    decontamination,
+    jaccard,
+    language_model,
+    licenses,
+    personal_data,
+    quality,
+    toxicity,
+)
+from eigenlens.llm.documents import held_out
+from eigenlens.llm.license_rules import RULES
+from eigenlens.llm.unigrams import Unigrams
 from eigenlens.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
+TOXIC_FROM = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +76,68 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many other documents it is linked to."""
     return jaccard.jaccard_join(read(spark, data_dir, "documents")).select("key.doc_id", "class_id", "n_links")
+
+
+def _span_report(kinds: Sequence[str]) -> list[Column]:
+    """The number of ``spans`` of each fixed kind, a digest of those spans, and all spans as text."""
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def as_text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    counts = [_count(of_kind(kind)).alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(as_text(of_kind(*kinds)), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans")]
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by the fixed rules and by the formats learned from the corpus."""
+    found = credentials.find_secrets(read(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_report(credentials.FIXED_KINDS))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by the seed rules and by the patterns learned from the corpus."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    return found.select("key.doc_id", *_span_report(personal_data.SEED_KINDS))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models trained on four fifths of the corpus."""
+    docs = read(spark, data_dir, "documents")
+    training = docs.where(~held_out(5))
+    unigrams = Unigrams.fit(training)
+    model = language_model.train(training, unigrams, default_ranks(spark))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return language_model.score(docs, model, unigrams).select(
+        "doc_id", held_out(5), *counts, F.col("unigram_score").alias("base_score"), "score", "n_subwords"
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the three commonest names stand, suppressed or not."""
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_LICENSE_PHRASES]
+    base = F.filter("detections", lambda detection: detection["rule_no"].isin(base_rules))
+
+    def as_text(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        as_text(base["label"]).alias("base_labels"),
+        as_text(F.concat(base["label"], "labels")).alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that has seen two thirds of the labels."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out(3)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out(3), "score", predicted)
