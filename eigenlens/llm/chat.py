@@ -29,7 +29,8 @@ def _placed_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     """
     number = F.col("turn").cast("long")
     place = F.struct(number.alias("turn"), "role", F.xxhash64(whole_text()).alias("text_hash"))
-    span = F.struct(F.struct("conv_id").alias("conversation"), F.floor(number / part_turns).alias("range"))
+    turn_range = F.floor(F.zeroifnull(number) / part_turns).alias("range")
+    span = F.struct(F.struct("conv_id").alias("conversation"), turn_range)
     placed = turns.select(span.alias("span"), place.alias("place"), whole_text())
     sizes = turns.groupBy(span.alias("span")).agg(F.ceil(F.count("*") / part_turns).alias("pieces"))
     overfull = storage.materialize(sizes.where(F.col("pieces") > 2))
