@@ -18,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +37,8 @@ BLOCK_BYTES = 16 << 20
 # The fold takes time in the square of a word's length. Longer words get the same ids from a heap.
 MAX_FOLDED_BYTES = 128
 
-_NO_RANK = 2**31 - 1
-_BLOCK_COLUMNS = ["doc_ids", "words", "layouts"]
+_RANK_SHIFT = 1 << 30
+_BLOCK_COLUMNS = ["doc_ids", "layouts", "words", "spared"]
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -77,97 +78,91 @@ def merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start : after[start]]] for start in range(size) if after[start] <= size]
 
 
-def _rank_map(spark: SparkSession, ranks: Mapping[bytes, int], n_buckets: int) -> Column:
-    """The ranks as a literal. Spark searches a map entry by entry, so it is cut into many small ones by hash."""
-    tokens = spark.createDataFrame(pa.table({"token": pa.array(list(ranks), pa.binary())}))
-    hashed = tokens.select("token", _bucket(F.col("token"), n_buckets).alias("bucket")).toArrow()
-    buckets: list[list[dict]] = [[] for _ in range(n_buckets)]
-    for token, bucket in zip(hashed["token"].to_pylist(), hashed["bucket"].to_pylist()):
-        buckets[bucket].append({"token": base64.b64encode(token).decode(), "rank": ranks[token]})
-    entries = literal(buckets, "array<array<struct<token: binary, rank: int>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+def _rank_map(ranks: Mapping[bytes, int]) -> Column:
+    """The rank of each two tokens that make a third, less ``_RANK_SHIFT``, as a literal.
 
-
-def _bucket(token: Column, n_buckets: int) -> Column:
-    return F.hash(token).bitwiseAND(n_buckets - 1)
+    Spark searches a map entry by entry, so it is cut into maps of a few entries: the pair of ``left``
+    and ``right`` is in the map at ``left XOR right``, under the key ``left``.
+    """
+    maps: list[list[dict]] = [[] for _ in range(1 << max(ranks.values()).bit_length())]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                maps[left ^ right].append({"left": left, "rank": rank - _RANK_SHIFT})
+    entries = literal(maps, "array<array<struct<left: int, rank: int>>>")
+    return F.transform(entries, lambda some: F.map_from_entries(some))
 
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
     """The ids of one word, as a fold that merges the lowest-ranked, leftmost pair of parts at each step.
 
-    The state has one number for each part. It packs the rank that the part has together with the next
-    one, where the first starts and where the second ends, so the least number is the next merge.
+    The state is one array in which each part's id is followed by its rank together with the next part,
+    or by null. Ranks are shifted below zero, so the least entry is the next merge.
     """
-    size = F.length(word)
-
-    def pair(start: Column, end: Column) -> Column:
-        rank = F.coalesce(F.when(end <= size, rank_of(word.substr(start + 1, end - start))), F.lit(_NO_RANK))
-        return F.shiftleft(rank.cast("long"), 16) + (F.shiftleft(start, 8) + end)
 
-    def start_of(packed: Column) -> Column:
-        return F.shiftright(packed, 8).bitwiseAND(255).cast("int")
+    def rank_of(left: Column, right: Column) -> Column:
+        return rank_map[left.bitwiseXOR(right)][left]
 
-    def end_of(packed: Column) -> Column:
-        return packed.bitwiseAND(255).cast("int")
+    def merge(state: Column, best: Column) -> Column:
+        merged = best + _RANK_SHIFT
 
-    def merge(pairs: Column, best: Column) -> Column:
-        def widened(other: Column, at: Column) -> Column:
-            return (
-                F.when(F.get(pairs, at + 1) == best, pair(start_of(other), end_of(best)))
-                .when(F.get(pairs, at - 1) == best, pair(start_of(best), end_of(other)))
-                .otherwise(other)
-            )
+        def at_place(place: Column) -> Column:
+            middle = F.array(rank_of(state[place - 3], merged), merged, rank_of(merged, F.get(state, place + 3)))
+            return F.concat(F.slice(state, 1, place - 2), middle, F.slice(state, place + 4, 2 * MAX_FOLDED_BYTES))
 
-        return F.when(best < _NO_RANK << 16, F.array_remove(F.transform(pairs, widened), best)).otherwise(pairs)
+        # Inside a lambda, array_position ends its search by an exception that costs more than the whole merge.
+        leftmost = F.array_min(F.transform(state, lambda entry, at: F.when(entry == best, at)))
+        return F.when(best < 0, let(leftmost, at_place)).otherwise(state)
 
-    def ids(pairs: Column) -> Column:
-        def part(packed: Column, at: Column) -> Column:
-            end = F.coalesce(start_of(F.get(pairs, at + 1)), size)
-            return rank_of(word.substr(start_of(packed) + 1, end - start_of(packed)))
-
-        return F.transform(pairs, part)
-
-    offsets = F.sequence(F.lit(0), size - 1)
-    single_bytes = F.transform(offsets, lambda start: pair(start, start + 2))
+    parts = F.transform(byte_ids, lambda part, at: F.array(part, rank_of(part, F.get(byte_ids, at + 1))))
     return F.aggregate(
-        offsets, single_bytes, lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)), ids
+        byte_ids,
+        F.concat(literal([None, None], "array<int>"), F.flatten(parts)),
+        lambda state, _: let(F.array_min(state), lambda best: merge(state, best)),
+        lambda state: F.filter(state, lambda entry: entry >= 0),
     )
 
 
-def _encode_words(spark: SparkSession, words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of each of ``words``; null for those over ``MAX_FOLDED_BYTES``. A word that is a token stays one."""
-    n_buckets = 1 << (len(ranks) // 2).bit_length()
-
-    def with_map(buckets: Column) -> Column:
-        def rank_of(token: Column) -> Column:
-            return buckets[_bucket(token, n_buckets)][token]
+def _distinct_words(texts: pa.Array, pattern: str) -> tuple[list[bytes], pa.Array]:
+    """The distinct matches of ``pattern``, and each text as the bytes of its indexes into them.
 
-        def ids(word: Column) -> Column:
-            whole = F.when(rank_of(word).isNotNull(), F.array(rank_of(word)))
-            return whole.when(F.length(word) <= MAX_FOLDED_BYTES, _fold_merges(word, rank_of))
-
-        return F.transform(words, ids)
-
-    return let(_rank_map(spark, ranks, n_buckets), with_map)
-
-
-def _split_blocks(batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block: its documents' ids, its distinct words, and each text as indexes into these."""
-    find_words = regex.compile(pattern).findall
-    for block in text_slices(batches, block_bytes):
-        index_of = defaultdict(count().__next__)
-        layouts = [array("i", map(index_of.__getitem__, find_words(text.as_py()))).tobytes() for text in block["text"]]
-        lists = [block["doc_id"], pa.array(list(index_of), pa.binary()), pa.array(layouts, pa.binary())]
-        del index_of, layouts
-        yield pa.record_batch([as_lists(values, bounds_of([len(values)])) for values in lists], names=_BLOCK_COLUMNS)
+    A space beside a printable character always begins a match. Cutting there first leaves the regular
+    expression only the distinct chunks to look at.
+    """
+    content, text_bounds = from_binaries(texts)
+    printable, cuts = content.view(np.int8) > 0x20, np.zeros(len(content) + 1, bool)
+    cuts[1:-2] = (content[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+    cuts[text_bounds] = True
+    cuts = np.flatnonzero(cuts)
+    chunks = as_binaries(content, cuts).view(pa.string()).dictionary_encode()
+
+    index_of, indexes, ends = defaultdict(count().__next__), array("i"), array("i", [0])
+    for words in map(regex.compile(pattern).findall, chunks.dictionary.to_numpy(zero_copy_only=False)):
+        indexes.extend(map(index_of.__getitem__, words))
+        ends.append(len(indexes))
+    laid_out = as_lists(np.asarray(indexes), np.asarray(ends)).take(chunks.indices)
+    bounds = laid_out.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+    return list(map(str.encode, index_of)), as_binaries(laid_out.flatten().to_numpy(), bounds)
+
+
+def _split_block(block: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+    """One row for the block. A word that is a token itself, or too long to fold, is ``spared`` and has no bytes."""
+    words, layouts = _distinct_words(block["text"], pattern)
+    spared = np.array([len(word) > MAX_FOLDED_BYTES or word in ranks for word in words], bool)
+    words = pa.array(words, pa.binary())
+    content, bounds = from_binaries(pc.if_else(spared, b"", words))
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    lists = [block["doc_id"], layouts, as_lists(byte_ids[content], bounds), words.filter(spared)]
+    return pa.record_batch([as_lists(values, bounds_of([len(values)])) for values in lists], names=_BLOCK_COLUMNS)
 
 
 def _ids_by_word(block: pa.RecordBatch, ranks: Broadcast) -> pa.ListArray:
-    folded, long_words = block["word_ids"].flatten(), block["long_words"].flatten().to_pylist()
-    merged = pa.array([merge_with_heap(word, ranks.value) for word in long_words], folded.type)
+    folded, spared = block["words"].flatten(), block["spared"].flatten().to_pylist()
+    others = pa.array([merge_with_heap(word, ranks.value) for word in spared], folded.type)
     order = np.arange(len(folded))
-    order[folded.is_null().to_numpy(zero_copy_only=False)] = len(folded) + np.arange(len(merged))
-    return pa.concat_arrays([folded, merged]).take(order)
+    order[folded.value_lengths().to_numpy() == 0] = len(folded) + np.arange(len(others))
+    return pa.concat_arrays([folded, others]).take(order)
 
 
 def _lay_out(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -187,22 +182,18 @@ def encode(
 ) -> DataFrame:
     """``doc_id``, the ``ids`` of the whole text, and ``packed_ids``: the same as little-endian 32-bit integers.
 
-    Each match of ``pattern``, which must have no groups, is encoded alone; there are no special tokens.
-    Of equally ranked pairs the leftmost merges first. Null and empty texts give no ids. Every row
-    gives one row, also if it is repeated or its id is null.
+    Each match of ``pattern`` is encoded alone, without special tokens. The pattern must have no groups
+    and, like the usual ones, put a space at the start of a word. Of equally ranked pairs the leftmost
+    merges first. Null and empty texts give no ids. Every row gives one row, even a repeated one.
     """
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     shared_ranks = spark.sparkContext.broadcast(dict(ranks))
     blocks = docs.select("doc_id", whole_text()).mapInArrow(
-        lambda batches: _split_blocks(batches, pattern, block_bytes),
-        f"doc_ids array<{id_type}>, words array<binary>, layouts array<binary>",
-    )
-    merged = blocks.select(
-        "doc_ids",
-        "layouts",
-        _encode_words(spark, F.col("words"), ranks).alias("word_ids"),
-        F.filter("words", lambda word: F.length(word) > MAX_FOLDED_BYTES).alias("long_words"),
+        lambda batches: (_split_block(rows, pattern, shared_ranks.value) for rows in text_slices(batches, block_bytes)),
+        f"doc_ids array<{id_type}>, layouts array<binary>, words array<array<int>>, spared array<binary>",
     )
+    folded = let(_rank_map(ranks), lambda rank_map: F.transform("words", lambda word: _fold_merges(word, rank_map)))
+    merged = blocks.withColumn("words", folded)
     return merged.mapInArrow(
         lambda batches: _lay_out(batches, shared_ranks), f"doc_id {id_type}, ids array<int>, packed_ids binary"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside lambda functions."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def literal(value: object, data_type: str) -> Column:
