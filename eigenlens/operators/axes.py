@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eigenlens.operators.batches import to_arrays, to_matrix
 from eigenlens.operators.matrix import FeatureMatrix, Head
+from eigenlens.storage import collect_model
 
 MAX_AXES_BYTES = 512 << 20
 
@@ -33,7 +34,8 @@ class Axes:
         chosen = saved.where(F.col("basis") == basis)
         if components is not None:
             chosen = chosen.where(F.col("component") <= components)
-        table = chosen.select("component", "weights").toArrow().sort_by("component")
+        table = collect_model(chosen.select("component", "weights"), 8 * F.size("weights"), MAX_AXES_BYTES)
+        table = table.sort_by("component")
         found = table["component"].to_pylist()
         if not found or found != list(range(1, (components or len(found)) + 1)):
             raise ValueError(f"basis {basis!r} lacks components; found {found}")

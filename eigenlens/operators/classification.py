@@ -1,6 +1,7 @@
 """Naming an image's class from its features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import replace_columns, to_arrays, to_matrix
-from eigenlens.operators.decomposition import NEAR_BEST_TOLERANCE, NEGLIGIBLE, fit_matrix, fit_moments, require_rows
+from eigenlens.operators.batches import ARRAY, replace_columns, to_arrays, to_matrix, with_layout
+from eigenlens.operators.decomposition import NEGLIGIBLE, fit_moments, require_rows, solve, times_scatter
 from eigenlens.operators.matrix import FeatureMatrix
-from eigenlens.operators.moments import total_moments
+from eigenlens.operators.moments import MAX_WIDTH, total_moments
 from eigenlens.operators.ordering import number_rows
+from eigenlens.storage import collect_model
 
 MAX_MODEL_BYTES = 512 << 20
-WIDE_COMPONENTS = 48
 
 
 def group_means(vectors: DataFrame, by: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -27,10 +28,26 @@ def group_means(vectors: DataFrame, by: str, width: int) -> tuple[np.ndarray, np
     groups = vectors.groupBy(by).agg(F.count("*").alias("n"), mean.alias("mean")).limit(most + 1).toArrow()
     if groups.num_rows > most:
         raise ValueError(f"a model of {width} features cannot hold more than {most} values of {by}")
+    require_rows(groups.num_rows, 1)
     groups = groups.sort_by(by)
     return groups[by].to_numpy(), groups["n"].to_numpy(), to_matrix(groups["mean"])
 
 
+@contextmanager
+def _scatter(vectors: DataFrame, mean: np.ndarray, max_formed_width: int) -> Iterator[tuple[Callable, float]]:
+    """A function that multiplies by the scatter matrix of ``vectors``, and that matrix's trace."""
+    if len(mean) <= max_formed_width:
+        scatter = total_moments(vectors, len(mean)).scatter
+        yield (lambda rows: rows @ scatter), np.trace(scatter)
+        return
+    with FeatureMatrix.hold(vectors, len(mean)) as matrix:
+
+        def product_and_trace(rows: np.ndarray) -> list[np.ndarray]:
+            return matrix.sum(times_scatter, [rows.shape, ()], rows, mean)
+
+        yield (lambda rows: product_and_trace(rows)[0]), float(product_and_trace(mean[None])[1])
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A linear classifier: a row of ``weights`` and one of ``biases`` for each of ``labels``."""
@@ -40,34 +57,32 @@ class Classifier:
     biases: np.ndarray
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "Classifier":
-        """Regularized linear discriminant analysis (Friedman, 1989) of the labelled rows, in two passes.
+    def fit(cls, training: DataFrame, width: int, max_formed_width: int = MAX_WIDTH) -> "Classifier":
+        """Regularized linear discriminant analysis (Friedman, 1989) of all features of the labelled rows.
 
         Directions in which all classes vary, such as lighting, count for less. Their shared covariance
-        is shrunk toward a sphere, the more so the fewer rows there are per feature.
+        is shrunk toward a sphere, the more so the fewer rows there are per feature. The model and its
+        solver are the same at any width. Up to ``max_formed_width`` features the scatter matrix is formed
+        in one pass; beyond, each multiplication by it is a pass.
         """
-        training = training.where(F.isnotnull("label"))
-        overall = total_moments(training)
-        require_rows(overall.count if overall else 0, 1)
-        labels, counts, means = group_means(training, "label", overall.width)
-        offsets = means - overall.mean
-        within = (overall.scatter - (offsets.T * counts) @ offsets) / overall.count
-        sphere = max(np.trace(within), NEGLIGIBLE * np.trace(overall.scatter) / overall.count) / overall.width or 1.0
-        shrinkage = 2 * overall.width / (2 * overall.width + overall.count)
-        covariance = (1 - shrinkage) * within + shrinkage * sphere * np.eye(overall.width)
-        weights = np.linalg.solve(covariance, offsets.T).T
-        return cls(labels, weights, np.log(counts / overall.count) - (weights * (means + overall.mean)).sum(1) / 2)
+        training = training.where(F.isnotnull("label")).select("label", "features")
+        labels, counts, means = group_means(with_layout(training, ARRAY), "label", width)
+        count, mean = counts.sum(), counts @ means / counts.sum()
+        offsets, shrinkage = means - mean, 2 * width / (2 * width + count)
+        with _scatter(training, mean, max_formed_width) as (multiply, trace):
+            sphere = max(trace - counts @ np.vecdot(offsets, offsets), NEGLIGIBLE * trace) / (count * width) or 1.0
 
-    @classmethod
-    def fit_wide(cls, training: DataFrame, width: int, components: int = WIDE_COMPONENTS) -> "Classifier":
-        """``fit`` on the leading principal components of features that are too many for a covariance."""
-        labelled = training.where(F.isnotnull("label")).select("label", "features")
-        with FeatureMatrix.hold(labelled, width) as matrix:
-            axes = fit_matrix(matrix, components, tolerance=NEAR_BEST_TOLERANCE, min_rows=1).axes
-            narrow = cls.fit(axes.project(matrix.rows).withColumnRenamed("scores", "features"))
-        if len(narrow.labels) * width * 8 > MAX_MODEL_BYTES:
-            raise ValueError(f"a model of {width} features cannot hold {len(narrow.labels)} labels")
-        return cls(narrow.labels, narrow.weights @ axes.weights, narrow.biases)
+            def times_covariance(vectors: np.ndarray) -> np.ndarray:
+                within = multiply(vectors) - (vectors @ offsets.T * counts) @ offsets
+                return (1 - shrinkage) / count * within + shrinkage * sphere * vectors
+
+            weights = solve(times_covariance, offsets)
+        return cls(labels, weights, np.log(counts / count) - (weights * (means + mean)).sum(1) / 2)
+
+    def require_width(self, width: int) -> "Classifier":
+        if self.weights.shape[1] != width:
+            raise ValueError(f"the model takes {self.weights.shape[1]} features, not {width}")
+        return self
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``predicted_label`` and ``confidence``, that label's probability."""
@@ -87,7 +102,7 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         saved = spark.read.schema("label string, weights array<double>, bias double").parquet(path)
-        table = saved.toArrow().sort_by("label")
+        table = collect_model(saved, 8 * F.size("weights"), MAX_MODEL_BYTES).sort_by("label")
         return cls(table["label"].to_numpy(), to_matrix(table["weights"]), table["bias"].to_numpy())
 
 

@@ -1,100 +1,67 @@
-"""Grouping images by their features alone, by k-means."""
+"""Grouping images by their features alone, by MLlib's k-means."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.operators.batches import to_matrix
 from eigenlens.operators.decomposition import require_rows
 from eigenlens.operators.matrix import FeatureMatrix
-from eigenlens.storage import materialize
+from eigenlens.operators.neighbours import squared_distances
+from eigenlens.storage import cached, materialize
 
-SEED_ROWS_PER_CLUSTER = 128
-MAX_SEED_BYTES = 64 << 20
+MAX_CENTRES_BYTES = 256 << 20
 DISTANCES_AT_ONCE = 1 << 20
 
 
-def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """From each of ``rows`` to each of ``others``, measured near the latter so that an offset costs no precision."""
-    origin = np.median(others, axis=0).astype(np.float64)
-    rows, others = rows - origin, others - origin
-    return (np.vecdot(rows, rows)[:, None] - 2 * (rows @ others.T) + np.vecdot(others, others)).clip(0)
-
-
-def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     parts = np.array_split(rows, len(rows) * len(centres) // DISTANCES_AT_ONCE + 1)
     return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
 
 
-def _cluster_sums(rows: np.ndarray, nearest: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = np.zeros((clusters, rows.shape[1]))
+def _cluster_sums(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nearest, sums = _nearest_centres(block, centres), np.zeros(centres.shape)
     for cluster in np.unique(nearest):
-        sums[cluster] = rows[nearest == cluster].sum(axis=0, dtype=np.float64)
-    return np.bincount(nearest, minlength=clusters), sums
-
-
-def settle(sample: np.ndarray, centres: np.ndarray, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Move centres to the means of their rows a few times. Gives those that keep any rows, and how many."""
-    for _ in range(steps):
-        sizes, sums = _cluster_sums(sample, nearest_centres(sample, centres), len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres, sizes[sizes > 0]
-
-
-def _spaced_rows(sample: np.ndarray, count: int, seed: int, trials: int = 8) -> np.ndarray:
-    """Up to ``count`` different rows that lie well apart: greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    random, centred = np.random.default_rng(seed), sample - np.median(sample, axis=0).astype(np.float64)
-    lengths = np.vecdot(centred, centred)
-    chosen, gaps = [], np.full(len(sample), 4 * lengths.max() + 1)
-    while len(chosen) < count and gaps.any():
-        tried = random.choice(len(sample), trials, p=gaps / gaps.sum())
-        left = (lengths[tried, None] - 2 * (centred[tried] @ centred.T) + lengths).clip(0, gaps)
-        best = left.sum(axis=1).argmin()
-        chosen, gaps = [*chosen, tried[best]], left[best]
-    return sample[chosen]
-
-
-def _first_centres(matrix: FeatureMatrix, clusters: int, seed: int) -> np.ndarray:
-    """Centres fitted to a draw of at most ``MAX_SEED_BYTES``, which is the same in any row order."""
-    count, most = matrix.rows.count(), MAX_SEED_BYTES // (4 * matrix.width)
-    require_rows(count, 1)
-    if clusters > most:
-        raise ValueError(f"a model of {matrix.width} features cannot hold more than {most} clusters")
-    size = min(most, SEED_ROWS_PER_CLUSTER * clusters)
-    lots = matrix.rows.select("features", F.xxhash64("*", F.lit(seed)).alias("lot"))
-    # The filter spares the ranking nearly all rows. It can miss them all only if very few differ.
-    for candidates in (lots.where(F.pmod("lot", F.lit(count)) < 2 * size), lots):
-        if drawn := candidates.orderBy("lot").limit(size).toArrow():
-            break
-    sample = to_matrix(drawn["features"])
-    return settle(sample, _spaced_rows(sample, clusters, seed))[0]
-
-
-def _step(block: np.ndarray, centres: np.ndarray, earlier: np.ndarray) -> tuple:
-    nearest = nearest_centres(block, centres)
-    return *_cluster_sums(block, nearest, len(centres)), np.sum(nearest != nearest_centres(block, earlier))
+        sums[cluster] = block[nearest == cluster].sum(axis=0, dtype=np.float64)
+    return np.bincount(nearest, minlength=len(centres)), sums
 
 
 def _assign(block: np.ndarray, centres: np.ndarray, means: np.ndarray) -> list[pa.Array]:
-    nearest = nearest_centres(block, centres)
-    offsets = block - means[nearest]
-    return [pa.array(nearest, pa.int32()), pa.array(np.vecdot(offsets, offsets))]
+    nearest = _nearest_centres(block, centres)
+    distance, least = (np.square(block - means[own]).sum(axis=1) for own in (nearest, _nearest_centres(block, means)))
+    return [pa.array(nearest, pa.int32()), pa.array(distance), pa.array(distance <= least)]
 
 
 def kmeans(
-    vectors: DataFrame, width: int, clusters: int, seed: int = 0, unsettled_share: float = 0.02, max_passes: int = 50
+    vectors: DataFrame,
+    width: int,
+    clusters: int,
+    seed: int = 0,
+    starts: int = 3,
+    settled_share: float = 0.97,
+    max_passes: int = 50,
 ) -> DataFrame:
     """Replace ``features`` by ``cluster_no`` and ``squared_distance`` to the mean of that cluster's rows.
 
-    Lloyd's iteration passes over all rows until at most ``unsettled_share`` of them have a nearer mean
-    than their own. MLlib's ``KMeans`` cannot stop by that measure.
+    The tightest of several ``starts`` is kept; each is seeded by k-means|| over all rows. The result is
+    checked: unless ``settled_share`` of the rows have no nearer mean than their own, this raises an error.
     """
-    with FeatureMatrix.hold(vectors, width) as matrix:
-        centres = means = _first_centres(matrix, clusters, seed)
-        for done in range(max_passes):
-            sizes, sums, moved = matrix.sum(_step, [(len(means),), means.shape, ()], means, centres)
-            if done and moved <= unsettled_share * sizes.sum():
-                break
-            centres, means = means, np.where(sizes[:, None] > 0, sums / sizes[:, None].clip(1), means)
-        return materialize(matrix.map(_assign, "cluster_no int, squared_distance double", centres, means))
+    if clusters * width * 8 > MAX_CENTRES_BYTES:
+        raise ValueError(f"{clusters} centres of {width} features are too large to broadcast")
+    with cached(vectors) as rows:
+        require_rows(rows.count(), 1)
+        centres = np.zeros((1, width))
+        if clusters > 1:
+            dense = rows.select(array_to_vector(F.col("features")).alias("features"))
+            fits = [KMeans(k=clusters, seed=seed + start, maxIter=max_passes).fit(dense) for start in range(starts)]
+            centres = np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+        matrix = FeatureMatrix(rows, width)
+        sizes, sums = matrix.sum(_cluster_sums, [(len(centres),), centres.shape], centres)
+        produced, filled = "cluster_no int, squared_distance double, settled boolean", sizes > 0
+        assigned = materialize(matrix.map(_assign, produced, centres[filled], sums[filled] / sizes[filled, None]))
+    share = assigned.where("settled").count() / sizes.sum()
+    if share < settled_share:
+        raise ArithmeticError(f"only {share:.1%} of the rows settled within {max_passes} passes")
+    return assigned.drop("settled")

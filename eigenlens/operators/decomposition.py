@@ -140,6 +140,25 @@ def _leading_eigenpairs(
     raise ArithmeticError(f"the axes did not settle within {MAX_PASSES} passes; allow a larger tolerance")
 
 
+def solve(multiply: Callable[[np.ndarray], np.ndarray], targets: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
+    """The rows that a positive definite matrix, known only by ``multiply``, turns into the rows of ``targets``.
+
+    Block conjugate gradients (O'Leary, 1980): all rows share each pass, and each other's search directions.
+    """
+    solution, errors, directions = np.zeros_like(targets), targets.copy(), targets
+    for _ in range(MAX_PASSES):
+        if np.linalg.norm(errors) <= tolerance * np.linalg.norm(targets):
+            return solution
+        directions = _orthonormal(directions, directions[:0])
+        images = multiply(directions)
+        curvature = directions @ images.T
+        steps = np.linalg.solve(curvature, directions @ errors.T).T
+        solution += steps @ directions
+        errors -= steps @ images
+        directions = errors - np.linalg.solve(curvature, images @ errors.T).T @ directions
+    raise ArithmeticError(f"the equations were not solved within {MAX_PASSES} passes")
+
+
 def _first_look(block: np.ndarray, size: int) -> tuple:
     """Count and sum of a block, and random mixes of its rows, which lean toward the leading axes."""
     block = block.astype(np.float64)
@@ -149,7 +168,7 @@ def _first_look(block: np.ndarray, size: int) -> tuple:
     return len(block), total, mixes.sum(axis=1), mixes @ block
 
 
-def _times_scatter(block: np.ndarray, vectors: np.ndarray, origin: np.ndarray) -> tuple:
+def times_scatter(block: np.ndarray, vectors: np.ndarray, origin: np.ndarray) -> tuple:
     """``vectors`` times a block's scatter matrix about ``origin``, and that matrix's trace."""
     step = max(1, STRIP_VALUES // len(block))
     strips = [slice(start, start + step) for start in range(0, len(origin), step)]
@@ -191,7 +210,7 @@ def fit_matrix(
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
         nonlocal total_squares
-        product, total_squares = matrix.sum(_times_scatter, [vectors.shape, ()], vectors, origin)
+        product, total_squares = matrix.sum(times_scatter, [vectors.shape, ()], vectors, origin)
         return product
 
     values, vectors = _leading_eigenpairs(multiply, mixed - np.outer(mix_totals, origin), components, tolerance)
@@ -205,6 +224,7 @@ def fit_axes(
     center: bool = True,
     tolerance: float = TOLERANCE,
     head: Head | None = None,
+    min_rows: int = MIN_ROWS,
 ) -> Fit:
     """The leading axes of a ``features`` column, by the method that suits its width.
 
@@ -212,5 +232,5 @@ def fit_axes(
     """
     _require_components(components, width)
     if width <= MAX_WIDTH and not head:
-        return fit_moments(total_moments(vectors, width), components, center)
-    return fit_matrix(FeatureMatrix(vectors, width, head), components, center, tolerance)
+        return fit_moments(total_moments(vectors, width), components, center, min_rows)
+    return fit_matrix(FeatureMatrix(vectors, width, head), components, center, tolerance, min_rows)

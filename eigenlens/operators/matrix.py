@@ -20,7 +20,7 @@ from eigenlens.operators.batches import (
     to_matrix,
     with_layout,
 )
-from eigenlens.session import task_count
+from eigenlens.session import pass_tasks
 from eigenlens.storage import cached
 
 PIECE_VALUES = 1 << 16
@@ -66,7 +66,7 @@ class FeatureMatrix:
         self, rows: DataFrame, width: int, head: Head | None = None, max_collected_bytes: int = MAX_COLLECTED_BYTES
     ):
         self.rows, self.width, self._head = rows, width, head
-        self._tasks = task_count(rows.sparkSession)
+        self._tasks = 0
         self._max_collected_bytes = max_collected_bytes
 
     @classmethod
@@ -91,10 +91,10 @@ class FeatureMatrix:
     ) -> list[np.ndarray]:
         """Add up ``term(block, *operands)``, a sequence of arrays of ``shapes``, over all blocks of rows.
 
-        One wave of tasks does the pass, so what they send grows with the cluster and not with the rows.
+        A few waves of tasks do the pass, so what they send grows with the cluster and not with the rows.
         """
         shared, width, head = self.rows.sparkSession.sparkContext.broadcast(operands), self.width, self._head
-        shapes = [(), *shapes]
+        shapes, self._tasks = [(), *shapes], self._tasks or pass_tasks(self.rows)
         ends = np.cumsum([prod(shape) for shape in shapes])
 
         def unflatten(values: np.ndarray) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenlens.operators.batches import blocks, of_width, to_matrix
-from eigenlens.session import task_count
+from eigenlens.session import pass_tasks, task_count
 
 # The scatter matrix of this many features takes 32 MiB.
 MAX_WIDTH = 2048
@@ -163,7 +163,7 @@ def _total(rows: DataFrame, summarize: Callable[[pa.Array], Moments]) -> Moments
         if first := next(parts, None):
             yield pa.record_batch({"moments": [sum(parts, first).to_bytes()]})
 
-    lanes = task_count(rows.sparkSession)
+    lanes = pass_tasks(rows)
     totals = rows.coalesce(lanes).mapInArrow(add_up, "moments binary").withColumn("lane", F.spark_partition_id())
     while lanes > TASKS_PER_MERGER:
         lanes = ceil(lanes / TASKS_PER_MERGER)

@@ -10,15 +10,18 @@ from eigenlens.operators.ordering import number_rows
 from eigenlens.operators.points import distinct_points
 from eigenlens.operators.timings import named_reports
 from eigenlens.sinks import files
+from eigenlens.sources.archives import read_features
 from eigenlens.sources.tables import read_parquet
 
 
-def export_scores_csv(spark: SparkSession, vectors_path: str, axes: Axes, target: str) -> DataFrame:
-    """Project a feature archive on ``axes`` and replace ``target`` by its CSV, numbered in path order."""
+def export_scores_csv(
+    spark: SparkSession, vectors_path: str, axes: Axes, target: str, key: str | None = None
+) -> DataFrame:
+    """Project a feature table on ``axes`` and replace ``target`` by its CSV, numbered by path and then by key."""
     components, width = axes.weights.shape
-    vectors = usable_vectors(read_parquet(spark, vectors_path, "feature_vectors"), width)
-    scores = axes.project(vectors.select("image_id", "path", "features"))
-    files.write_projection_csv(number_rows(scores, ["path", "image_id"]), target, components)
+    vectors, key = read_features(spark, vectors_path, width, key)
+    scores = axes.project(usable_vectors(vectors.drop("label"), width))
+    files.write_projection_csv(number_rows(scores, list(dict.fromkeys(["path", key]))), target, components)
     return files.read_projection_csv(spark, target, components)
 
 

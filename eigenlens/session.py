@@ -3,7 +3,7 @@
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_WAVES = 8
+MIN_TASK_BYTES = 128 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and ``spark-submit --conf`` win over ``DEFAULT_SETTINGS``."""
@@ -50,3 +53,13 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even before dynamic allocation has grown it."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def pass_tasks(rows: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> int:
+    """How many tasks should share a pass over ``rows`` in which each sends one large sum.
+
+    A large input gets several waves, so that a slow or lost task delays the pass by a fraction and
+    executors that join later find work. The waves are limited, so the sums do not grow with the rows.
+    """
+    wave, size = task_count(rows.sparkSession), rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return wave * min(MAX_WAVES, int(size) // (wave * min_task_bytes) + 1)

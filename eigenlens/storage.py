@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -62,7 +64,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors reach and none takes with it.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -70,6 +72,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="eigenlens-")
+        system, location = _locate(spark, folder)
+        system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -90,6 +94,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def collect_model(rows: DataFrame, row_bytes: Column, max_bytes: int) -> pa.Table:
+    """The rows of a saved model. They are measured where they lie, and refused if over ``max_bytes``."""
+    size = rows.coalesce(1).agg(F.sum(row_bytes.cast("bigint"))).collect()[0][0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the model has {size} bytes; at most {max_bytes} can be broadcast")
+    return rows.toArrow()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors' disks within a block. Partitions that get lost are computed again.

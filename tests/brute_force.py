@@ -105,8 +105,11 @@ def neighbour_share(features, places, count=10):
     """The mean share of a row's nearest rows by features that are also nearest on a map."""
 
     def neighbours(rows):
-        distances = squared_distances(rows, rows)
-        np.fill_diagonal(distances, np.inf)
-        return np.argsort(distances, axis=1, kind="stable")[:, :count]
+        lengths = (rows**2).sum(axis=1)
+        for some in np.array_split(np.arange(len(rows)), 20):
+            for own, distances in zip(some, lengths - 2 * rows[some] @ rows.T):
+                distances[own] = np.inf
+                near = np.flatnonzero(distances <= np.partition(distances, count)[count])
+                yield near[np.argsort(distances[near], kind="stable")[:count]]
 
     return np.mean([len(set(one) & set(other)) / count for one, other in zip(neighbours(features), neighbours(places))])

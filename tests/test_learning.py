@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from pathlib import Path
 from statistics import median
 
 import numpy as np
@@ -13,6 +14,7 @@ from eigenlens.operators.batches import to_arrays
 from eigenlens.operators.classification import Classifier
 from eigenlens.operators.clustering import kmeans
 from eigenlens.operators.embedding import tsne_map
+from eigenlens.operators.neighbours import nearest_neighbours
 from eigenlens.operators.runtime import RuntimeModel
 from eigenlens.plans.learning import draw_map, train_on_store
 from eigenlens.queries import images, inputs, learning
@@ -50,7 +52,7 @@ def test_the_classifier_beats_the_nearest_mean(spark, data_dir):
 )
 def test_a_saved_classifier_copes_with_classes_that_do_not_vary(spark, tmp_path, matrix, labels):
     vectors = _vectors(spark, matrix, labels)
-    Classifier.fit(vectors).save(spark, str(tmp_path))
+    Classifier.fit(vectors, 2).save(spark, str(tmp_path))
     named = rows_of(Classifier.load(spark, str(tmp_path)).predict(vectors))
     assert [row["predicted_label"] for row in named] == labels
 
@@ -78,6 +80,15 @@ def test_classes_are_learned_from_full_width_features(spark, data_dir, tmp_path)
     assert {row.label: row.predicted_label for row in named} == dict(zip(colours, colours))
 
 
+def test_the_classifier_is_the_same_whether_or_not_its_scatter_is_formed(spark):
+    # Sixty loud directions hide the one quiet feature that tells the classes apart.
+    random, labels = np.random.default_rng(0), ["a", "b", "c"] * 100
+    matrix = np.column_stack([3 * random.normal(size=(300, 60)), 3 * (np.arange(300) % 3)])
+    formed, passed = (Classifier.fit(_vectors(spark, matrix, labels), 61, limit) for limit in (61, 60))
+    assert_allclose(passed.weights, formed.weights, atol=1e-5)
+    assert np.abs(passed.weights[0]).argmax() == 60
+
+
 def test_accuracy_by_component_count(spark, any_dir):
     ids, labels, labelled, matrix = _archive(any_dir)
     training, held_out = labelled & (ids % 5 != 0), labelled & (ids % 5 == 0)
@@ -108,6 +119,30 @@ def test_one_cluster_or_more_than_there_are_distinct_rows(spark, clusters, dista
     assert [row.squared_distance for row in clustered.collect()] == [distance] * 4
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    with pytest.raises(ArithmeticError, match="settled within 1 passes"):
+        kmeans(_vectors(spark, np.random.default_rng(0).normal(size=(2000, 8))), 8, 10, starts=1, max_passes=1)
+
+
+def test_a_large_map_keeps_neighbours_across_its_cells(spark, data_dir):
+    folder = str(Path(data_dir).parent / "sf0.1")
+    ids, _, _, matrix = _archive(folder)
+    places = matrix_of(learning.tsne_embedding(spark, folder), "image_id", ids, "tsne1", "tsne2")
+    assert len(ids) > 5000 and brute_force.neighbour_share(matrix, places) >= 0.34
+
+
+def test_overlapping_partitions_find_the_neighbours_that_one_parts(spark):
+    matrix = np.random.default_rng(0).normal(size=(2000, 4)).astype(np.float32)
+    nearest = np.argsort(brute_force.squared_distances(matrix, matrix), axis=1)[:, 1]
+
+    def recall(partitions):
+        nodes = _vectors(spark, matrix).withColumnRenamed("image_id", "node")
+        graph = nearest_neighbours(nodes, np.zeros(4), len(matrix), 3, partitions, cell_rows=50)
+        return np.mean([row.neighbours[0].other == nearest[row.node] for row in graph.collect()])
+
+    assert recall(1) < 0.8 and recall(8) > 0.98
+
+
 def test_the_map_keeps_neighbours_better_than_the_plane(spark, data_dir):
     ids, _, _, matrix = _archive(data_dir)
     places = matrix_of(learning.tsne_embedding(spark, data_dir), "image_id", ids, "tsne1", "tsne2")
@@ -133,11 +168,11 @@ def test_wide_features_are_mapped_too(spark, tmp_path):
     assert (groups[np.argsort(brute_force.squared_distances(places, places), axis=1)[:, 1]] == groups).all()
 
 
-def test_small_cells_keep_groups_apart_and_copies_together(spark):
+def test_small_patches_keep_groups_apart_and_copies_together(spark):
     random = np.random.default_rng(0)
     groups = np.arange(300) % 3
     matrix = np.vstack([random.normal(size=(300, 6)) + 40 * np.eye(6)[groups], np.ones((150, 6)), [[1e30] * 6]])
-    mapped = tsne_map(_vectors(spark, matrix), "image_id", cell_size=4)
+    mapped = tsne_map(_vectors(spark, matrix), "image_id", 6, patch_rows=16)
     places = matrix_of(mapped, "image_id", range(len(matrix)), "tsne1", "tsne2")
     assert np.isfinite(places).all() and len(np.unique(places, axis=0)) == 302
     nearest = np.argsort(brute_force.squared_distances(places[:300], places[:300]), axis=1)[:, 1]
