@@ -1,34 +1,17 @@
 """Expressions on the bytes of JPEG and PNG files: format, declared size and pixels."""
 
-import io
-import struct
-import zipfile
-from functools import lru_cache
-from importlib import resources
-
-import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eigenlens import storage
+from eigenlens.functions.jvm import call_java
 
 JPEG_SIGNATURE = b"\xff\xd8\xff"
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Channels per PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
-PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-
-# JPEG markers that open a frame header, that have no payload, and that end the headers.
-JPEG_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-JPEG_BARE_MARKERS = frozenset(range(0xD0, 0xD9)) | {0x01}
-JPEG_FINAL_MARKERS = frozenset({0xD9, 0xDA})
-
-DECODER_CLASS = "eigenlens.ImageDecoder"
-DECODER_FUNCTION = "eigenlens_decode_image"
 DECODED_SCHEMA = "height int, width int, pixels binary, reason string"
 
-Shape = tuple[int, int, int]
+# The reason given for a sound image whose pixels do not fit one array or the executor's memory.
+TOO_LARGE = "too_large"
 
 
 def file_format(content: Column) -> Column:
@@ -40,64 +23,9 @@ def file_format(content: Column) -> Column:
     )
 
 
-def _jpeg_shape(content: bytes) -> Shape | None:
-    at = 2
-    while at + 4 <= len(content):
-        lead, marker, length = struct.unpack_from(">BBH", content, at)
-        if lead != 0xFF or marker in JPEG_FINAL_MARKERS:
-            return None
-        if marker in JPEG_FRAME_MARKERS:
-            if length < 8 or at + 2 + length > len(content):
-                return None
-            height, width, channels = struct.unpack_from(">HHB", content, at + 5)
-            return width, height, channels
-        if marker == 0xFF:
-            at += 1
-        else:
-            at += 2 if marker in JPEG_BARE_MARKERS else 2 + length
-    return None
-
-
-def _png_shape(content: bytes) -> Shape | None:
-    if len(content) < 29 or content[12:16] != b"IHDR":
-        return None
-    width, height, _, colour_type = struct.unpack_from(">iiBB", content, 16)
-    if min(width, height) < 0 or colour_type not in PNG_CHANNELS:
-        return None
-    return width, height, PNG_CHANNELS[colour_type]
-
-
-def _shape(content: bytes | None) -> Shape | None:
-    if content and content.startswith(JPEG_SIGNATURE):
-        return _jpeg_shape(content)
-    if content and content.startswith(PNG_SIGNATURE):
-        return _png_shape(content)
-    return None
-
-
-def declared_shape(content: Column) -> Column:
-    """``[width, height, channels]`` from the main picture's header; null if that is missing or cut."""
-
-    @F.arrow_udf("array<int>")
-    def read_headers(contents: pa.Array) -> pa.Array:
-        return pa.array([_shape(each) for each in contents.to_pylist()], pa.list_(pa.int32()))
-
-    return read_headers(content)
-
-
-@lru_cache(maxsize=1)
-def _ship_decoder(context: SparkContext):
-    """Compile the decoder with Janino, which is part of Spark, and send it to the executors."""
-    spark = SparkSession.active()
-    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text())
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        jar.writestr(DECODER_CLASS.replace(".", "/") + ".class", compiler.getBytecodes()[DECODER_CLASS])
-    path = storage.qualified(spark, f"{storage.scratch_folder(spark)}/eigenlens-decoder.jar")
-    storage.write_bytes(spark, path, archive.getvalue())
-    context._jsc.addJar(path)
-    return compiler.getClassLoader().loadClass(DECODER_CLASS).newInstance()
+def declared_shape(spark: SparkSession, content: Column) -> Column:
+    """A struct of width, height and n_channels from the main picture's header; null if that is missing or cut."""
+    return call_java(spark, "ImageHeader", "width int, height int, n_channels int", content, file_format(content))
 
 
 def decode_image(spark: SparkSession, content: Column) -> Column:
@@ -105,7 +33,4 @@ def decode_image(spark: SparkSession, content: Column) -> Column:
 
     Spark's ``image`` source uses the same codecs, but reads only files and accepts cut ones.
     """
-    if not spark.catalog.functionExists(DECODER_FUNCTION):
-        result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(DECODED_SCHEMA)
-        spark._jsparkSession.udf().register(DECODER_FUNCTION, _ship_decoder(spark.sparkContext), result_type)
-    return F.call_udf(DECODER_FUNCTION, content, file_format(content))
+    return call_java(spark, "ImageDecoder", DECODED_SCHEMA, content, file_format(content))

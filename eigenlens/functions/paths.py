@@ -18,6 +18,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def path_of_url(url: Column) -> Column:
+    """The path of a file that a scan's metadata names by its percent-encoded URL."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def folder_at(path: Column, segment: int) -> Column:
     """The folder at a "/"-separated segment, counted from 1, or from the end if negative.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.functions.encoded import decode_image
+from eigenlens.functions.encoded import TOO_LARGE, decode_image
 from eigenlens.operators.batches import BatchFunction, replace_columns, to_arrays
 
 PICTURE_COLUMNS = ("height", "width", "n_channels", "pixels")
@@ -41,17 +41,18 @@ def decode(files: DataFrame, on_error: str = "keep") -> DataFrame:
 
     ``on_error`` decides about anything but a complete JPEG or PNG: "keep" leaves it without pixels and
     adds the column ``reason``, "drop" leaves it out, and "fail" stops the job and names the file.
+    A sound image is never set aside: one that is too large for memory stops the job in any case.
     """
     if on_error not in ("keep", "drop", "fail"):
         raise ValueError(f'on_error must be "keep", "drop" or "fail", not {on_error!r}')
     # As a generator the decoder runs once per row; in a projection a later filter would repeat it.
     picture = F.inline(F.array(decode_image(files.sparkSession, F.col("content"))))
     decoded = files.select("*", picture).drop("content")
-    if on_error == "keep":
-        return decoded
-    failure = F.raise_error(F.format_string("cannot decode %s: %s", "path", "reason"))
-    usable = F.when(F.isnull("reason"), True).otherwise(failure if on_error == "fail" else False)
-    return decoded.where(usable).drop("reason")
+    reason, name = F.col("reason"), F.col("path") if "path" in files.columns else F.lit("an image")
+    failure = F.raise_error(F.format_string("cannot decode %s: %s", name, reason))
+    is_fatal = reason.isNotNull() if on_error == "fail" else reason == TOO_LARGE
+    checked = decoded.withColumn("reason", F.when(is_fatal, failure).otherwise(reason))
+    return checked if on_error == "keep" else checked.where(reason.isNull()).drop("reason")
 
 
 def usable_frames(frames: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
+from eigenlens.functions.encoded import TOO_LARGE, decode_image
 from eigenlens.operators.decomposition import TooFewRows
 from eigenlens.operators.inference import Network
 from eigenlens.plans.reduction import Run, reduce_by_pca
@@ -43,6 +44,16 @@ def _run_for(spark: SparkSession, notes: str, target: str, size: int, nb_workers
     return run
 
 
+def _count_images(files: DataFrame) -> int | None:
+    """How many of a failed run's files are sound images; unknown only if the files cannot even be read."""
+    reason = decode_image(files.sparkSession, F.col("content"))["reason"]
+    try:
+        return files.where(F.coalesce(reason == TOO_LARGE, F.lit(True))).count()
+    except (PySparkException, Py4JJavaError):
+        LOG.exception("the images of the failed run could not be counted")
+        return None
+
+
 def _attempt(images: DataFrame, network: Network, run: Run) -> dict:
     try:
         outcome = reduce_by_pca(images, network, run, 2, time.perf_counter())
@@ -50,7 +61,7 @@ def _attempt(images: DataFrame, network: Network, run: Run) -> dict:
         return {"status": "failed", "n_images": error.count, "reason": str(error)}
     except (ArithmeticError, ValueError, PySparkException, Py4JJavaError) as error:
         LOG.exception("the run on %d images failed", run.nb_images)
-        return {"status": "failed", "reason": str(error)}
+        return {"status": "failed", "n_images": _count_images(images), "reason": str(error)}
     variances = (F.var_samp(F.col("scores")[axis]).alias(f"var_f{axis + 1}") for axis in range(2))
     written = outcome.projection.agg(*variances).collect()[0].asDict()
     return {"status": "ok", "n_images": outcome.fit.count, "elapsed": outcome.elapsed, **written}

@@ -1,6 +1,7 @@
 """Decoding and header reading. All corrupted files here are made up for the tests."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from eigenlens.plans.extraction import decode_store
 from eigenlens.queries import images
 from tests import plain_jpeg
 from tests.pictures import gradient, jpeg, noise, png, png_chunk, with_segment, write_tree
-from tests.tables import by_key, read_rows
+from tests.tables import by_key, plan_of, read_rows
 
 
 def _files(spark, contents):
@@ -78,7 +79,7 @@ def test_each_kind_of_damage_has_its_reason(spark):
         (b"\xff\xd8\xff\xd9", "corrupt"),
         (whole_png[:-1], "truncated"),
         (whole_png[:41] + bytes(20) + whole_png[61:], "corrupt"),
-        (whole_png[:8] + forged_size + whole_png[33:], "too_large"),
+        (whole_png[:8] + forged_size + whole_png[33:], "forged_size"),
     ]
     files = _files(spark, {str(place): content for place, (content, _) in enumerate(cases)})
     decoded = by_key(decode(files), "path")
@@ -86,6 +87,19 @@ def test_each_kind_of_damage_has_its_reason(spark):
     assert decode(files, on_error="drop").count() == 0
 
 
+def _black_png(side):
+    header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0))
+    lines = png_chunk(b"IDAT", zlib.compress(bytes(side * (1 + side // 8)), 1))
+    return b"\x89PNG\r\n\x1a\n" + header + lines + png_chunk(b"IEND", b"")
+
+
+def test_a_sound_image_is_decoded_or_named_but_never_set_aside(spark):
+    decoded = decode(_files(spark, {"large": _black_png(16_400)}))
+    assert decoded.select("height", "width", "reason").collect() == [(16_400, 16_400, None)]
+    with pytest.raises(PySparkException, match="cannot decode vast: too_large"):
+        decode(_files(spark, {"vast": _black_png(27_200)}), on_error="drop").count()
+
+
 def test_broken_files_are_quarantined_or_named(spark, tmp_path):
     root = write_tree(tmp_path / "in", {"good.jpg": png(noise(2, 2)), "bad one.jpg": b"junk"})
     assert decode_store(spark, root, f"{tmp_path}/out").count() == 1
@@ -113,7 +127,9 @@ def test_headers_describe_the_main_picture(spark):
         "cut png": (png(noise(2, 3))[:20], "png", unknown),
         "junk": (b"\xff\xd8", "unknown", unknown),
     }
-    profile = by_key(header_profile(_files(spark, {name: case[0] for name, case in cases.items()})), "path")
+    profiled = header_profile(_files(spark, {name: case[0] for name, case in cases.items()}))
+    assert "Python" not in plan_of(profiled)
+    profile = by_key(profiled, "path")
     for name, (_, file_format, shape) in cases.items():
         assert tuple(profile[name].values()) == (name, file_format, *shape)
 
