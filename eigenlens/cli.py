@@ -8,17 +8,21 @@ from pyspark.sql import SparkSession
 from eigenlens import storage
 from eigenlens.functions.paths import LABEL_SEGMENT
 from eigenlens.operators.axes import Axes
+from eigenlens.operators.batches import ARRAY, PACKED
 from eigenlens.operators.inference import Network
+from eigenlens.operators.inventory import skipped_files
 from eigenlens.operators.planes import FIRST_PLANE, View
-from eigenlens.plans import analysis, exports, extraction, learning, reduction
+from eigenlens.operators.timings import run_catalog
+from eigenlens.plans import analysis, exports, extraction, learning, listing, reduction
 from eigenlens.plans.refresh import refresh_features
 from eigenlens.plans.sweep import sweep_sizes
 from eigenlens.queries.catalog import all_queries
 from eigenlens.session import build_session
 from eigenlens.sinks.files import write_table
-from eigenlens.sources.artifacts import read_report_lines
+from eigenlens.sources.artifacts import read_report_lines, read_store
+from eigenlens.sources.images import read_all_files
 from eigenlens.sources.networks import layered_network, onnx_network
-from eigenlens.sources.tables import read_parquet, stream_parquet
+from eigenlens.sources.tables import is_table, read_parquet, stream_parquet
 from eigenlens.streaming import features as feature_streams
 from eigenlens.streaming import reports as report_streams
 from eigenlens.streaming import uploads as upload_streams
@@ -28,8 +32,9 @@ Job = Callable[[SparkSession, Namespace], None]
 ARGUMENTS = {
     "images": {"help": "image store"},
     "outputs": {"help": "store that earlier runs wrote to"},
+    "folder": {"help": "folder tree of any files"},
     "uploads": {"help": "Parquet table of put and delete events"},
-    "vectors": {"help": "Parquet table of archived features"},
+    "vectors": {"help": "Parquet table of features, such as featurize writes"},
     "table": {"help": "Parquet table to export"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data": {"help": "data folder of Parquet tables"},
@@ -51,11 +56,19 @@ ARGUMENTS = {
     "--plane": {"type": int, "nargs": 2, "action": "append", "help": "two axes counted from 0; may be repeated"},
     "--xlim": {"type": float, "nargs": 2, "help": "x limits of the view"},
     "--ylim": {"type": float, "nargs": 2, "help": "y limits of the view"},
-    "--label-segment": {"type": int, "default": LABEL_SEGMENT, "help": "path segment of the class; -2 is the parent"},
+    "--images": {"help": "image store that the runs were made from, whose class folders label the points"},
+    "--label-segment": {"type": int, "help": "for CSV files from elsewhere, the path segment of the class"},
+    "--key": {"help": "column that identifies a row; by default image_id, frame_id or path"},
+    "--packed": {"action": "store_true", "help": "store float32 bytes, which are faster but opaque to SQL and jobs"},
+    "--tolerance": {"type": float, "default": reduction.AXIS_TOLERANCE, "help": "relative residual of each axis"},
+    "--prefix": {"help": "what the paths start with; by default store://<name of the folder>/"},
+    "--all-images": {"action": "store_true", "help": "learn from every labelled image and hold none out"},
+    "--nb-images": {"type": int, "help": "also write the runs of this image count, for a chart against workers"},
+    "--nb-workers": {"type": int, "help": "also write the runs of this worker count, for a chart against images"},
     "--interval": {"help": 'keep running, such as every "1 minute", instead of stopping when caught up'},
 }
 
-INPUT_PATHS = ("images", "vectors", "table", "data", "network", "axes")
+INPUT_PATHS = ("images", "outputs", "folder", "vectors", "table", "data", "network", "axes")
 NETWORK = ("--network", "--network-name")
 AXES = ("--axes", "--basis")
 JOBS: dict[Job, Sequence[str]] = {}
@@ -91,16 +104,17 @@ def _result(spark: SparkSession, args: Namespace) -> str:
 
 
 def _run(args: Namespace) -> reduction.Run:
-    return reduction.Run(args.target, args.nb_images, args.nb_workers, args.stamp or reduction.stamp_now())
+    stamp = args.stamp or reduction.stamp_now()
+    return reduction.Run(args.target, args.nb_images, args.nb_workers, stamp, args.tolerance)
 
 
-@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp")
+@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance")
 def pca(spark: SparkSession, args: Namespace) -> None:
     """Reduce images to principal components; write them as Parquet, with a timing report."""
     reduction.run_pca(spark, args.images, _network(spark, args), _run(args), args.components)
 
 
-@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp")
+@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance")
 def svd(spark: SparkSession, args: Namespace) -> None:
     """Project images on uncentered axes; write them as CSV, with a timing report."""
     reduction.run_svd(spark, args.images, _network(spark, args), _run(args), args.components)
@@ -112,16 +126,29 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     sweep_sizes(spark, args.images, _network(spark, args), args.nb_workers, args.target)
 
 
+@job("folder", "result", "--prefix")
+def list_store(spark: SparkSession, args: Namespace) -> None:
+    """Write a folder tree as a listing table, with its empty and hidden files; name the result *.parquet."""
+    listing.list_store(spark, args.folder, _result(spark, args), args.prefix)
+
+
+@job("images", "result")
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Write the files that an image scan passes over, and why."""
+    write_table(skipped_files(read_all_files(spark, args.images)), _result(spark, args))
+
+
 @job("images", "result", "--strict")
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Decode images into a table of RGB pixels."""
     extraction.decode_store(spark, args.images, _result(spark, args), args.strict)
 
 
-@job("images", "result", *NETWORK)
+@job("images", "result", *NETWORK, "--packed")
 def featurize(spark: SparkSession, args: Namespace) -> None:
     """Write a table of the images' features."""
-    extraction.featurize_store(spark, args.images, _network(spark, args), _result(spark, args))
+    layout = PACKED if args.packed else ARRAY
+    extraction.featurize_store(spark, args.images, _network(spark, args), _result(spark, args), layout)
 
 
 @job("images", "uploads", "target", *NETWORK, "--buckets")
@@ -136,10 +163,11 @@ def project(spark: SparkSession, args: Namespace) -> None:
     extraction.project_store(spark, args.images, _network(spark, args), _axes(spark, args), _result(spark, args))
 
 
-@job("images", "target", *NETWORK)
+@job("images", "target", *NETWORK, "--all-images")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn the class folders; name the newest and the unfiled images."""
-    learning.train_on_store(spark, args.images, _network(spark, args), args.target)
+    learn = learning.train_final_model if args.all_images else learning.train_on_store
+    learn(spark, args.images, _network(spark, args), args.target)
 
 
 @job("images", "target", *NETWORK, "--model")
@@ -148,28 +176,29 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     learning.classify_store(spark, args.images, _network(spark, args), args.model, args.target)
 
 
-@job("vectors", "result", "--width")
+@job("vectors", "result", "--width", "--key")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Turn archived features into dense vectors, and set aside those that would break a fit."""
-    extraction.validate_vectors(spark, args.vectors, args.width, _result(spark, args))
+    extraction.validate_vectors(spark, args.vectors, args.width, _result(spark, args), args.key)
 
 
-@job("vectors", "result", "--width", "--components", "--uncentered")
+@job("vectors", "result", "--width", "--components", "--uncentered", "--key")
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit axes to archived features and save them as basis "pca" or "svd"."""
-    learning.fit_archive(spark, args.vectors, args.width, _result(spark, args), args.components, not args.uncentered)
+    result = _result(spark, args)
+    learning.fit_archive(spark, args.vectors, args.width, result, args.components, not args.uncentered, args.key)
 
 
-@job("vectors", "result", "--width")
+@job("vectors", "result", "--width", "--key")
 def tsne(spark: SparkSession, args: Namespace) -> None:
     """Write a two-dimensional neighbourhood map of archived features as CSV."""
-    learning.draw_map(spark, args.vectors, args.width, _result(spark, args))
+    learning.draw_map(spark, args.vectors, args.width, _result(spark, args), args.key)
 
 
-@job("vectors", "result", *AXES)
+@job("vectors", "result", *AXES, "--key")
 def export_scores(spark: SparkSession, args: Namespace) -> None:
     """Write the scores of archived features on saved axes as CSV."""
-    exports.export_scores_csv(spark, args.vectors, _axes(spark, args), _result(spark, args))
+    exports.export_scores_csv(spark, args.vectors, _axes(spark, args), _result(spark, args), args.key)
 
 
 @job("table", "result")
@@ -184,24 +213,36 @@ def export_reports(spark: SparkSession, args: Namespace) -> None:
     exports.export_reports_csv(spark, args.table, args.target)
 
 
-@job("outputs", "target")
+@job("outputs", "result")
+def runs(spark: SparkSession, args: Namespace) -> None:
+    """Write which runs a store holds, and which lack a report or left unfinished results."""
+    write_table(run_catalog(read_store(spark, args.outputs)), _result(spark, args))
+
+
+@job("outputs", "target", "--buckets")
 def gather(spark: SparkSession, args: Namespace) -> None:
     """Gather a store's report files in one table."""
-    analysis.gather_reports(spark, args.outputs, args.target)
+    analysis.gather_reports(spark, args.outputs, args.target, args.buckets)
 
 
-@job("outputs", "target")
+@job("outputs", "target", "--nb-images", "--nb-workers")
 def scalability(spark: SparkSession, args: Namespace) -> None:
     """Write elapsed time against workers and against images."""
-    analysis.report_scalability(spark, args.outputs, args.target)
+    analysis.report_scalability(spark, args.outputs, args.target, args.nb_images, args.nb_workers)
 
 
-@job("outputs", "target", "--plane", "--xlim", "--ylim", "--components", "--label-segment")
+@job("outputs", "target", "--images", "--plane", "--xlim", "--ylim", "--components", "--label-segment")
 def planes(spark: SparkSession, args: Namespace) -> None:
     """Lay out the factorial planes of saved projections, with legends."""
     pairs = [tuple(pair) for pair in args.plane or [FIRST_PLANE]]
     views = dict.fromkeys(pairs, View(args.xlim, args.ylim))
-    analysis.lay_out_planes(spark, args.outputs, args.target, pairs, views, args.components, args.label_segment)
+    if args.images:
+        analysis.lay_out_runs(spark, args.outputs, args.images, args.target, pairs, views)
+    elif args.label_segment or is_table(args.outputs):
+        segment = args.label_segment or LABEL_SEGMENT
+        analysis.lay_out_planes(spark, args.outputs, args.target, pairs, views, args.components, segment)
+    else:
+        raise ValueError("say where the labels come from, with --images or --label-segment")
 
 
 @job("uploads", "target", *NETWORK, "--interval")
@@ -211,6 +252,13 @@ def stream_features(spark: SparkSession, args: Namespace) -> None:
     upload_streams.featurize_uploads(events, _network(spark, args), args.target, args.interval).awaitTermination()
 
 
+@job("uploads", "target", *NETWORK, "--model", "--interval")
+def stream_classes(spark: SparkSession, args: Namespace) -> None:
+    """Name the class of images as they are uploaded, with a saved model."""
+    events, network = stream_parquet(spark, args.uploads, "image_uploads"), _network(spark, args)
+    upload_streams.classify_uploads(events, network, args.model, args.target, args.interval).awaitTermination()
+
+
 @job("uploads", "target", "--buckets", "--interval")
 def stream_catalog(spark: SparkSession, args: Namespace) -> None:
     """Keep a catalog of the uploaded files."""

@@ -6,7 +6,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from eigenlens.operators.axes import Axes
 from eigenlens.operators.batches import ARRAY, BatchFunction, Layout, replace_columns, to_arrays
@@ -49,6 +50,12 @@ class Network:
         """Whether its feature rows are too large to read thousands at a time."""
         return self.n_features > WIDE_FEATURES
 
+    def shared(self, spark: SparkSession) -> "Network":
+        """The network with its weights broadcast now, for jobs that apply it many times."""
+        if isinstance(self.weights, Broadcast):
+            return self
+        return replace(self, weights=spark.sparkContext.broadcast(self.weights))
+
     @property
     def trunk(self) -> "Network":
         """The network without its head."""
@@ -91,13 +98,13 @@ def infer(
     worker. With ``axes`` nor do the features: the result has ``scores`` instead. A row without pixels
     gets null.
     """
-    directions = axes.require_width(network.n_features).weights.T if axes else None
-    shared = pictures.sparkSession.sparkContext.broadcast((network.weights, directions))
-    unloaded, encode = replace(network, weights=None), layout.encode
+    spark, encode = pictures.sparkSession, layout.encode
+    shared_axes = spark.sparkContext.broadcast(axes.require_width(network.n_features).weights.T) if axes else None
+    shared = network.shared(spark)
 
     def prepare() -> BatchFunction:
-        weights, directions = shared.value
-        extract = _extractor(replace(unloaded, weights=weights), batch_size)
+        directions = shared_axes.value if shared_axes else None
+        extract = _extractor(replace(shared, weights=shared.weights.value), batch_size)
 
         def on_batch(batch: pa.RecordBatch) -> list[pa.Array]:
             present = batch["pixels"].is_valid().to_numpy(zero_copy_only=False)

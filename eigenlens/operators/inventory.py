@@ -16,8 +16,8 @@ def manifest(images: DataFrame) -> DataFrame:
 
 
 def skipped_files(listing: DataFrame, suffixes: Sequence[str] = IMAGE_SUFFIXES) -> DataFrame:
-    """The files of a listing table that a scan passes over, why, and whether they start like an image."""
-    path = F.col("path")
+    """The files of ``read_all_files`` that a scan passes over, why, and whether they start like an image."""
+    path = F.col("path_in_store")
     reason = (
         F.when(is_hidden(path), "hidden")
         .when(~has_suffix(path, suffixes), "suffix")
@@ -41,9 +41,7 @@ def class_inventory(images: DataFrame) -> DataFrame:
 
 def header_profile(images: DataFrame) -> DataFrame:
     """True format, size and channel count of each file, as its header declares them."""
-    content, shape = F.col("content"), F.col("shape")
-    return (
-        images.select("path", file_format(content).alias("file_format"), declared_shape(content).alias("shape"))
-        .withColumns({"width": shape[0], "height": shape[1], "n_channels": shape[2]})
-        .drop("shape")
-    )
+    content = F.col("content")
+    shape = declared_shape(images.sparkSession, content).alias("shape")
+    described = images.select("path", file_format(content).alias("file_format"), shape)
+    return described.select("path", "file_format", "shape.*")

@@ -131,7 +131,20 @@ def axis_limits(points: DataFrame, pairs: Sequence[AxisPair], views: Mapping[Axi
             marked_points("visible").alias("n_visible"),
         )
     )
+    return _with_limits(planes, "run_id", views)
 
+
+def plane_limits(placed: DataFrame, by: str, views: Mapping[AxisPair, View]) -> DataFrame:
+    """``axis_limits`` for each group of points that are already on their planes, each once."""
+    planes = placed.groupBy(by, "plane").agg(
+        (F.max(F.greatest(F.abs("x"), F.abs("y"))) * BOUNDARY_MARGIN).alias("boundary"),
+        F.count("*").alias("n_points"),
+        F.count_if(is_visible(views)).alias("n_visible"),
+    )
+    return _with_limits(planes, by, views)
+
+
+def _with_limits(planes: DataFrame, by: str, views: Mapping[AxisPair, View]) -> DataFrame:
     def ends(axis: str, limits: Mapping[AxisPair, Limits | None]) -> list[Column]:
         lows = {pair: F.lit(float(given[0])) for pair, given in limits.items() if given}
         highs = {pair: F.lit(float(given[1])) for pair, given in limits.items() if given}
@@ -140,7 +153,7 @@ def axis_limits(points: DataFrame, pairs: Sequence[AxisPair], views: Mapping[Axi
 
     x_ends = ends("x", {pair: view.x_limits for pair, view in views.items()})
     y_ends = ends("y", {pair: view.y_limits for pair, view in views.items()})
-    return planes.select("run_id", "plane", "boundary", *x_ends, *y_ends, "n_points", "n_visible")
+    return planes.select(by, "plane", "boundary", *x_ends, *y_ends, "n_points", "n_visible")
 
 
 def _numbered_labels(counts: DataFrame, by: str) -> DataFrame:

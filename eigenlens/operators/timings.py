@@ -1,5 +1,8 @@
 """Scalability tables from run reports. A *setting* is a pair of image count and worker count."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +10,26 @@ from eigenlens.functions.stamps import STAMP_PATTERN, format_stamp, output_names
 from eigenlens.functions.vectors import finite_or_null, is_finite
 from eigenlens.operators.ordering import exact_median
 from eigenlens.operators.skew import lookup_join
+from eigenlens.session import task_count
 from eigenlens.storage import cached, materialize
 
 SETTING = ("nb_images", "nb_slaves")
 REPORT_COLUMNS = ("run_id", *SETTING, "elapsed", "run_ts")
-WORKER_COUNTS_PER_PAGE = 1024
+MAX_BROADCAST_COUNTS = 1 << 20
+
+# Each scalability chart holds one part of the setting fixed and shows the time against the other.
+CHARTS = {"by_workers": SETTING, "by_images": SETTING[::-1]}
 
 
 def _has_timing() -> Column:
     return (F.col("elapsed") > 0) & is_finite(F.col("elapsed"))
 
 
+def _place_on(chart: str) -> Column:
+    group, x = CHARTS[chart]
+    return F.struct(F.lit(chart).alias("series"), F.col(group).alias("group_value"), F.col(x).alias("x_value"))
+
+
 def timed_runs(reports: DataFrame) -> DataFrame:
     """Reports whose image count, worker count and elapsed time are all finite and positive."""
     return reports.where((F.col("nb_images") > 0) & (F.col("nb_slaves") > 0) & _has_timing())
@@ -31,6 +43,19 @@ def select_runs(reports: DataFrame, nb_images: int | None = None, nb_workers: in
     return reports
 
 
+def chart_runs(reports: DataFrame, nb_images: int | None = None, nb_workers: int | None = None) -> DataFrame:
+    """The runs behind the chart of an image count, of a worker count, or behind each of the two.
+
+    The setting becomes series, group_value and x_value. Every matching row stays, however odd its timing.
+    """
+    requests = {name: wanted for name, wanted in zip(CHARTS, (nb_images, nb_workers)) if wanted is not None}
+    if not requests:
+        raise ValueError("name an image count or a worker count")
+    matches = {name: F.col(CHARTS[name][0]) == wanted for name, wanted in requests.items()}
+    places = F.array_compact(F.array(*(F.when(match, _place_on(name)) for name, match in matches.items())))
+    return reports.where(reduce(or_, matches.values())).select(F.inline(places), "*").drop(*SETTING)
+
+
 def combine_reports(table: DataFrame, file_lines: DataFrame) -> DataFrame:
     """A report table and the lines of report files, matched by column name. Repeats stay."""
     both = table.withColumn("origin", F.lit("table")).unionByName(
@@ -52,13 +77,8 @@ def series_points(reports: DataFrame) -> DataFrame:
 
     Equal times of a setting are one row, counted in ``n_runs``.
     """
-    charts = {"by_workers": SETTING, "by_images": SETTING[::-1]}
-    places = [
-        F.struct(F.lit(name).alias("series"), F.col(group).alias("group_value"), F.col(x).alias("x_value"))
-        for name, (group, x) in charts.items()
-    ]
     counted = reports.groupBy(*SETTING, "elapsed").agg(F.count("*").alias("n_runs"))
-    return counted.select(F.inline(F.array(*places)), "elapsed", "n_runs")
+    return counted.select(F.inline(F.array(*map(_place_on, CHARTS))), "elapsed", "n_runs")
 
 
 def series_lists(points: DataFrame) -> DataFrame:
@@ -68,9 +88,10 @@ def series_lists(points: DataFrame) -> DataFrame:
     """
     steps = F.sort_array(F.collect_list(F.struct("elapsed", F.col("n_runs").cast("int").alias("n_runs"))))
     values = F.flatten(F.transform(steps, lambda step: F.array_repeat(step["elapsed"], step["n_runs"])))
-    return points.groupBy("series", "group_value", "x_value").agg(
-        F.sum("n_runs").alias("n_runs"), values.alias("elapsed_values")
-    )
+    one_chart = points.where(F.col("series") == "by_workers")
+    settings = one_chart.withColumnsRenamed(dict(zip(("group_value", "x_value"), SETTING))).groupBy(*SETTING)
+    lists = settings.agg(F.sum("n_runs").alias("n_runs"), values.alias("elapsed_values"))
+    return lists.select(F.inline(F.array(*map(_place_on, CHARTS))), "n_runs", "elapsed_values")
 
 
 def speedups(reports: DataFrame) -> DataFrame:
@@ -122,10 +143,10 @@ def slow_runs(reports: DataFrame, factor: float) -> DataFrame:
     )
 
 
-def grid_coverage(reports: DataFrame, page_size: int = WORKER_COUNTS_PER_PAGE) -> DataFrame:
+def grid_coverage(reports: DataFrame, max_broadcast: int = MAX_BROADCAST_COUNTS) -> DataFrame:
     """Runs, timed runs and the last start for every image count with every worker count, run or not.
 
-    The grid is laid out from the distinct values alone, the worker counts in pages of about ``page_size``.
+    The grid is the product of the distinct values alone. Up to ``max_broadcast`` worker counts are broadcast.
     """
     runs = reports.select("run_id", *SETTING, _has_timing().alias("timed"), "run_ts").distinct()
     settings = materialize(
@@ -134,15 +155,8 @@ def grid_coverage(reports: DataFrame, page_size: int = WORKER_COUNTS_PER_PAGE) -
         )
     )
     sizes, workers = (settings.select(column).where(F.col(column) > 0).distinct() for column in SETTING)
-    n_pages = workers.count() // page_size + 1
-    pages = workers.groupBy(F.pmod(F.hash("nb_slaves"), F.lit(n_pages)).alias("page")).agg(
-        F.collect_list("nb_slaves").alias("workers")
-    )
-    grid = (
-        sizes.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-        .join(pages, "page")
-        .select("nb_images", F.explode("workers").alias("nb_slaves"))
-    )
+    strategy = "broadcast" if workers.count() <= max_broadcast else "shuffle_replicate_nl"
+    grid = sizes.repartition(task_count(reports.sparkSession), "nb_images").crossJoin(workers.hint(strategy))
     return grid.join(settings, list(SETTING), "left").fillna(0, ["n_runs", "n_timed"])
 
 

@@ -1,30 +1,33 @@
 """Jobs on what earlier runs left in their output store: timing reports and saved projections."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eigenlens import storage
 from eigenlens.functions.paths import LABEL_SEGMENT, file_name
-from eigenlens.operators.planes import FIRST_PLANE, AxisPair, View, is_visible, legend, on_planes
+from eigenlens.operators.planes import FIRST_PLANE, AxisPair, View, is_visible, legend, on_planes, plane_limits
 from eigenlens.operators.skew import lookup_join
-from eigenlens.operators.timings import series_points
-from eigenlens.sinks.files import write_table
-from eigenlens.sinks.merged import MergedTable
+from eigenlens.operators.timings import chart_runs, series_points
+from eigenlens.sinks.files import read_projection_csv, read_projection_parquet, write_table
+from eigenlens.sinks.merged import MergedTable, buckets_for, replaced
 from eigenlens.sinks.quarantine import write_with_quarantine
 from eigenlens.sources.artifacts import read_projection_lines, read_report_lines, read_store
+from eigenlens.sources.images import label_in_store
 
 GATHERED_SCHEMA = "path string, file_name string, modification_time timestamp_ntz, body string, n_bytes bigint"
+RUN_OUTPUT = r"results_.*|pca_.*\.csv"
 
 
-def _replace_by_path(stored: DataFrame, found: DataFrame) -> DataFrame:
-    return stored.join(found, "path", "left_anti").unionByName(found)
-
-
-def gather_reports(spark: SparkSession, store_root: str, target: str, buckets: int = 1) -> DataFrame:
+def gather_reports(spark: SparkSession, store_root: str, target: str, buckets: int | None = None) -> DataFrame:
     """Compact every ``report_*`` file of a store into one table of few files, and return it.
 
-    A rerun adds new files and replaces changed ones. Reports that have left the store stay.
+    A rerun merges only new and changed files. Reports that have left the store stay. Unless ``buckets``
+    is given, the size of the first run's reports sets their number.
     """
     found = read_store(spark, store_root, "report_").select(
         "path",
@@ -33,18 +36,30 @@ def gather_reports(spark: SparkSession, store_root: str, target: str, buckets: i
         "body",
         F.octet_length("body").cast("bigint").alias("n_bytes"),
     )
-    table = MergedTable(spark, target, GATHERED_SCHEMA, F.col("path"), buckets)
-    table.merge(found, _replace_by_path)
+    table = MergedTable(spark, target, GATHERED_SCHEMA, F.col("path"))
+    if table.n_merges():
+        state = F.xxhash64("modification_time", "body", "n_bytes").alias("state")
+        changed = found.select("*", state).join(table.read().select("path", state), ["path", "state"], "left_anti")
+        table.merge(storage.materialize(changed.drop("state")), replaced("path"))
+    else:
+        size = F.sum(F.octet_length("path") + F.zeroifnull("n_bytes"))
+        buckets = buckets or buckets_for(found.agg(size).first()[0] or 0)
+        MergedTable(spark, target, GATHERED_SCHEMA, F.col("path"), buckets).merge(found, lambda _, new: new)
     return table.read()
 
 
-def report_scalability(spark: SparkSession, report_root: str, target: str) -> DataFrame:
+def report_scalability(
+    spark: SparkSession, report_root: str, target: str, nb_images: int | None = None, nb_workers: int | None = None
+) -> DataFrame:
     """Write the points of both scalability charts to ``<target>/series``, one folder each, and return them.
 
     The parsed report lines, and the quarantine of those that do not count, go to ``<target>/lines``.
+    With ``nb_images`` or ``nb_workers``, the runs behind that one chart also go to ``<target>/chart``.
     """
     lines = read_report_lines(spark, report_root).drop("modification_time")
     reports = write_with_quarantine(lines, f"{target}/lines")
+    if (nb_images, nb_workers) != (None, None):
+        write_table(chart_runs(reports.drop("line"), nb_images, nb_workers), f"{target}/chart")
     return write_table(series_points(reports), f"{target}/series", partition_by="series")
 
 
@@ -73,3 +88,52 @@ def lay_out_planes(
     points = on_planes(numbered, pairs).withColumn("visible", is_visible(views or {}))
     columns = ["file_path", "row_no", "plane", "x", "y", "path", "label", "legend_no", "visible"]
     return write_table(points.select(*columns), f"{target}/points")
+
+
+class Planes(NamedTuple):
+    """The tables behind class plots, as written. Their ``output`` column names the run's output."""
+
+    points: DataFrame
+    legends: DataFrame
+    limits: DataFrame
+
+
+def run_outputs(spark: SparkSession, location: str) -> list[str]:
+    """``location`` if it is a run's ``results_<run>`` or ``pca_<run>.csv``, else all such folders directly in it."""
+    location = location.rstrip("/")
+    if re.fullmatch(RUN_OUTPUT, location.rpartition("/")[2]):
+        return [location]
+    names = storage.subfolders(spark, location) if storage.exists(spark, location) else []
+    if not (outputs := [f"{location}/{name}" for name in sorted(names) if re.fullmatch(RUN_OUTPUT, name)]):
+        raise FileNotFoundError(f"{location} holds no output of a run")
+    return outputs
+
+
+def _read_output(spark: SparkSession, output: str) -> DataFrame:
+    if not storage.exists(spark, f"{output}/_SUCCESS"):
+        raise FileNotFoundError(f"the output {output} is missing or unfinished")
+    read = read_projection_csv if output.endswith(".csv") else read_projection_parquet
+    return read(spark, output).select(F.lit(output.rpartition("/")[2]).alias("output"), "path", "scores")
+
+
+def lay_out_runs(
+    spark: SparkSession,
+    outputs: str,
+    image_root: str,
+    target: str,
+    pairs: Sequence[AxisPair] = (FIRST_PLANE,),
+    views: Mapping[AxisPair, View] | None = None,
+) -> Planes:
+    """Place what ``run_pca`` and ``run_svd`` wrote on the planes ``pairs``, labelled by class folder.
+
+    ``outputs`` is one run's output, or the folder that runs on ``image_root`` wrote to. Labels are taken
+    relative to that root, so they are the same wherever it lies. Writes ``points``, ``legends`` and
+    ``limits`` under ``target``. A missing or unfinished output is an error.
+    """
+    scores = reduce(DataFrame.union, (_read_output(spark, output) for output in run_outputs(spark, outputs)))
+    labelled = scores.withColumn("label", label_in_store(spark, image_root, F.col("path")))
+    legends = write_table(legend(labelled, "output"), f"{target}/legends")
+    numbered = lookup_join(labelled, legends.drop("n_points"), ["output", "label"], "path", "left")
+    placed = on_planes(numbered, pairs).select("output", "plane", "path", "label", "legend_no", "x", "y")
+    points = write_table(placed.withColumn("visible", is_visible(views or {})), f"{target}/points")
+    return Planes(points, legends, write_table(plane_limits(points, "output", views or {}), f"{target}/limits"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from eigenlens.functions.paths import is_image_name
 from eigenlens.operators.inference import Network, featurize
-from eigenlens.operators.skew import spread
-from eigenlens.session import task_count
-from eigenlens.sinks.merged import MergedTable
+from eigenlens.operators.skew import lookup_join, spread
+from eigenlens.sinks.merged import MergedTable, buckets_for, replaced
 from eigenlens.sources.images import read_image_files
-from eigenlens.sources.tables import read_parquet
+from eigenlens.sources.uploads import fetch, read_uploads
+from eigenlens.storage import materialize
 
 SCHEMA = (
     "path string, event_id bigint, modified_at timestamp_ntz, digest string, features array<float>, reason string"
@@ -22,16 +22,11 @@ def _digest() -> Column:
 
 
 def _deciding_events(uploads: DataFrame) -> DataFrame:
-    """Each path's latest event. ``max_by`` thins out a busy path in every task before the shuffle."""
+    """One copy of each path's latest event, without its bytes. A busy path is thinned out before the shuffle."""
     is_put = F.col("event_kind") == "put"
-    event = F.struct(
-        "event_id",
-        F.col("event_time").alias("modified_at"),
-        is_put.alias("is_put"),
-        F.when(is_put, F.col("content")).alias("content"),
-    )
-    latest = uploads.groupBy("path").agg(F.max_by(event, F.struct("event_time", "event_id")).alias("event"))
-    return latest.select("path", "event.*")
+    facts = [is_put.alias("is_put"), F.when(is_put, _digest()).alias("digest")]
+    event = F.struct(F.col("event_time").alias("modified_at"), "event_id", "origin", *facts)
+    return uploads.groupBy("path").agg(F.max(event).alias("event")).select("path", "event.*")
 
 
 class FeatureTable:
@@ -41,8 +36,11 @@ class FeatureTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, network: Network, buckets: int | None = None):
-        self._spark, self._network = spark, network
-        self._table = MergedTable(spark, path, SCHEMA, F.col("path"), buckets, network.is_wide)
+        self._spark, self._path, self._network, self._buckets = spark, path, network, buckets
+
+    @property
+    def _table(self) -> MergedTable:
+        return MergedTable(self._spark, self._path, SCHEMA, F.col("path"), self._buckets, self._network.is_wide)
 
     def features(self) -> DataFrame:
         return self._table.read().where(F.isnull("reason")).select("path", "event_id", "modified_at", "features")
@@ -52,7 +50,11 @@ class FeatureTable:
         return self._table.read().where(F.col("reason") != DELETED).select("path", "event_id", "reason")
 
     def load(self, image_root: str) -> None:
-        """Fill the table from an image store, unless that has been done."""
+        """Fill the table from an image store, unless that has been done. Its size sets the number of buckets."""
+        if self._table.n_merges():
+            return
+        n_files = read_image_files(self._spark, image_root, with_bytes=False).count()
+        self._buckets = self._buckets or buckets_for(4 * self._network.n_features * n_files)
         stored = read_image_files(self._spark, image_root).select("path", "modification_time", "content")
         files = spread(stored).select(
             "path",
@@ -64,36 +66,35 @@ class FeatureTable:
         self._table.merge(files, lambda _, new: featurize(new, self._network), version=0)
 
     def apply(self, uploads: DataFrame) -> None:
-        """Merge events in. Their order does not matter, and events that were seen before change nothing."""
-        self._table.merge(uploads.where(is_image_name(F.col("path"))), self._updated)
+        """Merge in events from ``read_uploads``. Their order does not matter, and old ones rewrite no file.
+
+        Changes are found from times, ids and digests alone. Only new content is fetched, and it is decoded
+        where it is read. Stored features are neither joined with the events nor shuffled.
+        """
+        uploads = uploads.where(is_image_name(F.col("path")))
+        rows = materialize(self.new_rows(uploads, materialize(self.changes(uploads))))
+        self._table.merge(rows, replaced("path"), compact=False)
 
-    def _updated(self, stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    def changes(self, uploads: DataFrame) -> DataFrame:
+        """The deciding events that are newer than the table, and whether they bring the ``same_content``."""
         old = F.col("old")
-        versions = stored.select("path", F.struct("modified_at", "event_id", "digest").alias("old"))
+        versions = self._table.read().select("path", F.struct("modified_at", "event_id", "digest").alias("old"))
         # A stored file has no event_id and so wins against an event of the same time.
         is_newer = (F.col("modified_at") > old["modified_at"]) | (
             (F.col("modified_at") == old["modified_at"]) & (F.col("event_id") > old["event_id"])
         )
-        events = _deciding_events(uploads).select("*", _digest()).join(versions, "path", "left")
-        changes = (
-            events.where(old.isNull() | is_newer)
-            .withColumn("same_content", F.coalesce(F.col("digest") == old["digest"], F.lit(False)))
-            .withColumn("content", F.when(~F.col("same_content"), F.col("content")))
-            .drop("old")
-        )
-        fresh = featurize(changes.repartition(task_count(self._spark)), self._network)
-        fresh = fresh.withColumn("reason", F.when(F.col("is_put"), F.col("reason")).otherwise(DELETED))
-        both = stored.alias("stored").join(fresh.alias("fresh"), "path", "full")
-        untouched = F.isnull("same_content")
+        newer = _deciding_events(uploads).join(versions, "path", "left").where(old.isNull() | is_newer)
+        return newer.withColumn("same_content", F.coalesce(F.col("digest") == old["digest"], F.lit(False))).drop("old")
 
-        def choose(name: str, keep: Column) -> Column:
-            return F.when(keep, F.col(f"stored.{name}")).otherwise(F.col(f"fresh.{name}")).alias(name)
-
-        return both.select(
-            "path",
-            *(choose(name, untouched) for name in ("event_id", "modified_at", "digest")),
-            *(choose(name, untouched | F.col("same_content")) for name in ("features", "reason")),
-        )
+    def new_rows(self, uploads: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table's rows for these ``changes``: featurized anew, with their stored features, or as deleted."""
+        version = ["path", "event_id", "modified_at", "digest"]
+        files = fetch(uploads, changes.where("is_put AND NOT same_content"))
+        files = files.select("path", "event_id", F.col("event_time").alias("modified_at"), _digest(), "content")
+        stored = self._table.read().select("path", "features", "reason")
+        unchanged = lookup_join(stored, changes.where("same_content").select(version), ["path"], "path")
+        deleted = changes.where("NOT is_put").select(*version, F.lit(DELETED).alias("reason"))
+        return featurize(files, self._network).unionByName(unchanged).unionByName(deleted, allowMissingColumns=True)
 
 
 def refresh_features(
@@ -107,5 +108,5 @@ def refresh_features(
     """Build the feature table of a store if there is none, merge the uploads into it and return it."""
     table = FeatureTable(spark, target, network, buckets)
     table.load(image_root)
-    table.apply(read_parquet(spark, uploads_path, "image_uploads"))
+    table.apply(read_uploads(spark, uploads_path))
     return table.features()

@@ -12,6 +12,8 @@ from eigenlens.operators.features import FULL_WIDTH
 from eigenlens.operators.inference import Network
 from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import total_moments
+from eigenlens.operators.skew import lookup_join
+from eigenlens.plans.analysis import lay_out_runs
 from eigenlens.plans.learning import fit_archive
 from eigenlens.plans.reduction import Run, run_pca, run_svd
 from eigenlens.plans.sweep import sweep_sizes
@@ -44,7 +46,8 @@ def _worker_count(spark: SparkSession) -> int:
 
 
 def _scratch_run(spark: SparkSession, data_dir: str) -> Run:
-    return Run(scratch_folder(spark), scan_images(spark, image_store(data_dir)).count(), _worker_count(spark))
+    nb_images = scan_images(spark, image_store(data_dir), with_bytes=False).count()
+    return Run(scratch_folder(spark), nb_images, _worker_count(spark))
 
 
 def _principal_scores(spark: SparkSession, data_dir: str, extractor: Network) -> DataFrame:
@@ -89,6 +92,18 @@ def image_svd_job_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return _uncentered_scores(spark, data_dir, network(spark, data_dir, "wide"))
 
 
+@empty_if_too_few("method string, path string, label string, legend_no int, x double, y double, boundary double")
+def image_plane_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class plot of both reductions: every image on the first plane, as read from what each job wrote."""
+    images, compact, run = image_store(data_dir), network(spark, data_dir), _scratch_run(spark, data_dir)
+    run_pca(spark, images, compact, run)
+    run_svd(spark, images, compact, run)
+    planes = lay_out_runs(spark, run.target, images, scratch_folder(spark))
+    points = lookup_join(planes.points, planes.limits.select("output", "boundary"), ["output"], "path")
+    method = F.when(F.col("output").endswith(".csv"), "svd").otherwise("pca").alias("method")
+    return points.select(method, "path", "label", "legend_no", "x", "y", "boundary")
+
+
 def size_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome and time of the PCA job on each input tree."""
     compact = network(spark, data_dir)

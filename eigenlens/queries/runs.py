@@ -11,6 +11,9 @@ from eigenlens.storage import scratch_folder
 
 SLOW_FACTOR = 1.5
 
+# The largest of the usual settings, whose two charts are asked for most.
+CHART_IMAGES, CHART_WORKERS = 512, 3
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_reports")
@@ -31,6 +34,12 @@ def union_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return timings.combine_reports(_reports(spark, data_dir), read_report_lines(spark, output_store(data_dir)))
 
 
+def filter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs behind two scalability charts: those on 512 images, and those on three workers."""
+    runs = timings.chart_runs(union_run_reports(spark, data_dir), CHART_IMAGES, CHART_WORKERS)
+    return runs.select("series", "group_value", "x_value", "elapsed", "origin", "run_id", "run_ts")
+
+
 def scalability_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reported times against workers per image count, and against images per worker count."""
     return timings.series_lists(analysis.report_scalability(spark, output_store(data_dir), scratch_folder(spark)))

@@ -21,6 +21,14 @@ UNION ALL
 SELECT 'file', NULL, nb_images, nb_slaves, elapsed, run_ts FROM report_lines
 """
 
+CHART_RUNS = f"""
+WITH runs AS ({ALL_RUN_REPORTS})
+SELECT 'by_workers' AS series, nb_images AS group_value, nb_slaves AS x_value, elapsed, origin, run_id, run_ts
+FROM runs WHERE nb_images = 512
+UNION ALL
+SELECT 'by_images', nb_slaves, nb_images, elapsed, origin, run_id, run_ts FROM runs WHERE nb_slaves = 3
+"""
+
 SCALABILITY_SERIES = f"""
 WITH {REPORT_LINES},
 settings AS (

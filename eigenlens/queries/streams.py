@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens.functions.vectors import score_columns
-from eigenlens.queries.inputs import ARCHIVE_WIDTH, archive_axes, network, output_store
+from eigenlens.plans.learning import train_final_model
+from eigenlens.queries.inputs import ARCHIVE_WIDTH, archive_axes, empty_if_too_few, image_store, network, output_store
 from eigenlens.sources.artifacts import read_report_lines
 from eigenlens.sources.tables import stream_parquet, table_path
 from eigenlens.storage import scratch_folder
@@ -22,6 +23,15 @@ def stream_featurize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_upload_features(spark, target)
 
 
+@empty_if_too_few("event_id bigint, path string, event_time timestamp_ntz, label string, predicted_label string")
+def classify_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted class of every uploaded image, by a model that was learned from the store and saved."""
+    target, compact = scratch_folder(spark), network(spark, data_dir)
+    model = train_final_model(spark, image_store(data_dir), compact, scratch_folder(spark))
+    uploads.classify_uploads(_stream(spark, data_dir, "image_uploads"), compact, model, target).awaitTermination()
+    return uploads.read_upload_predictions(spark, target).drop("confidence")
+
+
 def stream_image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files that exist after all puts and deletes."""
     target = scratch_folder(spark)

@@ -24,6 +24,9 @@ CSV_DIALECT = {
 # Parquet looks at a page's size only every 100 rows or more, by when large rows have overflowed it.
 BULKY_PARQUET = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "64"}
 
+# A part that may hold quoted line breaks is read by one task, so it is kept small.
+CSV_PART_ROWS = 1_000_000
+
 VECTOR_COLUMN = "pcaFeatures"
 
 
@@ -50,7 +53,8 @@ def read_projection_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_indexed_csv(rows: DataFrame, target: str) -> None:
     """Replace the CSV folder ``target``. The first column is the index and gets an empty header cell."""
-    rows.toDF("", *rows.columns[1:]).write.mode("overwrite").csv(target, **CSV_DIALECT)
+    writer = rows.toDF("", *rows.columns[1:]).write.option("maxRecordsPerFile", CSV_PART_ROWS)
+    writer.csv(target, mode="overwrite", **CSV_DIALECT)
 
 
 def write_projection_csv(numbered: DataFrame, target: str, components: int) -> None:
@@ -59,7 +63,9 @@ def write_projection_csv(numbered: DataFrame, target: str, components: int) -> N
     write_indexed_csv(numbered.select("row_no", *scores, F.col("path").alias("Path")), target)
 
 
-def read_projection_csv(spark: SparkSession, path: str, components: int) -> DataFrame:
+def read_projection_csv(spark: SparkSession, path: str, components: int | None = None) -> DataFrame:
+    """Unless the number of ``components`` is given, the header tells it."""
+    components = components or len(spark.read.csv(path, **CSV_DIALECT).columns) - 2
     scores = [f"F{axis + 1}" for axis in range(components)]
     schema = ", ".join(["row_no bigint", *(f"{name} double" for name in scores), "path string"])
     lines = spark.read.csv(path, schema, multiLine=True, lineSep="\n", **CSV_DIALECT)

@@ -7,11 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
+from eigenlens.operators.skew import lookup_join
 from eigenlens.sinks.files import BULKY_PARQUET
 from eigenlens.sources.tables import empty_table, scan_parquet
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+BUCKET_BYTES = 32 << 20
+
+
+def buckets_for(n_bytes: int) -> int:
+    """So many buckets that one change to a table of this size rewrites about ``BUCKET_BYTES``."""
+    return n_bytes // BUCKET_BYTES + 1
+
+
+def replaced(key: str) -> Combine:
+    """Combine by putting changes, which must be materialized, in the place of the stored rows with their ``key``."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        marked = lookup_join(stored, changes.select(key, F.lit(True).alias("_changed")), [key], key, "left")
+        return marked.where(F.isnull("_changed")).drop("_changed").unionByName(changes)
+
+    return combine
+
 
 def aggregated(keys: Sequence[str], **aggregates: Column) -> Combine:
     """Combine stored and new rows of the same columns by aggregating them together."""
@@ -46,11 +64,12 @@ class MergedTable:
             return empty_table(self._spark, self._schema)
         return self._scan("rows").drop("bucket")
 
-    def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
-        """Replace the stored rows of the touched buckets by ``combine(stored, changes)``.
+    def merge(self, changes: DataFrame, combine: Combine, version: int | None = None, compact: bool = True) -> None:
+        """Replace the stored rows of the touched buckets by ``combine(stored, changes)``. No changes touch no file.
 
         ``combine`` keeps a row for every key, marking a deleted one as such. ``version`` counts merges
-        from 0, as a stream counts its batches; one that was merged before is skipped.
+        from 0, as a stream counts its batches; one that was merged before is skipped. Without ``compact``
+        the rows are written where they are, into more files, instead of being shuffled by bucket.
         """
         due = self._recover()
         if version is not None and version < due:
@@ -60,23 +79,30 @@ class MergedTable:
         if due:
             self._buckets = int(storage.read_bytes(self._spark, f"{self._path}/log/buckets"))
         bucket = F.pmod(F.hash(self._bucket_by), F.lit(self._buckets))
-        if due:
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-            stored = self._scan("rows").where(F.col("bucket").isin(touched)).drop("bucket")
-            self._write(combine(stored, changes).withColumn("bucket", bucket).hint("rebalance", "bucket"), "staged")
+
+        def write(stored: DataFrame, folder: str) -> None:
+            rows = combine(stored, changes).withColumn("bucket", bucket)
+            self._write(rows.hint("rebalance", "bucket") if compact else rows, folder)
+
+        if not due:
+            storage.write_bytes(self._spark, f"{self._path}/log/buckets", str(self._buckets).encode())
+            write(self.read(), "rows")
+        elif touched := [row[0] for row in changes.select(bucket).distinct().collect()]:
+            write(self._scan("rows").where(F.col("bucket").isin(touched)).drop("bucket"), "staged")
             self._mark(due, "staged")
             self._publish()
-        else:
-            storage.write_bytes(self._spark, f"{self._path}/log/buckets", str(self._buckets).encode())
-            self._write(combine(self.read(), changes).withColumn("bucket", bucket).hint("rebalance", "bucket"), "rows")
         self._mark(due, "done")
 
-    def _recover(self) -> int:
-        """Finish a merge that was staged but not published, and return the number of the next."""
+    def n_merges(self) -> int:
+        """How many merges are done."""
         beyond = 1
         while self._is_marked(beyond, "done"):
             beyond *= 2
-        due = bisect_left(range(beyond), True, key=lambda version: not self._is_marked(version, "done"))
+        return bisect_left(range(beyond), True, key=lambda version: not self._is_marked(version, "done"))
+
+    def _recover(self) -> int:
+        """Finish a merge that was staged but not published, and return the number of the next."""
+        due = self.n_merges()
         if not self._is_marked(due, "staged"):
             return due
         self._publish()

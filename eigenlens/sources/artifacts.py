@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens.functions.cells import SEPARATOR, cell_named, split_cells, split_lines, to_number, to_whole_number
-from eigenlens.functions.paths import LABEL_SEGMENT, below_bucket, file_name, folder_at
+from eigenlens.functions.paths import LABEL_SEGMENT, below_bucket, file_name, folder_at, path_of_url
 from eigenlens.functions.stamps import STAMP_PATTERN, parse_stamp
 from eigenlens.functions.vectors import all_finite, finite_or_null
 from eigenlens.operators.skew import lookup_join
-from eigenlens.sources.folders import read_folder
+from eigenlens.sources.folders import list_files, read_folder
 from eigenlens.sources.tables import is_table, read_parquet, stream_parquet
 from eigenlens.storage import materialize
 
@@ -29,12 +29,12 @@ def read_store(spark: SparkSession, root: str, prefix: str = "", streaming: bool
     """Files at any depth whose name starts with ``prefix``: path, relative_path, modification_time, body."""
     if is_table(root):
         files = (stream_parquet if streaming else read_parquet)(spark, root, "run_artifacts")
-        files = files.where(file_name(F.col("path")).startswith(prefix))
         files = files.withColumn("relative_path", below_bucket(F.col("path")))
     else:
-        files = read_folder(spark, root, f"{prefix}*", streaming)
+        files = read_folder(spark, root, f"{prefix}*", streaming) if streaming else list_files(spark, root)
         files = files.withColumn("body", F.col("content").cast("string"))
-    return files.select("path", "relative_path", "modification_time", "body")
+    named = files.where(file_name(F.col("path")).startswith(prefix))
+    return named.select("path", "relative_path", "modification_time", "body")
 
 
 def _lines_under_header(files: DataFrame) -> DataFrame:
@@ -77,11 +77,12 @@ def read_report_lines(spark: SparkSession, root: str, streaming: bool = False) -
     )
 
 
-def _lines_in_folder(spark: SparkSession, root: str, names: str) -> DataFrame:
+def _lines_in_folder(spark: SparkSession, root: str, names: str, known_headers: Sequence[str]) -> DataFrame:
     """Lines and header of the CSV files whose name matches the pattern ``names``; a header's line is null.
 
     Files are read line by line, so that one of any size is split among tasks. The part files in a
-    folder of such a name count as that file.
+    folder of such a name count as that file. Where one of ``known_headers`` is repeated further down, the
+    repeats are lines like any other.
     """
     text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = text.select(
@@ -89,16 +90,17 @@ def _lines_in_folder(spark: SparkSession, root: str, names: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     ).where(F.col("url").rlike(rf"/({names})(/part-[^/]*)?\z"))
-    part = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    headers = (
-        lines.where(F.col("block_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
+    counts = F.array(*(F.count_if(F.col("line") == header) for header in known_headers))
+    headers = materialize(
+        lines.withColumn("position", F.when(F.col("block_start") == 0, F.monotonically_increasing_id()))
         .groupBy("url")
-        .agg(F.min_by("line", "position").alias("header"))
-        .withColumn("file_path", F.regexp_replace(part, r"(?<=\.csv)/part-[^/]*\z", ""))
+        .agg(F.min_by("line", "position").alias("header"), F.map_from_arrays(F.lit(known_headers), counts).alias("n"))
+        .withColumn("file_path", F.regexp_replace(path_of_url(F.col("url")), r"(?<=\.csv)/part-[^/]*\z", ""))
     )
-    joined = lookup_join(lines, materialize(headers), ["url"], "block_start")
-    return joined.select("file_path", "header", F.nullif("line", "header").alias("line"))
+    repeats = F.explode(F.array_repeat("header", (F.col("n")[F.col("header")] - 1).cast("int")))
+    joined = lookup_join(lines, headers.drop("n"), ["url"], "block_start")
+    others = joined.select("file_path", "header", F.nullif("line", "header").alias("line"))
+    return others.union(headers.select("file_path", "header", repeats))
 
 
 def read_projection_lines(
@@ -115,12 +117,12 @@ def read_projection_lines(
     scores, path and label; bad lines and files of another layout also have a reason and their line.
     """
     names = r"pca_[^/]*\.csv|result\.csv" if "tsne" in layouts else r"pca_[^/]*\.csv"
+    headers = layout_headers(components)
     if is_table(root):
         lines = _lines_under_header(read_store(spark, root).where(F.col("path").rlike(rf"/({names})\z")))
     else:
-        lines = _lines_in_folder(spark, root, names)
+        lines = _lines_in_folder(spark, root, names, list(headers.values()))
     header, layout, cells = F.col("header"), F.col("layout"), F.col("cells")
-    headers = layout_headers(components)
     named_layout = F.coalesce(*(F.when(header == headers[name], name) for name in layouts))
 
     def numbers(texts: Column, first: int, count: int) -> Column:

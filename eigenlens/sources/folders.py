@@ -1,16 +1,29 @@
 """Folder trees as tables with one row per file."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.sources.tables import file_stream, scan_with
+from eigenlens.functions.jvm import call_java
+from eigenlens.session import MAX_WAVES, task_count
+from eigenlens.sources.tables import file_stream, scan_with, small_table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a task gets at most 32 files, however small they are.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
+# A task reads about this much, where opening a file counts as 128 kB.
+TASK_BYTES, OPENING_BYTES = 128 << 20, 128 << 10
+
+_OPENED = "entries array<struct<path: string, is_folder: boolean, length: bigint, millis: bigint>>, content binary"
+
+
+def _below(spark: SparkSession, root: str) -> Column:
+    return F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2)).alias("relative_path")
+
 
 def _on_utc_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
@@ -28,8 +41,35 @@ def read_folder(spark: SparkSession, root: str, glob: str = "*", streaming: bool
         files = scan_with(spark, SMALL_FILE_SETTINGS, lambda reader: reader.load(root, **source))
     return files.select(
         "path",
-        F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2)).alias("relative_path"),
+        _below(spark, root),
         _on_utc_clock(F.col("modificationTime")).alias("modification_time"),
         "length",
         "content",
     )
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The columns of ``read_folder`` for every file, also the empty and the hidden ones.
+
+    The executors list the tree level by level, each task some of a level's folders, so no list of files
+    is ever held in one place. A file is opened only if ``content`` is selected.
+    """
+
+    def opened(is_folder: bool) -> Column:
+        return call_java(spark, "StoreReader", _OPENED, F.col("path"), F.lit(is_folder))
+
+    folders, n_folders = small_table(spark, [{"path": storage.qualified(spark, root)}], "path string"), 1
+    levels, load = [], 0
+    while n_folders:
+        shared_out = folders.select("path").repartition(min(n_folders, MAX_WAVES * task_count(spark)), "path")
+        levels.append(storage.materialize(shared_out.select(F.inline(opened(True)["entries"]))))
+        n_folders, cost = levels[-1].agg(F.count_if("is_folder"), F.sum(F.col("length") + OPENING_BYTES)).first()
+        folders, load = levels[-1].where("is_folder"), load + (cost or 0)
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return files.repartition(max(task_count(spark), load // TASK_BYTES), "path").select(
+        "path",
+        _below(spark, root),
+        _on_utc_clock(F.timestamp_millis("millis")).alias("modification_time"),
+        "length",
+        opened(False)["content"].alias("content"),
+    )

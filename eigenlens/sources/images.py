@@ -3,13 +3,13 @@
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
 from eigenlens.functions.paths import IMAGE_SUFFIXES, folder_at, is_image_name, label_of, tree_of
-from eigenlens.sources.folders import read_folder
-from eigenlens.sources.tables import is_table, read_parquet
+from eigenlens.sources.folders import list_files, read_folder
+from eigenlens.sources.tables import SCHEMAS, is_table, read_parquet, scan_parquet
 
 IMAGE_COLUMNS = ("path", "tree", "label", "modification_time", "length", "content")
 
@@ -17,29 +17,54 @@ IMAGE_COLUMNS = ("path", "tree", "label", "modification_time", "length", "conten
 SIZED_TREE = "data_([0-9]{1,9})"
 
 
-def read_image_files(spark: SparkSession, root: str, suffixes: Sequence[str] = IMAGE_SUFFIXES) -> DataFrame:
+def _from_tree(spark: SparkSession, root: str, relative: Column) -> Column:
+    """A path below a folder, as it reads from the tree on."""
+    own_name = storage.qualified(spark, root).rpartition("/")[2]
+    return F.when(relative.rlike(rf"\A{SIZED_TREE}/"), relative).otherwise(F.concat(F.lit(f"{own_name}/"), relative))
+
+
+def label_in_store(spark: SparkSession, root: str, path: Column) -> Column:
+    """The label that a scan of ``root`` gives the image at ``path``. A path outside a folder fails the job."""
+    if is_table(root):
+        return label_of(path)
+    prefix = f"{storage.qualified(spark, root)}/"
+    label = folder_at(_from_tree(spark, root, F.substr(path, F.lit(len(prefix) + 1))), 2)
+    stray = F.raise_error(F.format_string("%s does not lie in %s", path, F.lit(prefix)))
+    return F.when(~path.startswith(prefix), stray).otherwise(label)
+
+
+def read_image_files(
+    spark: SparkSession, root: str, suffixes: Sequence[str] = IMAGE_SUFFIXES, with_bytes: bool = True
+) -> DataFrame:
     """``IMAGE_COLUMNS`` of the files that have one of ``suffixes`` and are not hidden.
 
     A folder either holds ``data_<n>`` trees or is itself a tree; the label is the first folder below
-    the tree. In a listing table the tree is the first folder below the bucket.
+    the tree. In a listing table the tree is the first folder below the bucket. Unless ``with_bytes``,
+    there is no ``content``, and a table is read in large batches.
     """
+    columns = [name for name in IMAGE_COLUMNS if with_bytes or name != "content"]
     if is_table(root):
         path = F.col("path")
-        files = read_parquet(spark, root, "image_files").where(is_image_name(path, suffixes))
-        return files.withColumns({"tree": tree_of(path), "label": label_of(path)}).select(*IMAGE_COLUMNS)
+        files = scan_parquet(spark, root, SCHEMAS["image_files"], with_bytes).where(is_image_name(path, suffixes))
+        return files.withColumns({"tree": tree_of(path), "label": label_of(path)}).select(columns)
     relative = F.col("relative_path")
     files = read_folder(spark, root, "*{%s}" % ",".join(suffixes)).where(is_image_name(relative, suffixes))
-    own_name = storage.qualified(spark, root).rpartition("/")[2]
-    from_tree = F.when(relative.rlike(rf"\A{SIZED_TREE}/"), relative).otherwise(
-        F.concat(F.lit(f"{own_name}/"), relative)
-    )
-    files = files.withColumns({"tree": folder_at(from_tree, 1), "label": folder_at(from_tree, 2)})
-    return files.select(*IMAGE_COLUMNS)
+    from_tree = _from_tree(spark, root, relative)
+    return files.withColumns({"tree": folder_at(from_tree, 1), "label": folder_at(from_tree, 2)}).select(columns)
 
 
-def scan_images(spark: SparkSession, root: str, suffixes: Sequence[str] = IMAGE_SUFFIXES) -> DataFrame:
+def scan_images(
+    spark: SparkSession, root: str, suffixes: Sequence[str] = IMAGE_SUFFIXES, with_bytes: bool = True
+) -> DataFrame:
     """The files that image jobs work on: those of ``read_image_files`` that are not empty."""
-    return read_image_files(spark, root, suffixes).where(F.col("length") > 0)
+    return read_image_files(spark, root, suffixes, with_bytes).where(F.col("length") > 0)
+
+
+def read_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of a store, whatever its name and size. ``path_in_store`` leaves out the folders above a root."""
+    if is_table(root):
+        return read_parquet(spark, root, "image_files").withColumn("path_in_store", F.col("path"))
+    return list_files(spark, root).withColumnRenamed("relative_path", "path_in_store")
 
 
 def sized_trees(spark: SparkSession, root: str) -> Iterator[tuple[str, int, DataFrame]]:

@@ -64,6 +64,14 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return small_table(spark, [], schema)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which leaves the caller's as they are."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        side.conf.set(name, value)
+    return side
+
+
 def scan_with(
     spark: SparkSession, settings: Mapping[str, str], load: Callable[[DataFrameReader], DataFrame]
 ) -> DataFrame:
@@ -72,10 +80,7 @@ def scan_with(
     A scan follows the settings of the session that declared it, so a side session does that, and a
     union hands the scan over.
     """
-    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in settings.items():
-        side.conf.set(name, value)
-    scan = load(side.read)
+    scan = load(side_session(spark, settings).read)
     return empty_table(spark, scan.schema).unionByName(scan)
 
 
@@ -103,7 +108,12 @@ def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) ->
 
 
 def stream_parquet(spark: SparkSession, path: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Follow the Parquet files that land in ``path``, with the schema of the table ``name``."""
+    """Follow the Parquet files that land in ``path``, with the schema of the table ``name``.
+
+    A stream of bulky rows runs in a side session that reads them a few at a time.
+    """
+    if name in BULKY_TABLES:
+        spark = side_session(spark, BULKY_SCAN_SETTINGS)
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file = storage.qualified(spark, path).rpartition("/")

@@ -1,16 +1,28 @@
 """Streams of put and delete events on an image store. Events may come late, twice or out of order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eigenlens.functions.paths import is_image_name, label_of
+from eigenlens import storage
+from eigenlens.functions.paths import is_image_name, label_of, path_of_url
+from eigenlens.operators.classification import Classifier
 from eigenlens.operators.inference import Network, featurize
+from eigenlens.sinks.files import write_table
 from eigenlens.sinks.merged import MergedTable, aggregated
 from eigenlens.sinks.quarantine import read_accepted, write_with_quarantine
+from eigenlens.sources.tables import empty_table, scan_parquet
+from eigenlens.sources.uploads import fetch, origin, read_uploads
 from eigenlens.streaming.batches import once_per_event, start
 
+BATCHES_PER_COMPACTION = 32
+
 FEATURES_SCHEMA = "event_id bigint, path string, event_time timestamp_ntz, features array<float>"
+PREDICTIONS_SCHEMA = (
+    "event_id bigint, path string, event_time timestamp_ntz, label string, predicted_label string, confidence double"
+)
 CATALOG_SCHEMA = "path string, event_id bigint, event_time timestamp_ntz, event_kind string, n_bytes bigint"
 WINDOWS_SCHEMA = (
     "window_start timestamp_ntz, label string, n_puts bigint, n_deletes bigint, put_bytes bigint, n_late bigint"
@@ -21,46 +33,110 @@ def _is_put() -> Column:
     return F.col("event_kind") == "put"
 
 
+def _on_new_images(
+    uploads: DataFrame, handle: Callable[[DataFrame, int], None], target: str, interval: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with the event_id, path, event_time and content of each batch's new images.
+
+    ``uploads`` is a stream of Parquet files. It is de-duplicated on ids alone, without reading any bytes.
+    Then the batch's files are opened again, and each chosen image is handled by the task that reads it.
+    """
+
+    def on_batch(chosen: DataFrame, batch_id: int) -> None:
+        literally = F.regexp_replace(path_of_url(F.col("file_path")), r"[\\*?{}\[\]]", r"\\$0")
+        if files := [row[0] for row in chosen.select("file_path").distinct().select(literally).collect()]:
+            images = fetch(read_uploads(chosen.sparkSession, files), chosen)
+            handle(images.select("event_id", "path", "event_time", "content"), batch_id)
+
+    puts = uploads.where(_is_put() & is_image_name(F.col("path")))
+    return start(once_per_event(puts.select("event_id", origin(), "_metadata.file_path")), on_batch, target, interval)
+
+
 def featurize_uploads(
     uploads: DataFrame, network: Network, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each uploaded image's features, or the reason why it has none, to ``<target>/features``."""
+    network = network.shared(uploads.sparkSession)
 
-    def append(puts: DataFrame, batch_id: int) -> None:
-        write_with_quarantine(featurize(puts, network), f"{target}/features/batch={batch_id}")
+    def append(images: DataFrame, batch_id: int) -> None:
+        write_with_quarantine(featurize(images, network), f"{target}/features/batch={batch_id}")
 
-    puts = uploads.where(_is_put() & is_image_name(F.col("path")))
-    return start(once_per_event(puts.select("event_id", "path", "event_time", "content")), append, target, interval)
+    return _on_new_images(uploads, append, target, interval)
 
 
 def read_upload_features(spark: SparkSession, target: str) -> DataFrame:
     return read_accepted(spark, f"{target}/features", FEATURES_SCHEMA, bulky=True)
 
 
+def classify_uploads(
+    uploads: DataFrame, network: Network, model_path: str, target: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each uploaded image's predicted class, or the reason why it has none, to ``<target>/predictions``.
+
+    The first start copies the saved model to ``<target>/model``, and every restart goes on with that copy.
+    """
+    spark, own_copy = uploads.sparkSession, f"{target}/model"
+    resumed = storage.exists(spark, f"{own_copy}/_SUCCESS")
+    classifier = Classifier.load(spark, own_copy if resumed else model_path).require_width(network.n_features)
+    if not resumed:
+        classifier.save(spark, own_copy)
+    network = network.shared(spark)
+
+    def append(images: DataFrame, batch_id: int) -> None:
+        with storage.cached(featurize(images.withColumn("label", label_of(F.col("path"))), network)) as rows:
+            named = classifier.predict(rows.where(F.isnull("reason")))
+            broken = rows.where(F.isnotnull("reason")).drop("features")
+            both = named.unionByName(broken, allowMissingColumns=True)
+            write_with_quarantine(both, f"{target}/predictions/batch={batch_id}")
+
+    return _on_new_images(uploads, append, target, interval)
+
+
+def read_upload_predictions(spark: SparkSession, target: str) -> DataFrame:
+    return read_accepted(spark, f"{target}/predictions", PREDICTIONS_SCHEMA)
+
+
 def _catalog(spark: SparkSession, target: str, buckets: int | None = None) -> MergedTable:
     return MergedTable(spark, f"{target}/catalog", CATALOG_SCHEMA, F.col("path"), buckets)
 
 
+def _latest(events: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("event_time", "event_id", "event_kind", "n_bytes")).alias("event")
+    return events.groupBy("path").agg(latest).select("path", "event.*")
+
+
+def _changes_since(spark: SparkSession, target: str, n_compactions: int) -> DataFrame:
+    """The changes that the first ``n_compactions`` have not put into the catalog. Older ones are not opened."""
+    if not storage.exists(spark, f"{target}/changes"):
+        return empty_table(spark, CATALOG_SCHEMA)
+    changes = scan_parquet(spark, f"{target}/changes", f"{CATALOG_SCHEMA}, batch bigint")
+    return changes.where(F.col("batch") > (n_compactions - 1) * BATCHES_PER_COMPACTION).drop("batch")
+
+
 def maintain_catalog(
     uploads: DataFrame, target: str, buckets: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each path's latest event in ``<target>/catalog``. A delete stays, to hold off older puts.
+    """Keep each path's latest event under ``target``. A delete stays, to hold off older puts.
 
-    With many more ``buckets`` than events in a batch, a batch rewrites only a small part of the catalog.
+    A batch only appends to ``changes``, so it costs what it brings. The first batch and every
+    ``BATCHES_PER_COMPACTION``-th after it fold the changes into ``catalog``; ``read_catalog`` sees both.
     """
-    columns = ("event_id", "event_time", "event_kind", "n_bytes")
-    latest = aggregated(["path"], **{name: F.max_by(name, F.struct("event_time", "event_id")) for name in columns})
 
-    def merge(events: DataFrame, batch_id: int) -> None:
-        _catalog(events.sparkSession, target, buckets).merge(events, latest, batch_id)
+    def append(events: DataFrame, batch_id: int) -> None:
+        spark, (version, waiting) = events.sparkSession, divmod(batch_id, BATCHES_PER_COMPACTION)
+        write_table(_latest(events), f"{target}/changes/batch={batch_id}")
+        if not waiting:
+            changes = _changes_since(spark, target, version)
+            _catalog(spark, target, buckets).merge(changes, lambda old, new: _latest(old.unionByName(new)), version)
 
-    events = uploads.withColumn("n_bytes", F.octet_length("content").cast("bigint")).select("path", *columns)
-    return start(events, merge, target, interval)
+    sized = uploads.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
+    return start(sized.select("path", "event_id", "event_time", "event_kind", "n_bytes"), append, target, interval)
 
 
 def read_catalog(spark: SparkSession, target: str) -> DataFrame:
     """The files that exist now."""
-    present = _catalog(spark, target).read().where(_is_put())
+    catalog = _catalog(spark, target)
+    present = _latest(_changes_since(spark, target, catalog.n_merges()).unionByName(catalog.read())).where(_is_put())
     return present.select("path", label_of(F.col("path")).alias("label"), "event_id", "event_time", "n_bytes")
 
 

@@ -1,5 +1,6 @@
 """Writing small input tables, reading results, and comparing them."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -105,3 +106,9 @@ def assert_same_rows(frame, expected):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame):
+    """The names of all columns that some shuffle or broadcast of a plan carries."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput (.*)", plan))))

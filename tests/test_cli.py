@@ -9,7 +9,7 @@ NETWORK = "--network {model_layers} --network-name compact"
 # Command lines, and a pattern for something that each must write.
 COMMANDS = {
     f"pca {{image_files}} 16 2 {{out}} {NETWORK} --stamp 20240101_120000": "results_16_2_20240101_120000/_SUCCESS",
-    f"svd {{image_files}} 16 2 {{out}} {NETWORK} --components 3": "pca_16_2_*.csv/part-*",
+    f"svd {{image_files}} 16 2 {{out}} {NETWORK} --components 3 --tolerance 1e-6": "pca_16_2_*.csv/part-*",
     f"sweep {{image_files}} 3 {{out}} {NETWORK}": "report_16_3_*.csv",
     "decode {image_files} {out}": "outcome=quarantined/part-*",
     f"featurize {{image_files}} {{out}} {NETWORK}": "outcome=accepted/part-*",
@@ -23,10 +23,14 @@ COMMANDS = {
     "export-points {projected_points} {out}": "part-*.parquet",
     "export-reports {run_reports} {out}": "part-*.csv",
     "query class_legend {data} {out}": "part-*.parquet",
+    "audit {image_files} {out}": "part-*.parquet",
+    "runs {run_artifacts} {out}/a; list-store {out}/a {out}/b.parquet": "b.parquet/part-*",
     "gather {run_artifacts} {out}": "rows/*/part-*",
-    "scalability {run_artifacts} {out}": "series/series=by_images/part-*",
+    "scalability {run_artifacts} {out} --nb-workers 3": "series/series=by_images/part-*",
     "planes {run_artifacts} {out} --plane 1 0 --xlim -300 400": "legends/part-*",
     f"stream-features {{image_uploads}} {{out}} {NETWORK}": "features/batch=0/outcome=quarantined/part-*",
+    f"train {{image_files}} {{out}}/a {NETWORK} --all-images; "
+    f"stream-classes {{image_uploads}} {{out}}/b {NETWORK} --model {{out}}/a/model": "b/predictions/batch=0/*/part-*",
     "stream-catalog {image_uploads} {out}": "catalog/rows/*/part-*",
     "stream-windows {image_uploads} {out}": "windows/rows/*/part-*",
     "stream-positions {feature_vectors} {out} --axes {saved_axes} --basis archive": "positions/rows/*/part-*",

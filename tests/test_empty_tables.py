@@ -30,7 +30,9 @@ def empty_dir(tmp_path_factory, data_dir):
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_rows_in_give_no_rows_out(spark, empty_dir, query):
     result = query(spark, empty_dir)
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_of(result).split())
+    products = {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(plan_of(result).split())
+    # The grid of settings is the one result that is a product by definition.
+    assert products == ({"BroadcastNestedLoopJoin"} if query is runs.run_grid_coverage else set())
     assert not result.collect()
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from eigenlens.plans.refresh import FeatureTable
 from eigenlens.queries import images
-from eigenlens.sources.tables import read_table, table_path
+from eigenlens.sources.tables import table_path
+from eigenlens.sources.uploads import read_uploads
+from eigenlens.storage import materialize
 from tests.networks import identity_network
 from tests.odd_rows import PATHS
-from tests.tables import by_key, copy_models, matrix_of, read_rows, write_rows
+from tests.tables import by_key, copy_models, matrix_of, read_rows, shuffled_columns, write_rows
 
 
 def _replayed(folder):
@@ -35,7 +37,7 @@ def test_refreshing_equals_featurizing_the_changed_store(spark, any_dir, tmp_pat
 
 
 def test_only_new_content_is_inferred_and_order_does_not_matter(spark, odd_dir, tmp_path):
-    uploads, store = read_table(spark, odd_dir, "image_uploads"), table_path(odd_dir, "image_files")
+    uploads, store = read_uploads(spark, table_path(odd_dir, "image_uploads")), table_path(odd_dir, "image_files")
     inferred = spark.sparkContext.accumulator(0)
     table = FeatureTable(spark, f"{tmp_path}/at once", identity_network(4, inferred))
     table.load(store)
@@ -57,3 +59,17 @@ def test_only_new_content_is_inferred_and_order_does_not_matter(spark, odd_dir,
     backwards.apply(uploads.where(~late))
     backwards.apply(uploads.where(late))
     assert by_key(backwards.features(), "path") == current
+
+
+def test_a_merge_shuffles_no_bytes_and_a_rerun_rewrites_no_file(spark, odd_dir, tmp_path):
+    uploads = read_uploads(spark, table_path(odd_dir, "image_uploads"))
+    table = FeatureTable(spark, str(tmp_path), identity_network())
+    table.load(table_path(odd_dir, "image_files"))
+    changes = table.changes(uploads)
+    assert "path" in shuffled_columns(changes)
+    for step in (changes, table.new_rows(uploads, materialize(changes))):
+        assert not {"content", "features"} & shuffled_columns(step)
+    table.apply(uploads)
+    written = set(tmp_path.glob("*/*/part-*"))
+    table.apply(uploads)
+    assert set(tmp_path.glob("*/*/part-*")) == written

@@ -13,6 +13,7 @@ from eigenlens.operators.separation import separation
 from eigenlens.operators.skew import lookup_join, salted_join, spread
 from eigenlens.operators.timings import grid_coverage
 from eigenlens.queries import planes, planes_sql, runs, runs_sql
+from eigenlens.session import MAX_WAVES, pass_tasks, task_count
 from eigenlens.sources.tables import read_table
 from tests.tables import assert_same_rows, plan_of, run_sql
 
@@ -85,7 +86,22 @@ def test_paging_does_not_change_results(spark, odd_dir, configure):
     configure(AS_ON_LARGE_DATA)
     points, reports = read_table(spark, odd_dir, "projected_points"), read_table(spark, odd_dir, "run_reports")
     assert_same_rows(separation(points, page_size=2), run_sql(planes_sql.CLASS_SEPARATION, odd_dir))
-    assert_same_rows(grid_coverage(reports, page_size=2), run_sql(runs_sql.RUN_GRID_COVERAGE, odd_dir))
+    assert_same_rows(grid_coverage(reports, max_broadcast=2), run_sql(runs_sql.RUN_GRID_COVERAGE, odd_dir))
+
+
+def test_the_grid_broadcasts_only_the_counted_worker_counts(spark, data_dir):
+    assert "BroadcastNestedLoopJoin" in plan_of(runs.run_grid_coverage(spark, data_dir))
+
+
+def test_a_large_pass_runs_in_several_waves(spark):
+    waves = [pass_tasks(spark.range(rows)) / task_count(spark) for rows in (1000, 300_000_000, 10**13)]
+    assert waves == [1, 3, MAX_WAVES]
+
+
+def test_a_model_is_measured_before_it_is_collected(spark):
+    rows = spark.range(3).withColumn("weights", F.raise_error("collected"))
+    with pytest.raises(ValueError, match="has 30 bytes"):
+        storage.collect_model(rows, F.lit(10), 29)
 
 
 def test_only_small_scans_are_spread(spark):
