@@ -1,10 +1,8 @@
 """Byte-level byte-pair encoding and decoding by a given file of ranks.
 
-Words repeat, so merging is done once per distinct word of a block of documents, and nothing is shuffled:
-
-1. An Arrow step splits the texts of a block into words and lists the distinct ones.
-2. Higher-order column functions fold the ranked merges over each word's bytes, against a literal rank map.
-3. A second Arrow step lays the ids out in the order of each text.
+Higher-order column functions fold the ranked merges over the bytes of distinct words, against a literal
+rank map. The frequent words of the corpus are folded once and broadcast. All others are folded once per
+block of documents, in the task that reads it, so no text and no ids are ever shuffled.
 
 Decoding looks up each id's bytes in a literal array and concatenates them.
 """
@@ -12,33 +10,32 @@ Decoding looks up each id's bytes in a literal array and concatenates them.
 import base64
 import heapq
 from array import array
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import count
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import whole_text
+from eigenlens.llm.documents import stored, whole_text
 from eigenlens.llm.expressions import let, literal
-from eigenlens.llm.words import as_binaries, as_lists, bounds_of, from_binaries, text_slices
+from eigenlens.llm.frequencies import count_words, most_frequent
+from eigenlens.llm.words import Words, as_binaries, as_lists, bounds_of, from_binaries, string_hashes, text_slices
 
 # The usual split ahead of byte-level BPE: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_RANK_FILE_BYTES = 16 << 20
-BLOCK_BYTES = 16 << 20
+MAX_FREQUENT_BYTES = 24 << 20
+BLOCK_BYTES = 1 << 20
 # The fold takes time in the square of a word's length. Longer words get the same ids from a heap.
 MAX_FOLDED_BYTES = 128
 
 _RANK_SHIFT = 1 << 30
-_BLOCK_COLUMNS = ["doc_ids", "layouts", "words", "spared"]
+_FREQUENT_WORDS_PER_TASK = 50_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -84,14 +81,13 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
     Spark searches a map entry by entry, so it is cut into maps of a few entries: the pair of ``left``
     and ``right`` is in the map at ``left XOR right``, under the key ``left``.
     """
-    maps: list[list[dict]] = [[] for _ in range(1 << max(ranks.values()).bit_length())]
+    maps: list[dict | None] = [None] * (1 << max(ranks.values()).bit_length())
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                maps[left ^ right].append({"left": left, "rank": rank - _RANK_SHIFT})
-    entries = literal(maps, "array<array<struct<left: int, rank: int>>>")
-    return F.transform(entries, lambda some: F.map_from_entries(some))
+                maps[left ^ right] = {**(maps[left ^ right] or {}), left: rank - _RANK_SHIFT}
+    return literal(maps, "array<map<string, int>>")
 
 
 def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
@@ -102,7 +98,7 @@ def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
     """
 
     def rank_of(left: Column, right: Column) -> Column:
-        return rank_map[left.bitwiseXOR(right)][left]
+        return rank_map[left.bitwiseXOR(right)][left.cast("string")]
 
     def merge(state: Column, best: Column) -> Column:
         merged = best + _RANK_SHIFT
@@ -124,90 +120,135 @@ def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
     )
 
 
-def _distinct_words(texts: pa.Array, pattern: str) -> tuple[list[bytes], pa.Array]:
-    """The distinct matches of ``pattern``, and each text as the bytes of its indexes into them.
+def _chunks(texts: pa.Array) -> Words:
+    """Cut texts before each space that stands beside a printable character, where a word is sure to begin.
 
-    A space beside a printable character always begins a match. Cutting there first leaves the regular
-    expression only the distinct chunks to look at.
+    Most chunks are one word, and the regular expression is left only the distinct, rare ones to split.
     """
     content, text_bounds = from_binaries(texts)
     printable, cuts = content.view(np.int8) > 0x20, np.zeros(len(content) + 1, bool)
     cuts[1:-2] = (content[1:-1] == 0x20) & (printable[:-2] | printable[2:])
     cuts[text_bounds] = True
     cuts = np.flatnonzero(cuts)
-    chunks = as_binaries(content, cuts).view(pa.string()).dictionary_encode()
-
-    index_of, indexes, ends = defaultdict(count().__next__), array("i"), array("i", [0])
-    for words in map(regex.compile(pattern).findall, chunks.dictionary.to_numpy(zero_copy_only=False)):
-        indexes.extend(map(index_of.__getitem__, words))
-        ends.append(len(indexes))
-    laid_out = as_lists(np.asarray(indexes), np.asarray(ends)).take(chunks.indices)
-    bounds = laid_out.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-    return list(map(str.encode, index_of)), as_binaries(laid_out.flatten().to_numpy(), bounds)
-
-
-def _split_block(block: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """One row for the block. A word that is a token itself, or too long to fold, is ``spared`` and has no bytes."""
-    words, layouts = _distinct_words(block["text"], pattern)
-    spared = np.array([len(word) > MAX_FOLDED_BYTES or word in ranks for word in words], bool)
-    words = pa.array(words, pa.binary())
-    content, bounds = from_binaries(pc.if_else(spared, b"", words))
+    coded = as_binaries(content, cuts).view(pa.string()).dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+
+
+def _as_lookup(chunks: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+    """Encoded chunks in the order of their hashes. The empty chunk is always among them."""
+    chunks, ids = pa.concat_arrays([chunks, pa.array([""])]), pa.concat_arrays([ids, pa.array([[]], ids.type)])
+    return pa.record_batch({"hash": string_hashes(chunks), "chunk": chunks, "ids": ids}).sort_by("hash")
+
+
+def _look_up(chunks: pa.Array, lookup: pa.RecordBatch) -> tuple[np.ndarray, pa.ListArray]:
+    """Which ``chunks`` are in the lookup, and the ids of those."""
+    rows = np.searchsorted(lookup["hash"].to_numpy()[:-1], string_hashes(chunks))
+    found = pc.equal(lookup["chunk"].take(rows), chunks).to_numpy(zero_copy_only=False)
+    return found, lookup["ids"].take(rows[found])
+
+
+def _places_when_sorted(groups: np.ndarray) -> np.ndarray:
+    places = np.empty(len(groups), np.int32)
+    places[np.argsort(groups, kind="stable")] = np.arange(len(groups))
+    return places
+
+
+def _split_block(rows: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int], lookup: pa.RecordBatch) -> list:
+    """A block's documents, the ids that are ``known`` without folding, and the bytes of its other distinct words.
+
+    A document's ``layout`` is its text as indexes into these two lists, laid end to end.
+    """
+    chunks = _chunks(rows["text"])
+    frequent, of_chunks = _look_up(chunks.vocabulary, lookup)
+    rare_chunks = chunks.vocabulary.filter(~frequent).to_pylist()
+    split = pa.array(map(regex.compile(pattern).findall, rare_chunks), pa.list_(pa.string()))
+    coded = split.flatten().dictionary_encode()
+    found, of_words = _look_up(coded.dictionary, lookup)
+    words = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    spared = np.array([word in ranks or len(word) > MAX_FOLDED_BYTES for word in words], bool) & ~found
+    of_spared = pa.array([merge_with_heap(word, ranks) for word in words[spared]], of_words.type)
+    content, bounds = from_binaries(coded.dictionary.filter(~found & ~spared))
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    lists = [block["doc_id"], layouts, as_lists(byte_ids[content], bounds), words.filter(spared)]
-    return pa.record_batch([as_lists(values, bounds_of([len(values)])) for values in lists], names=_BLOCK_COLUMNS)
 
+    steps = np.arange(len(of_chunks) + 1, dtype=np.int32)
+    word_indexes = len(of_chunks) + _places_when_sorted(np.select([found, spared], [0, 1], 2))
+    parts = [as_lists(steps[:-1], steps), as_lists(word_indexes[coded.indices.to_numpy()], split.offsets.to_numpy())]
+    laid_out = pa.concat_arrays(parts).take(_places_when_sorted(~frequent)[chunks.ids])
+    layouts = as_lists(laid_out.flatten(), laid_out.offsets.to_numpy()[chunks.bounds])
+    docs = pa.StructArray.from_arrays([rows["doc_id"], layouts], ["doc_id", "layout"])
+    lists = [docs, pa.concat_arrays([of_chunks, of_words, of_spared]), as_lists(byte_ids[content], bounds)]
+    return [as_lists(values, bounds_of([len(values)])) for values in lists]
+
+
+def _encoded_docs(rank_map: Column) -> Column:
+    """``doc_id`` and ``ids`` of each document of a block."""
 
-def _ids_by_word(block: pa.RecordBatch, ranks: Broadcast) -> pa.ListArray:
-    folded, spared = block["words"].flatten(), block["spared"].flatten().to_pylist()
-    others = pa.array([merge_with_heap(word, ranks.value) for word in spared], folded.type)
-    order = np.arange(len(folded))
-    order[folded.value_lengths().to_numpy() == 0] = len(folded) + np.arange(len(others))
-    return pa.concat_arrays([folded, others]).take(order)
+    def lay_out(word_ids: Column) -> Column:
+        def encoded(doc: Column) -> Column:
+            ids = F.flatten(F.transform(doc["layout"], lambda index: word_ids[index]))
+            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
+        return F.transform("docs", encoded)
 
-def _lay_out(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        word_ids = _ids_by_word(block, ranks)
-        docs = pa.record_batch([block["doc_ids"].flatten(), block["layouts"].flatten()], names=["doc_id", "text"])
-        for some in text_slices([docs]):
-            indexes, word_bounds = from_binaries(some["text"], np.int32)
-            in_order = word_ids.take(indexes)
-            ids, bounds = in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[word_bounds]
-            columns = [some["doc_id"], as_lists(ids, bounds), as_binaries(ids.astype("<u4"), bounds)]
-            yield pa.record_batch(columns, names=["doc_id", "ids", "packed_ids"])
+    folded = let(rank_map, lambda ranks: F.transform("words", lambda word: _fold_merges(word, ranks)))
+    return let(F.concat("known", folded), lay_out)
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+    max_frequent_bytes: int = MAX_FREQUENT_BYTES,
 ) -> DataFrame:
-    """``doc_id``, the ``ids`` of the whole text, and ``packed_ids``: the same as little-endian 32-bit integers.
+    """``doc_id`` and the ``ids`` of the whole text. The two sizes change only the cost, never the ids.
 
     Each match of ``pattern`` is encoded alone, without special tokens. The pattern must have no groups
     and, like the usual ones, put a space at the start of a word. Of equally ranked pairs the leftmost
     merges first. Null and empty texts give no ids. Every row gives one row, even a repeated one.
     """
-    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    shared_ranks = spark.sparkContext.broadcast(dict(ranks))
-    blocks = docs.select("doc_id", whole_text()).mapInArrow(
-        lambda batches: (_split_block(rows, pattern, shared_ranks.value) for rows in text_slices(batches, block_bytes)),
-        f"doc_ids array<{id_type}>, layouts array<binary>, words array<array<int>>, spared array<binary>",
-    )
-    folded = let(_rank_map(ranks), lambda rank_map: F.transform("words", lambda word: _fold_merges(word, rank_map)))
-    merged = blocks.withColumn("words", folded)
-    return merged.mapInArrow(
-        lambda batches: _lay_out(batches, shared_ranks), f"doc_id {id_type}, ids array<int>, packed_ids binary"
-    )
-
-
-def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that ``ids`` stand for, which need not end on a character. Null stays null; an unknown id fails."""
-    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
+    context = docs.sparkSession.sparkContext
+    shared_ranks, encoded_docs = context.broadcast(dict(ranks)), _encoded_docs(_rank_map(ranks))
+
+    def encode_with(texts: DataFrame, chunks: pa.Array, ids: pa.Array) -> DataFrame:
+        lookup, id_type = context.broadcast(_as_lookup(chunks, ids)), texts.schema["doc_id"].dataType.simpleString()
+
+        def split(rows: pa.RecordBatch) -> pa.RecordBatch:
+            columns = _split_block(rows, pattern, shared_ranks.value, lookup.value)
+            return pa.record_batch(columns, names=["docs", "known", "words"])
+
+        lists = "known array<array<int>>, words array<array<int>>"
+        blocks = texts.mapInArrow(
+            lambda batches: map(split, text_slices(batches, block_bytes)),
+            f"docs array<struct<doc_id: {id_type}, layout: array<int>>>, {lists}",
+        )
+        return blocks.select(F.inline(encoded_docs))
+
+    repeated = stored(count_words(docs, _chunks).where(F.col("count") > 1))
+    frequent = most_frequent(repeated, max_frequent_bytes).selectExpr("word AS doc_id", "word AS text")
+    tasks = min(context.defaultParallelism, frequent.count() // _FREQUENT_WORDS_PER_TASK + 1)
+    # In this order a word shares its block with the chunks that add punctuation to it.
+    in_order = frequent.repartition(tasks, F.left("text", F.lit(6))).sortWithinPartitions("text")
+    folded = encode_with(in_order, pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))).toArrow()
+    return encode_with(docs.select("doc_id", whole_text()), *(column.combine_chunks() for column in folded.columns))
+
+
+def _concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
+    encoded = [base64.b64encode(pieces[no]).decode() if no in pieces else None for no in range(max(pieces) + 1)]
     # Only strings can be joined in linear time. The casts relabel the bytes and change none.
-    table = literal(pieces, "array<binary>").cast("array<string>")
+    table = literal(encoded, "array<binary>").cast("array<string>")
 
     def piece(token_id: Column) -> Column:
         return F.coalesce(F.get(table, token_id), F.raise_error(F.format_string("no token has the id %s", token_id)))
 
     return F.array_join(F.transform(ids, piece), "").cast("binary")
+
+
+def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The bytes that ``ids`` stand for, which need not end on a character. Null stays null; an unknown id fails."""
+    return _concatenate(ids, {rank: token for token, rank in ranks.items()})
+
+
+def pack(ids: Column, ranks: Mapping[bytes, int]) -> Column:
+    """``ids`` as little-endian unsigned 32-bit integers, the form in which training shards hold them."""
+    return _concatenate(ids, {rank: rank.to_bytes(4, "little") for rank in ranks.values()})

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from eigenlens.llm.attention import Attention, Windows
 from eigenlens.llm.documents import whole_text
-from eigenlens.llm.unigrams import PARTIAL_SCORE, SLICE_BYTES, Unigrams, score_frequent, tokenize
+from eigenlens.llm.frequencies import SLICE_BYTES
+from eigenlens.llm.unigrams import PARTIAL_SCORE, Unigrams, score_frequent, tokenize
 from eigenlens.llm.words import Words, as_lists, bounds_of, map_texts, run_sums, text_slices
 
 # For each round, the share of the documents that have been seen by its end, and its learning rate.

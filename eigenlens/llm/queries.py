@@ -47,7 +47,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(read(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.pack(F.col("ids"), ranks), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 

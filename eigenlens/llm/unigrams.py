@@ -4,7 +4,6 @@ A token is a word between white space, with A-Z in lower case, or the end of a t
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,29 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.llm.documents import stored, whole_text
-from eigenlens.llm.words import SPACES, Words, as_lists, run_sums, split_words, text_slices
+from eigenlens.llm.documents import stored
+from eigenlens.llm.frequencies import count_words, most_frequent
+from eigenlens.llm.words import SPACES, Words, as_lists, run_sums, split_words
 
 END = ""
-# Large slices hold each word many times, so that less is left to shuffle or to tokenize.
-SLICE_BYTES = 4 << 20
 MAX_FREQUENT_BYTES = 8 << 20
 
 PARTIAL_SCORE = "n_tokens long, n_known long, evidence double, rare_words array<string>"
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``word`` and ``count`` of every token of ``docs``. Counts are combined within each task before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens = tokenize(batch["text"])
-            yield pa.record_batch([tokens.vocabulary, np.bincount(tokens.ids)], names=["word", "count"])
-
-    partial = docs.select(whole_text()).mapInArrow(count, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
-
 def tokenize(texts: pa.Array) -> Words:
     """The words of each text followed by ``END``, which is the last entry of the vocabulary."""
     words = split_words(texts, SPACES)
@@ -68,18 +54,10 @@ class Unigrams:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_frequent_bytes: int = MAX_FREQUENT_BYTES) -> "Unigrams":
-        counts = stored(count_tokens(docs))
-        by_magnitude = counts.groupBy(F.floor(4 * F.log2("count"))).agg(
-            F.min("count").alias("least"),
-            F.sum("count").alias("tokens"),
-            F.count("*").alias("words"),
-            F.sum(F.octet_length("word") + 12).alias("bytes"),
-        )
-        bands = sorted(by_magnitude.collect(), key=lambda band: -band.least)
-        fitting = bands[: np.searchsorted(np.cumsum([band.bytes for band in bands]), max_frequent_bytes, "right")]
-        table = counts.where(F.col("count") >= fitting[-1].least if fitting else F.lit(False)).toArrow()
+        counts = stored(count_words(docs, tokenize))
+        table = most_frequent(counts, max_frequent_bytes).toArrow()
         frequent = pa.record_batch({name: table[name].combine_chunks() for name in ("word", "count")})
-        return cls(counts, sum(band.tokens for band in bands), sum(band.words for band in bands), frequent)
+        return cls(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first(), frequent)
 
     def complete(self, partial: DataFrame) -> DataFrame:
         """Finish rows of ``PARTIAL_SCORE``: they get the full ``n_known``, ``train_tokens`` and ``unigram_score``."""

@@ -41,8 +41,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word."""
-        distinct = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).take(self.ids)
+        return string_hashes(self.vocabulary).take(self.ids)
+
+
+def string_hashes(strings: pa.StringArray) -> np.ndarray:
+    contents = strings.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

@@ -29,15 +29,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks):
     lengths = (bpe.MAX_FOLDED_BYTES, bpe.MAX_FOLDED_BYTES + 1)
     texts = ["".join(draw.choices(PIECES, k=draw.randrange(30))) for _ in range(400)] + ["s" * n for n in lengths]
     docs, rows = awkward(spark, texts)
-    encoded = bpe.encode(docs, ranks, block_bytes=8000)
+    encoded = bpe.encode(docs, ranks, block_bytes=8000, max_frequent_bytes=400)
     assert "Exchange" not in plan_of(encoded)
     library = _library(ranks)
-    for text, row in matched(encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)), rows):
+    derived = {"decoded": bpe.decode(F.col("ids"), ranks), "packed_ids": bpe.pack(F.col("ids"), ranks)}
+    for text, row in matched(encoded.withColumns(derived), rows):
         assert row["ids"] == library.encode_ordinary(text) == np.frombuffer(row["packed_ids"], "<u4").tolist()
         assert row["decoded"] == text.encode()
 
 
-def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark):
+def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
     ranks = _small_ranks([b"aba", b"bab", b"ab", b"aa", b"abab", b"bbb"])
     texts = [format(number, "b")[1:].translate({48: "a", 49: "b"}) for number in range(2, 256)]
     library = _library(ranks)
