@@ -133,13 +133,13 @@ def _fences(measures: DataFrame, groups: list[Column], reach: float, accuracy: i
 
 
 def fit_thresholds(measures: DataFrame, reach: float = 4.0, min_docs: int = 50, accuracy: int = 2000) -> DataFrame:
-    """The ``fences`` for each ``group`` of language and source, from all documents that pass the base rules.
+    """The ``fences`` for each ``group`` of language and source, from all texts that pass the base rules.
 
     A group of under ``min_docs`` documents takes the fences of its language, and a language that small
     those of the corpus. Null is a language or source like any other. Tasks send one sketch per group,
     of rank error ``1 / accuracy``, so a source with most of the rows costs no more than another.
     """
-    sound = measures.where(~F.col("base_failed"))
+    sound = measures.where(~F.col("base_failed")).withColumn("key", F.col("key.text_hash")).distinct()
     language = F.struct("lang").alias("language")
     trusted = F.when(F.col("n_docs") >= min_docs, F.col("fences"))
     by_group = _fences(sound, [F.struct("lang", "source").alias("group"), language], reach, accuracy)
@@ -166,7 +166,7 @@ def judge_quality(docs: DataFrame, reach: float = 4.0, min_docs: int = 50) -> Da
     """One row per row of ``docs``: ``key``, ``lang``, ``source``, the measures, ``failed_rules`` and ``kept``.
 
     Texts are read once. Null and empty ones measure 0 and fail; a value exactly on a fence passes;
-    repeated rows each count towards their group's quartiles. No documents give no rows.
+    copies count once towards their group's quartiles, so a flood cannot move them. No documents give no rows.
     """
     measures = stored(measure(docs))
     return apply_thresholds(measures, fit_thresholds(measures, reach, min_docs))

@@ -124,8 +124,10 @@ def describe(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarra
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of the distinct texts among at most ``max_rows`` labelled documents."""
-    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
+    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna().distinct()
+    # The filter leaves about twice the sample, so that the ranking is small however many labels there are.
+    lot = F.pmod(F.xxhash64("doc_id"), max(1, known.count()))
+    sample = known.where(lot < 2 * max_rows).orderBy(lot, "doc_id", "toxic").limit(max_rows)
     labelled = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id").select("text", "toxic")
     return stored(labelled.distinct().withColumn("fold", F.pmod(F.xxhash64("text"), N_FOLDS)))
 

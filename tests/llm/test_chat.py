@@ -80,7 +80,8 @@ def test_faults_are_named_and_nothing_is_lost(spark):
         "unknown_tool:c",
         "unmet_dependency:c:late",
     ]
-    assert (row.n_messages, row.n_calls) == (6, 5) and all(kept in row.record for kept in ("again", "{broken", "quoted"))
+    assert (row.n_messages, row.n_calls) == (6, 5)
+    assert all(kept in row.record for kept in ("again", "{broken", "quoted"))
 
 
 def test_long_conversations_and_floods_of_ties_are_parted_but_stay_linked(spark):

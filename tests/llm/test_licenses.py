@@ -15,7 +15,7 @@ NOTICES = {
     "GNU General Public License as published by the Free Software Foundation; either version 2 of the "
     "License, or (at your option) any later version.": ["gpl-2.0-or-later"],
     "SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note": ["gpl-2.0-with-linux-syscall-note"],
-    "CC BY-NC-SA 4.0, code BSD-3-Clause. All rights reserved": ["all-rights-reserved", "bsd-3-clause", "cc-by-nc-sa-4.0"],
+    "CC BY-NC-SA 4.0, BSD-3-Clause. All rights reserved": ["all-rights-reserved", "bsd-3-clause", "cc-by-nc-sa-4.0"],
     "This is not licensed under the MIT license": ["disclaimed"],
     "Permit licenses; limit license; Apache helicopters; mit dem Hund": [],
 }

@@ -67,7 +67,7 @@ def test_patterns_lead_to_instances_that_lead_to_patterns(spark, nothing_is_smal
 
 def test_redaction_changes_only_the_spans(spark):
     texts = {
-        "\U0001f350 ann@example.org, +1 202.555.0.100 or 4111 1111 1111 1111.": "\U0001f350 [EMAIL], [PHONE] or [CARD].",
+        "\U0001f350 a@example.org, +1 202.555.0.100 or 4111 1111 1111 1111.": "\U0001f350 [EMAIL], [PHONE] or [CARD].",
         "version 1.2.3 of 2024-01-05": "version 1.2.3 of 2024-01-05",
         None: None,
     }

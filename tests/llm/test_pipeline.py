@@ -9,7 +9,8 @@ from tests.llm.corpus import awkward, documents, prose
 
 def _folder(spark, path, docs):
     docs.write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame([(1, prose("exam", 20))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose("exam", 20))], "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

@@ -44,6 +44,11 @@ def test_what_is_junk_in_one_source_is_ordinary_in_another(spark, nothing_is_sma
     assert sorted(drop_low_quality(docs).collect()) == [row for row in docs.collect() if row.doc_id not in failed]
 
 
+def test_a_flood_of_one_junk_text_does_not_become_the_norm(spark):
+    docs = documents(spark, [*map(prose, range(60)), *[prose(0).replace(" ", "### ")] * 600])
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == list(range(60))
+
+
 def test_verdicts_on_the_stored_documents_agree_with_their_labels(spark, data_dir, stored_rows):
     labels, kept = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}, ([], [])
     for text, row in matched(queries.quality_verdicts(spark, data_dir), stored_rows):
