@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from eigenlens.operators.batches import blocks, replace_columns, to_arrays, to_m
 from eigenlens.operators.decomposition import MIN_ROWS, NEGLIGIBLE, Fit, fit_moments, require_rows
 from eigenlens.operators.matrix import FeatureMatrix
 from eigenlens.operators.moments import Moments, group_moments, read_moments, total_of
-from eigenlens.operators.skew import lookup_join
+from eigenlens.operators.skew import MAX_BROADCAST_BYTES, salted_join
 from eigenlens.storage import materialize
 
 # Lengths under this are rounding noise.
@@ -117,20 +118,32 @@ def group_axes(summaries: DataFrame, components: int = 2) -> DataFrame:
     return fitted.where(F.col("n_rows") >= MIN_ROWS)
 
 
-def project_within_groups(vectors: DataFrame, by: str, key: str, components: int = 2) -> DataFrame:
+def project_within_groups(
+    vectors: DataFrame, by: str, key: str, components: int = 2, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Replace ``features`` by ``scores`` on the principal axes of each row's own group.
 
-    Rows of null or too small groups are left out. The row ``key`` spreads a large group among tasks.
+    Rows of null or too small groups are left out. Axes that fit a broadcast are looked up batch by batch.
+    Others are joined to the rows, and the row ``key`` then spreads a large group among tasks.
     """
 
-    def project(batch: pa.RecordBatch) -> list[pa.Array]:
-        weights = to_matrix(batch["axes"], np.float64).reshape(batch.num_rows, components, -1)
+    def scores(batch: pa.RecordBatch, own_axes: pa.Array) -> list[pa.Array]:
+        weights = to_matrix(own_axes, np.float64).reshape(batch.num_rows, components, -1)
         return [to_arrays(np.einsum("rcf,rf->rc", weights, to_matrix(batch["features"]).astype(np.float64)))]
 
-    grouped = vectors.where(F.isnotnull(by))
-    axes = group_axes(group_moments(grouped, by), components).select(by, "axes")
-    joined = lookup_join(grouped, materialize(axes), [by], key)
-    return replace_columns(joined, ["features", "axes"], "scores array<double>", lambda: project)
+    def joined(batch: pa.RecordBatch) -> list[pa.Array]:
+        return scores(batch, batch["axes"])
+
+    def looked_up(batch: pa.RecordBatch) -> list[pa.Array]:
+        return scores(batch, shared.value["axes"].take(pc.index_in(batch[by], shared.value[by])))
+
+    grouped, produced = vectors.where(F.isnotnull(by)), "scores array<double>"
+    axes = materialize(group_axes(group_moments(grouped, by), components).select(by, "axes"))
+    if (axes.agg(F.sum(F.octet_length("axes") + F.octet_length(by))).first()[0] or 0) > max_broadcast_bytes:
+        return replace_columns(salted_join(grouped, axes, [by], key), ["features", "axes"], produced, lambda: joined)
+    shared = vectors.sparkSession.sparkContext.broadcast(axes.toArrow())
+    fitted = grouped.join(F.broadcast(axes.select(by)), by, "left_semi")
+    return replace_columns(fitted, ["features"], produced, lambda: looked_up)
 
 
 def group_stability(vectors: DataFrame, by: str, components: int = 2) -> DataFrame:

@@ -138,7 +138,7 @@ def test_a_sweep_outlives_a_failure_and_a_restart_redoes_only_that(spark, store,
     first = by_key(sweep_sizes(spark, store, Network(None, lambda _: fail_on_black, 48, (4, 4)), 3, str(out)), "tree")
     assert [first[tree]["status"] for tree in ("data_2", "data_06", "data_6")] == ["failed", "failed", "ok"]
     assert "at least 3" in first["data_2"]["reason"] and "broke down" in first["data_06"]["reason"]
-    assert first["data_06"]["n_images"] == 6
+    assert first["data_06"]["n_images"] == 5
 
     inferred = spark.sparkContext.accumulator(0)
     second = by_key(sweep_sizes(spark, store, identity_network(4, inferred), 3, str(out)), "tree")

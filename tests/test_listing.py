@@ -49,7 +49,8 @@ def test_every_file_is_listed_and_a_rerun_shows_every_change(spark, root, tmp_pa
     rows = listed()
     assert {name: row["content"] for name, row in rows.items()} == FILES
     assert rows["data_2/empty.jpg"]["modification_time"] == datetime(2024, 3, 10, 2, 30, 15)
-    assert (rows[f"report_{RUN}.csv"]["body"], rows[f"results_{RUN}/part-0.parquet"]["body"]) == (";nb_images\r\n", None)
+    assert rows[f"report_{RUN}.csv"]["body"] == ";nb_images\r\n"
+    assert rows[f"results_{RUN}/part-0.parquet"]["body"] is None
 
     changes = {"new": b"1", "data_2/empty.jpg": b"22", f"report_{RUN}.csv": b""}
     write_tree(tmp_path / ".above" / "bucket", changes)
