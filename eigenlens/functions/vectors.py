@@ -15,14 +15,10 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def _times_zero(values: Column) -> Column:
-    """Zero times every entry: null if one is null, else NaN if one is not finite, else 0."""
-    return F.aggregate(values, F.lit(0.0), lambda product, value: product * value)
-
-
 def all_finite(values: Column) -> Column:
-    """True if all entries of an array are finite; false or null otherwise."""
-    return _times_zero(values) == 0
+    """True if all entries of an array are finite; false or null otherwise. Unlike a lambda, this is compiled."""
+    nan, high, low = (F.array_contains(values, F.lit(odd).cast("float")) for odd in (math.nan, math.inf, -math.inf))
+    return ~(nan | high | low)
 
 
 def is_vector(values: Column, width: int) -> Column:
@@ -36,7 +32,7 @@ def vector_status(values: Column, width: int) -> Column:
         F.when(values.isNull(), "missing")
         .when(F.array_size(values) != width, "wrong_width")
         .when(all_finite(values), "ok")
-        .when(_times_zero(values).isNull(), "null_value")
+        .when(F.exists(values, F.isnull), "null_value")
         .otherwise("not_finite")
     )
 
