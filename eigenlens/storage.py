@@ -94,6 +94,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, as a table in the shared folder: compressed, and readable column by column.
+
+    Use it in loops with joins. A checkpoint keeps its plan's size estimate, which every join multiplies
+    until planning takes longer than the work; a table has its true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_model(rows: DataFrame, row_bytes: Column, max_bytes: int) -> pa.Table:
     """The rows of a saved model. They are measured where they lie, and refused if over ``max_bytes``."""
     size = rows.coalesce(1).agg(F.sum(row_bytes.cast("bigint"))).collect()[0][0] or 0
