@@ -10,7 +10,7 @@ Decoding looks up each id's bytes in a literal array and concatenates them.
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import stored, whole_text
+from eigenlens.llm.documents import whole_text
 from eigenlens.llm.expressions import let, literal
 from eigenlens.llm.frequencies import count_words, most_frequent
 from eigenlens.llm.words import Words, as_binaries, as_lists, bounds_of, from_binaries, string_hashes, text_slices
@@ -29,13 +29,15 @@ from eigenlens.llm.words import Words, as_binaries, as_lists, bounds_of, from_bi
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_RANK_FILE_BYTES = 16 << 20
-MAX_FREQUENT_BYTES = 24 << 20
+MAX_FREQUENT_BYTES = 16 << 20
 BLOCK_BYTES = 1 << 20
 # The fold takes time in the square of a word's length. Longer words get the same ids from a heap.
 MAX_FOLDED_BYTES = 128
 
 _RANK_SHIFT = 1 << 30
 _FREQUENT_WORDS_PER_TASK = 50_000
+_IDS = pa.list_(pa.int32())
+_LOOKUP_COLUMNS = ["hash", "chunk", "ids"]
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -105,39 +107,45 @@ def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
 
         def at_place(place: Column) -> Column:
             middle = F.array(rank_of(state[place - 3], merged), merged, rank_of(merged, F.get(state, place + 3)))
-            return F.concat(F.slice(state, 1, place - 2), middle, F.slice(state, place + 4, 2 * MAX_FOLDED_BYTES))
+            before, after = F.slice(state, 1, place - 2), F.slice(state, place + 4, 2 * MAX_FOLDED_BYTES)
+            return F.flatten(F.array(before, middle, after))
 
         # Inside a lambda, array_position ends its search by an exception that costs more than the whole merge.
-        leftmost = F.array_min(F.transform(state, lambda entry, at: F.when(entry == best, at)))
-        return F.when(best < 0, let(leftmost, at_place)).otherwise(state)
+        places = F.transform(state, lambda entry, at: F.call_function("if", entry == best, at, F.lit(None)))
+        return F.when(best < 0, let(F.array_min(places), at_place)).otherwise(state)
 
     parts = F.transform(byte_ids, lambda part, at: F.array(part, rank_of(part, F.get(byte_ids, at + 1))))
     return F.aggregate(
         byte_ids,
-        F.concat(literal([None, None], "array<int>"), F.flatten(parts)),
+        F.flatten(F.array(literal([None, None], "array<int>"), F.flatten(parts))),
         lambda state, _: let(F.array_min(state), lambda best: merge(state, best)),
         lambda state: F.filter(state, lambda entry: entry >= 0),
     )
 
 
 def _chunks(texts: pa.Array) -> Words:
-    """Cut texts before each space that stands beside a printable character, where a word is sure to begin.
+    """Cut texts where a word is sure to begin: at a space beside a printable character, and at a stop after a letter.
 
     Most chunks are one word, and the regular expression is left only the distinct, rare ones to split.
     """
     content, text_bounds = from_binaries(texts)
     printable, cuts = content.view(np.int8) > 0x20, np.zeros(len(content) + 1, bool)
     cuts[1:-2] = (content[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+    cuts[1:-1] |= ((content[:-1] | 0x20) - ord("a") < 26) & ((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    cuts[text_bounds - 1] = False  # What follows a text's last byte belongs to the next text.
     cuts[text_bounds] = True
     cuts = np.flatnonzero(cuts)
     coded = as_binaries(content, cuts).view(pa.string()).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
-def _as_lookup(chunks: pa.Array, ids: pa.Array) -> pa.RecordBatch:
-    """Encoded chunks in the order of their hashes. The empty chunk is always among them."""
-    chunks, ids = pa.concat_arrays([chunks, pa.array([""])]), pa.concat_arrays([ids, pa.array([[]], ids.type)])
-    return pa.record_batch({"hash": string_hashes(chunks), "chunk": chunks, "ids": ids}).sort_by("hash")
+def _as_lookup(encoded: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """Chunks with their ids, in the order of their hashes. The empty chunk is always among them."""
+    chunks = pa.chunked_array([pa.array([""]), *(batch[0] for batch in encoded)])
+    ids = pa.chunked_array([pa.array([[]], _IDS), *(batch[1].cast(_IDS) for batch in encoded)])
+    hashes = np.concatenate([string_hashes(some) for some in chunks.chunks])
+    order = np.argsort(hashes)
+    return pa.record_batch([hashes[order], *(part.take(order).chunk(0) for part in (chunks, ids))], _LOOKUP_COLUMNS)
 
 
 def _look_up(chunks: pa.Array, lookup: pa.RecordBatch) -> tuple[np.ndarray, pa.ListArray]:
@@ -153,45 +161,71 @@ def _places_when_sorted(groups: np.ndarray) -> np.ndarray:
     return places
 
 
-def _split_block(rows: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int], lookup: pa.RecordBatch) -> list:
-    """A block's documents, the ids that are ``known`` without folding, and the bytes of its other distinct words.
+def _index_words(
+    texts: pa.Array, pattern: str, ranks: Mapping[bytes, int], lookup: pa.RecordBatch
+) -> tuple[pa.ListArray, np.ndarray, pa.ListArray, pa.StringArray]:
+    """Each chunk's words as indexes, and each text's bounds among the chunks.
 
-    A document's ``layout`` is its text as indexes into these two lists, laid end to end.
+    The indexes run through the other two results: the ids that are known without folding, and then the
+    distinct words that remain to be folded.
     """
-    chunks = _chunks(rows["text"])
+    chunks = _chunks(texts)
     frequent, of_chunks = _look_up(chunks.vocabulary, lookup)
-    rare_chunks = chunks.vocabulary.filter(~frequent).to_pylist()
+    rare_chunks = chunks.vocabulary.filter(~frequent).to_numpy(zero_copy_only=False)
     split = pa.array(map(regex.compile(pattern).findall, rare_chunks), pa.list_(pa.string()))
     coded = split.flatten().dictionary_encode()
     found, of_words = _look_up(coded.dictionary, lookup)
     words = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
     spared = np.array([word in ranks or len(word) > MAX_FOLDED_BYTES for word in words], bool) & ~found
-    of_spared = pa.array([merge_with_heap(word, ranks) for word in words[spared]], of_words.type)
-    content, bounds = from_binaries(coded.dictionary.filter(~found & ~spared))
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    of_spared = pa.array([merge_with_heap(word, ranks) for word in words[spared]], _IDS)
 
     steps = np.arange(len(of_chunks) + 1, dtype=np.int32)
     word_indexes = len(of_chunks) + _places_when_sorted(np.select([found, spared], [0, 1], 2))
     parts = [as_lists(steps[:-1], steps), as_lists(word_indexes[coded.indices.to_numpy()], split.offsets.to_numpy())]
-    laid_out = pa.concat_arrays(parts).take(_places_when_sorted(~frequent)[chunks.ids])
-    layouts = as_lists(laid_out.flatten(), laid_out.offsets.to_numpy()[chunks.bounds])
+    indexes = pa.concat_arrays(parts).take(_places_when_sorted(~frequent).take(chunks.ids))
+    known = pa.concat_arrays([of_chunks, of_words, of_spared])
+    return indexes, chunks.bounds, known, coded.dictionary.filter(~found & ~spared)
+
+
+def _split_block(rows: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int], lookup: pa.RecordBatch) -> list:
+    """A block's documents, its ``known`` runs of ids, these ``packed``, and the bytes of the ``words`` between them.
+
+    A document's ``layout`` is its text as indexes into the runs and the words, laid end to end.
+    """
+    by_chunk, chunk_bounds, known, unfolded = _index_words(rows["text"], pattern, ranks, lookup)
+    indexes, bounds = by_chunk.flatten().to_numpy(), by_chunk.offsets.to_numpy()[chunk_bounds]
+    pending = indexes >= len(known)
+    cuts = np.unique(np.concatenate([bounds, np.flatnonzero(pending), np.flatnonzero(pending) + 1]))
+    spelled = known.take(pa.array(indexes, mask=pending))
+    ids, run_bounds, starts = spelled.values.to_numpy(), spelled.offsets.to_numpy()[cuts], cuts[:-1]
+    runs, packed = as_lists(ids, run_bounds), as_binaries(ids.astype("<u4"), run_bounds)
+    layout = np.where(pending[starts], len(runs) + indexes[starts] - len(known), np.arange(len(runs), dtype=np.int32))
+    layouts = as_lists(layout, np.searchsorted(cuts, bounds))
+
+    content, word_bounds = from_binaries(unfolded)
+    words = as_lists(np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[content], word_bounds)
     docs = pa.StructArray.from_arrays([rows["doc_id"], layouts], ["doc_id", "layout"])
-    lists = [docs, pa.concat_arrays([of_chunks, of_words, of_spared]), as_lists(byte_ids[content], bounds)]
-    return [as_lists(values, bounds_of([len(values)])) for values in lists]
+    return [as_lists(values, bounds_of([len(values)])) for values in (docs, runs, packed, words)]
 
 
-def _encoded_docs(rank_map: Column) -> Column:
-    """``doc_id`` and ``ids`` of each document of a block."""
+def _encoded_docs(ranks: Mapping[bytes, int]) -> Column:
+    """``doc_id`` of each document of a block, with its ``runs`` of ids as arrays and as ``packed`` bytes."""
 
-    def lay_out(word_ids: Column) -> Column:
+    def lay_out(all_runs: Column, all_packed: Column) -> Column:
         def encoded(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["layout"], lambda index: word_ids[index]))
-            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
+            runs = F.transform(doc["layout"], lambda index: all_runs[index]).alias("runs")
+            packed = F.transform(doc["layout"], lambda index: all_packed[index]).alias("packed")
+            return F.struct(doc["doc_id"].alias("doc_id"), runs, packed)
 
         return F.transform("docs", encoded)
 
-    folded = let(rank_map, lambda ranks: F.transform("words", lambda word: _fold_merges(word, ranks)))
-    return let(F.concat("known", folded), lay_out)
+    def with_folded(folded: Column) -> Column:
+        little_endian = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+        packed = F.concat("packed", F.transform(folded, lambda ids: _concatenate(ids, little_endian)))
+        return let(F.concat("known", folded), lambda runs: let(packed, lambda as_bytes: lay_out(runs, as_bytes)))
+
+    merged = let(_rank_map(ranks), lambda rank_map: F.transform("words", lambda word: _fold_merges(word, rank_map)))
+    return let(merged, with_folded)
 
 
 def encode(
@@ -201,54 +235,53 @@ def encode(
     block_bytes: int = BLOCK_BYTES,
     max_frequent_bytes: int = MAX_FREQUENT_BYTES,
 ) -> DataFrame:
-    """``doc_id`` and the ``ids`` of the whole text. The two sizes change only the cost, never the ids.
+    """``doc_id``, the ``ids`` of the whole text, and ``packed_ids``: the same as little-endian 32-bit integers.
 
     Each match of ``pattern`` is encoded alone, without special tokens. The pattern must have no groups
-    and, like the usual ones, put a space at the start of a word. Of equally ranked pairs the leftmost
-    merges first. Null and empty texts give no ids. Every row gives one row, even a repeated one.
+    and, like the usual ones, begin words at spaces and end them at stops. Of equally ranked pairs the
+    leftmost merges first. Null and empty texts give no ids. Every row gives one row, even a repeated one.
+    The two sizes change only the cost, never the ids.
     """
     context = docs.sparkSession.sparkContext
-    shared_ranks, encoded_docs = context.broadcast(dict(ranks)), _encoded_docs(_rank_map(ranks))
+    shared_ranks, encoded_docs = context.broadcast(dict(ranks)), _encoded_docs(ranks)
 
-    def encode_with(texts: DataFrame, chunks: pa.Array, ids: pa.Array) -> DataFrame:
-        lookup, id_type = context.broadcast(_as_lookup(chunks, ids)), texts.schema["doc_id"].dataType.simpleString()
+    def encode_with(texts: DataFrame, encoded: Sequence[pa.RecordBatch]) -> DataFrame:
+        lookup, id_type = context.broadcast(_as_lookup(encoded)), texts.schema["doc_id"].dataType.simpleString()
 
         def split(rows: pa.RecordBatch) -> pa.RecordBatch:
             columns = _split_block(rows, pattern, shared_ranks.value, lookup.value)
-            return pa.record_batch(columns, names=["docs", "known", "words"])
+            return pa.record_batch(columns, names=["docs", "known", "packed", "words"])
 
-        lists = "known array<array<int>>, words array<array<int>>"
+        lists = "known array<array<int>>, packed array<binary>, words array<array<int>>"
         blocks = texts.mapInArrow(
             lambda batches: map(split, text_slices(batches, block_bytes)),
             f"docs array<struct<doc_id: {id_type}, layout: array<int>>>, {lists}",
         )
-        return blocks.select(F.inline(encoded_docs))
+        in_runs = blocks.select(F.inline(encoded_docs))
+        return in_runs.select("doc_id", F.flatten("runs").alias("ids"), _joined(F.col("packed")).alias("packed_ids"))
 
-    repeated = stored(count_words(docs, _chunks).where(F.col("count") > 1))
+    repeated = storage.stored(count_words(docs, _chunks).where(F.col("count") > 1))
     frequent = most_frequent(repeated, max_frequent_bytes).selectExpr("word AS doc_id", "word AS text")
     tasks = min(context.defaultParallelism, frequent.count() // _FREQUENT_WORDS_PER_TASK + 1)
-    # In this order a word shares its block with the chunks that add punctuation to it.
-    in_order = frequent.repartition(tasks, F.left("text", F.lit(6))).sortWithinPartitions("text")
-    folded = encode_with(in_order, pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))).toArrow()
-    return encode_with(docs.select("doc_id", whole_text()), *(column.combine_chunks() for column in folded.columns))
+    folded = encode_with(frequent.repartition(tasks, "text"), []).toArrow()
+    return encode_with(docs.select("doc_id", whole_text()), folded.to_batches())
 
 
-def _concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
-    encoded = [base64.b64encode(pieces[no]).decode() if no in pieces else None for no in range(max(pieces) + 1)]
-    # Only strings can be joined in linear time. The casts relabel the bytes and change none.
-    table = literal(encoded, "array<binary>").cast("array<string>")
+def _joined(pieces: Column) -> Column:
+    """Binary pieces end to end. Only strings can be joined in linear time; the casts change no byte."""
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
-    def piece(token_id: Column) -> Column:
-        return F.coalesce(F.get(table, token_id), F.raise_error(F.format_string("no token has the id %s", token_id)))
 
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
+def _concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
+    encoded = [base64.b64encode(pieces[no]).decode() if no in pieces else None for no in range(max(pieces) + 1)]
+    table = literal(encoded, "array<binary>")
+    joined = _joined(F.transform(ids, lambda no: F.get(table, no)))
+    unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(encoded))
+    if gaps := [no for no, piece in enumerate(encoded) if piece is None]:
+        unknown |= F.arrays_overlap(ids, literal(gaps, "array<int>"))
+    return F.when(unknown, F.raise_error("an id belongs to no token")).otherwise(joined)
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that ``ids`` stand for, which need not end on a character. Null stays null; an unknown id fails."""
     return _concatenate(ids, {rank: token for token, rank in ranks.items()})
-
-
-def pack(ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """``ids`` as little-endian unsigned 32-bit integers, the form in which training shards hold them."""
-    return _concatenate(ids, {rank: rank.to_bytes(4, "little") for rank in ranks.values()})

@@ -13,7 +13,7 @@ from eigenlens.llm import bpe, queries
 from tests.llm.corpus import awkward, documents, matched
 from tests.tables import plan_of
 
-PIECES = [*"aab tsd'1.é日\U0001f350\n\t\u00a0\u2003\x85\x1c\x7f", "  ", " the", "'ll", "<|endoftext|>"]
+PIECES = [*"aab tsd'1.,Z{é日\U0001f350\n\t\u00a0\u2003\x85\x1c\x7f", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 def _library(ranks):
@@ -32,16 +32,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks):
     encoded = bpe.encode(docs, ranks, block_bytes=8000, max_frequent_bytes=400)
     assert "Exchange" not in plan_of(encoded)
     library = _library(ranks)
-    derived = {"decoded": bpe.decode(F.col("ids"), ranks), "packed_ids": bpe.pack(F.col("ids"), ranks)}
-    for text, row in matched(encoded.withColumns(derived), rows):
+    for text, row in matched(encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)), rows):
         assert row["ids"] == library.encode_ordinary(text) == np.frombuffer(row["packed_ids"], "<u4").tolist()
         assert row["decoded"] == text.encode()
 
 
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark, configure):
     configure({"spark.sql.ansi.enabled": "false"})
-    ranks = _small_ranks([b"aba", b"bab", b"ab", b"aa", b"abab", b"bbb"])
+    ranks = _small_ranks([b"aba", b"bab", b"ab", b"aa", b"abab", b"bbb", b"  "])
     texts = [format(number, "b")[1:].translate({48: "a", 49: "b"}) for number in range(2, 256)]
+    texts += ["a  ", "b   a"]
     library = _library(ranks)
     for text, row in matched(bpe.encode(documents(spark, texts), ranks), list(enumerate(texts))):
         assert row["ids"] == library.encode_ordinary(text)
@@ -60,7 +60,7 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
         return spark.range(1).select(bpe.decode(F.lit(ids).cast("array<int>"), _small_ranks([]))).first()[0]
 
     assert (decoded([0xE2, 0x82]), decoded(None)) == (b"\xe2\x82", None)
-    with pytest.raises(PySparkException, match="no token has the id 256"):
+    with pytest.raises(PySparkException, match="belongs to no token"):
         decoded([256])
 
 
