@@ -8,8 +8,9 @@ texts count as empty, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eigenlens import storage
 from eigenlens.llm import bpe, decontamination, jaccard, personal_data, quality
-from eigenlens.llm.documents import DOCUMENT_COLUMNS, stored
+from eigenlens.llm.documents import DOCUMENT_COLUMNS
 from eigenlens.llm.queries import default_ranks, read
 
 
@@ -53,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read from there."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = storage.stored(stage(spark, docs, sf_dir))
     return docs

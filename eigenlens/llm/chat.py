@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import stored, whole_text
+from eigenlens.llm.documents import whole_text
 from eigenlens.llm.tool_calls import MARK, call_order, canonical, dependencies, parse_turn, violations
 from eigenlens.llm.words import map_texts
 from eigenlens.operators.batches import replace_columns
@@ -128,7 +128,7 @@ def format_conversations(turns: DataFrame, schemas: Mapping[str, Mapping], part_
     conversation ids are one conversation. Other columns are ignored. No turns give no rows.
     """
     placed = _placed_turns(turns, part_turns)
-    links = _links(stored(_mentions(placed)))
+    links = _links(storage.stored(_mentions(placed)))
     entries = links.unionByName(placed.select("part", F.struct("place", "text").alias("said")), True)
     parts = entries.groupBy("part").agg(
         F.sort_array(F.collect_set("said")).alias("turns"), F.collect_list("link").alias("links")

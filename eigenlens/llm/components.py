@@ -34,5 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = storage.materialize(edges.select("node", "root").distinct())
     while not _is_settled(edges):
-        edges = storage.materialize(_contract(edges))
+        edges = storage.stored(_contract(edges))
     return edges

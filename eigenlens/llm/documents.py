@@ -48,10 +48,3 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``rejected``."""
     marked = with_findings(docs, rejected.select("key", F.lit(True).alias("rejected")))
     return marked.where(F.col("rejected").isNull()).select("row.*")
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, as a table in the shared folder: compressed, and readable column by column."""
-    path = f"{storage.scratch_folder(rows.sparkSession)}/table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

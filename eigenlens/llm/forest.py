@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import stored
 from eigenlens.llm.words import from_binaries
 from eigenlens.operators.skew import lookup_join
 
@@ -100,7 +99,7 @@ class Forest:
         ]
         entries = signed.select(F.explode(F.array(*prefixes)).alias("prefix"), "node")
         tries = entries.repartitionByRange("prefix", "node").sortWithinPartitions("prefix", "node")
-        runs = stored(tries.mapInArrow(_shared_runs, "node long, leader long, cut_prefix binary"))
+        runs = storage.stored(tries.mapInArrow(_shared_runs, "node long, leader long, cut_prefix binary"))
         cut = runs.where(F.col("cut_prefix").isNotNull())
         mended = cut.groupBy("cut_prefix").agg(F.min("leader").alias("leader"), F.count("*").alias("size"))
         mended = storage.materialize(mended.where(F.col("size") > 1).drop("size"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eigenlens import storage
 from eigenlens.llm.components import connected_components
-from eigenlens.llm.documents import keyed_texts, row_key, stored, whole_text, with_findings
+from eigenlens.llm.documents import keyed_texts, row_key, whole_text, with_findings
 from eigenlens.llm.forest import Forest
 from eigenlens.llm.words import (
     SPACES,
@@ -64,7 +64,7 @@ def _signed_nodes(docs: DataFrame, size: int, forest: Forest) -> DataFrame:
     texts = signed.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("key").alias("key"), F.first("signature").alias("signature")
     )
-    return stored(texts.withColumn("node", F.monotonically_increasing_id()))
+    return storage.stored(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _with_shingles(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
@@ -77,7 +77,7 @@ def _with_shingles(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
         return [as_lists(np.concatenate(sets), bounds_of(sizes)), sizes]
 
     texts = lookup_join(keyed_texts(docs), storage.materialize(candidates), ["key"], "key").drop("key")
-    return stored(map_texts(texts.dropDuplicates(["node"]), "shingles array<long>, size long", shingle))
+    return storage.stored(map_texts(texts.dropDuplicates(["node"]), "shingles array<long>, size long", shingle))
 
 
 def _crowded(members: DataFrame, block_nodes: int) -> DataFrame:

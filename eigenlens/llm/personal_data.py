@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import keyed_texts, stored, whole_text, with_findings
+from eigenlens.llm.documents import keyed_texts, whole_text, with_findings
 from eigenlens.llm.spans import Rule, scan
 from eigenlens.llm.words import map_texts
 from eigenlens.operators.skew import lookup_join
@@ -142,7 +142,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 4, min_confidence: float =
     with the kind ``like_<kind>``; if two kinds tie, the later in the alphabet is taken. Null and empty texts
     have no spans, and repeated rows add no evidence. The texts are read once and never shuffled.
     """
-    mentions = stored(extract_mentions(docs))
+    mentions = storage.stored(extract_mentions(docs))
     patterns = learn_patterns(mentions, rounds, min_confidence)
     unknown = mentions.select("key", F.inline("mentions")).where(F.col("kind").isNull())
     contexts = unknown.select("key", "start", "end", F.explode("patterns").alias("pattern"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eigenlens import storage
-from eigenlens.llm.documents import row_key, stored, whole_text, without
+from eigenlens.llm.documents import row_key, whole_text, without
 from eigenlens.llm.expressions import let
 from eigenlens.operators.skew import lookup_join
 
@@ -168,7 +168,7 @@ def judge_quality(docs: DataFrame, reach: float = 4.0, min_docs: int = 50) -> Da
     Texts are read once. Null and empty ones measure 0 and fail; a value exactly on a fence passes;
     copies count once towards their group's quartiles, so a flood cannot move them. No documents give no rows.
     """
-    measures = stored(measure(docs))
+    measures = storage.stored(measure(docs))
     return apply_thresholds(measures, fit_thresholds(measures, reach, min_docs))
 
 

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eigenlens import storage
 from eigenlens.llm.boosting import Classifier
-from eigenlens.llm.documents import stored, whole_text
+from eigenlens.llm.documents import whole_text
 from eigenlens.llm.words import (
     SPACES_AND_PUNCTUATION,
     Words,
@@ -129,7 +130,7 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     lot = F.pmod(F.xxhash64("doc_id"), max(1, known.count()))
     sample = known.where(lot < 2 * max_rows).orderBy(lot, "doc_id", "toxic").limit(max_rows)
     labelled = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    return stored(labelled.distinct().withColumn("fold", F.pmod(F.xxhash64("text"), N_FOLDS)))
+    return storage.stored(labelled.distinct().withColumn("fold", F.pmod(F.xxhash64("text"), N_FOLDS)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +153,7 @@ def _learn_lexicons(texts: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
     """
     cells = texts.select("text", (2 * F.col("fold") + F.col("toxic").cast("int")).alias("cell"))
     partial = cells.mapInArrow(_count_terms, ", ".join(["term string", *(f"{cell} long" for cell in _CELLS)]))
-    counts = stored(partial.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in _CELLS)))
+    counts = storage.stored(partial.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in _CELLS)))
     sizes = counts.where(F.col("term").isNull()).first() or dict.fromkeys(_CELLS, 0)
 
     def weight(left_out: int | None) -> Column:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenlens.llm.documents import stored
+from eigenlens import storage
 from eigenlens.llm.frequencies import count_words, most_frequent
 from eigenlens.llm.words import SPACES, Words, as_lists, run_sums, split_words
 
@@ -54,14 +54,14 @@ class Unigrams:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_frequent_bytes: int = MAX_FREQUENT_BYTES) -> "Unigrams":
-        counts = stored(count_words(docs, tokenize))
+        counts = storage.stored(count_words(docs, tokenize))
         table = most_frequent(counts, max_frequent_bytes).toArrow()
         frequent = pa.record_batch({name: table[name].combine_chunks() for name in ("word", "count")})
         return cls(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first(), frequent)
 
     def complete(self, partial: DataFrame) -> DataFrame:
         """Finish rows of ``PARTIAL_SCORE``: they get the full ``n_known``, ``train_tokens`` and ``unigram_score``."""
-        rows = stored(partial.withColumn("row_no", F.monotonically_increasing_id()))
+        rows = storage.stored(partial.withColumn("row_no", F.monotonically_increasing_id()))
         rare = rows.select("row_no", F.explode("rare_words").alias("word")).join(self.counts, "word")
         sums = rare.groupBy("row_no").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_evidence")

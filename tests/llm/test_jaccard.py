@@ -78,10 +78,10 @@ def test_prefixes_are_shortened_only_as_far_as_the_links_need(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    order = random.Random(0).sample(range(200), 200)
-    edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(301, 300)]
+    order = random.Random(0).sample(range(3000), 3000)
+    edges = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(5001, 5000)]
     roots = dict(connected_components(spark.createDataFrame(edges, "node long, root long")).collect())
-    assert roots == {**dict.fromkeys(range(1, 200), 0), 301: 300}
+    assert roots == {**dict.fromkeys(range(1, 3000), 0), 5001: 5000}
 
 
 def test_classes_of_the_stored_documents(spark, data_dir, stored_rows):

@@ -3,7 +3,8 @@
 import hashlib
 
 import corpus_pipeline
-from eigenlens.llm.documents import DOCUMENT_COLUMNS, stored
+from eigenlens import storage
+from eigenlens.llm.documents import DOCUMENT_COLUMNS
 from tests.llm.corpus import awkward, documents, prose
 
 
@@ -25,7 +26,7 @@ def test_each_stage_acts_on_its_case_and_leaves_clean_documents_alone(spark, tmp
     docs, _ = awkward(spark, [*clean, *planted.values()])
     folder, expected = _folder(spark, tmp_path, docs), {*clean, *planted.values(), prose("no id")}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder))
+        docs = storage.stored(stage(spark, docs, folder))
         expected = expected - {planted[name]} | ({f"{prose('letter')} [EMAIL]"} if name == "personal_data" else set())
         assert tuple(docs.columns) == DOCUMENT_COLUMNS and {row.text for row in docs.collect()} == expected
     digests = sorted(row.decoded_sha256 for row in corpus_pipeline.run(spark, folder).collect())
