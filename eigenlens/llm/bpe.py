@@ -10,7 +10,7 @@ Decoding looks up each id's bytes in a literal array and concatenates them.
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -246,17 +246,16 @@ def encode(
     shared_ranks, encoded_docs = context.broadcast(dict(ranks)), _encoded_docs(ranks)
 
     def encode_with(texts: DataFrame, encoded: Sequence[pa.RecordBatch]) -> DataFrame:
-        lookup, id_type = context.broadcast(_as_lookup(encoded)), texts.schema["doc_id"].dataType.simpleString()
+        shared, id_type = context.broadcast(encoded), texts.schema["doc_id"].dataType.simpleString()
 
-        def split(rows: pa.RecordBatch) -> pa.RecordBatch:
-            columns = _split_block(rows, pattern, shared_ranks.value, lookup.value)
-            return pa.record_batch(columns, names=["docs", "known", "packed", "words"])
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lookup = _as_lookup(shared.value)
+            for rows in text_slices(batches, block_bytes):
+                columns = _split_block(rows, pattern, shared_ranks.value, lookup)
+                yield pa.record_batch(columns, names=["docs", "known", "packed", "words"])
 
         lists = "known array<array<int>>, packed array<binary>, words array<array<int>>"
-        blocks = texts.mapInArrow(
-            lambda batches: map(split, text_slices(batches, block_bytes)),
-            f"docs array<struct<doc_id: {id_type}, layout: array<int>>>, {lists}",
-        )
+        blocks = texts.mapInArrow(split, f"docs array<struct<doc_id: {id_type}, layout: array<int>>>, {lists}")
         in_runs = blocks.select(F.inline(encoded_docs))
         return in_runs.select("doc_id", F.flatten("runs").alias("ids"), _joined(F.col("packed")).alias("packed_ids"))
 
