@@ -131,9 +131,9 @@ def _overlaps(owners: np.ndarray, values: np.ndarray, n_sets: int) -> np.ndarray
     kept = recurs[column]
     owners, column = owners[kept], (np.cumsum(recurs) - 1)[column[kept]]
     order = np.argsort(column // _COLUMNS_AT_ONCE, kind="stable")
-    shared = np.zeros((n_sets, n_sets), np.int32)
+    shared, width = np.zeros((n_sets, n_sets), np.int32), min(_COLUMNS_AT_ONCE, recurs.sum())
     for some in np.split(order, np.cumsum(np.bincount(column // _COLUMNS_AT_ONCE))[:-1]):
-        incidence = np.zeros((n_sets, min(_COLUMNS_AT_ONCE, recurs.sum())), np.float32)
+        incidence = np.zeros((n_sets, width), np.float32)
         incidence[owners[some], column[some] % _COLUMNS_AT_ONCE] = 1
         shared += (incidence @ incidence.T).astype(np.int32)
     return shared
