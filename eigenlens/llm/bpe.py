@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eigenlens import storage
 from eigenlens.llm.documents import whole_text
-from eigenlens.llm.expressions import let, literal
+from eigenlens.llm.expressions import compact_literal, let, literal
 from eigenlens.llm.frequencies import count_words, most_frequent
 from eigenlens.llm.words import Words, as_binaries, as_lists, bounds_of, from_binaries, string_hashes, text_slices
 
@@ -83,13 +83,16 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
     Spark searches a map entry by entry, so it is cut into maps of a few entries: the pair of ``left``
     and ``right`` is in the map at ``left XOR right``, under the key ``left``.
     """
-    maps: list[dict | None] = [None] * (1 << max(ranks.values()).bit_length())
+    entries = array("i")
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                maps[left ^ right] = {**(maps[left ^ right] or {}), left: rank - _RANK_SHIFT}
-    return literal(maps, "array<map<string, int>>")
+                entries.extend((left ^ right, left, rank - _RANK_SHIFT))
+    rows = np.asarray(entries).reshape(-1, 3)
+    places, lefts, shifted = rows[rows[:, 0].argsort(kind="stable")].T
+    offsets = np.searchsorted(places, np.arange((1 << max(ranks.values()).bit_length()) + 1))
+    return compact_literal(pa.MapArray.from_arrays(offsets, pa.array(lefts), pa.array(shifted)))
 
 
 def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
@@ -100,7 +103,7 @@ def _fold_merges(byte_ids: Column, rank_map: Column) -> Column:
     """
 
     def rank_of(left: Column, right: Column) -> Column:
-        return rank_map[left.bitwiseXOR(right)][left.cast("string")]
+        return rank_map[left.bitwiseXOR(right)][left]
 
     def merge(state: Column, best: Column) -> Column:
         merged = best + _RANK_SHIFT
@@ -272,11 +275,11 @@ def _joined(pieces: Column) -> Column:
 
 
 def _concatenate(ids: Column, pieces: Mapping[int, bytes]) -> Column:
-    encoded = [base64.b64encode(pieces[no]).decode() if no in pieces else None for no in range(max(pieces) + 1)]
-    table = literal(encoded, "array<binary>")
+    by_id = list(map(pieces.get, range(max(pieces) + 1)))
+    table = compact_literal(pa.array(by_id, pa.binary()))
     joined = _joined(F.transform(ids, lambda no: F.get(table, no)))
-    unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(encoded))
-    if gaps := [no for no, piece in enumerate(encoded) if piece is None]:
+    unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(by_id))
+    if gaps := [no for no, piece in enumerate(by_id) if piece is None]:
         unknown |= F.arrays_overlap(ids, literal(gaps, "array<int>"))
     return F.when(unknown, F.raise_error("an id belongs to no token")).otherwise(joined)
 

@@ -4,7 +4,8 @@ import json
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +19,20 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type, {"mode": "FAILFAST"})
 
 
+def compact_literal(values: pa.Array) -> Column:
+    """A literal array of very many ``values``, in Spark's binary row format.
+
+    An ordinary literal holds an object for each entry and spells them all out in every text of its
+    plan, which for a vocabulary takes hundreds of megabytes. This one is a single block of bytes.
+    """
+    spark = SparkSession.active()
+    table = spark.createDataFrame(pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)}))._jdf
+    block = table.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    sql = spark._jvm.org.apache.spark.sql
+    constant = sql.catalyst.expressions.Literal(block, table.schema().head().dataType())
+    return Column(sql.classic.ExpressionUtils.column(constant))
+
+
 def places(values: Column, test: Callable[[Column], Column]) -> Column:
     """The indexes, from 0, of the ``values`` that pass ``test``."""
     return F.array_compact(F.transform(values, lambda value, index: F.when(test(value), index)))
