@@ -14,7 +14,7 @@ from eigenlens.operators.batches import to_arrays
 from eigenlens.operators.classification import Classifier
 from eigenlens.operators.clustering import kmeans
 from eigenlens.operators.embedding import tsne_map
-from eigenlens.operators.neighbours import nearest_neighbours
+from eigenlens.operators.neighbours import nearest_neighbours, neighbour_graph
 from eigenlens.operators.runtime import RuntimeModel
 from eigenlens.plans.learning import draw_map, train_on_store
 from eigenlens.queries import images, inputs, learning
@@ -143,6 +143,29 @@ def test_overlapping_partitions_find_the_neighbours_that_one_parts(spark):
     assert recall(1) < 0.8 and recall(8) > 0.98
 
 
+def _recall(spark, search, matrix, count, **options):
+    nodes = _vectors(spark, matrix).withColumnRenamed("image_id", "node")
+    graph = dict(search(nodes, np.zeros(matrix.shape[1]), len(matrix), count, **options).collect())
+    nearest = np.argsort(np.vecdot(matrix, matrix) - 2 * matrix @ matrix.T, axis=1)[:, 1 : count + 1]
+    return np.mean([np.isin(true, [one.other for one in graph[node]]) for node, true in enumerate(nearest)])
+
+
+def test_partitions_are_added_until_the_true_neighbours_are_found(spark):
+    matrix = np.random.default_rng(0).normal(size=(3000, 12))
+    assert _recall(spark, nearest_neighbours, matrix, 10, cell_rows=64) < 0.8
+    assert 0.9 <= _recall(spark, neighbour_graph, matrix, 10, cell_rows=64) < 1
+
+
+def test_rows_that_no_plane_parts_are_searched_exactly(spark):
+    on_one_ray = np.outer(np.random.default_rng(0).permutation(2100) + 1.0, [1, 2])
+    assert _recall(spark, neighbour_graph, on_one_ray, 4) == 1
+
+
+def test_wide_rows_get_cells_as_large_as_narrow_ones(spark):
+    matrix = np.random.default_rng(0).normal(size=(300, 100_352))
+    assert _recall(spark, nearest_neighbours, matrix, 3, partitions=1) == 1
+
+
 def test_the_map_keeps_neighbours_better_than_the_plane(spark, data_dir):
     ids, _, _, matrix = _archive(data_dir)
     places = matrix_of(learning.tsne_embedding(spark, data_dir), "image_id", ids, "tsne1", "tsne2")
