@@ -2,9 +2,10 @@
 
 A text is cut into strides. A window is one stride together with the one before it, so windows overlap
 by half: each token is predicted once, from at least a stride of context where the text has as much.
+A prediction takes two softmaxes of the hidden state: one over classes of symbols, and one within the class.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,7 +35,8 @@ class Attention:
     """The shape of the model. Its parameters are one flat vector, which makes them easy to average.
 
     With one head, the key projection folds into the query's and the value projection into the hidden layer.
-    Positions enter as a learned bias for each distance.
+    Positions enter as a learned bias for each distance. Target symbols are numbered class by class, and
+    ``class_sizes`` tells how many each class has, at least one. Without it, each class is one symbol.
     """
 
     n_inputs: int = 2048
@@ -42,8 +44,16 @@ class Attention:
     width: int = 16
     hidden: int = 32
     stride: int = 16
+    class_sizes: tuple[int, ...] = ()
+
+    def _class_bounds(self) -> np.ndarray:
+        return bounds_of(self.class_sizes or (1,) * self.n_classes)
+
+    def _symbol_classes(self) -> np.ndarray:
+        return np.repeat(np.arange(self.n_classes, dtype=np.int16), np.diff(self._class_bounds()))
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
+        n_symbols = self._class_bounds()[-1]
         return {
             "embedding": (self.n_inputs, self.width),
             "query": (self.width, self.width),
@@ -53,6 +63,8 @@ class Attention:
             "hidden_bias": (self.hidden,),
             "output": (self.hidden, self.n_classes),
             "output_bias": (self.n_classes,),
+            "member": (n_symbols, self.hidden),
+            "member_bias": (n_symbols,),
         }
 
     def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -61,15 +73,17 @@ class Attention:
         parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1])
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
-    def initial(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict each class by its overall share, whatever the context."""
-        random = np.random.default_rng(seed)
+    def initial(self, shares: np.ndarray, seed: int) -> np.ndarray:
+        """Parameters that predict each symbol by its overall share, whatever the context."""
+        random, classes = np.random.default_rng(seed), self._symbol_classes()
+        class_shares = np.bincount(classes, shares, self.n_classes)
         flat = np.zeros(sum(np.prod(shape) for shape in self._shapes().values()), np.float32)
         weights = self.named(flat)
         for name in ("embedding", "query", "from_token", "from_context"):
             weights[name][:] = random.normal(0, self.width**-0.5, weights[name].shape)
         weights["distance_bias"][:] = -2 * np.log(np.maximum(1, np.arange(2 * self.stride)))
         weights["output_bias"][:] = np.log(np.maximum(class_shares, 1e-9))
+        weights["member_bias"][:] = np.log(shares / class_shares[classes])
         return flat
 
     def windows(self, inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> Windows:
@@ -106,14 +120,31 @@ class Attention:
         logits += weights["output_bias"]
         return seen, tokens, queries, attention, context, hidden, _exp(logits)
 
+    def _within_classes(
+        self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Windows
+    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+        """Per class of several symbols: the tokens in it, its symbols, their odds, and the targets' places in those."""
+        targets, bounds, real = batch.targets.ravel(), self._class_bounds(), np.flatnonzero(batch.real)
+        classes = self._symbol_classes()[targets[real]]
+        ordered, ends = real[np.argsort(classes, kind="stable")], bounds_of(np.bincount(classes, None, self.n_classes))
+        for each in np.flatnonzero((np.diff(bounds) > 1) & (np.diff(ends) > 0)):
+            rows, members = ordered[ends[each] : ends[each + 1]], slice(bounds[each], bounds[each + 1])
+            logits = hidden[rows] @ weights["member"][members].T
+            logits += weights["member_bias"][members]
+            yield rows, members, _exp(logits), (np.arange(len(rows)), targets[rows] - members.start)
+
     def log_probabilities(self, flat: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in the order of the texts."""
         weights, found = self.named(flat), np.empty(windows.targets.shape, flat.dtype)
         for start in range(0, len(found), BATCH_WINDOWS):
             rows = slice(start, start + BATCH_WINDOWS)
-            odds = self._forward(weights, windows.take(rows))[-1]
-            chosen = np.take_along_axis(odds, windows.targets[rows].reshape(-1, 1), axis=1)
-            found[rows] = np.log(chosen / _row_sums(odds)).reshape(-1, self.stride)
+            batch = windows.take(rows)
+            *_, hidden, odds = self._forward(weights, batch)
+            chosen = np.take_along_axis(odds, self._symbol_classes()[batch.targets].reshape(-1, 1), axis=1)
+            logs = np.log(chosen / _row_sums(odds)).ravel()
+            for inside, _, odds, targets in self._within_classes(weights, hidden, batch):
+                logs[inside] += np.log(odds[targets] / odds.sum(axis=1))
+            found[rows] = logs.reshape(-1, self.stride)
         return found[windows.real]
 
     def gradient(self, flat: np.ndarray, batch: Windows) -> np.ndarray:
@@ -123,8 +154,14 @@ class Attention:
         seen, tokens, queries, attention, context, hidden, d_logits = self._forward(weights, batch)
         share = (batch.real.reshape(-1, 1) / batch.real.sum()).astype(flat.dtype)
         d_logits *= share / _row_sums(d_logits)
-        d_logits[np.arange(len(d_logits)), batch.targets.ravel()] -= share.ravel()
-        d_hidden = (d_logits @ weights["output"].T) * (1 - hidden * hidden)
+        d_logits[np.arange(len(d_logits)), self._symbol_classes()[batch.targets.ravel()]] -= share.ravel()
+        d_hidden, each_share = d_logits @ weights["output"].T, share.max()
+        for rows, members, d_members, targets in self._within_classes(weights, hidden, batch):
+            d_members *= each_share / d_members.sum(axis=1, keepdims=True)
+            d_members[targets] -= each_share
+            d_hidden[rows] += d_members @ weights["member"][members]
+            of["member"][members], of["member_bias"][members] = d_members.T @ hidden[rows], _column_sums(d_members)
+        d_hidden *= 1 - hidden * hidden
         d_context = d_hidden @ weights["from_context"].T
         d_scores = d_context.reshape(queries.shape) @ np.ascontiguousarray(seen.mT)
         d_scores -= _row_sums((d_context * context).reshape(queries.shape))

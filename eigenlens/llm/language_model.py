@@ -2,7 +2,8 @@
 
 The model reads subword ids. A softmax over 50,000 of them would cost a thousand times more than the
 attention, so it is factored (Goodman, 2001): the network predicts a class of subwords that begin alike,
-and corpus counts share the class out among its members.
+and then the subword within that class, both from the context. Every id that occurs in training is a symbol
+of its own, as input and as target. Only the ids of a class that never occur share one, in equal parts.
 
 Training is local SGD. In each round every task continues from the same parameters on its own rows, and
 Spark averages the results. The rounds together see every training token once; nothing is sampled.
@@ -103,40 +104,43 @@ def _alphabetical_classes(ranks: Mapping[bytes, int], shares: np.ndarray, n_clas
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network and, for each subword id, its input row, its class and its log probability within the class."""
+    """The network and, for each subword id, its symbol, its class, and the logarithm of its overall share of each."""
 
     subwords: Subwords
     network: Attention
     parameters: np.ndarray
-    input_rows: np.ndarray
+    symbols: np.ndarray
     classes: np.ndarray
+    within_symbol: np.ndarray
     within_class: np.ndarray
 
     @classmethod
     def untrained(cls, counts: DataFrame, ranks: Mapping[bytes, int], network: Attention, seed: int) -> "LanguageModel":
-        """A model that knows subword frequencies alone. Rare subwords share the input row of their class."""
+        """A model that knows subword frequencies alone. ``network`` is given as many symbols as the corpus needs."""
         subwords = Subwords.of(counts, ranks)
-        shares = subwords.count(counts) + 0.05
+        occurrences = subwords.count(counts)
+        shares = occurrences + 0.05
         shares /= shares.sum()
         classes = _alphabetical_classes(ranks, shares, network.n_classes)
-        class_shares = np.bincount(classes, shares, network.n_classes)
-        input_rows = classes.astype(np.min_scalar_type(network.n_inputs))
-        frequent = np.argsort(-shares, kind="stable")[: network.n_inputs - network.n_classes]
-        input_rows[frequent] = network.n_classes + np.arange(len(frequent))
-        within_class = np.log(shares / class_shares[classes]).astype(np.float32)
-        return cls(subwords, network, network.initial(class_shares, seed), input_rows, classes, within_class)
+        identities = np.column_stack([classes, np.where(occurrences > 0, np.arange(len(shares)), -1)])
+        distinct, symbols = np.unique(identities, axis=0, return_inverse=True)
+        symbols = symbols.ravel().astype(np.min_scalar_type(len(distinct)))
+        class_sizes = tuple(np.unique(distinct[:, 0], return_counts=True)[1].tolist())
+        network = replace(network, n_inputs=len(distinct), n_classes=len(class_sizes), class_sizes=class_sizes)
+        within = (np.log(shares / np.bincount(each, shares)[each]).astype(np.float32) for each in (symbols, classes))
+        return cls(subwords, network, network.initial(np.bincount(symbols, shares), seed), symbols, classes, *within)
 
     def _windows(self, tokens: Words) -> tuple[Windows, np.ndarray, np.ndarray]:
         spelled = self.subwords.spell(tokens.vocabulary).take(tokens.ids)
         ids, bounds = spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[tokens.bounds]
         # Every text closes with the end id, so shifting by one also opens every text with it.
-        inputs = np.roll(self.input_rows[ids], 1)
-        return self.network.windows(inputs, self.classes[ids], bounds), ids, bounds
+        symbols = self.symbols[ids]
+        return self.network.windows(np.roll(symbols, 1), symbols, bounds), ids, bounds
 
     def log10_probabilities(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log probability, its end included, and its number of subwords."""
         windows, ids, bounds = self._windows(tokens)
-        each = self.network.log_probabilities(self.parameters, windows) + self.within_class[ids]
+        each = self.network.log_probabilities(self.parameters, windows) + self.within_symbol[ids]
         return run_sums(each, bounds) / math.log(10), np.diff(bounds).astype(np.int64)
 
     def trained_on(self, texts: DataFrame, rate: float, seed: int) -> "LanguageModel":
