@@ -26,21 +26,27 @@ from eigenlens.llm.words import map_texts, text_slices
 # Spelled out letter by letter, because matching without case would also take some letters outside ASCII.
 _NAMES = regex.sub("[a-z]", lambda found: f"[{found[0]}{found[0].upper()}]", "password|passwd|secret|token|api_?key")
 
+# The shortest value that a fixed rule labels, and so the shortest token that is scored.
+MIN_LENGTH = 12
+
 FIXED_RULES = (
     Rule(
         "assign",
         _NAMES,
         regex.compile(rf"""(?:{_NAMES})["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""),
-        lambda match: len(match[1]) >= 12,
+        lambda match: len(match[1]) >= MIN_LENGTH,
     ),
     Rule("access", "AKIA", regex.compile("(AKIA[A-Z0-9]{14,})")),
     Rule("hex", "[0-9a-f]{16}", regex.compile("([0-9a-f]{16,})")),
 )
 FIXED_KINDS = tuple(rule.kind for rule in FIXED_RULES)
 
-# Sixteen or more characters of the base64 alphabets, with dots inside and padding after.
+# Characters of the base64 alphabets, with dots inside and padding after. Padding counts, as in an assigned value.
 _CANDIDATES = Rule(
-    "candidate", "[A-Za-z0-9+/_.-]{16}", regex.compile("([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2})")
+    "candidate",
+    f"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH}}}",
+    regex.compile(f"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{MIN_LENGTH - 4},}}[A-Za-z0-9+/_-]={{0,2}})"),
+    lambda match: len(match[1]) >= MIN_LENGTH,
 )
 _N_SYMBOLS = 68
 
@@ -94,11 +100,18 @@ def harvest_examples(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataF
     return docs.select(whole_text()).mapInArrow(harvest, "label string, value string")
 
 
+def _has_layout(token: str, automaton: Automaton) -> bool:
+    """Whether a format explains ``token`` far better than any rotation of it, and so by more than its alphabet."""
+    least = automaton.bits(token) + MIN_MARGIN_BITS
+    return len(token) > 1 and all(automaton.bits(token[at:] + token[:at]) >= least for at in range(1, len(token)))
+
+
 def learn_formats(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_examples: int = 8) -> Formats:
     """Infer a format for each ``label`` that has ``min_examples`` distinct values or more.
 
     The fit takes a sample: per label, the ``max_examples`` values of least hash, none longer than
-    ``MAX_EXAMPLE_LENGTH``. Rows with a null are ignored, and repeated values count once.
+    ``MAX_EXAMPLE_LENGTH``. Rows with a null are ignored, and repeated values count once. Short keys often lack
+    digits and pass for ``ORDINARY``; those with the layout of a format are not learned as harmless.
     """
     usable = examples.select("label", "value").dropna().where(F.length("value") <= MAX_EXAMPLE_LENGTH).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value"))
@@ -106,9 +119,10 @@ def learn_formats(examples: DataFrame, max_examples: int = MAX_EXAMPLES, min_exa
     by_label = dict(sample.groupBy("label").agg(F.collect_list("value")).limit(MAX_LABELS + 1).collect())
     if len(by_label) > MAX_LABELS:
         raise ValueError(f"at most {MAX_LABELS} labels are allowed")
-    rivals = (infer(by_label.pop(ORDINARY, []), _N_SYMBOLS), infer([], _N_SYMBOLS))
+    ordinary = by_label.pop(ORDINARY, [])
     formats = {label: infer(values, _N_SYMBOLS) for label, values in by_label.items() if len(values) >= min_examples}
-    return Formats(formats, rivals)
+    harmless = [token for token in ordinary if not any(_has_layout(token, each) for each in formats.values())]
+    return Formats(formats, (infer(harmless, _N_SYMBOLS), infer([], _N_SYMBOLS)))
 
 
 def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: float = MIN_MARGIN_BITS) -> DataFrame:
@@ -116,7 +130,8 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
 
     A learned span has the kind ``like_<label>`` and a margin of at least ``min_margin`` bits; a fixed one
     has none. Spans are ordered by start, and on a tie by rule, learned ones last. ``formats`` defaults to
-    those of ``docs`` itself. Null and empty texts have no spans. Nothing is shuffled but the examples.
+    those of ``docs`` itself. Every token of ``MIN_LENGTH`` characters or more is scored. Null and empty texts
+    have no spans. Nothing is shuffled but the examples.
     """
     formats = formats or learn_formats(harvest_examples(docs))
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})

@@ -72,6 +72,14 @@ def test_a_format_learned_from_announced_keys_finds_bare_ones(spark):
     assert drawn[0] == drawn[1]
 
 
+@pytest.mark.parametrize(("length", "padding"), [(12, ""), (15, ""), (10, "==")])
+def test_bare_keys_as_short_as_announced_ones_are_found(spark, length, padding):
+    keys = [_key(no)[:length] + padding for no in range(220)]
+    texts = [*(f"use {key} for international shipments" for key in keys[:20]), *(f"token={key}" for key in keys[20:])]
+    for _, row in matched(find_secrets(documents(spark, texts)), list(enumerate(texts)))[:20]:
+        assert [tuple(span.values())[:3] for span in row["spans"]] == [("like_assign", 4, 4 + len(keys[0]))]
+
+
 def test_secrets_of_the_stored_documents(spark, data_dir, stored_rows):
     for text, row in matched(queries.secret_spans(spark, data_dir), stored_rows):
         spans = [":".join(map(str, span)) for span in _fixed_spans(text)]
