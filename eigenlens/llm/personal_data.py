@@ -10,6 +10,7 @@ numbers, and then finds local ones that no rule describes.
 from __future__ import annotations
 
 from bisect import bisect_left
+from hashlib import sha256
 from itertools import accumulate
 
 import pyarrow as pa
@@ -60,7 +61,7 @@ _IDENTIFIERS = Rule(
     "[0-9@_]",
     regex.compile(r"(?<![\w@+()./-])[\w+()./-]*?[0-9@_][\w@+()./-]*+(?: [(0-9][0-9().-]*+(?!\w))*+"),
 )
-_IDENTIFIER_LENGTHS = range(6, 65)
+MIN_IDENTIFIER_LENGTH = 6
 _CONTEXT_TOKEN = regex.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARACTERS = 80
 
@@ -76,6 +77,11 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return sorted(pattern for pattern in patterns if any(map(str.isalpha, pattern)))
 
 
+def _instance(value: str) -> str:
+    """The key of a value in the graph: itself in lower case, or its digest where that is shorter."""
+    return value.lower() if len(value) <= 64 else sha256(value.lower().encode()).hexdigest()
+
+
 def _mentions_in(matches: list[tuple[str, regex.Match]]) -> list[tuple]:
     """The seeds, and with a null kind the identifiers that overlap no seed."""
     seeds = sorted(match.span() for kind, match in matches if kind in SEED_KINDS)
@@ -85,9 +91,9 @@ def _mentions_in(matches: list[tuple[str, regex.Match]]) -> list[tuple]:
         value = match[0] if kind in SEED_KINDS else match[0].rstrip(" +()./-")
         start, end = match.start(), match.start() + len(value)
         if kind in SEED_KINDS:
-            mentions.append((kind, start, end, value.lower(), _patterns(match.string, start, end)))
-        elif len(value) in _IDENTIFIER_LENGTHS and reach[bisect_left(seeds, (end,))] <= start:
-            mentions.append((None, start, end, value.lower(), _patterns(match.string, start, end)))
+            mentions.append((kind, start, end, _instance(value), _patterns(match.string, start, end)))
+        elif len(value) >= MIN_IDENTIFIER_LENGTH and reach[bisect_left(seeds, (end,))] <= start:
+            mentions.append((None, start, end, _instance(value), _patterns(match.string, start, end)))
     return mentions
 
 
@@ -141,6 +147,9 @@ def find_personal_data(docs: DataFrame, rounds: int = 4, min_confidence: float =
     Seeds come first, by kind and then by start. Identifiers in a trusted pattern follow in the same order,
     with the kind ``like_<kind>``; if two kinds tie, the later in the alphabet is taken. Null and empty texts
     have no spans, and repeated rows add no evidence. The texts are read once and never shuffled.
+
+    An identifier has at least ``MIN_IDENTIFIER_LENGTH`` characters, which leaves out years and small counts,
+    and may be of any length beyond. Groups of digits with single spaces between them are one identifier.
     """
     mentions = storage.stored(extract_mentions(docs))
     patterns = learn_patterns(mentions, rounds, min_confidence)

@@ -65,6 +65,13 @@ def test_patterns_lead_to_instances_that_lead_to_patterns(spark, nothing_is_smal
     assert not after_one_round[0] and after_one_round[82]
 
 
+def test_identifiers_of_any_length_are_redacted_after_a_trusted_pattern(spark):
+    lists = [" ".join(f"555-{no:04}" for no in range(100, 100 + count)) for count in (7, 8, 500)]
+    values = [*lists, "x1" * 40, *(f"+1 202 555 01{no:02}" for no in range(40))]
+    redacted = redact(documents(spark, [f"phone {value} today" for value in values]))
+    assert [row.text for row in redacted.collect()] == ["phone [PHONE] today"] * len(values)
+
+
 def test_redaction_changes_only_the_spans(spark):
     texts = {
         "\U0001f350 a@example.org, +1 202.555.0.100 or 4111 1111 1111 1111.": "\U0001f350 [EMAIL], [PHONE] or [CARD].",
