@@ -17,26 +17,45 @@ from eigenlens.llm.documents import whole_text
 from eigenlens.llm.tool_calls import MARK, call_order, canonical, dependencies, parse_turn, violations
 from eigenlens.llm.words import map_texts
 from eigenlens.operators.batches import replace_columns
+from eigenlens.operators.ordering import number_rows
 from eigenlens.operators.skew import lookup_join
 
 PART_TURNS = 512
 
 
+def _cuts(places: DataFrame, part_turns: int) -> DataFrame:
+    """For each ``slot``, a turn number of a conversation: its ``section``, and how many ``pieces`` its turns fill.
+
+    The section follows from the count of earlier turns, which is taken without a conversation meeting in one task.
+    """
+    numbered = number_rows(places.distinct(), ["conversation", "place"])
+    starts = storage.stored(numbered.groupBy("conversation").agg(F.min("row_no").alias("start")))
+    slots = numbered.groupBy("conversation", "place.turn").agg(F.min("row_no").alias("first"), F.count("*").alias("n"))
+    return lookup_join(slots, starts, ["conversation"], "turn").select(
+        F.struct("conversation", "turn").alias("slot"),
+        F.floor((F.col("first") - F.col("start")) / part_turns).alias("section"),
+        F.ceil(F.col("n") / part_turns).alias("pieces"),
+    )
+
+
 def _placed_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     """``text`` with its ``place`` in the conversation and the ``part`` that it is written in.
 
-    A part is a range of turn numbers. If ties overfill one, it is cut further by turn and by hash.
+    A part holds ``part_turns`` counted turns. Those of one number stay together, unless they alone overfill
+    a part; then they are cut by hash.
     """
-    number = F.col("turn").cast("long")
+    number, conversation = F.col("turn").cast("long"), F.struct("conv_id").alias("conversation")
     place = F.struct(number.alias("turn"), "role", F.xxhash64(whole_text()).alias("text_hash"))
-    turn_range = F.floor(F.zeroifnull(number) / part_turns).alias("range")
-    span = F.struct(F.struct("conv_id").alias("conversation"), turn_range)
-    placed = turns.select(span.alias("span"), place.alias("place"), whole_text())
-    sizes = turns.groupBy(span.alias("span")).agg(F.ceil(F.count("*") / part_turns).alias("pieces"))
-    overfull = storage.materialize(sizes.where(F.col("pieces") > 2))
+    placed = turns.select(conversation, place.alias("place"), whole_text())
+    long = storage.materialize(turns.groupBy(conversation).count().where(F.col("count") > part_turns).drop("count"))
+    if long.isEmpty():
+        return placed.select(F.struct("conversation").alias("part"), "place", "text")
+    cuts = storage.stored(_cuts(lookup_join(placed.drop("text"), long, ["conversation"], "place"), part_turns))
+    slotted = placed.withColumn("slot", F.struct("conversation", "place.turn"))
     piece = F.struct(F.col("place.turn"), F.pmod("place.text_hash", "pieces").alias("piece"))
-    part = F.col("span").withField("cut", F.when(F.col("pieces").isNotNull(), piece))
-    return lookup_join(placed, overfull, ["span"], "place", "left").select(part.alias("part"), "place", "text")
+    cut = F.when(F.col("pieces") > 1, piece).alias("cut")
+    part = F.struct("conversation", F.zeroifnull("section").alias("section"), cut)
+    return lookup_join(slotted, cuts, ["slot"], "place", "left").select(part.alias("part"), "place", "text")
 
 
 def _mentions(placed: DataFrame) -> DataFrame:
@@ -122,7 +141,8 @@ def format_conversations(turns: DataFrame, schemas: Mapping[str, Mapping], part_
     ``first_turn``, ``n_messages``, ``n_calls``, ``problems`` and ``record``, the canonical JSON. Faulty calls
     and results stay in the record and are named in ``problems``, so the caller decides what to train on.
 
-    No task holds a whole conversation: each ``part_turns`` turn numbers are a record of their own, and
+    A conversation of up to ``part_turns`` turns is one record, however they are numbered. No task holds
+    a longer one whole: a new record begins at the first turn number after each ``part_turns`` turns, and
     links reach across them. Equal rows are one turn; different ones of one number are ordered by role
     and hash. Null turn numbers come first, a null role is "unknown", a null text is empty, and null
     conversation ids are one conversation. Other columns are ignored. No turns give no rows.

@@ -93,6 +93,19 @@ def test_long_conversations_and_floods_of_ties_are_parted_but_stay_linked(spark)
     assert sum(row.n_messages for row in rows) == 241 and max(row.n_messages for row in rows) < 25
 
 
+def test_turns_are_counted_however_they_are_numbered(spark, nothing_is_small):
+    full = [(1, turn, "user", str(turn)) for turn in (None, *range(-4000, 5000, 1000))]
+    longer = [(None, turn, "user", str(turn)) for turn in (None, *range(300, 7500, 300))]
+    rows = _format(spark, full * 3 + longer + [(2, 0, "user", "a"), (2, 10**12, "user", "b")], part_turns=10)
+    assert {row[:2]: row.n_messages for row in rows} == {
+        (1, None): 10,
+        (2, 0): 2,
+        (None, None): 10,
+        (None, 3000): 10,
+        (None, 6000): 5,
+    }
+
+
 def test_nulls_and_empty_tables(spark):
     (row,) = _format(spark, [(None, 0, "user", "x" * 300_000), (None, None, None, None), (None, 0, "system", "")])
     messages = json.loads(row.record)["messages"]
