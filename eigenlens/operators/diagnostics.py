@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from eigenlens.operators.batches import blocks, replace_columns, to_arrays, to_matrix, to_packed
 from eigenlens.operators.decomposition import MIN_ROWS, NEGLIGIBLE, Fit, fit_moments, require_rows
 from eigenlens.operators.matrix import FeatureMatrix
-from eigenlens.operators.moments import Moments, group_moments, read_moments, total_of
+from eigenlens.operators.moments import Moments, group_moments, merge_moments, read_moments, total_of
 from eigenlens.operators.skew import MAX_BROADCAST_BYTES, salted_join
+from eigenlens.session import task_count
 from eigenlens.storage import materialize
 
 # Lengths under this are rounding noise.
@@ -159,17 +160,38 @@ def group_stability(vectors: DataFrame, by: str, components: int = 2) -> DataFra
     return replace_columns(fitted, ["axes"], "cosines array<double>", lambda: compare)
 
 
+def _running_moments(daily: DataFrame, day: str) -> DataFrame:
+    """Per day, the ``moments`` of all rows up to it. Each month goes on from the totals of earlier months and years."""
+
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        month = so_far = None
+        for row in blocks(batches, max_rows=1):
+            (moments,) = read_moments(row["moments"])
+            so_far = so_far + moments if row["month"][0] == month else moments
+            month = row["month"][0]
+            if row["day"][0].is_valid:
+                yield pa.record_batch({day: row["day"], "moments": [so_far.to_bytes()]})
+
+    days = daily.select(F.trunc(day, "month").alias("month"), F.col(day).alias("day"), "moments")
+    months = materialize(merge_moments(days, "month").withColumn("year", F.trunc("month", "year")))
+    years = merge_moments(months, "year").withColumnRenamed("year", "earlier")
+    calendar = months.select("year", "month")
+    of_months = calendar.join(months.withColumnRenamed("month", "earlier"), "year").where("earlier < month")
+    of_years = years.join(F.broadcast(calendar), F.col("earlier") < F.col("year"))
+    parts = days.unionByName(of_months.unionByName(of_years).select("month", "moments"), allowMissingColumns=True)
+    ordered = parts.repartition(task_count(daily.sparkSession), "month").sortWithinPartitions("month", "day")
+    return ordered.mapInArrow(accumulate, f"{day} date, moments binary")
+
+
 def variance_history(daily: DataFrame, day: str, components: int = 2) -> DataFrame:
     """Per day, for all rows up to it: n_rows, total_variance and the leading variances.
 
-    ``daily`` has one row of moments per date, so the calendar bounds this running merge.
+    ``daily`` has one row of moments per date. Tasks share the merging by month and the fits by day.
     """
 
-    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = None
+    def fit_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks(batches, max_rows=1):
-            (moments,) = read_moments(row["moments"])
-            so_far = moments if so_far is None else so_far + moments
+            (so_far,) = read_moments(row["moments"])
             if so_far.count >= MIN_ROWS:
                 fit = fit_moments(so_far, components)
                 total, *leading = _denoised(np.array([fit.total_variance, *fit.variances]))
@@ -178,4 +200,4 @@ def variance_history(daily: DataFrame, day: str, components: int = 2) -> DataFra
                 )
 
     schema = f"{day} date, n_rows bigint, total_variance double, variances array<double>"
-    return daily.repartition(1).sortWithinPartitions(day).mapInArrow(accumulate, schema)
+    return _running_moments(daily, day).repartition(task_count(daily.sparkSession), day).mapInArrow(fit_each, schema)
