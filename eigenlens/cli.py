@@ -61,6 +61,7 @@ ARGUMENTS = {
     "--key": {"help": "column that identifies a row; by default image_id, frame_id or path"},
     "--packed": {"action": "store_true", "help": "store float32 bytes, which are faster but opaque to SQL and jobs"},
     "--tolerance": {"type": float, "default": reduction.AXIS_TOLERANCE, "help": "relative residual of each axis"},
+    "--cache-bytes": {"type": int, "help": "disk for wide features; images beyond it are inferred in each pass"},
     "--prefix": {"help": "what the paths start with; by default store://<name of the folder>/"},
     "--all-images": {"action": "store_true", "help": "learn from every labelled image and hold none out"},
     "--nb-images": {"type": int, "help": "also write the runs of this image count, for a chart against workers"},
@@ -105,16 +106,16 @@ def _result(spark: SparkSession, args: Namespace) -> str:
 
 def _run(args: Namespace) -> reduction.Run:
     stamp = args.stamp or reduction.stamp_now()
-    return reduction.Run(args.target, args.nb_images, args.nb_workers, stamp, args.tolerance)
+    return reduction.Run(args.target, args.nb_images, args.nb_workers, stamp, args.tolerance, args.cache_bytes)
 
 
-@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance")
+@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance", "--cache-bytes")
 def pca(spark: SparkSession, args: Namespace) -> None:
     """Reduce images to principal components; write them as Parquet, with a timing report."""
     reduction.run_pca(spark, args.images, _network(spark, args), _run(args), args.components)
 
 
-@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance")
+@job("images", "nb_images", "nb_workers", "target", *NETWORK, "--components", "--stamp", "--tolerance", "--cache-bytes")
 def svd(spark: SparkSession, args: Namespace) -> None:
     """Project images on uncentered axes; write them as CSV, with a timing report."""
     reduction.run_svd(spark, args.images, _network(spark, args), _run(args), args.components)
