@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from eigenlens.functions.vectors import all_finite, is_vector, vector_status
 from eigenlens.operators.batches import ARRAY, Layout, blocks, to_arrays, to_matrix
 from eigenlens.operators.matrix import FeatureMatrix
+from eigenlens.session import use_small_batches
 
 MapShape = tuple[int, int, int]
 
@@ -39,6 +40,7 @@ def _finite_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows with finite features, in ``layout``. Those that pass through NumPy anyway are checked there."""
     if layout == ARRAY:
         return rows.where(all_finite(F.col("features")))
+    use_small_batches(rows.sparkSession)
     others, encode = rows.drop("features").schema, layout.encode
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
