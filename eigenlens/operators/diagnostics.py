@@ -177,7 +177,9 @@ def _running_moments(daily: DataFrame, day: str) -> DataFrame:
     years = merge_moments(months, "year").withColumnRenamed("year", "earlier")
     calendar = months.select("year", "month")
     of_months = calendar.join(months.withColumnRenamed("month", "earlier"), "year").where("earlier < month")
-    of_years = years.join(F.broadcast(calendar), F.col("earlier") < F.col("year"))
+    known = F.array(*(F.lit(year) for (year,) in calendar.select("year").distinct().collect())).cast("array<date>")
+    earlier = calendar.withColumn("earlier", F.explode(known)).where("earlier < year")
+    of_years = years.join(F.broadcast(earlier), "earlier")
     parts = days.unionByName(of_months.unionByName(of_years).select("month", "moments"), allowMissingColumns=True)
     ordered = parts.repartition(task_count(daily.sparkSession), "month").sortWithinPartitions("month", "day")
     return ordered.mapInArrow(accumulate, f"{day} date, moments binary")
