@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from eigenlens.functions.vectors import all_finite, is_vector, vector_status
 from eigenlens.operators.batches import ARRAY, Layout, blocks, to_arrays, to_matrix
 from eigenlens.operators.matrix import FeatureMatrix
-from eigenlens.session import use_small_batches
+from eigenlens.sources.tables import in_small_batches
 
 MapShape = tuple[int, int, int]
 
@@ -40,7 +40,6 @@ def _finite_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows with finite features, in ``layout``. Those that pass through NumPy anyway are checked there."""
     if layout == ARRAY:
         return rows.where(all_finite(F.col("features")))
-    use_small_batches(rows.sparkSession)
     others, encode = rows.drop("features").schema, layout.encode
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +48,8 @@ def _finite_rows(rows: DataFrame, layout: Layout) -> DataFrame:
             finite = np.isfinite(matrix).all(axis=1)
             yield batch.drop_columns("features").filter(finite).append_column("features", encode(matrix[finite]))
 
-    return rows.mapInArrow(check, StructType(others.fields + StructType.fromDDL(f"features {layout.data_type}").fields))
+    schema = StructType(others.fields + StructType.fromDDL(f"features {layout.data_type}").fields)
+    return in_small_batches(rows).mapInArrow(check, schema)
 
 
 def flatten_maps(maps: DataFrame, shape: MapShape = FULL_MAP_SHAPE, layout: Layout = ARRAY) -> DataFrame:

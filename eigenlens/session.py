@@ -23,9 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-WIDE_BATCH_BYTES = 4 << 20
-
 MAX_WAVES = 8
 MIN_TASK_BYTES = 128 << 20
 
@@ -53,16 +50,6 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     return build_session({**local, **(settings or {})})
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python ``WIDE_BATCH_BYTES`` at a time from now on, unless the session names a size itself.
-
-    Wide rows fill Spark's default of 64 MB, and every Python worker of a task holds several batches. Spark
-    reads the size from the session that runs a query, so it cannot be set for one step alone.
-    """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, WIDE_BATCH_BYTES)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, even before dynamic allocation has grown it."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -44,6 +44,9 @@ BULKY_SCAN_SETTINGS = {
 
 DEFAULT_BATCH_BYTES = 256 << 30
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BULKY_ARROW_BATCH = "4m"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -84,6 +87,18 @@ def scan_with(
     return empty_table(spark, scan.schema).unionByName(scan)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` in a side session that sends Python a few at a time, unless their own session names a batch size.
+
+    Bulky rows fill Spark's default of 64 MB, and every Python worker holds several batches. The size is that
+    of the session that runs a query, so the rows are not handed back.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None):
+        return rows
+    side = side_session(rows.sparkSession, {ARROW_BATCH_SETTING: BULKY_ARROW_BATCH})
+    return empty_table(side, rows.schema).unionByName(rows)
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: str | StructType, bulky: bool = False) -> DataFrame:
     """Read Parquet; ``bulky`` rows a few at a time."""
 

@@ -26,3 +26,4 @@ def test_pooling_holds_few_maps_at_once(spark, monkeypatch, chosen, most_rows):
     pooled = features.pool_channels(features.flatten_maps(maps, layout=SPARSE)).collect()
     assert pooled == [(number, [number] * 2048, [number] * 2048) for number in range(60)]
     assert too_large.value == 0
+    assert session.conf.get(BATCH_BYTES, None) == chosen
