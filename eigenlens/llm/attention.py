@@ -5,8 +5,9 @@ by half: each token is predicted once, from at least a stride of context where t
 A prediction takes two softmaxes of the hidden state: one over classes of symbols, and one within the class.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ from eigenlens.llm.words import bounds_of, ranges
 BATCH_WINDOWS = 256
 # Scores are held within this bound, which keeps a softmax finite at less cost than subtracting its maximum.
 _MAX_LOGIT = 30
+# So many parameters are updated at a time, which keeps them and their moments in the processor's cache.
+_UPDATE_BLOCK = 1 << 15
 
 
 class Windows(NamedTuple):
@@ -30,6 +33,22 @@ class Windows(NamedTuple):
         return Windows(*(field[rows] for field in self))
 
 
+class _WithinClasses(NamedTuple):
+    """The softmaxes within classes of the tokens ``rows``, which are sorted by class and have the states ``hidden``.
+
+    Their ``odds`` lie end to end, ``sizes`` for each token, with their ``sums`` and the places of the ``targets``.
+    A block is one class's part of the rows, its symbols, and its part of the odds as a matrix.
+    """
+
+    rows: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+    targets: np.ndarray
+    blocks: list[tuple[slice, slice, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Attention:
     """The shape of the model. Its parameters are one flat vector, which makes them easy to average.
@@ -115,38 +134,63 @@ class Attention:
         attention[batch.opens_text, :, : self.stride] = 0
         attention *= 1 / _row_sums(attention)
         context = (attention @ seen).reshape(-1, self.width)
-        hidden = np.tanh(tokens @ weights["from_token"] + context @ weights["from_context"] + weights["hidden_bias"])
-        logits = hidden @ weights["output"]
+        hidden = tokens @ weights["from_token"]
+        hidden += context @ weights["from_context"]
+        hidden += weights["hidden_bias"]
+        logits = np.tanh(hidden, out=hidden) @ weights["output"]
         logits += weights["output_bias"]
         return seen, tokens, queries, attention, context, hidden, _exp(logits)
 
     def _within_classes(
-        self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Windows
-    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
-        """Per class of several symbols: the tokens in it, its symbols, their odds, and the targets' places in those."""
-        targets, bounds, real = batch.targets.ravel(), self._class_bounds(), np.flatnonzero(batch.real)
-        classes = self._symbol_classes()[targets[real]]
-        ordered, ends = real[np.argsort(classes, kind="stable")], bounds_of(np.bincount(classes, None, self.n_classes))
-        for each in np.flatnonzero((np.diff(bounds) > 1) & (np.diff(ends) > 0)):
-            rows, members = ordered[ends[each] : ends[each + 1]], slice(bounds[each], bounds[each + 1])
-            logits = hidden[rows] @ weights["member"][members].T
-            logits += weights["member_bias"][members]
-            yield rows, members, _exp(logits), (np.arange(len(rows)), targets[rows] - members.start)
+        self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Windows, classes: np.ndarray
+    ) -> _WithinClasses:
+        """The second softmax of each real target, if its class in ``classes`` has several symbols."""
+        bounds = self._class_bounds()
+        rows = np.flatnonzero(batch.real.ravel() & (np.diff(bounds) > 1).take(classes))
+        rows = rows[np.argsort(classes[rows], kind="stable")]
+        hidden, classes = hidden.take(rows, axis=0), classes[rows].astype(np.intp)
+        sizes, ends = np.diff(bounds)[classes], np.searchsorted(classes, np.arange(self.n_classes + 1))
+        starts, blocks = bounds_of(sizes), []
+        odds, sums = np.empty(starts[-1], hidden.dtype), np.empty(len(rows), hidden.dtype)
+        for part, members, cells in zip(_slices(ends), _slices(bounds), _slices(starts[ends])):
+            if count := part.stop - part.start:
+                logits = hidden[part].dot(weights["member"][members].T, out=odds[cells].reshape(count, -1))
+                logits += weights["member_bias"][members]
+                blocks.append((part, members, logits))
+        _exp(odds)
+        for part, _, block in blocks:
+            np.add.reduce(block, axis=1, out=sums[part])
+        targets = starts[:-1] + batch.targets.take(rows) - bounds[classes]
+        return _WithinClasses(rows, hidden, odds, sizes, sums, targets, blocks)
 
     def log_probabilities(self, flat: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in the order of the texts."""
         weights, found = self.named(flat), np.empty(windows.targets.shape, flat.dtype)
+        symbol_classes = self._symbol_classes()
         for start in range(0, len(found), BATCH_WINDOWS):
             rows = slice(start, start + BATCH_WINDOWS)
             batch = windows.take(rows)
             *_, hidden, odds = self._forward(weights, batch)
-            chosen = np.take_along_axis(odds, self._symbol_classes()[batch.targets].reshape(-1, 1), axis=1)
-            logs = np.log(chosen / _row_sums(odds)).ravel()
-            for inside, _, odds, targets in self._within_classes(weights, hidden, batch):
-                logs[inside] += np.log(odds[targets] / odds.sum(axis=1))
+            classes = symbol_classes.take(batch.targets.ravel())
+            logs = np.log(odds.take(_places(odds, classes)) / _row_sums(odds).ravel())
+            within = self._within_classes(weights, hidden, batch, classes)
+            logs[within.rows] += np.log(within.odds[within.targets] / within.sums)
             found[rows] = logs.reshape(-1, self.stride)
         return found[windows.real]
 
+    def _member_gradient(
+        self, weights: dict[str, np.ndarray], of: dict[str, np.ndarray], within: _WithinClasses, share: float
+    ) -> np.ndarray:
+        """Fill in the gradients ``of`` the classes' members, and return that of the hidden states in ``within``."""
+        d_logits, d_hidden, ones = within.odds, np.empty_like(within.hidden), np.ones_like(within.sums)
+        d_logits *= np.repeat(share / within.sums, within.sizes)
+        d_logits[within.targets] -= share
+        for part, members, block in within.blocks:
+            block.dot(weights["member"][members], out=d_hidden[part])
+            block.T.dot(within.hidden[part], out=of["member"][members])
+            ones[part].dot(block, out=of["member_bias"][members])
+        return d_hidden
+
     def gradient(self, flat: np.ndarray, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of a batch."""
         weights, result = self.named(flat), np.zeros_like(flat)
@@ -154,29 +198,29 @@ class Attention:
         seen, tokens, queries, attention, context, hidden, d_logits = self._forward(weights, batch)
         share = (batch.real.reshape(-1, 1) / batch.real.sum()).astype(flat.dtype)
         d_logits *= share / _row_sums(d_logits)
-        d_logits[np.arange(len(d_logits)), self._symbol_classes()[batch.targets.ravel()]] -= share.ravel()
-        d_hidden, each_share = d_logits @ weights["output"].T, share.max()
-        for rows, members, d_members, targets in self._within_classes(weights, hidden, batch):
-            d_members *= each_share / d_members.sum(axis=1, keepdims=True)
-            d_members[targets] -= each_share
-            d_hidden[rows] += d_members @ weights["member"][members]
-            of["member"][members], of["member_bias"][members] = d_members.T @ hidden[rows], _column_sums(d_members)
+        classes = self._symbol_classes().take(batch.targets.ravel())
+        d_logits.ravel()[_places(d_logits, classes)] -= share.ravel()
+        d_hidden = d_logits @ weights["output"].T
+        of["output"][:], of["output_bias"][:] = hidden.T @ d_logits, _column_sums(d_logits)
+        within = self._within_classes(weights, hidden, batch, classes)
+        d_within = self._member_gradient(weights, of, within, share.max())
+        d_within += d_hidden.take(within.rows, axis=0)
+        d_hidden[within.rows] = d_within
         d_hidden *= 1 - hidden * hidden
         d_context = d_hidden @ weights["from_context"].T
         d_scores = d_context.reshape(queries.shape) @ np.ascontiguousarray(seen.mT)
         d_scores -= _row_sums((d_context * context).reshape(queries.shape))
         d_scores *= attention
         d_queries = (d_scores @ seen).reshape(tokens.shape)
-        d_seen = attention.mT @ d_context.reshape(queries.shape) + d_scores.mT @ queries
+        d_seen = attention.mT @ d_context.reshape(queries.shape)
+        d_seen += d_scores.mT @ queries
         d_tokens = d_hidden @ weights["from_token"].T + d_queries @ weights["query"].T
         d_seen[:, self.stride :] += d_tokens.reshape(queries.shape)
 
-        of["output"][:], of["output_bias"][:] = hidden.T @ d_logits, _column_sums(d_logits)
         of["from_token"][:], of["from_context"][:] = tokens.T @ d_hidden, context.T @ d_hidden
         of["query"][:], of["hidden_bias"][:] = tokens.T @ d_queries, _column_sums(d_hidden)
         np.add.at(of["distance_bias"], self._distances(), d_scores.sum(axis=0))
-        cells = batch.inputs.astype(np.intp)[:, :, None] * self.width + np.arange(self.width)
-        np.add.at(of["embedding"].ravel(), cells.ravel(), d_seen.ravel())
+        _add_rows(of["embedding"], batch.inputs.ravel().astype(np.intp), d_seen.reshape(-1, self.width))
         return result
 
     def train(self, flat: np.ndarray, data: Iterable[Windows], rate: float, seed: int) -> tuple[np.ndarray, int]:
@@ -187,15 +231,40 @@ class Attention:
             order = random.permutation(len(windows.real))
             n_tokens += int(windows.real.sum())
             for start in range(0, len(order), BATCH_WINDOWS):
-                # The offset keeps the moments of unused rows from decaying into slow subnormal numbers.
-                gradient = self.gradient(flat, windows.take(order[start : start + BATCH_WINDOWS])) + 1e-15
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient * gradient - square)
+                gradient = self.gradient(flat, windows.take(order[start : start + BATCH_WINDOWS]))
                 step += 1
-                flat -= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-6)
+                size = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                for first in range(0, len(flat), _UPDATE_BLOCK):
+                    _adam_step(*(each[first : first + _UPDATE_BLOCK] for each in (flat, gradient, mean, square)), size)
         return flat, n_tokens
 
 
+def _adam_step(flat: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
+    """Update the parameters and their moments in place."""
+    # The offset keeps the moments of unused rows from decaying into slow subnormal numbers.
+    gradient += 1e-15
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (gradient * gradient - square)
+    flat -= size * mean / (np.sqrt(square) + 1e-6)
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return list(starmap(slice, pairwise(bounds.tolist())))
+
+
+def _places(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where one column of each row lies in the flattened matrix."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``rows`` of ``table``, which may repeat. As complex numbers, two columns go at a time."""
+    if table.shape[1] % 2 == 0:
+        table, values = (each.view(np.result_type(each, np.complex64)) for each in (table, values))
+    for column, added in zip(table.T, values.T):
+        np.add.at(column, rows, added)
+
+
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
 

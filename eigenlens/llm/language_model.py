@@ -75,19 +75,25 @@ class Subwords:
         return _sum_vectors(word_counts.mapInArrow(tally, _VECTOR_ROWS), self.end + 1)
 
 
-_VECTOR_ROWS = "place long, value double"
+_VECTOR_ROWS = "block long, entries array<double>"
+_BLOCK_ENTRIES = 32
 
 
 def _vector_rows(vector: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(vector)
-    return pa.record_batch([places, vector[places]], names=["place", "value"])
+    """The blocks of a vector that are not all zero. A row for each entry would cost Spark far more than its sum."""
+    blocks = np.pad(vector, (0, -len(vector) % _BLOCK_ENTRIES)).reshape(-1, _BLOCK_ENTRIES)
+    filled = np.flatnonzero(blocks.any(axis=1))
+    entries = as_lists(blocks[filled].ravel(), _BLOCK_ENTRIES * np.arange(len(filled) + 1))
+    return pa.record_batch([filled, entries], names=["block", "entries"])
 
 
 def _sum_vectors(rows: DataFrame, size: int) -> np.ndarray:
     """Add up the tasks' vectors by a shuffle, so that one vector is collected however many tasks there are."""
-    sums, total = rows.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(size)
-    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return total
+    entries = F.array(*(F.sum(F.col("entries")[no]) for no in range(_BLOCK_ENTRIES)))
+    sums = rows.groupBy("block").agg(entries.alias("entries")).toArrow()
+    total = np.zeros((-(-size // _BLOCK_ENTRIES), _BLOCK_ENTRIES))
+    total[sums["block"].to_numpy()] = pc.list_flatten(sums["entries"]).to_numpy().reshape(-1, _BLOCK_ENTRIES)
+    return total.ravel()[:size]
 
 
 def _alphabetical_classes(ranks: Mapping[bytes, int], shares: np.ndarray, n_classes: int) -> np.ndarray:
