@@ -19,10 +19,10 @@ def _accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("outcome") == ACCEPTED).drop("outcome", "reason")
 
 
-def write_with_quarantine(rows: DataFrame, target: str, bulky: bool = False) -> DataFrame:
+def write_with_quarantine(rows: DataFrame, target: str, bulky: bool = False, codec: str | None = None) -> DataFrame:
     """Replace ``target`` with ``rows``, and return the good ones as written, without ``reason``."""
     outcome = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
-    return _accepted(write_table(rows.withColumn("outcome", outcome), target, bulky, partition_by="outcome"))
+    return _accepted(write_table(rows.withColumn("outcome", outcome), target, bulky, partition_by="outcome", codec=codec))
 
 
 def read_accepted(spark: SparkSession, target: str, schema: str, bulky: bool = False) -> DataFrame:
