@@ -33,6 +33,15 @@ class Windows(NamedTuple):
         return Windows(*(field[rows] for field in self))
 
 
+class _Classes(NamedTuple):
+    """Where the classes begin among the symbols, their ``sizes`` and ``members``, and the class ``of_symbol``."""
+
+    bounds: np.ndarray
+    sizes: np.ndarray
+    members: list[slice]
+    of_symbol: np.ndarray
+
+
 class _WithinClasses(NamedTuple):
     """The softmaxes within classes of the tokens ``rows``, which are sorted by class and have the states ``hidden``.
 
@@ -68,8 +77,10 @@ class Attention:
     def _class_bounds(self) -> np.ndarray:
         return bounds_of(self.class_sizes or (1,) * self.n_classes)
 
-    def _symbol_classes(self) -> np.ndarray:
-        return np.repeat(np.arange(self.n_classes, dtype=np.int16), np.diff(self._class_bounds()))
+    def _classes(self) -> _Classes:
+        bounds = self._class_bounds()
+        sizes = np.diff(bounds)
+        return _Classes(bounds, sizes, _slices(bounds), np.repeat(np.arange(self.n_classes, dtype=np.int16), sizes))
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         n_symbols = self._class_bounds()[-1]
@@ -94,7 +105,7 @@ class Attention:
 
     def initial(self, shares: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that predict each symbol by its overall share, whatever the context."""
-        random, classes = np.random.default_rng(seed), self._symbol_classes()
+        random, classes = np.random.default_rng(seed), self._classes().of_symbol
         class_shares = np.bincount(classes, shares, self.n_classes)
         flat = np.zeros(sum(np.prod(shape) for shape in self._shapes().values()), np.float32)
         weights = self.named(flat)
@@ -124,128 +135,166 @@ class Attention:
     def _distances(self) -> np.ndarray:
         return self.stride + np.arange(self.stride)[:, None] - np.arange(2 * self.stride)
 
-    def _forward(self, weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
+    def _biased(self, values: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """Add ``bias`` to each token's row in place, a stride at a time: NumPy is slow over many short rows."""
+        strides = values.reshape(-1, self.stride * len(bias))
+        strides += np.tile(bias, self.stride)
+        return values
+
+    def _by_window(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return (rows.reshape(-1, self.stride, len(matrix)) @ matrix).reshape(len(rows), -1)
+
+    def _forward(self, weights: dict[str, np.ndarray], batch: Windows, alone: bool = False) -> tuple[np.ndarray, ...]:
+        """BLAS may round a row by its place in a matrix. Windows taken ``alone`` do not depend on their batch."""
+
+        def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+            return self._by_window(rows, matrix) if alone else rows @ matrix
+
         distances = self._distances()
         seen = weights["embedding"].take(batch.inputs, axis=0)
-        tokens = seen[:, self.stride :].reshape(-1, self.width)
-        queries = (tokens @ weights["query"]).reshape(-1, self.stride, self.width)
-        attention = _exp(queries @ np.ascontiguousarray(seen.mT))
+        tokens, keys = seen[:, self.stride :].reshape(-1, self.width), np.ascontiguousarray(seen.mT)
+        queries = product(tokens, weights["query"]).reshape(-1, self.stride, self.width)
+        attention = _exp(queries @ keys)
         attention *= np.exp(weights["distance_bias"])[distances] * (distances >= 0)
         attention[batch.opens_text, :, : self.stride] = 0
         attention *= 1 / _row_sums(attention)
         context = (attention @ seen).reshape(-1, self.width)
-        hidden = tokens @ weights["from_token"]
-        hidden += context @ weights["from_context"]
-        hidden += weights["hidden_bias"]
-        logits = np.tanh(hidden, out=hidden) @ weights["output"]
-        logits += weights["output_bias"]
-        return seen, tokens, queries, attention, context, hidden, _exp(logits)
-
-    def _within_classes(
-        self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Windows, classes: np.ndarray
-    ) -> _WithinClasses:
-        """The second softmax of each real target, if its class in ``classes`` has several symbols."""
-        bounds = self._class_bounds()
-        rows = np.flatnonzero(batch.real.ravel() & (np.diff(bounds) > 1).take(classes))
-        rows = rows[np.argsort(classes[rows], kind="stable")]
-        hidden, classes = hidden.take(rows, axis=0), classes[rows].astype(np.intp)
-        sizes, ends = np.diff(bounds)[classes], np.searchsorted(classes, np.arange(self.n_classes + 1))
-        starts, blocks = bounds_of(sizes), []
-        odds, sums = np.empty(starts[-1], hidden.dtype), np.empty(len(rows), hidden.dtype)
-        for part, members, cells in zip(_slices(ends), _slices(bounds), _slices(starts[ends])):
-            if count := part.stop - part.start:
-                logits = hidden[part].dot(weights["member"][members].T, out=odds[cells].reshape(count, -1))
-                logits += weights["member_bias"][members]
-                blocks.append((part, members, logits))
-        _exp(odds)
-        for part, _, block in blocks:
-            np.add.reduce(block, axis=1, out=sums[part])
-        targets = starts[:-1] + batch.targets.take(rows) - bounds[classes]
-        return _WithinClasses(rows, hidden, odds, sizes, sums, targets, blocks)
+        hidden = product(tokens, weights["from_token"])
+        hidden += product(context, weights["from_context"])
+        np.tanh(self._biased(hidden, weights["hidden_bias"]), out=hidden)
+        odds = _exp(self._biased(product(hidden, weights["output"]), weights["output_bias"]))
+        return seen, keys, tokens, queries, attention, context, hidden, odds
 
     def log_probabilities(self, flat: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in the order of the texts."""
-        weights, found = self.named(flat), np.empty(windows.targets.shape, flat.dtype)
-        symbol_classes = self._symbol_classes()
+        weights, classes, found = self.named(flat), self._classes(), np.empty(windows.targets.shape, flat.dtype)
+        precise = {**weights, "member": weights["member"].astype(np.float64)}
         for start in range(0, len(found), BATCH_WINDOWS):
             rows = slice(start, start + BATCH_WINDOWS)
             batch = windows.take(rows)
-            *_, hidden, odds = self._forward(weights, batch)
-            classes = symbol_classes.take(batch.targets.ravel())
-            logs = np.log(odds.take(_places(odds, classes)) / _row_sums(odds).ravel())
-            within = self._within_classes(weights, hidden, batch, classes)
+            hidden, odds = self._forward(weights, batch, alone=True)[-2:]
+            numbers = classes.of_symbol.take(batch.targets.ravel())
+            logs = np.log(odds.take(_places(odds, numbers)) / _row_sums(odds).ravel())
+            # A class mixes the tokens of many windows. In double precision their order all but vanishes in rounding.
+            within = _within_classes(precise, classes, hidden, batch, numbers)
             logs[within.rows] += np.log(within.odds[within.targets] / within.sums)
             found[rows] = logs.reshape(-1, self.stride)
         return found[windows.real]
 
-    def _member_gradient(
-        self, weights: dict[str, np.ndarray], of: dict[str, np.ndarray], within: _WithinClasses, share: float
-    ) -> np.ndarray:
-        """Fill in the gradients ``of`` the classes' members, and return that of the hidden states in ``within``."""
-        d_logits, d_hidden, ones = within.odds, np.empty_like(within.hidden), np.ones_like(within.sums)
-        d_logits *= np.repeat(share / within.sums, within.sizes)
-        d_logits[within.targets] -= share
-        for part, members, block in within.blocks:
-            block.dot(weights["member"][members], out=d_hidden[part])
-            block.T.dot(within.hidden[part], out=of["member"][members])
-            ones[part].dot(block, out=of["member_bias"][members])
-        return d_hidden
-
     def gradient(self, flat: np.ndarray, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of a batch."""
-        weights, result = self.named(flat), np.zeros_like(flat)
-        of = self.named(result)
-        seen, tokens, queries, attention, context, hidden, d_logits = self._forward(weights, batch)
-        share = (batch.real.reshape(-1, 1) / batch.real.sum()).astype(flat.dtype)
-        d_logits *= share / _row_sums(d_logits)
-        classes = self._symbol_classes().take(batch.targets.ravel())
-        d_logits.ravel()[_places(d_logits, classes)] -= share.ravel()
+        result = np.zeros_like(flat)
+        self._fill_gradient(self.named(flat), self.named(result), self._classes(), batch)
+        return result
+
+    def _fill_gradient(
+        self, weights: dict[str, np.ndarray], of: dict[str, np.ndarray], classes: _Classes, batch: Windows
+    ) -> None:
+        """Fill in the gradients ``of`` all weights, which must be zero before."""
+        seen, keys, tokens, queries, attention, context, hidden, d_logits = self._forward(weights, batch)
+        share = hidden.dtype.type(1 / np.count_nonzero(batch.real))
+        shares, numbers = share * batch.real.reshape(-1, 1), classes.of_symbol.take(batch.targets.ravel())
+        d_logits *= shares / _row_sums(d_logits)
+        d_logits.ravel()[_places(d_logits, numbers)] -= shares.ravel()
         d_hidden = d_logits @ weights["output"].T
         of["output"][:], of["output_bias"][:] = hidden.T @ d_logits, _column_sums(d_logits)
-        within = self._within_classes(weights, hidden, batch, classes)
-        d_within = self._member_gradient(weights, of, within, share.max())
-        d_within += d_hidden.take(within.rows, axis=0)
-        d_hidden[within.rows] = d_within
-        d_hidden *= 1 - hidden * hidden
-        d_context = d_hidden @ weights["from_context"].T
-        d_scores = d_context.reshape(queries.shape) @ np.ascontiguousarray(seen.mT)
-        d_scores -= _row_sums((d_context * context).reshape(queries.shape))
+        within = _within_classes(weights, classes, hidden, batch, numbers)
+        d_hidden += _member_gradient(weights, of, within, share, len(hidden))
+        hidden *= hidden
+        d_hidden *= np.subtract(1, hidden, out=hidden)
+        of["from_token"][:], of["from_context"][:] = tokens.T @ d_hidden, context.T @ d_hidden
+        of["hidden_bias"][:] = _column_sums(d_hidden)
+
+        d_tokens, d_context = d_hidden @ weights["from_token"].T, d_hidden @ weights["from_context"].T
+        context *= d_context
+        d_scores = d_context.reshape(queries.shape) @ keys
+        d_scores -= _row_sums(context.reshape(queries.shape))
         d_scores *= attention
+        np.add.at(of["distance_bias"], self._distances().ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ seen).reshape(tokens.shape)
+        of["query"][:] = tokens.T @ d_queries
+        d_tokens += d_queries @ weights["query"].T
         d_seen = attention.mT @ d_context.reshape(queries.shape)
-        d_seen += d_scores.mT @ queries
-        d_tokens = d_hidden @ weights["from_token"].T + d_queries @ weights["query"].T
+        d_seen += np.matmul(d_scores.mT, queries, out=seen)
         d_seen[:, self.stride :] += d_tokens.reshape(queries.shape)
-
-        of["from_token"][:], of["from_context"][:] = tokens.T @ d_hidden, context.T @ d_hidden
-        of["query"][:], of["hidden_bias"][:] = tokens.T @ d_queries, _column_sums(d_hidden)
-        np.add.at(of["distance_bias"], self._distances(), d_scores.sum(axis=0))
         _add_rows(of["embedding"], batch.inputs.ravel().astype(np.intp), d_seen.reshape(-1, self.width))
-        return result
 
     def train(self, flat: np.ndarray, data: Iterable[Windows], rate: float, seed: int) -> tuple[np.ndarray, int]:
         """One pass of Adam over all of ``data``. Gives the new parameters and the number of tokens seen."""
-        flat, random = flat.copy(), np.random.default_rng(seed)
-        mean, square, step, n_tokens = np.zeros_like(flat), np.zeros_like(flat), 0, 0
+        flat, random, step, n_tokens = flat.copy(), np.random.default_rng(seed), 0, 0
+        gradient, mean, square = np.zeros((3, len(flat)), flat.dtype)
+        weights, of, classes = self.named(flat), self.named(gradient), self._classes()
+        cuts = range(_UPDATE_BLOCK, len(flat), _UPDATE_BLOCK)
+        blocks = list(zip(*(np.split(each, cuts) for each in (flat, gradient, mean, square))))
         for windows in data:
             order = random.permutation(len(windows.real))
-            n_tokens += int(windows.real.sum())
+            n_tokens += int(np.count_nonzero(windows.real))
             for start in range(0, len(order), BATCH_WINDOWS):
-                gradient = self.gradient(flat, windows.take(order[start : start + BATCH_WINDOWS]))
+                self._fill_gradient(weights, of, classes, windows.take(order[start : start + BATCH_WINDOWS]))
                 step += 1
                 size = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-                for first in range(0, len(flat), _UPDATE_BLOCK):
-                    _adam_step(*(each[first : first + _UPDATE_BLOCK] for each in (flat, gradient, mean, square)), size)
+                for block in blocks:
+                    _adam_step(*block, size)
         return flat, n_tokens
 
 
+def _within_classes(
+    weights: dict[str, np.ndarray], classes: _Classes, hidden: np.ndarray, batch: Windows, numbers: np.ndarray
+) -> _WithinClasses:
+    """The second softmax of each real target, if its class in ``numbers`` has several symbols."""
+    rows = np.flatnonzero(batch.real.ravel() & (classes.sizes > 1).take(numbers))
+    numbers = numbers.take(rows)
+    rows, counts = rows.take(numbers.argsort(kind="stable")), np.bincount(numbers, minlength=len(classes.sizes))
+    hidden, sizes, ends = hidden.take(rows, axis=0), classes.sizes.repeat(counts), bounds_of(counts)
+    starts, blocks = bounds_of(sizes), []
+    odds, sums = np.empty(starts[-1], hidden.dtype), np.empty(len(rows), hidden.dtype)
+    hidden = hidden.astype(weights["member"].dtype, copy=False)
+    for part, members, cells in zip(_slices(ends), classes.members, _slices(starts[ends])):
+        if count := part.stop - part.start:
+            logits = np.matmul(hidden[part], weights["member"][members].T, out=odds[cells].reshape(count, -1))
+            logits += weights["member_bias"][members]
+            blocks.append((part, members, logits))
+    _exp(odds)
+    for part, _, block in blocks:
+        np.add.reduce(block, axis=1, out=sums[part])
+    targets = starts[:-1] + batch.targets.take(rows) - classes.bounds[:-1].repeat(counts)
+    return _WithinClasses(rows, hidden, odds, sizes, sums, targets, blocks)
+
+
+def _member_gradient(
+    weights: dict[str, np.ndarray], of: dict[str, np.ndarray], within: _WithinClasses, share: float, n_tokens: int
+) -> np.ndarray:
+    """Fill in the gradients ``of`` the classes' members, and return what they add to that of each hidden state."""
+    d_logits, ones = within.odds, np.ones_like(within.sums)
+    # One more row, of zeros, stands for the tokens that have no second softmax.
+    d_hidden, positions = np.empty((len(ones) + 1, within.hidden.shape[1]), ones.dtype), np.full(n_tokens, len(ones))
+    d_hidden[-1], positions[within.rows] = 0, np.arange(len(ones))
+    d_logits *= np.repeat(share / within.sums, within.sizes)
+    d_logits[within.targets] -= share
+    for part, members, block in within.blocks:
+        block.dot(weights["member"][members], out=d_hidden[part])
+        block.T.dot(within.hidden[part], out=of["member"][members])
+        ones[part].dot(block, out=of["member_bias"][members])
+    return d_hidden.take(positions, axis=0)
+
+
 def _adam_step(flat: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, size: float) -> None:
-    """Update the parameters and their moments in place."""
+    """Update the parameters and their moments in place. The gradient serves as working space and is left at zero."""
     # The offset keeps the moments of unused rows from decaying into slow subnormal numbers.
     gradient += 1e-15
-    mean += 0.1 * (gradient - mean)
-    square += 0.01 * (gradient * gradient - square)
-    flat -= size * mean / (np.sqrt(square) + 1e-6)
+    change = gradient - mean
+    change *= 0.1
+    mean += change
+    gradient *= gradient
+    gradient -= square
+    gradient *= 0.01
+    square += gradient
+    np.sqrt(square, out=gradient)
+    gradient += 1e-6
+    np.multiply(size, mean, out=change)
+    change /= gradient
+    flat -= change
+    gradient.fill(0)
 
 
 def _slices(bounds: np.ndarray) -> list[slice]:
