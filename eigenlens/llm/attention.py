@@ -19,6 +19,10 @@ BATCH_WINDOWS = 256
 _MAX_LOGIT = 30
 # So many parameters are updated at a time, which keeps them and their moments in the processor's cache.
 _UPDATE_BLOCK = 1 << 15
+# Scoring gathers the tokens of a class from so many windows. One batch has too few to pay for the calls.
+_POOLED_WINDOWS = 2048
+# A class's tokens are scored in parts of about so many logits, however large or common the class is.
+_CLASS_BLOCK = 1 << 16
 
 
 class Windows(NamedTuple):
@@ -30,7 +34,7 @@ class Windows(NamedTuple):
     opens_text: np.ndarray
 
     def take(self, rows: slice | np.ndarray) -> "Windows":
-        return Windows(*(field[rows] for field in self))
+        return Windows(*(field[rows] if isinstance(rows, slice) else field.take(rows, axis=0) for field in self))
 
 
 class _Classes(NamedTuple):
@@ -144,41 +148,62 @@ class Attention:
     def _by_window(self, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         return (rows.reshape(-1, self.stride, len(matrix)) @ matrix).reshape(len(rows), -1)
 
-    def _forward(self, weights: dict[str, np.ndarray], batch: Windows, alone: bool = False) -> tuple[np.ndarray, ...]:
-        """BLAS may round a row by its place in a matrix. Windows taken ``alone`` do not depend on their batch."""
-
-        def product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-            return self._by_window(rows, matrix) if alone else rows @ matrix
-
-        distances = self._distances()
-        seen = weights["embedding"].take(batch.inputs, axis=0)
-        tokens, keys = seen[:, self.stride :].reshape(-1, self.width), np.ascontiguousarray(seen.mT)
-        queries = product(tokens, weights["query"]).reshape(-1, self.stride, self.width)
+    def _attend(
+        self, weights: dict[str, np.ndarray], queries: np.ndarray, seen: np.ndarray, opens_text: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        distances, keys = self._distances(), np.ascontiguousarray(seen.mT)
         attention = _exp(queries @ keys)
         attention *= np.exp(weights["distance_bias"])[distances] * (distances >= 0)
-        attention[batch.opens_text, :, : self.stride] = 0
+        attention[opens_text, :, : self.stride] = 0
         attention *= 1 / _row_sums(attention)
-        context = (attention @ seen).reshape(-1, self.width)
-        hidden = product(tokens, weights["from_token"])
-        hidden += product(context, weights["from_context"])
+        return keys, attention, (attention @ seen).reshape(-1, self.width)
+
+    def _forward(self, weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
+        seen = weights["embedding"].take(batch.inputs, axis=0)
+        tokens = seen[:, self.stride :].reshape(-1, self.width)
+        queries = (tokens @ weights["query"]).reshape(-1, self.stride, self.width)
+        keys, attention, context = self._attend(weights, queries, seen, batch.opens_text)
+        hidden = tokens @ weights["from_token"]
+        hidden += context @ weights["from_context"]
         np.tanh(self._biased(hidden, weights["hidden_bias"]), out=hidden)
-        odds = _exp(self._biased(product(hidden, weights["output"]), weights["output_bias"]))
+        odds = _exp(self._biased(hidden @ weights["output"], weights["output_bias"]))
         return seen, keys, tokens, queries, attention, context, hidden, odds
 
+    def _class_logs(
+        self, weights: dict[str, np.ndarray], batch: Windows, numbers: np.ndarray, hidden: np.ndarray
+    ) -> np.ndarray:
+        """The log probability of each token's class in ``numbers``. The tokens' states are written to ``hidden``.
+
+        BLAS may round a row by its place in a matrix. Multiplied one by one, windows do not depend on their batch.
+        """
+        seen, own = weights["embedding"].take(batch.inputs, axis=0), batch.inputs[:, self.stride :].astype(np.intp)
+        context = self._attend(weights, weights["symbol_query"].take(own, axis=0), seen, batch.opens_text)[-1]
+        mixed = self._by_window(context, weights["from_context"])
+        mixed += weights["symbol_hidden"].take(own.ravel(), axis=0)
+        np.tanh(self._biased(mixed, weights["hidden_bias"]), out=hidden)
+        odds = _exp(self._biased(self._by_window(hidden, weights["output"]), weights["output_bias"]))
+        return np.log(odds.take(_places(odds, numbers)) / _row_sums(odds).ravel())
+
     def log_probabilities(self, flat: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in the order of the texts."""
         weights, classes, found = self.named(flat), self._classes(), np.empty(windows.targets.shape, flat.dtype)
-        precise = {**weights, "member": weights["member"].astype(np.float64)}
-        for start in range(0, len(found), BATCH_WINDOWS):
-            rows = slice(start, start + BATCH_WINDOWS)
-            batch = windows.take(rows)
-            hidden, odds = self._forward(weights, batch, alone=True)[-2:]
-            numbers = classes.of_symbol.take(batch.targets.ravel())
-            logs = np.log(odds.take(_places(odds, numbers)) / _row_sums(odds).ravel())
-            # A class mixes the tokens of many windows. In double precision their order all but vanishes in rounding.
-            within = _within_classes(precise, classes, hidden, batch, numbers)
-            logs[within.rows] += np.log(within.odds[within.targets] / within.sums)
-            found[rows] = logs.reshape(-1, self.stride)
+        weights["symbol_query"] = weights["embedding"] @ weights["query"]
+        weights["symbol_hidden"] = weights["embedding"] @ weights["from_token"]
+        # A class mixes the tokens of many windows. In double precision their order all but vanishes in rounding.
+        weights["member"] = weights["member"].astype(np.float64)
+        hidden = np.empty((found[:_POOLED_WINDOWS].size, self.hidden), flat.dtype)
+        for pooled in _parts(len(found), _POOLED_WINDOWS):
+            pool, logs = windows.take(pooled), found[pooled].ravel()
+            numbers = classes.of_symbol.take(pool.targets.ravel())
+            for rows in _parts(len(pool.real), BATCH_WINDOWS):
+                tokens = slice(rows.start * self.stride, rows.stop * self.stride)
+                logs[tokens] = self._class_logs(weights, pool.take(rows), numbers[tokens], hidden[tokens])
+            order, counts = _by_class(classes, pool, numbers)
+            for of_class, members, size in zip(np.split(order, counts.cumsum()), classes.members, classes.sizes):
+                for part in _parts(len(of_class), _CLASS_BLOCK // size + 1):
+                    tokens = of_class[part]
+                    states, targets = hidden.take(tokens, axis=0), pool.targets.take(tokens)
+                    logs[tokens] += _member_logs(weights, members, states, targets)
         return found[windows.real]
 
     def gradient(self, flat: np.ndarray, batch: Windows) -> np.ndarray:
@@ -238,20 +263,32 @@ class Attention:
         return flat, n_tokens
 
 
+def _by_class(classes: _Classes, batch: Windows, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The real tokens whose class in ``numbers`` has several symbols, sorted by class, and how many each class has."""
+    rows = np.flatnonzero(batch.real.ravel() & (classes.sizes > 1).take(numbers))
+    numbers = numbers.take(rows)
+    return rows.take(numbers.argsort(kind="stable")), np.bincount(numbers, minlength=len(classes.sizes))
+
+
+def _member_logs(weights: dict[str, np.ndarray], members: slice, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log probability of each of ``targets`` among the ``members`` of the one class that they belong to."""
+    logits = (weights["member"][members] @ hidden.astype(np.float64).T).astype(hidden.dtype)
+    logits += weights["member_bias"][members, None]
+    odds, places = _exp(logits), (targets.astype(np.intp) - members.start) * len(targets) + np.arange(len(targets))
+    return np.log(odds.take(places) / _pairwise_sums(odds))
+
+
 def _within_classes(
     weights: dict[str, np.ndarray], classes: _Classes, hidden: np.ndarray, batch: Windows, numbers: np.ndarray
 ) -> _WithinClasses:
     """The second softmax of each real target, if its class in ``numbers`` has several symbols."""
-    rows = np.flatnonzero(batch.real.ravel() & (classes.sizes > 1).take(numbers))
-    numbers = numbers.take(rows)
-    rows, counts = rows.take(numbers.argsort(kind="stable")), np.bincount(numbers, minlength=len(classes.sizes))
+    rows, counts = _by_class(classes, batch, numbers)
     hidden, sizes, ends = hidden.take(rows, axis=0), classes.sizes.repeat(counts), bounds_of(counts)
     starts, blocks = bounds_of(sizes), []
     odds, sums = np.empty(starts[-1], hidden.dtype), np.empty(len(rows), hidden.dtype)
-    hidden = hidden.astype(weights["member"].dtype, copy=False)
     for part, members, cells in zip(_slices(ends), classes.members, _slices(starts[ends])):
         if count := part.stop - part.start:
-            logits = np.matmul(hidden[part], weights["member"][members].T, out=odds[cells].reshape(count, -1))
+            logits = hidden[part].dot(weights["member"][members].T, out=odds[cells].reshape(count, -1))
             logits += weights["member_bias"][members]
             blocks.append((part, members, logits))
     _exp(odds)
@@ -301,6 +338,10 @@ def _slices(bounds: np.ndarray) -> list[slice]:
     return list(starmap(slice, pairwise(bounds.tolist())))
 
 
+def _parts(total: int, size: int) -> list[slice]:
+    return list(starmap(slice, pairwise([*range(0, total, size), total])))
+
+
 def _places(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Where one column of each row lies in the flattened matrix."""
     return np.arange(0, matrix.size, matrix.shape[1]) + columns
@@ -326,3 +367,15 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _column_sums(values: np.ndarray) -> np.ndarray:
     return np.ones(len(values), values.dtype) @ values
+
+
+def _pairwise_sums(values: np.ndarray) -> np.ndarray:
+    """Column sums in eight strands that meet in pairs. Unlike ``sum``, it rounds a lone column as one among many."""
+    whole = len(values) // 8 * 8
+    if len(values) > 128:
+        half = whole // 16 * 8
+        return _pairwise_sums(values[:half]) + _pairwise_sums(values[half:])
+    sums = values[:whole].reshape(-1, 8, values.shape[1]).sum(axis=0)
+    while len(sums) > 1:
+        sums = sums[::2] + sums[1::2]
+    return sum(values[whole:], sums[0])

@@ -44,9 +44,11 @@ class Subwords:
 
     @classmethod
     def of(cls, docs: DataFrame, ranks: Mapping[bytes, int]) -> "Subwords":
-        encoding = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=dict(ranks), special_tokens={})
         sizes = np.zeros(max(ranks.values()) + 1, np.uint16)
         sizes[list(ranks.values())] = list(map(len, ranks))
+        # With no special token to search for, tiktoken stops at an empty match at every byte. No text yields this one.
+        end = {"<|end|>": len(sizes)}
+        encoding = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=dict(ranks), special_tokens=end)
         return cls(docs.sparkSession.sparkContext.broadcast(encoding), sizes)
 
     @property
@@ -56,7 +58,7 @@ class Subwords:
     def spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, in one call of the tokenizer. The empty word is the end of a text."""
         joined = pc.binary_join(as_lists(words, bounds_of([len(words)])), " ")[0].as_py()
-        ids = self.encoding.value.encode_to_numpy(f" {joined}").astype(np.int32)
+        ids = self.encoding.value.encode_to_numpy(f" {joined}", disallowed_special=()).astype(np.int32)
         lengths = pc.binary_length(words).to_numpy()
         bounds = np.searchsorted(bounds_of(self.sizes[ids]), bounds_of(lengths + 1))
         ids[bounds[:-1][lengths == 0]] = self.end

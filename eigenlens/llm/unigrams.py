@@ -31,8 +31,10 @@ def tokenize(texts: pa.Array) -> Words:
 
 def score_frequent(tokens: Words, frequent: pa.RecordBatch) -> list:
     """The columns of ``PARTIAL_SCORE``: what the ``frequent`` words add to each text, and its other words."""
-    index = pc.index_in(tokens.vocabulary, frequent["word"])
-    evidence = np.log10(2.0 * frequent["count"].take(index).fill_null(0).to_numpy() + 1).take(tokens.ids)
+    # Each call builds a hash table of the second argument, and a slice of a large corpus has the fewer words.
+    index, counts = pc.index_in(frequent["word"], tokens.vocabulary), np.zeros(len(tokens.vocabulary))
+    counts[index.drop_null().to_numpy()] = frequent["count"].filter(index.is_valid()).to_numpy()
+    evidence = np.log10(2 * counts + 1).take(tokens.ids)
     rare = np.flatnonzero(evidence == 0)
     rare_bounds = np.searchsorted(rare, tokens.bounds)
     rare_words = as_lists(tokens.vocabulary.take(tokens.ids[rare]), rare_bounds)
