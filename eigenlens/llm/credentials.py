op4_secret_scan: search only the passages that can hold a secret

Symptom: Scanning 0.51 GB of documents took 414 CPU seconds a GB, 378 of them in Python.
Evidence: The token pattern was retried at each letter of each short word. It took 9.5 s on one 53 MB file, against 0.5 s for the three fixed rules' patterns and all clues, while long tokens are 2% of the characters.
Fix: Cut each text down to its long runs of token characters and its assignments with one literal search, run the unchanged rules on those, and move the spans back to their places in the text.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 538 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.73 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4202 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 7.23 GB, longest task 66 -> 45 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 279 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,10 +7,13 @@ finds keys of a known format where nothing announces them.
 """
 
 import heapq
+import string
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -29,13 +32,14 @@ _NAMES = regex.sub("[a-z]", lambda found: f"[{found[0]}{found[0].upper()}]", "pa
 # The shortest value that a fixed rule labels, and so the shortest token that is scored.
 MIN_LENGTH = 12
 
+_ASSIGNMENTS = Rule(
+    "assign",
+    _NAMES,
+    regex.compile(rf"""(?:{_NAMES})["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""),
+    lambda match: len(match[1]) >= MIN_LENGTH,
+)
 FIXED_RULES = (
-    Rule(
-        "assign",
-        _NAMES,
-        regex.compile(rf"""(?:{_NAMES})["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""),
-        lambda match: len(match[1]) >= MIN_LENGTH,
-    ),
+    _ASSIGNMENTS,
     Rule("access", "AKIA", regex.compile("(AKIA[A-Z0-9]{14,})")),
     Rule("hex", "[0-9a-f]{16}", regex.compile("([0-9a-f]{16,})")),
 )
@@ -48,7 +52,14 @@ _CANDIDATES = Rule(
     regex.compile(f"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{MIN_LENGTH - 4},}}[A-Za-z0-9+/_-]={{0,2}})"),
     lambda match: len(match[1]) >= MIN_LENGTH,
 )
-_N_SYMBOLS = 68
+
+# Every match but an assignment lies within a run of MIN_LENGTH or more of these characters.
+_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
+_N_SYMBOLS = len(_TOKEN_CHARACTERS)
+
+# With each of them turned into "x", a run starts with a literal, which is many times faster to find than a class.
+_MARKS = bytes(ord("x" if chr(byte) in _TOKEN_CHARACTERS else " ") for byte in range(256))
+_LONG_RUN = regex.compile(b"x" * MIN_LENGTH + b"x*")
 
 ORDINARY = "ordinary"
 MAX_EXAMPLES = 500
@@ -71,6 +82,33 @@ class Formats:
         return label, min(rival.bits(token) for rival in self.rivals) - bits
 
 
+def _excerpts(batch: pa.RecordBatch) -> list[pa.Array]:
+    """The passages of each ``text`` that can hold a match, one to a line, and where in the text each starts.
+
+    A passage is a long run of token characters, in which an assignment counts with its spaces and quotes.
+    The rules find the same there as in the whole text, without being tried at each letter of each short word.
+    """
+    assigned = {row: [match.span() for _, match in matches] for row, matches in scan(batch["text"], [_ASSIGNMENTS])}
+    excerpts, starts = [], []
+    for row, text in enumerate(batch["text"].to_pylist()):
+        marks = bytearray(text, "ascii", "replace").translate(_MARKS)
+        for start, end in assigned.get(row, ()):
+            marks[start:end] = b"x" * (end - start)
+        runs = [run.span() for run in _LONG_RUN.finditer(marks)]
+        excerpts.append("\n".join([text[start:end] for start, end in runs]))
+        starts.append([start for start, _ in runs])
+    return [pa.array(excerpts, pa.string()), pa.array(starts, pa.list_(pa.int64()))]
+
+
+def _in_whole_text(spans: list[tuple], excerpt: str, starts: list[int]) -> Iterator[tuple]:
+    """``spans`` of an excerpt, moved to where they stand in the text that it was cut from."""
+    line_starts = [0, *accumulate(len(line) + 1 for line in excerpt.split("\n"))]
+    for kind, start, end, margin in spans:
+        line = bisect_right(line_starts, start) - 1
+        shift = starts[line] - line_starts[line]
+        yield kind, start + shift, end + shift, margin
+
+
 def _draw(value: str) -> int:
     """Spark's ``xxhash64`` of a string, so that a task and the whole job prefer the same examples."""
     return int.from_bytes(xxhash.xxh64_digest(value.encode(), 42), "big", signed=True)
@@ -85,7 +123,8 @@ def harvest_examples(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataF
     def harvest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = defaultdict(set)
         for batch in text_slices(batches):
-            for _, matches in scan(batch["text"], (*FIXED_RULES, _CANDIDATES)):
+            excerpts, _ = _excerpts(batch)
+            for _, matches in scan(excerpts, (*FIXED_RULES, _CANDIDATES)):
                 announced = {match[1] for kind, match in matches if kind in FIXED_KINDS}
                 for kind, value in ((kind, match[1]) for kind, match in matches if len(match[1]) <= MAX_EXAMPLE_LENGTH):
                     if kind in FIXED_KINDS:
@@ -137,8 +176,9 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
+        excerpts, starts = _excerpts(batch)
         best, spans = cache(formats.best), [[] for _ in range(batch.num_rows)]
-        for row, matches in scan(batch["text"], (*FIXED_RULES, _CANDIDATES)):
+        for row, matches in scan(excerpts, (*FIXED_RULES, _CANDIDATES)):
             for kind, match in sorted(matches, key=lambda found: found[1].start()):
                 if kind in FIXED_KINDS:
                     spans[row].append((kind, *match.span(), None))
@@ -146,6 +186,8 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
                 label, margin = best(match[0])
                 if margin >= min_margin:
                     spans[row].append((f"like_{label}", *match.span(), margin))
+            if spans[row]:
+                spans[row] = list(_in_whole_text(spans[row], excerpts[row].as_py(), starts[row].as_py()))
         return [pa.array(spans, pa.list_(span_type))]
 
     produced = "spans array<struct<kind: string, start: long, end: long, margin: double>>"

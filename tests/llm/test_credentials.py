@@ -8,16 +8,19 @@ from itertools import product
 
 import pytest
 
-from eigenlens.llm import queries
+from eigenlens.llm import credentials, queries
 from eigenlens.llm.automata import infer
-from eigenlens.llm.credentials import FIXED_KINDS, find_secrets, harvest_examples, learn_formats
-from tests.llm.corpus import SYLLABLES, awkward, documents, matched
+from eigenlens.llm.credentials import FIXED_KINDS, Formats, find_secrets, harvest_examples, learn_formats
+from eigenlens.llm.spans import scan
+from tests.llm.corpus import SYLLABLES, awkward, documents, matched, prose
+from tests.tables import rows_of
 
 PLAIN_RULES = [
     (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     ("(AKIA[A-Z0-9]+)", 18),
     ("([0-9a-f]+)", 16),
 ]
+PLAIN_TOKEN = "[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{8,}[A-Za-z0-9+/_-]={0,2}"
 
 
 def _fixed_spans(text):
@@ -34,6 +37,28 @@ def _key(seed, prefix="demo_"):
     return prefix + "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=24))
 
 
+def _tokens(text):
+    return [match for match in re.finditer(PLAIN_TOKEN, text) if len(match[0]) >= 12]
+
+
+def _plain_spans(text, formats, min_margin):
+    """The spans by searching the whole text, and scoring each token in full with every automaton."""
+    spans = [(*span, None) for span in _fixed_spans(text)]
+    for token in _tokens(text):
+        bits, label = min((automaton.bits(token[0]), label) for label, automaton in formats.credentials.items())
+        margin = min(rival.bits(token[0]) for rival in formats.rivals) - bits
+        if margin >= min_margin:
+            spans.append((f"like_{label}", *token.span(), margin))
+    return sorted(spans, key=lambda span: span[1])
+
+
+def _jumbles(count):
+    """Names, signs and values in any order, so that matches touch, overlap and swallow each other's names."""
+    pieces = ["secret", "Token", "api_key", " = ", "=", ": ", "'", '"', " ", "   ", "\n", ".", "é", "\U0001f350", "\0"]
+    pieces += ["secret=", "token = ", "AKIA", "Q7Q7Q7Q", "deadbeef", "01234567", "ghijk", "demo_"]
+    return ["".join(random.Random(no).choices([*pieces, _key(no)], k=60)) for no in range(count)]
+
+
 def test_merging_keeps_a_prefix_and_loops_over_the_body():
     automaton = infer(map(_key, range(200)), 68)
     assert len(automaton.moves) == len("demo_") + 2
@@ -58,6 +83,40 @@ def test_fixed_rules_at_their_edges(spark):
     assert not find_secrets(documents(spark, [])).collect()
 
 
+@pytest.mark.parametrize("min_margin", [12.0, -1000.0])
+def test_spans_are_those_of_the_whole_text(spark, min_margin):
+    learned = {"demo": infer(map(_key, range(200)), 68), "hex": infer([f"{no**9:x}" for no in range(200)], 68)}
+    formats = Formats(learned, (infer(prose(0).split(), 68), infer([], 68)))
+    docs, rows = awkward(spark, _jumbles(400))
+    for text, row in matched(find_secrets(docs, formats, min_margin), rows):
+        assert [tuple(span.values()) for span in row["spans"]] == _plain_spans(text, formats, min_margin)
+
+
+def test_examples_are_those_of_the_whole_text(spark):
+    docs, rows = awkward(spark, _jumbles(400))
+    expected = set()
+    for text in (text or "" for _, text in rows):
+        for kind, (pattern, least) in zip(FIXED_KINDS, PLAIN_RULES):
+            expected |= {(kind, value) for value in re.findall(pattern, text) if least <= len(value) <= 512}
+        announced = {value for rule, least in PLAIN_RULES for value in re.findall(rule, text) if len(value) >= least}
+        words = {token[0] for token in _tokens(text) if len(token[0]) <= 512 and not re.search("[0-9]", token[0])}
+        expected |= {("ordinary", word) for word in words - announced}
+    assert {(row["label"], row["value"]) for row in rows_of(harvest_examples(docs, len(expected)))} == expected
+
+
+def test_short_words_are_not_searched_for_tokens(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def counted_scan(texts, rules):
+        if any(rule.kind == "candidate" for rule in rules):
+            searched.add(sum(map(len, texts.to_pylist())))
+        return scan(texts, rules)
+
+    monkeypatch.setattr(credentials, "scan", counted_scan)
+    find_secrets(documents(spark, [f"{prose(no)} {_key(no)} {prose(-no)}" for no in range(10)])).collect()
+    assert 0 < searched.value <= 2 * 10 * len(_key(0))
+
+
 def test_a_format_learned_from_announced_keys_finds_bare_ones(spark):
     words = ["".join(random.Random(no).choices(SYLLABLES[:-1], k=10)) for no in range(80)]
     announced = [f"{word} api_key = {_key(no)}" for no, word in enumerate(words)]
