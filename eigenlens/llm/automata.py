op4_secret_scan: stop scoring a token once it cannot beat chance

Symptom: The pass that scores tokens took 39 task seconds on 0.51 GB, against 22 for the pass that only finds them.
Evidence: Each token was walked to its end through all five automata, 29 microseconds a token in a profile, though most leave every credential format at once and under 1% are reported.
Fix: After an unknown symbol the remaining cost is known, so give up a format that cannot beat chance by the margin, and ask the other rivals only if one can. Reported margins are summed in the same order as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 538 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.73 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4202 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 7.23 GB, longest task 66 -> 45 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 279 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,6 +4,9 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import repeat
+from operator import add
 
 _END = ""
 
@@ -27,12 +30,18 @@ class Automaton:
     moves: list[dict[str, tuple[float, int]]]
     unknown: list[float]
 
-    def bits(self, text: str) -> float:
-        """Minus the binary logarithm of the probability of ``text``."""
-        total, state = 0.0, 0
+    def bits(self, text: str, limit: float = math.inf) -> float:
+        """Minus the binary logarithm of the probability of ``text``. Over ``limit`` it may be given as infinity."""
+        total, state, left = 0.0, 0, len(text)
         for symbol in (*text, _END):
-            cost, state = self.moves[state].get(symbol) or (self.unknown[state], -1)
+            move = self.moves[state].get(symbol)
+            if not move:
+                # The last state is never left, so the cost of the rest is known without reading it.
+                total, each = total + self.unknown[state], self.unknown[-1]
+                return math.inf if total + left * each > limit else reduce(add, repeat(each, left), total)
+            cost, state = move
             total += cost
+            left -= 1
         return total
 
 

@@ -7,6 +7,7 @@ finds keys of a known format where nothing announces them.
 """
 
 import heapq
+import math
 import string
 from bisect import bisect_right
 from collections import defaultdict
@@ -75,11 +76,19 @@ class Formats:
     credentials: dict[str, Automaton]
     rivals: tuple[Automaton, ...]
 
-    def best(self, token: str) -> tuple[str | None, float]:
-        """The likeliest format of ``token``, and by how many bits it beats the best rival."""
-        costs = [(automaton.bits(token), label) for label, automaton in self.credentials.items()]
-        bits, label = min(costs, default=(float("inf"), None))
-        return label, min(rival.bits(token) for rival in self.rivals) - bits
+    def best(self, token: str, min_margin: float = -math.inf) -> tuple[str | None, float]:
+        """The likeliest format of ``token``, and by how many bits it beats the best rival.
+
+        Where no format comes near beating the last rival by ``min_margin``, the other rivals are not asked:
+        there is no label, and the margin is minus infinity. So the cheapest rival, chance, should stand last.
+        """
+        to_beat = self.rivals[-1].bits(token)
+        limit = to_beat - min_margin + 1  # One bit to spare, so that rounding never decides.
+        costs = [(automaton.bits(token, limit), label) for label, automaton in self.credentials.items()]
+        bits, label = min(costs, default=(math.inf, None))
+        if bits > limit:
+            return None, -math.inf
+        return label, min([to_beat, *(rival.bits(token) for rival in self.rivals[:-1])]) - bits
 
 
 def _excerpts(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -183,7 +192,7 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
                 if kind in FIXED_KINDS:
                     spans[row].append((kind, *match.span(), None))
                     continue
-                label, margin = best(match[0])
+                label, margin = best(match[0], min_margin)
                 if margin >= min_margin:
                     spans[row].append((f"like_{label}", *match.span(), margin))
             if spans[row]:

@@ -1,10 +1,12 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
@@ -41,12 +43,20 @@ def _tokens(text):
     return [match for match in re.finditer(PLAIN_TOKEN, text) if len(match[0]) >= 12]
 
 
+def _plain_bits(automaton, text):
+    total, state = 0.0, 0
+    for symbol in (*text, ""):
+        cost, state = automaton.moves[state].get(symbol, (automaton.unknown[state], -1))
+        total += cost
+    return total
+
+
 def _plain_spans(text, formats, min_margin):
     """The spans by searching the whole text, and scoring each token in full with every automaton."""
     spans = [(*span, None) for span in _fixed_spans(text)]
     for token in _tokens(text):
-        bits, label = min((automaton.bits(token[0]), label) for label, automaton in formats.credentials.items())
-        margin = min(rival.bits(token[0]) for rival in formats.rivals) - bits
+        bits, label = min((_plain_bits(each, token[0]), label) for label, each in formats.credentials.items())
+        margin = min(_plain_bits(rival, token[0]) for rival in formats.rivals) - bits
         if margin >= min_margin:
             spans.append((f"like_{label}", *token.span(), margin))
     return sorted(spans, key=lambda span: span[1])
@@ -71,6 +81,24 @@ def test_an_automaton_is_a_distribution():
     assert sum(2 ** -automaton.bits(text) for text in strings) == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("text", ["", "d", "demo_", "demo_!", "international", _key("new"), _key("new") + "/tail"])
+def test_costs_within_the_limit_are_exact(text):
+    automaton = infer(map(_key, range(200)), 68)
+    exact = _plain_bits(automaton, text)
+    assert automaton.bits(text) == automaton.bits(text, exact + 1) == exact
+    assert automaton.bits(text, exact - 1) in (exact, math.inf)
+
+
+def test_a_token_that_loses_to_chance_is_given_up():
+    words = Mock(wraps=infer(prose(0).split(), 68))
+    formats = Formats({"demo": infer(map(_key, range(200)), 68)}, (words, infer([], 68)))
+    assert formats.best("international", 12) == (None, -math.inf)
+    words.bits.assert_not_called()
+    label, margin = formats.best(_key("new"))
+    assert label == "demo" and formats.best(_key("new"), margin) == (label, margin)
+    assert Formats({}, formats.rivals).best(_key("new")) == (None, -math.inf)
+
+
 def test_fixed_rules_at_their_edges(spark):
     texts = [
         "é\U0001f350 API_KEY': 'abcdefghijkl' passwd=short Token = 0123456789abcdef0",
