op4_secret_scan: read the texts once instead of twice

Symptom: Learning the formats and finding the secrets each read, converted and cut up every text, at 23 and 29 task seconds on 0.51 GB.
Evidence: The plan scanned the documents twice, with 7 and 8 JVM CPU seconds a scan, although both steps only need the same excerpts.
Fix: Store the excerpts once in the shared folder and run both steps on them, so learning on a cluster now needs spark.checkpoint.dir, as other text operators do. With formats given, the scan stays lazy and stores nothing.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 538 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.73 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4202 -> 1164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 7.23 GB, longest task 66 -> 45 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 279 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eigenlens import storage
 from eigenlens.llm.automata import Automaton, infer
 from eigenlens.llm.documents import whole_text
 from eigenlens.llm.spans import Rule, scan
@@ -109,6 +110,14 @@ def _excerpts(batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(excerpts, pa.string()), pa.array(starts, pa.list_(pa.int64()))]
 
 
+def cut_excerpts(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, as ``text`` the passages that can hold a secret, and their ``starts``.
+
+    ``harvest_examples`` finds the same in these as in ``docs``, at a fraction of the cost.
+    """
+    return map_texts(docs.select("doc_id", whole_text()), "text string, starts array<long>", _excerpts)
+
+
 def _in_whole_text(spans: list[tuple], excerpt: str, starts: list[int]) -> Iterator[tuple]:
     """``spans`` of an excerpt, moved to where they stand in the text that it was cut from."""
     line_starts = [0, *accumulate(len(line) + 1 for line in excerpt.split("\n"))]
@@ -132,8 +141,7 @@ def harvest_examples(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataF
     def harvest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = defaultdict(set)
         for batch in text_slices(batches):
-            excerpts, _ = _excerpts(batch)
-            for _, matches in scan(excerpts, (*FIXED_RULES, _CANDIDATES)):
+            for _, matches in scan(batch["text"], (*FIXED_RULES, _CANDIDATES)):
                 announced = {match[1] for kind, match in matches if kind in FIXED_KINDS}
                 for kind, value in ((kind, match[1]) for kind, match in matches if len(match[1]) <= MAX_EXAMPLE_LENGTH):
                     if kind in FIXED_KINDS:
@@ -179,14 +187,13 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
     A learned span has the kind ``like_<label>`` and a margin of at least ``min_margin`` bits; a fixed one
     has none. Spans are ordered by start, and on a tie by rule, learned ones last. ``formats`` defaults to
     those of ``docs`` itself. Every token of ``MIN_LENGTH`` characters or more is scored. Null and empty texts
-    have no spans. Nothing is shuffled but the examples.
+    have no spans. The texts are read once: to learn from them, their excerpts are kept in the shared folder.
+    Nothing is shuffled but the examples.
     """
-    formats = formats or learn_formats(harvest_examples(docs))
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})
 
-    def find(batch: pa.RecordBatch) -> list[pa.Array]:
-        excerpts, starts = _excerpts(batch)
-        best, spans = cache(formats.best), [[] for _ in range(batch.num_rows)]
+    def find(formats: Formats, excerpts: pa.Array, starts: pa.Array) -> list[pa.Array]:
+        best, spans = cache(formats.best), [[] for _ in range(len(excerpts))]
         for row, matches in scan(excerpts, (*FIXED_RULES, _CANDIDATES)):
             for kind, match in sorted(matches, key=lambda found: found[1].start()):
                 if kind in FIXED_KINDS:
@@ -200,4 +207,8 @@ def find_secrets(docs: DataFrame, formats: Formats | None = None, min_margin: fl
         return [pa.array(spans, pa.list_(span_type))]
 
     produced = "spans array<struct<kind: string, start: long, end: long, margin: double>>"
-    return map_texts(docs.select("doc_id", whole_text()), produced, find)
+    if formats:
+        return map_texts(docs.select("doc_id", whole_text()), produced, lambda batch: find(formats, *_excerpts(batch)))
+    kept = storage.stored(cut_excerpts(docs))
+    learned = learn_formats(harvest_examples(kept))
+    return map_texts(kept, produced, lambda batch: find(learned, batch["text"], batch["starts"])).drop("starts")

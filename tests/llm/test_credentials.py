@@ -9,10 +9,11 @@ from itertools import product
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from eigenlens.llm import credentials, queries
 from eigenlens.llm.automata import infer
-from eigenlens.llm.credentials import FIXED_KINDS, Formats, find_secrets, harvest_examples, learn_formats
+from eigenlens.llm.credentials import FIXED_KINDS, Formats, cut_excerpts, find_secrets, harvest_examples, learn_formats
 from eigenlens.llm.spans import scan
 from tests.llm.corpus import SYLLABLES, awkward, documents, matched, prose
 from tests.tables import rows_of
@@ -129,7 +130,30 @@ def test_examples_are_those_of_the_whole_text(spark):
         announced = {value for rule, least in PLAIN_RULES for value in re.findall(rule, text) if len(value) >= least}
         words = {token[0] for token in _tokens(text) if len(token[0]) <= 512 and not re.search("[0-9]", token[0])}
         expected |= {("ordinary", word) for word in words - announced}
-    assert {(row["label"], row["value"]) for row in rows_of(harvest_examples(docs, len(expected)))} == expected
+    for texts in (docs, cut_excerpts(docs)):
+        assert {(row["label"], row["value"]) for row in rows_of(harvest_examples(texts, len(expected)))} == expected
+
+
+def test_texts_are_read_once_to_learn_and_to_find(spark):
+    docs, rows = awkward(spark, _jumbles(100))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = find_secrets(docs.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string"))
+    formats = learn_formats(harvest_examples(docs))
+    for text, row in matched(found, rows):
+        assert [tuple(span.values()) for span in row["spans"]] == _plain_spans(text, formats, 12)
+    assert found.columns == ["doc_id", "spans"] and read.value == len(rows)
+
+
+@pytest.mark.parametrize("doc_id", [None, "page-1"])
+def test_ids_of_other_types_are_handed_on(spark, doc_id):
+    docs = documents(spark, [f"a word {'f' * 16}"] * 2).withColumn("doc_id", F.lit(doc_id))
+    assert [(row.doc_id, row.spans[0].start) for row in find_secrets(docs).collect()] == [(doc_id, 7)] * 2
 
 
 def test_short_words_are_not_searched_for_tokens(spark, monkeypatch):
